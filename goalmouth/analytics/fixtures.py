@@ -1,12 +1,12 @@
 """Lists of matches and goals."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.functions.goals import goal_kind
-from goalmouth.functions.kickoff import DAY, day_label, kickoff_timestamp
+from goalmouth.functions.kickoff import DAY, day_label, kickoff_timestamp, midnight
 from goalmouth.functions.text import fixture_label, scoreline
 from goalmouth.operators.ranking import top_k
 from goalmouth.star.goals import explode_goals
@@ -24,8 +24,7 @@ def in_competition(competition_id: int) -> Column:
 
 def kicks_off_on(day: date) -> Column:
     """Selects one UTC day, as a range of ``date_unix`` that Parquet statistics can answer."""
-    midnight = int(datetime(day.year, day.month, day.day, tzinfo=UTC).timestamp())
-    return F.col("date_unix").between(midnight, midnight + DAY - 1)
+    return F.col("date_unix").between(midnight(day), midnight(day) + DAY - 1)
 
 
 def match_details(matches: DataFrame, time: DataFrame) -> DataFrame:

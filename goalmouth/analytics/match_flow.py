@@ -7,13 +7,20 @@ partitioned by match, so replaying them needs no further shuffle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalmouth.functions.goals import goal_clock, is_own_goal, is_somebody
+from goalmouth.functions.goals import goal_clock, is_own_goal, is_somebody, points_for
 from goalmouth.star.goals import explode_goals, number_goals, order_of_play
 from goalmouth.star.matches import by_side, completed, played, team_results
 
 FULL_TIME = 90
 BAND_MINUTES = 15
 
+# By how many goals the side that a goal counts for ended up ahead.
+_FINAL_MARGIN = "if(side = 'home', 1, -1) * (homegoalcount - awaygoalcount)"
+
+
+def _fully_listed(matches: DataFrame) -> DataFrame:
+    return played(matches).where("home_listed = homegoalcount AND away_listed = awaygoalcount")
+
 
 def replay(goals: DataFrame) -> DataFrame:
     """Number the goals and add the score after each. A match with an unreadable clock drops out."""
@@ -52,11 +59,8 @@ def running_score(goals: DataFrame) -> DataFrame:
 
 def comeback_record(matches: DataFrame) -> DataFrame:
     """How often each team came from behind or gave away a lead, in matches with all goals listed."""
-    fully_listed = played(matches).where(
-        "home_listed = homegoalcount AND away_listed = awaygoalcount"
-    )
     leads = (
-        replay(explode_goals(fully_listed, keep_goalless=True))
+        replay(explode_goals(_fully_listed(matches), keep_goalless=True))
         .groupBy("match_id", "homeid", "awayid", "homegoalcount", "awaygoalcount")
         .agg(
             F.expr("bool_or(home_score > away_score) AS home_led"),
@@ -99,6 +103,44 @@ def match_winning_scorers(matches: DataFrame) -> DataFrame:
     )
 
 
+def points_won_by_scorers(matches: DataFrame) -> DataFrame:
+    """Per player, the points their teams would have gone without had their goals not fallen."""
+    per_match = (
+        explode_goals(_fully_listed(matches))
+        .where(is_somebody("player_id") & ~is_own_goal())
+        .withColumn("margin", F.expr(_FINAL_MARGIN))
+        .groupBy("match_id", "side", "margin", "player_id")
+        .agg(F.count("*").alias("goals"))
+    )
+    margin = F.col("margin")
+    return (
+        per_match.withColumn("gained", points_for(margin) - points_for(margin - F.col("goals")))
+        .groupBy("player_id")
+        .agg(
+            F.expr("sum(goals) AS goals"),
+            F.expr("count_if(gained > 0) AS decisive_matches"),
+            F.expr("sum(gained) AS points_won"),
+        )
+    )
+
+
+def first_goal_impact(matches: DataFrame) -> DataFrame:
+    """Per competition and side, how matches ended for the team that scored first."""
+    return (
+        replay(explode_goals(_fully_listed(matches).where("competition_id IS NOT NULL")))
+        .where("goal_no = 1")
+        .withColumn("margin", F.expr(_FINAL_MARGIN))
+        .groupBy("competition_id", "side")
+        .agg(
+            F.expr("count(*) AS scored_first"),
+            F.expr("count_if(margin > 0) AS won"),
+            F.expr("count_if(margin = 0) AS drawn"),
+            F.expr("count_if(margin < 0) AS lost"),
+            F.expr("avg(minute) AS mean_minute"),
+        )
+    )
+
+
 def goal_timing_profile(goals: DataFrame) -> DataFrame:
     """Each competition's goals by quarter hour. Stoppage time belongs to the band it extends."""
     minute = F.col("minute")

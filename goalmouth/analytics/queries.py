@@ -115,6 +115,11 @@ def player_club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return scouting.player_club_spells(Feed(spark, data_dir).table("player_seasons"))
 
 
+def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players moved from each club to each other club."""
+    return scouting.transfer_flows(player_club_spells(spark, data_dir))
+
+
 def squad_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, age, build and foreign players of each club's squad."""
     feed = Feed(spark, data_dir)
@@ -167,6 +172,16 @@ def match_winning_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_flow.match_winning_scorers(Feed(spark, data_dir).matches)
 
 
+def points_won_by_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league points that each player's goals were worth."""
+    return match_flow.points_won_by_scorers(Feed(spark, data_dir).matches)
+
+
+def first_goal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the side that scores first goes on to win, per competition."""
+    return match_flow.first_goal_impact(Feed(spark, data_dir).matches)
+
+
 def goal_timing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in a match the goals of each competition fall."""
     return match_flow.goal_timing_profile(Feed(spark, data_dir).goals)

@@ -82,6 +82,19 @@ def player_club_spells(player_seasons: DataFrame) -> DataFrame:
     )
 
 
+def transfer_flows(spells: DataFrame) -> DataFrame:
+    """The moves from each club to each other club, given ``player_club_spells``."""
+    return (
+        spells.where("next_club_id IS NOT NULL")
+        .groupBy(F.expr("club_team_id AS from_team_id"), F.expr("next_club_id AS to_team_id"))
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("player_id").alias("players"),
+            F.max("valid_to").alias("last_arrival"),
+        )
+    )
+
+
 def squad_profile(players: DataFrame, teams: DataFrame) -> DataFrame:
     """Each club's present squad: its size, mean age and build, and its foreign players."""
     signed = players.where(is_somebody("club_team_id")).withColumnRenamed("club_team_id", "team_id")

@@ -6,23 +6,27 @@ tests compare the two. All statements may use the common tables of ``star/sql/co
 
 from pathlib import Path
 
+from goalmouth.catalog import PACKAGES
+
 _LIBRARY = Path(__file__).parent
-_PACKAGES = ("plans", "quality", "analytics", "models", "streaming")
+
+
+def with_common_tables(query: str) -> str:
+    """A query made self-contained by defining the common tables in front of it."""
+    common = (_LIBRARY / "star" / "sql" / "common_tables.sql").read_text(encoding="utf-8")
+    return f"{common}SELECT * FROM (\n{query}\n)"
 
 
 def statements_in(folder: Path) -> dict[str, str]:
     """The self-contained statement of each ``.sql`` file in a folder, by name."""
-    common = (_LIBRARY / "star" / "sql" / "common_tables.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{common}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(folder.glob("*.sql"))
-    }
+    paths = sorted(folder.glob("*.sql"))
+    return {path.stem: with_common_tables(path.read_text(encoding="utf-8")) for path in paths}
 
 
 def crosscheck_statements() -> dict[str, str]:
     """The statements of the whole library, by query name."""
     return {
         name: statement
-        for package in _PACKAGES
+        for package in PACKAGES
         for name, statement in statements_in(_LIBRARY / package / "sql").items()
     }

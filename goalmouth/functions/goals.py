@@ -66,3 +66,8 @@ def goal_id(match_id: str = "match_id", goal_no: str = "goal_no") -> Column:
 def per_90(count: Column, minutes: str = "minutes") -> Column:
     """A count as a rate per full match played."""
     return count * 90 / F.col(minutes)
+
+
+def points_for(margin: Column) -> Column:
+    """League points for a match that ended this many goals ahead: 3 for a win, 1 for a draw."""
+    return F.when(margin > 0, 3).when(margin == 0, 1).otherwise(0)

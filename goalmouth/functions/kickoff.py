@@ -4,6 +4,8 @@ Everything is derived from the UTC day number by arithmetic, so no result depend
 of the session or the machine.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
 
 
+def midnight(day: date) -> int:
+    """The epoch second at which a UTC day begins."""
+    return (day - date(1970, 1, 1)).days * DAY
+
+
 def kickoff_timestamp(seconds: str = "date_unix") -> Column:
     """The instant itself."""
     return F.timestamp_seconds(seconds)

@@ -1,19 +1,19 @@
 """Predicting home win, draw or away win from what both teams had shown before the match day."""
 
-from datetime import UTC, datetime
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalmouth.functions.kickoff import day_number
+from goalmouth.functions.kickoff import day_number, midnight
 from goalmouth.operators.joins import lookup
 from goalmouth.sources.scratch import materialize, materialize_and_measure
 from goalmouth.star.matches import by_side, played, team_results
 
 OUTCOMES = ("home", "draw", "away")
-PREDICT_FROM = datetime(2022, 1, 1, tzinfo=UTC)
+PREDICT_FROM = date(2022, 1, 1)
 
 # One rout says little about a team, so margins count only up to this many goals.
 LARGEST_MARGIN = 4
@@ -90,12 +90,12 @@ def fit_outcome_model(training: DataFrame) -> LogisticRegressionModel:
     return regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
 
 
-def predict_outcomes(matches: DataFrame, predict_from: datetime = PREDICT_FROM) -> DataFrame:
-    """Train on the matches before an instant and give the chances of those from then on.
+def predict_outcomes(matches: DataFrame, predict_from: date = PREDICT_FROM) -> DataFrame:
+    """Train on the matches before a UTC day and give the chances of those from then on.
 
     ``p_baseline`` is the share of training matches that had the outcome which then came about.
     """
-    earlier = F.col("date_unix") < int(predict_from.timestamp())
+    earlier = F.col("date_unix") < midnight(predict_from)
     features, counts = materialize_and_measure(
         match_features(matches),
         *[F.count_if(earlier & (F.col("label") == i)).alias(o) for i, o in enumerate(OUTCOMES)],

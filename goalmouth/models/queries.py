@@ -1,7 +1,7 @@
 """The models, run on a folder of feed tables."""
 
 import logging
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,7 +65,7 @@ def match_outcome_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    predict_from: datetime = outcome.PREDICT_FROM,
+    predict_from: date = outcome.PREDICT_FROM,
 ) -> DataFrame:
     """Chances of home win, draw and away win for later matches; reports the log loss."""
     predictions = materialize(outcome.predict_outcomes(Feed(spark, data_dir).matches, predict_from))

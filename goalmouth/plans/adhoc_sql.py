@@ -58,11 +58,11 @@ def read_only_query(spark: SparkSession, text: str) -> DataFrame:
 
     The views belong to the session and not to a catalog, so ``star.goals`` is read as ``goals``.
     """
-    text = _LITERAL_OR_QUALIFIER.sub(lambda found: found.group(1) or "", text)
+    text = _LITERAL_OR_QUALIFIER.sub(lambda found: found.group(1) or "", text).strip("; \t\r\n")
     try:
-        spark.sql(f"DESCRIBE QUERY {text}")
+        spark.sql(f"DESCRIBE QUERY ({text}\n)")
     except ParseException as error:
-        raise NotAQuery(f"not a query: {text.strip()}") from error
+        raise NotAQuery(f"not a valid query: {text}") from error
     return spark.sql(text)
 
 

@@ -28,7 +28,7 @@ from goalmouth.sources.responses import (
     open_envelopes,
 )
 from goalmouth.sources.scratch import materialize_and_measure
-from goalmouth.sources.tables import read_table, replace_partitions
+from goalmouth.sources.tables import read_table, write_table
 from goalmouth.star.matches import first_delivered_matches
 from goalmouth.star.store import StarStore
 
@@ -74,7 +74,7 @@ def stage_days(responses: DataFrame, staging: str) -> None:
     fetched = open_envelopes(responses, MATCH).withColumn("match_id", F.explode(match_ids()))
     wanted = first_per_key(fetched, keys, [F.desc("response_id")]).join(listed, keys, "left_semi")
     lines = listings.select(*STAGED_LINE.names).unionByName(wanted.select(*STAGED_LINE.names))
-    replace_partitions(lines, staging, "batch_date", "json")
+    write_table(lines, staging, "replace_partitions", "batch_date", "json")
 
 
 def read_staged_lines(spark: SparkSession, staging: str) -> DataFrame:

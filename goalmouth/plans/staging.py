@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from goalmouth.operators.joins import lookup
 from goalmouth.operators.versions import first_per_key, newest_first
 from goalmouth.schemas import FEED_TABLES
-from goalmouth.sources.tables import read_table, replace_partitions
+from goalmouth.sources.tables import read_table, write_table
 
 
 def stage_runs(match_docs: DataFrame, path: str) -> None:
@@ -18,7 +18,7 @@ def stage_runs(match_docs: DataFrame, path: str) -> None:
     last_runs = match_docs.groupBy("batch_date").agg(F.max("run_no").alias("run_no"))
     delivered = lookup(match_docs, last_runs, ["batch_date", "run_no"], "left_semi")
     staged = first_per_key(delivered, ["batch_date", "id"], newest_first(delivered))
-    replace_partitions(staged, path, "batch_date")
+    write_table(staged, path, "replace_partitions", "batch_date")
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:

@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 
 from goalmouth.functions.goals import is_somebody
 from goalmouth.functions.kickoff import DAY, HOUR, MICROS_PER_SECOND, day_number, kickoff_date
-from goalmouth.functions.text import plain_decimal
-from goalmouth.sources.responses import MATCH, match_sightings
-from goalmouth.star.matches import COMPLETE
+from goalmouth.functions.text import fixture_label, plain_decimal
+from goalmouth.schemas import MATCH_DOCUMENT
+from goalmouth.sources.responses import (
+    LEAGUE_MATCHES,
+    MATCH,
+    PAGED_ENDPOINTS,
+    documents,
+    match_sightings,
+    open_envelopes,
+)
+from goalmouth.star.matches import COMPLETE, current_matches
 
 DEADLINE_HOUR = 7
 
@@ -73,6 +81,44 @@ def unfetched_matches(responses: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_listings(responses: DataFrame) -> DataFrame:
+    """Listings of which a run did not get every page. Matches on a lost page are never asked for.
+
+    If no page came at all, the number of ``pages`` is unknown.
+    """
+    listing = ["batch_date", "endpoint", "request_key"]
+    pages = (
+        open_envelopes(responses, *PAGED_ENDPOINTS)
+        .groupBy(*listing, "page")
+        .agg(F.max("max_page").alias("pages"), F.bool_or("succeeded").alias("received"))
+    )
+    unbroken = F.count_if("received").over(Window.partitionBy(*listing).orderBy("page"))
+    return (
+        pages.withColumn("unbroken", unbroken == F.col("page"))
+        .groupBy(*listing)
+        .agg(
+            F.max("pages").alias("pages"),
+            F.count_if("received").alias("received"),
+            (F.count_if("unbroken") + 1).alias("first_missing_page"),
+        )
+        .where("first_missing_page <= coalesce(pages, 1)")
+    )
+
+
+def league_listing_gaps(responses: DataFrame, matches: DataFrame) -> DataFrame:
+    """Matches on a league's latest list that are ``missing``, or whose document ``differs``."""
+    entries = documents(responses, LEAGUE_MATCHES, MATCH_DOCUMENT)
+    facts = F.struct("status", "date_unix", "homegoalcount", "awaygoalcount")
+    held = matches.select("match_id", facts.alias("held"))
+    gap = F.when(F.col("held").isNull(), "missing").when(F.col("held") != facts, "differs")
+    return (
+        current_matches(entries)
+        .join(held, "match_id", "left")
+        .select("competition_id", "match_id", fixture_label().alias("fixture"), gap.alias("gap"))
+        .where("gap IS NOT NULL")
+    )
+
+
 def placeholder_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per analytic column of the given tables: its nulls, placeholders and distinct real values."""
     cells = reduce(DataFrame.unionByName, [_cells(name, rows) for name, rows in tables.items()])

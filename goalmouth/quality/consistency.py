@@ -1,11 +1,16 @@
 """Where the feed disagrees with itself."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from goalmouth.functions.goals import is_somebody
 from goalmouth.operators.joins import lookup
 from goalmouth.operators.sequences import look_back
 from goalmouth.operators.versions import first_per_key
+from goalmouth.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from goalmouth.star.matches import GOAL_ARRAYS, match_versions
 
 # Versions of one match are compared in blocks of 2 ** 14 consecutive record ids.
@@ -80,3 +85,33 @@ def namesake_players(goals: DataFrame, players: DataFrame) -> DataFrame:
         )
         .where("players > 1")
     )
+
+
+def star_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per foreign key in use: how many rows name something, and how many of those lead nowhere."""
+
+    def pointers(table: str) -> DataFrame:
+        cells = [f"'{name}', '{target}', {name}" for name, target in FOREIGN_KEYS[table].items()]
+        return tables[table].selectExpr(
+            f"'{table}' AS table_name",
+            f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, target, key)",
+        )
+
+    def keys(table: str) -> DataFrame:
+        return tables[table].selectExpr(f"'{table}' target", f"{PRIMARY_KEYS[table]} key", "1 found")
+
+    link = ["table_name", "column_name", "target"]
+    targets = sorted({target for links in FOREIGN_KEYS.values() for target in links.values()})
+    return (
+        reduce(DataFrame.unionByName, map(pointers, FOREIGN_KEYS))
+        .where(is_somebody("key"))
+        .groupBy(*link, "key")
+        .count()
+        .join(reduce(DataFrame.unionByName, map(keys, targets)), ["target", "key"], "left")
+        .groupBy(*link)
+        .agg(
+            F.expr("sum(count) AS linked_rows"),
+            F.expr("sum(if(found IS NULL, count, 0)) AS orphan_rows"),
+            F.expr("count_if(found IS NULL) AS orphan_keys"),
+        )
+    )

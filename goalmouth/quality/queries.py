@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goalmouth.feed import Feed
 from goalmouth.plans.load import rebuild
 from goalmouth.quality import completeness, consistency, files, gate
+from goalmouth.schemas import STAR_TABLES
 from goalmouth.sources.key_lists import write_key_lists
 from goalmouth.sources.scratch import materialize, scratch_folder
 from goalmouth.star.dimensions import latest_seasons
@@ -26,6 +27,12 @@ def run_sql_checks(spark: SparkSession, data_dir: str, output_dir: str | None =
     return gate.sql_check_report(rebuild(StarStore(spark, output_dir), feed), checks)
 
 
+def star_integrity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the five tables and count, per foreign key, the rows that an inner join would lose."""
+    store = rebuild(StarStore(spark, output_dir), Feed(spark, data_dir))
+    return consistency.star_integrity({table: store.read(table) for table in STAR_TABLES})
+
+
 def validate_landed_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,6 +65,17 @@ def unfetched_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.unfetched_matches(Feed(spark, data_dir).table("api_responses"))
 
 
+def incomplete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paged listings of which a run lost a page, and the page to resume from."""
+    return completeness.incomplete_listings(Feed(spark, data_dir).table("api_responses"))
+
+
+def league_listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches on a league's own list whose document is missing or tells another story."""
+    feed = Feed(spark, data_dir)
+    return completeness.league_listing_gaps(feed.table("api_responses"), feed.matches)
+
+
 def placeholder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each analytic column is null or a placeholder for unknown."""
     feed = Feed(spark, data_dir)

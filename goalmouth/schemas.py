@@ -181,6 +181,28 @@ STAR_TABLES = {
     ),
 }
 
+PRIMARY_KEYS = {
+    "matches": "match_id",
+    "time": "date_unix",
+    "goals": "goal_id",
+    "teams": "team_id",
+    "players": "player_id",
+}
+
+# The columns of each table that point to another table. Nothing enforces them.
+FOREIGN_KEYS = {
+    "goals": {
+        "match_id": "matches",
+        "date_unix": "time",
+        "homeid": "teams",
+        "awayid": "teams",
+        "player_id": "players",
+        "assist_player_id": "players",
+    },
+    "matches": {"date_unix": "time", "homeid": "teams", "awayid": "teams"},
+    "players": {"club_team_id": "teams"},
+}
+
 # The files also say where a row came from: a match's download, and a goal's place in its list.
 _LINEAGE = {"matches": _struct(record_id=LONG, batch_date=DATE), "goals": _struct(side_no=INT)}
 

@@ -20,12 +20,15 @@ from goalmouth.functions.json_values import (
 
 # Endpoints whose payloads are known.
 DAY_LISTING = "todays-matches"
+LEAGUE_LIST = "league-list"
 LEAGUE_MATCHES = "league-matches"
 LEAGUE_PLAYERS = "league-players"
 MATCH = "match"
 TEAM = "team"
 PLAYER = "player"
 
+PAGED_ENDPOINTS = (DAY_LISTING, LEAGUE_LIST, LEAGUE_MATCHES, LEAGUE_PLAYERS)
+
 
 def open_envelopes(responses: DataFrame, *endpoints: str) -> DataFrame:
     """Responses of the given endpoints, or of all, with their bodies parsed.

@@ -1,5 +1,8 @@
 """Parquet and JSON Lines tables: reading with a declared schema, and writing by partition."""
 
+from collections.abc import Sequence
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,6 +11,9 @@ from goalmouth.schemas import FEED_TABLES
 from goalmouth.session import settings
 from goalmouth.sources.filesystem import Folder
 
+# Creating a file takes time however little it holds, so small partitions are spread over all cores.
+_MANY_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def read_feed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the feed's tables, stored as the file or folder ``<data_dir>/<name>.parquet``."""
@@ -36,37 +42,26 @@ def read_table(
 def write_table(
     rows: DataFrame,
     path: str,
-    mode: str,
+    mode: Literal["append", "overwrite", "replace_partitions"],
     partition: str | None = None,
     file_format: str = "parquet",
+    order: Sequence[str] = (),
 ) -> None:
-    """Append to a table, or overwrite all of it, in files of an even size."""
-    _write(rows, path, mode, partition, file_format, overwrite_mode="static")
-
-
-def replace_partitions(
-    rows: DataFrame, path: str, partition: str, file_format: str = "parquet"
-) -> None:
-    """Replace the partitions that occur in ``rows`` and leave the files of all others alone."""
-    # A first write has nothing to replace, and so need not move every partition a second time.
-    mode = "overwrite" if Folder(rows.sparkSession, path).exists() else "append"
-    _write(rows, path, mode, partition, file_format, overwrite_mode="dynamic")
+    """Write rows in files of an even size, each sorted by ``order``.
 
-
-def _write(
-    rows: DataFrame,
-    path: str,
-    mode: str,
-    partition: str | None,
-    file_format: str,
-    overwrite_mode: str,
-) -> None:
+    ``overwrite`` replaces the whole table. ``replace_partitions`` replaces only the partitions that
+    occur in ``rows`` and leaves the files of all others alone.
+    """
+    spark = rows.sparkSession
+    folders = [partition] if partition else []
     # Rebalancing gathers each small partition in one file and splits large ones over many tasks.
-    if partition is None:
-        rows.hint("rebalance").write.mode(mode).format(file_format).save(path)
-        return
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
-    # Creating files takes time however little they hold, so small partitions use all cores too.
-    tuning = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-    with settings(rows.sparkSession, tuning):
-        writer.save(path, format=file_format, mode=mode, partitionOverwriteMode=overwrite_mode)
+    rows = rows.hint("rebalance", *folders)
+    if order:
+        rows = rows.sortWithinPartitions(*folders, *order)
+    writer = rows.write.format(file_format).partitionBy(folders)
+    if mode != "replace_partitions":
+        writer = writer.mode(mode).option("partitionOverwriteMode", "static")
+    elif Folder(spark, path).exists():
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with settings(spark, _MANY_SMALL_PARTITIONS if partition else {}):
+        writer.save(path)

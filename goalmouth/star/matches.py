@@ -8,6 +8,7 @@ just the fields that a job uses, which it cannot do with arrays of structs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goalmouth.functions.goals import points_for
 from goalmouth.operators.joins import lookup
 from goalmouth.operators.versions import first_per_key, newest_first
 
@@ -101,8 +102,8 @@ def team_results(matches: DataFrame) -> DataFrame:
             "goals_for > goals_against AS won",
             "goals_for = goals_against AS drawn",
             "goals_for < goals_against AS lost",
-            "if(goals_for > goals_against, 3, if(goals_for = goals_against, 1, 0)) AS points",
         )
+        .withColumn("points", points_for(F.expr("goals_for - goals_against")))
     )
 
 

@@ -1,7 +1,7 @@
 """The stored star schema: five folders of plain Parquet under one root.
 
 ``matches`` and ``goals`` are partitioned by kickoff month, so reading a period or correcting a
-match touches only the months concerned.
+match touches only the months concerned. Every file is sorted by its table's key.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from goalmouth.functions.kickoff import month_label
-from goalmouth.schemas import STAR_TABLES, STORED_TABLES
+from goalmouth.schemas import PRIMARY_KEYS, STAR_TABLES, STORED_TABLES
 from goalmouth.sources.filesystem import Folder
 from goalmouth.sources.scratch import scratch_folder
-from goalmouth.sources.tables import no_rows, read_table, replace_partitions, write_table
+from goalmouth.sources.tables import no_rows, read_table, write_table
 from goalmouth.star.journal import Journal
 
 MONTH = "kickoff_month"
@@ -77,14 +77,13 @@ class StarStore:
 
     def replace_months(self, table: str, rows: DataFrame, months: Sequence[str]) -> None:
         """Make ``rows`` the whole content of the given months, even of those they leave empty."""
-        replace_partitions(rows.withColumn(MONTH, month_partition()), self.path(table), MONTH)
+        self._write(table, rows, "replace_partitions")
         for month in sorted(set(months) - set(months_of(rows))):
             nothing = no_rows(self.spark, STORED_TABLES[table])
             write_table(nothing, f"{self.path(table)}/{MONTH}={month}", "overwrite")
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows = rows.select(*STORED_TABLES[table].names)
+        rows, partition = rows.select(*STORED_TABLES[table].names), None
         if table in MONTHLY_TABLES:
-            write_table(rows.withColumn(MONTH, month_partition()), self.path(table), mode, MONTH)
-        else:
-            write_table(rows, self.path(table), mode)
+            rows, partition = rows.withColumn(MONTH, month_partition()), MONTH
+        write_table(rows, self.path(table), mode, partition, order=[PRIMARY_KEYS[table]])

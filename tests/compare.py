@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the same result stated in DuckDB SQL."""
+"""Getting rows into and out of Spark, and comparing them with DuckDB's."""
 
 import math
 from datetime import datetime
@@ -7,11 +7,19 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from goalmouth.schemas import FEED_TABLES
 
 
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
 def run_in_duckdb(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for table in FEED_TABLES:
