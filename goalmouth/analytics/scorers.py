@@ -59,7 +59,7 @@ def competition_top_scorers(goals: DataFrame, players: DataFrame, k: int = 5) ->
         .groupBy("competition_id", "player_id")
         .agg(F.count("*").alias("goals"))
     )
-    best = top_k_per_group(totals, ["competition_id"], [F.desc("goals"), "player_id"], k)
+    best = top_k_per_group(totals, ["competition_id"], ["goals DESC", "player_id"], k)
     return lookup(best, player_names(players), ["player_id"]).select(
         "competition_id", "place", "player_id", "name", "goals"
     )

@@ -61,7 +61,7 @@ def scouting_shortlist(
         "player_id", F.col("known_as").alias("name"), "age", "position"
     )
     candidates = regular_players(seasons).join(young, "player_id")
-    return top_k_per_group(candidates, ["position"], [F.desc("per_90"), "player_id"], k).select(
+    return top_k_per_group(candidates, ["position"], ["per_90 DESC", "player_id"], k).select(
         "position", "place", "player_id", "name", "age", "minutes", "involvements", "per_90"
     )
 
@@ -70,7 +70,7 @@ def player_club_spells(player_seasons: DataFrame) -> DataFrame:
     """Each player's successive clubs. Coming back to a club starts a new spell."""
     seen = "last_match_timestamp"
     dated = player_seasons.where(f"id IS NOT NULL AND {seen} > 0").where(is_somebody("club_team_id"))
-    sightings = first_per_key(dated, ["id", seen], [F.desc("competition_id"), *newest_first(dated)])
+    sightings = first_per_key(dated, ["id", seen], ["competition_id DESC", *newest_first(dated)])
     return runs_of_equal_values(sightings, "id", seen, day_number(seen), "club_team_id").selectExpr(
         "id AS player_id",
         "int(run_no) AS spell_no",

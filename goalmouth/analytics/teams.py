@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from goalmouth.functions.kickoff import DAY, day_number
-from goalmouth.functions.poisson import with_outcome_chances
+from goalmouth.functions.poisson import MOST_GOALS, chance_of_exactly, chance_of_fewer
 from goalmouth.operators.ranking import with_shared_rank
 from goalmouth.operators.sequences import look_back, streaks
 from goalmouth.star.matches import by_side, played, team_results
@@ -113,16 +113,24 @@ def head_to_head(matches: DataFrame) -> DataFrame:
 
 
 def xg_expected_points(matches: DataFrame) -> DataFrame:
-    """The points each team won in a competition beside those its expected goals deserved."""
+    """The points each team won in a competition beside those its expected goals deserved.
+
+    Both sides' goals are independent Poisson counts with their xG as means. The rows for each
+    number that a team might have scored are summed up in the task that generates them.
+    """
     rated = played(matches).where("competition_id IS NOT NULL AND team_a_xg > 0 AND team_b_xg > 0")
+    means = {"xg": by_side("team_a_xg", "team_b_xg"), "xga": by_side("team_b_xg", "team_a_xg")}
+    points_if_scored = 3 * chance_of_fewer("n", "xga") + chance_of_exactly("n", "xga")
     return (
-        team_results(with_outcome_chances(rated, "team_a_xg", "team_b_xg"))
+        team_results(rated)
+        .withColumns(means)
+        .selectExpr("*", f"explode(sequence(0, {MOST_GOALS})) AS n")
         .groupBy("competition_id", "team_id")
         .agg(
-            F.count("*").alias("matches"),
-            F.sum("points").alias("points"),
-            F.sum(3 * by_side("p_home", "p_away") + F.col("p_draw")).alias("expected_points"),
-            F.sum("goals_for").alias("goals"),
-            F.sum(by_side("team_a_xg", "team_b_xg")).alias("xg"),
+            F.expr("count_if(n = 0) AS matches"),
+            F.expr("sum(points) FILTER (WHERE n = 0) AS points"),
+            F.sum(chance_of_exactly("n", "xg") * points_if_scored).alias("expected_points"),
+            F.expr("sum(goals_for) FILTER (WHERE n = 0) AS goals"),
+            F.expr("sum(xg) FILTER (WHERE n = 0) AS xg"),
         )
     )

@@ -1,15 +1,10 @@
-"""Strict reading of JSON text, on Spark's ``variant`` type.
-
-The feed's payloads are objects or arrays of objects, and some arrive cut off or as HTML. Each text
-is parsed once. A broken text yields nothing, and a field of the wrong type yields null without
-affecting its neighbours.
-"""
+"""JSON of any shape, as Spark's ``variant`` type."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StructType
 
-_END_MARK = "end of text 7c1f0b6e"
+# Spark stops reading after the first JSON value. A mark parsed behind the text exposes leftovers.
+END_MARK = "end_of_text_7c1f0b6e"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -20,23 +15,30 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
-    """Add the variant column ``name``: the parsed text, or null unless it is one JSON value."""
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, since Spark copies a projection into every filter."""
+    named = [column.alias(name) for name, column in columns.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*named))))
+
+
+def with_json(rows: DataFrame, text: Column | str, **paths: str) -> DataFrame:
+    """Parse a text and add the variant at each path, such as ``root="$"`` or ``page="$.a.b"``.
+
+    All are null unless the text is exactly one valid JSON value.
+    """
     allow_repeated_keys(rows.sparkSession)
-    # Spark stops after the first value. Parsing the text with a mark behind it exposes leftovers.
-    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    parts = F.try_parse_json(marked).cast("array<variant>")
-    whole = f"size(_parts) = 2 AND CAST(get(_parts, 1) AS STRING) = '{_END_MARK}'"
-    # Behind a generator the text is parsed once; a projection would be copied into every filter.
-    return (
-        rows.withColumn("_parts", F.explode(F.array(parts)))
-        .withColumn(name, F.expr(f"CASE WHEN {whole} THEN _parts[0] END"))
-        .drop("_parts")
-    )
+    marked = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
+    whole = f"try_variant_get(_parsed, '$[1]', 'string') = '{END_MARK}'"
+    values = [
+        f"CASE WHEN {whole} THEN variant_get(_parsed, '$[0]{path.removeprefix('$')}') END AS {name}"
+        for name, path in paths.items()
+    ]
+    parsed = computed_once(rows, _parsed=F.try_parse_json(marked))
+    return parsed.selectExpr("* EXCEPT (_parsed)", *values)
 
 
 def member(value: Column | str, key: str) -> Column:
-    """The variant under a key, or under a dotted path of keys; null if there is none."""
+    """The variant under a key; null if there is none."""
     return F.try_variant_get(value, f"$.{key}", "variant")
 
 
@@ -68,51 +70,6 @@ def json_type(value: Column | str) -> Column:
     )
 
 
-def integer(value: Column, sql_type: str = "bigint") -> Column:
+def integer(value: Column | str, sql_type: str = "bigint") -> Column:
     """The value if it is written as an integer; null for ``"7"``, ``7.5`` or ``true``."""
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", sql_type))
-
-
-def record_key(record: Column | str) -> Column:
-    """The integer ``id`` of a JSON object; null if it has none, or is no object."""
-    return integer(member(record, "id"))
-
-
-def typed(value: Column, data_type: DataType) -> Column:
-    """The value as a declared type. Unlike a cast, this never takes text for a number."""
-    if isinstance(data_type, StructType):
-        return F.when(is_object(value), F.struct(*typed_fields(value, data_type)))
-    if isinstance(data_type, ArrayType):
-        return F.transform(elements(value), lambda element: typed(element, data_type.elementType))
-    if isinstance(data_type, IntegralType):
-        return integer(value, data_type.simpleString())
-    converted = F.try_variant_get(value, "$", data_type.simpleString())
-    if isinstance(data_type, DoubleType):
-        return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), converted)
-    return converted
-
-
-def typed_fields(record: Column | str, schema: StructType) -> list[Column]:
-    """One column per declared key of a JSON object, named in lower case."""
-    return [
-        typed(member(record, field.name), field.dataType).alias(field.name.lower())
-        for field in schema
-    ]
-
-
-def typed_records(rows: DataFrame, array: Column, schema: StructType, *kept: str) -> DataFrame:
-    """One typed row per element of ``array`` that is an object with an integer id.
-
-    Each row has the ``kept`` columns of its source row and its position ``record_no``, from 1.
-    """
-    return (
-        rows.select(*kept, F.posexplode(array).alias("_index", "_record"))
-        .where(record_key("_record").isNotNull())
-        .select(*kept, F.expr("_index + 1 AS record_no"), *typed_fields("_record", schema))
-    )
-
-
-def quote_number(text: str, key: str) -> Column:
-    """JSON text in which a number under ``key`` has become a string, to keep it as written."""
-    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    return F.regexp_replace(text, rf'("{key}"\s*:\s*)({number})', '$1"$2"')

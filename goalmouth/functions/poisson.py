@@ -1,39 +1,23 @@
-"""Match outcomes when each side's goals are an independent Poisson count."""
+"""Chances of a number of goals from 0 to ``MOST_GOALS``, when goals are a Poisson count."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 MOST_GOALS = 20
 
+# Beyond this mean all these chances are 0 in floating point, while its powers could overflow.
+_GREATEST_MEAN = 1_000
 
-def with_outcome_chances(rows: DataFrame, home_mean: str, away_mean: str) -> DataFrame:
-    """Add ``p_home``, ``p_draw`` and ``p_away`` for two positive means.
-
-    They are summed over all scores of up to ``MOST_GOALS`` a side. The sums are written out as
-    plain arithmetic, which Spark compiles, so no row is multiplied by its 441 scores.
-    """
-    counts = range(MOST_GOALS + 1)
-    chances = {
-        f"_{side}_{n}": f"exp({n} * ln({mean}) - {mean} - {math.lgamma(n + 1)!r}D)"
-        for side, mean in (("home", home_mean), ("away", away_mean))
-        for n in counts
-    }
 
-    def beats(winner: str, loser: str) -> str:
-        def fewer_than(n: int) -> str:
-            return " + ".join(f"_{loser}_{fewer}" for fewer in range(n))
+def chance_of_exactly(goals: str, mean: str) -> Column:
+    """The chance of scoring just so many goals."""
+    mean = f"least({mean}, {_GREATEST_MEAN})"
+    return F.expr(f"exp(-{mean}) * pow({mean}, {goals}) / factorial({goals})")
 
-        return " + ".join(f"_{winner}_{n} * ({fewer_than(n)})" for n in counts[1:])
 
-    level = " + ".join(f"_home_{n} * _away_{n}" for n in counts)
-    return (
-        rows.selectExpr("*", *[f"{chance} AS {name}" for name, chance in chances.items()])
-        .selectExpr(
-            "*",
-            f"{beats('home', 'away')} AS p_home",
-            f"{level} AS p_draw",
-            f"{beats('away', 'home')} AS p_away",
-        )
-        .drop(*chances)
-    )
+def chance_of_fewer(goals: str, mean: str) -> Column:
+    """The chance of scoring fewer goals: the first terms of the exponential series, nested."""
+    mean, series = f"least({mean}, {_GREATEST_MEAN})", "0D"
+    for term in range(MOST_GOALS, 0, -1):
+        series = f"if({goals} < {term}, 0D, 1D + {mean} * {1 / term}D * {series})"
+    return F.expr(f"exp(-{mean}) * {series}")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.analytics.scorers import assisted_goals
+from goalmouth.functions.goals import NOBODY
 from goalmouth.operators.graphs import connected_components, page_rank
 from goalmouth.sources.scratch import materialize
 from goalmouth.star.matches import played, team_results
@@ -15,7 +16,7 @@ PAGE_RANK_DAMPING = 0.85
 def assist_network_rank(goals: DataFrame, iterations: int = PAGE_RANK_ITERATIONS) -> DataFrame:
     """PageRank over links from scorer to assister: high for those who set up productive players."""
     links = assisted_goals(goals).selectExpr("player_id AS source", "assist_player_id AS target")
-    return page_rank(links, iterations, PAGE_RANK_DAMPING).selectExpr(
+    return page_rank(links, iterations, PAGE_RANK_DAMPING, spare_id=NOBODY).selectExpr(
         "vertex AS player_id", "incoming AS assists", "score"
     )
 

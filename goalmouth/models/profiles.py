@@ -17,6 +17,10 @@ PLAYER_TYPES = 6
 # k-means can settle in a poor local optimum, so the best of several starts is kept.
 KMEANS_STARTS = 4
 
+# Profiles whose rates differ by less than about this fraction are fitted as one weighted point, so
+# the many passes of k-means don't grow with the number of players.
+_CELL_WIDTH = 0.03
+
 _RATES = ("goals_per_90", "assists_per_90")
 
 
@@ -31,8 +35,13 @@ def player_types(regulars: DataFrame, types: int = PLAYER_TYPES) -> DataFrame:
     profiles = materialize(regulars.select("player_id", *_RATES))
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    features = profiles.select(array_to_vector(F.array(*_RATES)).alias("features"))
-    starts = [KMeans(k=types, seed=seed) for seed in range(KMEANS_STARTS)]
+    cells = [F.round(F.ln(rate) / _CELL_WIDTH) for rate in _RATES]
+    features = materialize(
+        profiles.groupBy(*cells)
+        .agg(F.array(*map(F.avg, _RATES)).alias("mean"), F.count("*").alias("players"))
+        .select("mean", "players")
+    ).withColumn("features", array_to_vector(F.col("mean")))
+    starts = [KMeans(k=types, seed=seed, weightCol="players") for seed in range(KMEANS_STARTS)]
     fits = run_concurrently(profiles.sparkSession, [partial(s.fit, features) for s in starts])
     best = min(fits, key=lambda model: model.summary.trainingCost)
 

@@ -5,19 +5,48 @@ Matches are first summed per pair of teams, so the iterations never read them ag
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from goalmouth.functions.kickoff import month_label
+from goalmouth.operators.graphs import JOINS_PER_JOB, joining_to_edges
 from goalmouth.operators.joins import lookup
 from goalmouth.sources.scratch import materialize, materialize_and_measure, scratch_folder
-from goalmouth.sources.tables import read_table, write_table
+from goalmouth.sources.tables import no_rows, read_table, write_table
 from goalmouth.star.matches import played, team_results
 
-ELO_START = 1500.0
-ELO_STEP = 20.0
-ELO_SCALE = 400.0
+ELO_START = 1500
+ELO_STEP = 20
+ELO_SCALE = 400
 
 STRENGTH_ITERATIONS = 10
-_ITERATIONS_PER_JOB = 3
+
+_RATING = "team_id long, matches long, rating double, peak double"
+
+_ELO_MONTH = f"""
+WITH gaps AS (
+    SELECT p.*, coalesce(o.rating, {ELO_START}) - coalesce(t.rating, {ELO_START}) AS gap
+    FROM {{pairings}} p
+    LEFT JOIN {{ratings}} t ON t.team_id = p.team_id
+    LEFT JOIN {{ratings}} o ON o.team_id = p.opponent_id
+    WHERE p.month = :month
+),
+gains AS (
+    SELECT *, {ELO_STEP} * (score - meetings / (1 + pow(10, gap / {ELO_SCALE}))) AS gain FROM gaps
+),
+ledger AS (
+    SELECT team_id, matches, rating, peak, 0D AS gain FROM {{ratings}}
+    UNION ALL
+    SELECT stack(2, team_id, meetings, NULL, NULL, gain, opponent_id, meetings, NULL, NULL, -gain)
+    FROM gains
+)
+SELECT team_id, matches, rating, greatest(peak, rating, {ELO_START}) AS peak
+FROM (
+    SELECT team_id, sum(matches) AS matches, max(peak) AS peak,
+           coalesce(max(rating), {ELO_START}) + sum(gain) AS rating
+    FROM ledger
+    GROUP BY team_id
+)
+"""
 
 
 def elo_ratings(matches: DataFrame) -> DataFrame:
@@ -37,28 +66,10 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     pairings = read_table(spark, path, monthly.schema)
     months = sorted(pairings.agg(F.collect_set("month")).first()[0])
 
-    start = F.lit(ELO_START)
-    gap = F.coalesce("opponent_rating", start) - F.coalesce("team_rating", start)
-    gain = ELO_STEP * (F.col("score") - F.col("meetings") / (1 + F.pow(10.0, gap / ELO_SCALE)))
-    rating = F.coalesce(F.max("rating"), start) + F.zeroifnull(F.sum("gain"))
-    month_end = [
-        F.sum("matches").alias("matches"),
-        rating.alias("rating"),
-        F.greatest(F.max("peak"), rating, start).alias("peak"),
-    ]
-    both_sides = "stack(2, team_id, meetings, gain, opponent_id, meetings, -gain)"
-
-    ratings = pairings.where("false").select(
-        "team_id", F.col("meetings").alias("matches"), start.alias("rating"), start.alias("peak")
-    )
+    ratings = no_rows(spark, StructType.fromDDL(_RATING))
     for month in months:
-        rated = pairings.where(F.col("month") == month)
-        for side in ("team", "opponent"):
-            known = ratings.selectExpr(f"team_id AS {side}_id", f"rating AS {side}_rating")
-            rated = lookup(rated, known, [f"{side}_id"])
-        gains = rated.withColumn("gain", gain).selectExpr(f"{both_sides} AS (team_id, matches, gain)")
-        ledger = ratings.unionByName(gains, allowMissingColumns=True)
-        ratings = materialize(ledger.groupBy("team_id").agg(*month_end))
+        update = spark.sql(_ELO_MONTH, {"month": month}, pairings=pairings, ratings=ratings)
+        ratings = materialize(update)
     return ratings
 
 
@@ -70,7 +81,7 @@ def attack_and_defence(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS
     """
     pairings, overall = materialize_and_measure(
         team_results(played(matches))
-        .groupBy("team_id", "opponent_id")
+        .groupBy(F.col("opponent_id").alias("source"), F.col("team_id").alias("target"))
         .agg(
             F.count("*").alias("meetings"),
             F.sum("goals_for").alias("goals_for"),
@@ -78,23 +89,22 @@ def attack_and_defence(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS
         ),
         F.expr("try_divide(sum(goals_for), sum(meetings)) AS mean_goals"),
     )
-    teams = pairings.groupBy("team_id").agg(F.sum("meetings").alias("matches"))
-
-    def refit(goals: str, opposition: DataFrame) -> DataFrame:
-        opposition = opposition.withColumnRenamed("team_id", "opponent_id")
-        achieved = F.sum(goals) / overall["mean_goals"] + 1
-        return (
-            lookup(pairings, opposition, ["opponent_id"], "inner")
-            .groupBy("team_id")
-            .agg((achieved / F.expr("1 + sum(meetings * strength)")).alias("strength"))
-        )
+    teams = pairings.groupBy("source").agg(F.sum("meetings").alias("matches"))
+    attack = defence = teams.select("source", F.lit(1.0).alias("strength"))
 
-    attack = defence = teams.select("team_id", F.lit(1.0).alias("strength"))
-    for remaining in reversed(range(iterations if overall["mean_goals"] else 0)):
-        attack = refit("goals_for", defence)
-        if remaining % _ITERATIONS_PER_JOB == 0:
-            attack = materialize(attack)
-        defence = refit("goals_against", attack)
-    return teams.join(attack.withColumnRenamed("strength", "attack"), "team_id").join(
-        defence.withColumnRenamed("strength", "defence"), "team_id"
-    )
+    with joining_to_edges(pairings) as against:
+
+        def refit(goals: str, opposition: DataFrame) -> DataFrame:
+            achieved = F.sum(goals) / overall["mean_goals"] + 1
+            strength = achieved / F.expr("1 + sum(meetings * strength)")
+            return against(opposition).groupBy("target").agg(strength).toDF("source", "strength")
+
+        for remaining in reversed(range(iterations if overall["mean_goals"] else 0)):
+            attack = refit("goals_for", defence)
+            if remaining % (JOINS_PER_JOB // 2) == 0:
+                attack = materialize(attack)
+            defence = refit("goals_against", attack)
+        fitted = teams.join(attack.toDF("source", "attack"), "source").join(
+            defence.toDF("source", "defence"), "source"
+        )
+        return materialize(fitted.withColumnRenamed("source", "team_id"))

@@ -4,16 +4,59 @@ Messages are combined before each shuffle and the joins can be split, so a verte
 of the graph is no bottleneck. Lineage is cut by writing to the shared scratch folder.
 """
 
-from functools import reduce
-from itertools import batched
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.operators.joins import lookup
+from goalmouth.session import settings
 from goalmouth.sources.scratch import materialize, materialize_and_measure
 
-HOPS_PER_JOB = 5
+# An iteration is materialized after this many joins, before its plan gets slow to optimise.
+JOINS_PER_JOB = 10
+
+EDGES_PER_LANE = 50_000
+
+# Every iteration generates the same code. With equal class names it is compiled only once.
+_SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
+
+@contextmanager
+def joining_to_edges(
+    edges: DataFrame, edges_per_lane: int = EDGES_PER_LANE
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Lay out a stored edge table once, and yield a function that joins it to rows by ``source``.
+
+    The edges stay partitioned and sorted in the cache, so an iteration moves only vertex values.
+    The edges of a hub are dealt out over several lanes, and the hub's row is copied to each. If an
+    executor is lost, its part of the cache is rebuilt from the table.
+    """
+    spark = edges.sparkSession
+    degrees = edges.groupBy("source").agg(F.ceil(F.count("*") / edges_per_lane).alias("lanes"))
+    hubs = materialize(degrees.where("lanes > 1"))
+    keys = ["source"] if hubs.isEmpty() else ["source", "lane"]
+
+    def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+        if "lane" not in keys:
+            return rows
+        rows = lookup(rows, hubs, ["source"]).fillna({"lanes": 1})
+        return rows.selectExpr("* EXCEPT (lanes)", f"{lane} AS lane")
+
+    def join(rows: DataFrame) -> DataFrame:
+        return cached.hint("merge").join(in_lanes(rows, "explode(sequence(0, lanes - 1))"), keys)
+
+    # Cached partitions are never coalesced, so a small graph must not start with many.
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(configured, edges.count() // edges_per_lane + 1)
+    dealt = in_lanes(edges, "pmod(hash(target), lanes)")
+    cached = dealt.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        with settings(spark, {**_SHARED_CODE, "spark.sql.shuffle.partitions": str(partitions)}):
+            yield join
+    finally:
+        cached.unpersist()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,64 +97,48 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("source").agg(leader.alias("leader")).withColumnRenamed("source", "vertex")
 
 
-def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(links: DataFrame, iterations: int, damping: float, spare_id: int = -1) -> DataFrame:
     """Each ``vertex`` with its number of ``incoming`` links and its PageRank ``score``.
 
-    Repeated links all count, and a vertex without outgoing links shares its score with everyone.
+    Repeated links all count, and a dead end, which has no outgoing link, shares its score with all.
 
-    Done directly, every iteration would have to stop for the total that is shared out. But what is
-    shared is the same for all vertices, so the final score is a weighted sum of ``flow[k]``: what
-    reaches a vertex in k damped hops if each starts with 1. The flows are a plain chain of joins,
-    and the weights follow afterwards from their totals.
+    What every vertex receives alike is kept as the score of one extra vertex, the pool, under an id
+    that no other has. The pool has an edge to every vertex, and each edge into a dead end has a
+    twin into the pool. An iteration is then one join and one sum, and never waits for a total.
     """
     counted = materialize(links.groupBy("source", "target").count())
-    degrees, found = materialize_and_measure(
-        counted.selectExpr("stack(2, source, count, 0L, target, 0L, count) AS (source, sent, got)")
-        .groupBy("source")
+    vertices, found = materialize_and_measure(
+        counted.selectExpr("stack(2, source, count, 0L, target, 0L, count) AS (vertex, sent, got)")
+        .groupBy("vertex")
         .agg(F.sum("sent").alias("outgoing"), F.sum("got").alias("incoming")),
-        F.count("*").alias("vertices"),
+        F.expr("greatest(count(*), 1) AS n"),
+        F.expr("count_if(outgoing = 0) AS dead_ends"),
     )
-    # An edge from each vertex to itself carries its earlier flows along, and no score.
-    edges = materialize(
-        lookup(counted, degrees, ["source"], "inner")
-        .select("source", "target", (damping * F.col("count") / F.col("outgoing")).alias("share"))
-        .unionByName(degrees.selectExpr("source", "source AS target"), allowMissingColumns=True)
+    n, pool = found["n"], F.lit(spare_id).cast("long")
+
+    senders = vertices.selectExpr("vertex AS source", "outgoing")
+    dead_ends = vertices.where("outgoing = 0").selectExpr("vertex AS target")
+    direct = (
+        lookup(counted, senders, ["source"], "inner")
+        .select("source", "target", (damping * F.expr("count / outgoing")).alias("share"))
+        .union(vertices.select(pool, "vertex", F.lit(1.0)))
     )
-
-    flows, stored, totals = degrees.selectExpr("source", "1D AS flow_0"), {}, [found["vertices"]]
-    for hops in batched(range(1, iterations + 1), HOPS_PER_JOB):
-        for hop in hops:
-            kept = [f"max(if(share IS NULL, flow_{k}, NULL)) AS flow_{k}" for k in hops if k < hop]
-            moved = f"coalesce(sum(share * flow_{hop - 1}), 0D) AS flow_{hop}"
-            flows = (
-                lookup(edges, flows, ["source"], "inner")
-                .groupBy(F.col("target").alias("source"))
-                .agg(*map(F.expr, [*kept, moved]))
-            )
-        flows, sums = materialize_and_measure(flows, *[F.sum(f"flow_{hop}") for hop in hops])
-        stored[hops] = flows
-        totals += [total or 0.0 for total in sums.values()]
-
-    weights = _flow_weights(totals)
-    parts = [degrees.select("source", "incoming", F.lit(weights[0]).alias("score"))]
-    for hops, flows in stored.items():
-        score = sum(F.col(f"flow_{hop}") * weights[hop] for hop in hops)
-        parts.append(flows.select("source", F.lit(0).alias("incoming"), score.alias("score")))
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy(F.col("source").alias("vertex"))
-        .agg(F.sum("incoming").alias("incoming"), F.sum("score").alias("score"))
+    twins = (
+        lookup(direct, dead_ends, ["target"], "left_semi")
+        .groupBy("source")
+        .agg(pool.alias("target"), (F.sum("share") * damping / n).alias("share"))
     )
 
-
-def _flow_weights(totals: list[float]) -> list[float]:
-    """The weight of each hop's flow, given its total over all vertices.
-
-    Each iteration hands every vertex an equal amount, just enough to bring the scores back to a sum
-    of 1. What was handed out k iterations before the end has since travelled k hops.
-    """
-    vertices, weights = totals[0] or 1, []
-    for _ in totals:
-        in_flight = sum(weight * total for weight, total in zip(weights, totals[1:], strict=False))
-        weights.insert(0, (1 - in_flight) / vertices)
-    return weights
+    teleport = (1 - damping) / n
+    first_pool = F.lit(teleport + damping * found["dead_ends"] / n / n)
+    scores = vertices.select(F.col("vertex").alias("source"), F.lit(1 / n).alias("score")).union(
+        links.sparkSession.range(1, numPartitions=1).select(pool, first_pool)
+    )
+    top_up = F.when(F.col("target") == pool, teleport).otherwise(0.0)
+    received = (F.expr("sum(share * score)") + top_up).alias("score")
+    with joining_to_edges(materialize(direct.unionByName(twins))) as along_edges:
+        for remaining in reversed(range(iterations)):
+            scores = along_edges(scores).groupBy("target").agg(received).toDF("source", "score")
+            if remaining % JOINS_PER_JOB == 0:
+                scores = materialize(scores)
+    return vertices.drop("outgoing").join(scores.toDF("vertex", "score"), "vertex")

@@ -22,14 +22,13 @@ def lookup(
 
     Facts with a null key match nothing, so they are scattered by the column ``spread_nulls_by``.
     """
-    route = F.hash(*keys)
-    fact_route = route
+    route = fact_route = f"hash({', '.join(keys)})"
     if spread_nulls_by is not None:
-        keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
-        fact_route = F.when(keyless, F.hash(spread_nulls_by)).otherwise(route)
+        keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+        fact_route = f"if({keyless}, hash({spread_nulls_by}), {route})"
     return (
-        facts.withColumn("_route", fact_route)
-        .join(dimension.withColumn("_route", route), [*keys, "_route"], how)
+        facts.selectExpr("*", f"{fact_route} AS _route")
+        .join(dimension.selectExpr("*", f"{route} AS _route"), [*keys, "_route"], how)
         .drop("_route")
     )
 

@@ -17,7 +17,6 @@ from goalmouth.operators.ranking import top_k_per_group
 from goalmouth.sources.scratch import materialize, materialize_and_measure
 
 _SITE = ["x", "y"]
-_CELL = ["side", "column", "row"]
 _ROUNDING_SLACK = 1 + 1e-9
 
 
@@ -41,11 +40,13 @@ def nearest_neighbours(points: DataFrame, k: int, finest_cell: float = 2.0**-18)
         _search_areas(sites, sides, k), F.collect_set("side").alias("sides")
     )
 
-    others = _in_cells(sites, used["sides"]).selectExpr(*_CELL, "x AS x2", "y AS y2", "members")
+    others = _in_cells(sites, used["sides"]).selectExpr("cell", "x AS x2", "y AS y2", "members")
     candidates = (
         searches.withColumn("column", F.explode(_cells_within_reach("x")))
         .withColumn("row", F.explode(_cells_within_reach("y")))
-        .join(others, _CELL)
+        .withColumn("cell", F.xxhash64("side", "column", "row"))
+        # Size estimates ignore generators, so Spark would take either side for a small one.
+        .join(others.hint("merge"), "cell")
         .withColumn("distance", F.expr("sqrt((x - x2) * (x - x2) + (y - y2) * (y - y2))"))
         .where("distance <= reach")
         .select(*_SITE, "distance", F.explode("members").alias("neighbour"))
@@ -67,7 +68,7 @@ def _in_cells(sites: DataFrame, sides: list[float]) -> DataFrame:
     """Each site once per grid, with the cell that it lies in."""
     grids = F.explode(F.lit(sorted(sides)).cast("array<double>"))
     return sites.withColumn("side", grids).selectExpr(
-        "*", "floor(x / side) AS column", "floor(y / side) AS row"
+        "*", "xxhash64(side, floor(x / side), floor(y / side)) AS cell"
     )
 
 
@@ -75,7 +76,7 @@ def _search_areas(sites: DataFrame, sides: list[float], k: int) -> DataFrame:
     """For each site, the grid to search and a ``reach`` within which its neighbours must lie."""
     cells = _in_cells(sites, sides)
     crowded = (
-        cells.groupBy(*_CELL)
+        cells.groupBy("cell", "side")
         .agg(F.sum(F.size("members")).alias("points"))
         .where((F.col("points") > k) | (F.col("side") == sides[-1]))
     )
@@ -84,7 +85,7 @@ def _search_areas(sites: DataFrame, sides: list[float], k: int) -> DataFrame:
         return F.expr(f"greatest({axis} % side, side - {axis} % side)")
 
     return (
-        lookup(cells, crowded, _CELL, "left_semi")
+        lookup(cells, crowded, ["cell"], "left_semi")
         .groupBy(*_SITE)
         .agg(F.min("side").alias("side"))
         .withColumn("reach", F.hypot(to_far_edge("x"), to_far_edge("y")) * _ROUNDING_SLACK)

@@ -14,14 +14,14 @@ def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
 
 
 def top_k_per_group(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], k: int, name: str = "place"
 ) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in ``place``.
+    """The first ``k`` rows of each group in an order of SQL terms, numbered from 1 in ``name``.
 
     Spark cuts each group down to ``k`` rows per partition before the shuffle.
     """
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+    window = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)}"
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {name}").where(f"{name} <= {k:d}")
 
 
 def with_shared_rank(

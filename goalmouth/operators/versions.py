@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from goalmouth.operators.ranking import top_k_per_group
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in the given order, taken whole.
 
-    Spark applies the limit before the shuffle as well, so a key contributes one row per input
-    partition however many versions it has. Columns that go unused later are never read.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key, taken whole, in an order of SQL terms such as ``"age DESC"``.
+
+    A key contributes one row per input partition to the shuffle, however many versions it has.
+    Columns that go unused later are never read.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return top_k_per_group(rows, keys, order, 1, "_version").drop("_version")
 
 
-def newest_first(documents: DataFrame) -> list[Column]:
+def newest_first(documents: DataFrame) -> list[str]:
     """Download order, reversed: by ``record_id``, then by position if a download held several."""
-    return [F.desc(name) for name in ("record_id", "record_no") if name in documents.columns]
+    return [f"{name} DESC" for name in ("record_id", "record_no") if name in documents.columns]

@@ -12,20 +12,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructType, VariantType
+from pyspark.sql.types import DateType, StringType, StructType
 
-from goalmouth.functions.json_values import typed_records
+from goalmouth.functions.json_records import explode_records
 from goalmouth.operators.versions import first_per_key
 from goalmouth.plans.load import load_documents
-from goalmouth.schemas import MATCH_DOCUMENT, PLAYER_DOCUMENT, TEAM_DOCUMENT
+from goalmouth.schemas import ANY_DOCUMENT, MATCH_DOCUMENT, PLAYER_DOCUMENT, TEAM_DOCUMENT
 from goalmouth.sources.responses import (
     DAY_LISTING,
     MATCH,
     PLAYER,
     TEAM,
     documents,
-    match_ids,
-    open_envelopes,
+    match_sightings,
+    payload_records,
 )
 from goalmouth.sources.scratch import materialize_and_measure
 from goalmouth.sources.tables import read_table, write_table
@@ -34,13 +34,8 @@ from goalmouth.star.store import StarStore
 
 logger = logging.getLogger(__name__)
 
-STAGED_LINE = (
-    StructType()
-    .add("endpoint", StringType())
-    .add("response_id", LongType())
-    .add("data", VariantType())
-    .add("batch_date", DateType())
-)
+_LINE = '{"endpoint": "%s", "response_id": %d, "data": %s}'
+_STAGED = StructType().add("body", StringType()).add("batch_date", DateType())
 
 
 def run_days(
@@ -53,10 +48,10 @@ def run_days(
     """
     on_these_days = F.lit(True) if days is None else F.col("batch_date").isin(*days)
     stage_days(responses.where(on_these_days), staging)
-    staged = read_staged_lines(store.spark, staging).where(on_these_days)
+    staged = read_staged_responses(store.spark, staging).where(on_these_days)
     load_documents(
         store,
-        first_delivered_matches(staged_matches(staged)),
+        first_delivered_matches(documents(staged, MATCH, MATCH_DOCUMENT)),
         documents(responses, TEAM, TEAM_DOCUMENT),
         documents(responses, PLAYER, PLAYER_DOCUMENT),
     )
@@ -68,24 +63,26 @@ def stage_days(responses: DataFrame, staging: str) -> None:
 
     A listing that failed is staged too, without a payload, so its day is still replaced.
     """
-    keys = ["batch_date", "match_id"]
-    listings = open_envelopes(responses, DAY_LISTING)
-    listed = listings.select("batch_date", F.explode(match_ids()).alias("match_id")).distinct()
-    fetched = open_envelopes(responses, MATCH).withColumn("match_id", F.explode(match_ids()))
-    wanted = first_per_key(fetched, keys, [F.desc("response_id")]).join(listed, keys, "left_semi")
-    lines = listings.select(*STAGED_LINE.names).unionByName(wanted.select(*STAGED_LINE.names))
-    write_table(lines, staging, "replace_partitions", "batch_date", "json")
+    keys = ["batch_date", "id"]
+    listings = payload_records(responses, ANY_DOCUMENT, DAY_LISTING)
+    listed = explode_records(listings.where("in_array"), "batch_date").select(*keys).distinct()
+    details = payload_records(responses, ANY_DOCUMENT, MATCH).where("NOT in_array")
+    fetched = explode_records(details, "batch_date", "endpoint", "response_id", "body")
+    wanted = first_per_key(fetched, keys, ["response_id DESC"]).join(listed, keys, "left_semi")
 
+    def as_lines(chosen: DataFrame, body: str) -> DataFrame:
+        data = F.expr(f"coalesce(get_json_object({body}, '$.data'), 'null')")
+        return chosen.select(F.format_string(_LINE, "endpoint", "response_id", data), "batch_date")
 
-def read_staged_lines(spark: SparkSession, staging: str) -> DataFrame:
-    """All staged listings and documents."""
-    return read_table(spark, staging, STAGED_LINE, "json")
+    lines = as_lines(listings, "if(in_array, body, NULL)").union(as_lines(wanted, "body"))
+    write_table(lines.toDF(*_STAGED.names), staging, "replace_partitions", "batch_date", "text")
 
 
-def staged_matches(staged: DataFrame) -> DataFrame:
-    """The staged match documents as typed rows."""
-    lines = staged.where(F.col("endpoint") == MATCH).withColumnRenamed("response_id", "record_id")
-    return typed_records(lines, F.array("data"), MATCH_DOCUMENT, "record_id", "batch_date")
+def read_staged_responses(spark: SparkSession, staging: str) -> DataFrame:
+    """The staged lines of all days. Each is read as the ``body`` of the response it came from."""
+    return read_table(spark, staging, _STAGED, "text").selectExpr(
+        "*", "inline(array(from_json(body, 'endpoint string, response_id long')))"
+    )
 
 
 def _additions(store: StarStore) -> DataFrame:
@@ -106,14 +103,12 @@ def _additions(store: StarStore) -> DataFrame:
 
 
 def _report(staged: DataFrame, store: StarStore) -> DataFrame:
-    def ids_from(endpoint: str):
-        return F.count_if((F.col("endpoint") == endpoint) & F.col("match_id").isNotNull())
-
     downloads = (
-        staged.select("batch_date", "endpoint", F.explode_outer(match_ids()).alias("match_id"))
+        match_sightings(staged)
+        .unionByName(staged.select("batch_date"), allowMissingColumns=True)
         .distinct()
         .groupBy("batch_date")
-        .agg(ids_from(DAY_LISTING).alias("listed"), ids_from(MATCH).alias("fetched"))
+        .agg(F.expr("count_if(listed) AS listed"), F.expr("count_if(NOT listed) AS fetched"))
     )
     days, first = materialize_and_measure(
         downloads.join(_additions(store), "batch_date", "full"),

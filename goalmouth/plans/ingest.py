@@ -2,18 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType, VariantType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
-from goalmouth.functions.json_values import elements, member, records, typed_records
+from goalmouth.functions.json_records import explode_records
+from goalmouth.functions.json_values import json_type, member, records
 from goalmouth.functions.text import plain_decimal
 from goalmouth.operators.joins import lookup
 from goalmouth.operators.versions import first_per_key
 from goalmouth.schemas import ROSTER_ENTRY
 from goalmouth.sources.csv_files import export_csv, read_csv
 from goalmouth.sources.landing import land_files
-from goalmouth.sources.responses import LEAGUE_PLAYERS, PLAYER, TEAM, open_envelopes, unwrap
+from goalmouth.sources.responses import (
+    LEAGUE_PLAYERS,
+    PLAYER,
+    TEAM,
+    open_envelopes,
+    payload_records,
+    unwrap,
+)
 from goalmouth.sources.scratch import materialize
-from goalmouth.sources.tables import read_table, write_table
+from goalmouth.sources.tables import read_table
 from goalmouth.star.dimensions import league_seasons
 
 RAW_RECORD = (
@@ -24,21 +32,28 @@ RAW_RECORD = (
     .add("current_page", IntegerType())
     .add("max_page", IntegerType())
     .add("id", LongType())
-    .add("record", VariantType())
+    .add("json_type", StringType())
+    .add("record", StringType())
 )
 
 
 def land_raw_records(responses: DataFrame, path: str) -> None:
     """Store every record of every response as JSON Lines, in one folder per endpoint."""
     # The folder is named from a copy, because a folder name cannot give back every text.
-    rows = unwrap(responses).withColumn("source", F.col("endpoint"))
-    write_table(rows, path, "overwrite", "source", "json")
+    extra = {"source": F.col("endpoint"), "json_type": json_type("record")}
+    rows = unwrap(responses).withColumns(extra)
+    # There are few endpoints, so every task writes its own files and nothing is shuffled.
+    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy("source")
+    writer.json(path, mode="overwrite")
 
 
 def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
     """The stored records, each as JSON text."""
-    stored = read_table(spark, path, RAW_RECORD, "json").select(*RAW_RECORD.names)
-    return stored.withColumn("record", F.coalesce(F.to_json("record"), F.lit("null")))
+    # Read as text, any other value keeps its JSON form, but a string loses its quotes.
+    record = """CASE json_type
+        WHEN 'string' THEN to_json(CAST(record AS variant)) WHEN 'null' THEN 'null' ELSE record END"""
+    stored = read_table(spark, path, RAW_RECORD, "json")
+    return stored.withColumn("record", F.expr(record)).drop("json_type", "source")
 
 
 def newest_answers(responses: DataFrame) -> DataFrame:
@@ -60,7 +75,7 @@ def newest_answers(responses: DataFrame) -> DataFrame:
         name.cast("string").alias("name"),
         F.to_json("data").alias("content"),
     )
-    return first_per_key(answers, ["kind", "id"], [F.desc("response_id")])
+    return first_per_key(answers, ["kind", "id"], ["response_id DESC"])
 
 
 def land_listed_documents(keys: DataFrame, responses: DataFrame, landing_folder: str) -> DataFrame:
@@ -77,15 +92,13 @@ def land_listed_documents(keys: DataFrame, responses: DataFrame, landing_folder:
 def competition_rosters(responses: DataFrame, player_seasons: DataFrame) -> DataFrame:
     """The registered players of each league season, over all pages; the latest listing counts."""
     pages = (
-        open_envelopes(responses, LEAGUE_PLAYERS)
-        .where(F.col("request_key").rlike(r"\A[0-9]{1,18}\z"))
+        payload_records(responses, ROSTER_ENTRY, LEAGUE_PLAYERS)
+        .where(F.col("in_array") & F.col("request_key").rlike(r"\A[0-9]{1,18}\z"))
         .withColumn("competition_id", F.col("request_key").try_cast("long"))
     )
-    entries = typed_records(
-        pages, elements("data"), ROSTER_ENTRY, "competition_id", "response_id", "page"
-    )
+    entries = explode_records(pages, "competition_id", "response_id", "page")
     latest = first_per_key(
-        entries, ["competition_id", "id"], [F.desc("response_id"), F.desc("record_no")]
+        entries, ["competition_id", "id"], ["response_id DESC", "record_no DESC"]
     )
     profiled = player_seasons.select("id", F.lit(True).alias("has_profile")).distinct()
     return lookup(latest, profiled, ["id"]).select(

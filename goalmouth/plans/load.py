@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from goalmouth.feed import Feed
 from goalmouth.schemas import STAR_TABLES
-from goalmouth.session import run_concurrently
+from goalmouth.session import run_concurrently, settings
 from goalmouth.sources.landing import scan_matches, scan_players, scan_teams
 from goalmouth.sources.scratch import materialize_and_measure
 from goalmouth.star.dimensions import dim_matches, dim_players, dim_teams, dim_time
@@ -27,6 +27,9 @@ logger = logging.getLogger(__name__)
 APPEND = "append"
 REWRITE = "rewrite"
 
+# Gives each task some 500 documents of a landing folder, where the default would give it 32.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def rebuild(store: StarStore, feed: Feed, tables: Sequence[str] = tuple(STAR_TABLES)) -> StarStore:
     """Replace the given tables, or all five, with the current state of the feed."""
@@ -49,7 +52,8 @@ def load_folder(store: StarStore, landing_folder: str) -> None:
         scan(spark, landing_folder).withColumnRenamed("file_id", "record_id")
         for scan in (scan_matches, scan_teams, scan_players)
     )
-    load_documents(store, current_matches(matches), teams, players)
+    with settings(spark, _MANY_SMALL_FILES):
+        load_documents(store, current_matches(matches), teams, players)
 
 
 def load_documents(

@@ -121,36 +121,22 @@ def league_listing_gaps(responses: DataFrame, matches: DataFrame) -> DataFrame:
 
 def placeholder_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per analytic column of the given tables: its nulls, placeholders and distinct real values."""
-    cells = reduce(DataFrame.unionByName, [_cells(name, rows) for name, rows in tables.items()])
-    per_value = cells.groupBy("table_name", "column_name", "placeholder", "value").agg(
-        F.sum("weight").alias("weight")
-    )
-    return per_value.groupBy("table_name", "column_name").agg(
-        F.expr("sum(weight) AS row_count"),
-        F.expr("sum(if(value IS NULL, weight, 0)) AS null_count"),
-        F.expr("sum(if(placeholder, weight, 0)) AS placeholders"),
-        F.expr("count_if(NOT placeholder) AS distinct_values"),
-    )
-
-
-def _cells(table: str, rows: DataFrame) -> DataFrame:
-    """One row per profiled value, and a weightless one per column to report empty tables too."""
-    cells = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            (F.col(column) == placeholder).alias("placeholder"),
-            F.col(column).cast("string").alias("value"),
-        )
+    return reduce(DataFrame.unionByName, [_profile(name, rows) for name, rows in tables.items()])
+
+
+def _profile(table: str, rows: DataFrame) -> DataFrame:
+    columns = [
+        f"""struct(
+            '{table}' AS table_name,
+            '{column}' AS column_name,
+            count(*) AS row_count,
+            count_if({column} IS NULL) AS null_count,
+            count_if({column} = {placeholder!r}) AS placeholders,
+            count(DISTINCT nullif({column}, {placeholder!r})) AS distinct_values
+        )"""
         for column, placeholder in PLACEHOLDERS[table].items()
     ]
-    columns = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(PLACEHOLDERS[table]))).alias("column_name"), F.lit(0).alias("weight")
-    )
-    return (
-        rows.select(F.inline(F.array(*cells)), F.lit(1).alias("weight"))
-        .unionByName(columns, allowMissingColumns=True)
-        .withColumn("table_name", F.lit(table))
-    )
+    return rows.selectExpr(f"array({', '.join(columns)}) AS profile").selectExpr("inline(profile)")
 
 
 def batch_freshness(match_docs: DataFrame, deadline_hour: int = DEADLINE_HOUR) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goalmouth.functions.json_values import is_object, json_type, record_key, records, with_json
+from goalmouth.functions.json_records import with_records
+from goalmouth.functions.json_values import is_object, json_type, records, with_json
 from goalmouth.operators.joins import lookup
+from goalmouth.schemas import ANY_DOCUMENT
 from goalmouth.sources.landing import subfolder_of
 from goalmouth.sources.scratch import materialize
 from goalmouth.sources.tables import write_table
@@ -14,20 +16,20 @@ QUARANTINED = ("empty", "malformed", "no_records")
 
 def classify_files(files: DataFrame) -> DataFrame:
     """Add each file's ``verdict`` and the number of ``records`` that a load would take from it."""
-    loadable = F.filter(records("root"), lambda record: record_key(record).isNotNull())
+    ignored = subfolder_of().isNull()
+    loadable = F.expr("coalesce(array_size(array_compact(records.id)), 0)")
     verdict = (
-        F.when(F.col("subfolder").isNull(), "ignored")
+        F.when(ignored, "ignored")
         .when(F.col("content").isNull() | ~F.col("content").rlike(r"[^ \t\r\n]"), "empty")
-        .when(F.col("root").isNull(), "malformed")
+        .when(~F.col("valid_json"), "malformed")
         .when(F.col("records") == 0, "no_records")
         .otherwise("ok")
     )
-    located = files.withColumn("subfolder", subfolder_of())
     return (
-        with_json(located, F.expr("if(subfolder IS NULL, NULL, content)"), "root")
-        .withColumn("records", F.zeroifnull(F.array_size(loadable)))
+        with_records(files, "content", ANY_DOCUMENT)
+        .withColumn("records", F.when(ignored, 0).otherwise(loadable))
         .withColumn("verdict", verdict)
-        .drop("root", "subfolder")
+        .drop("in_array", "valid_json")
     )
 
 
@@ -40,7 +42,8 @@ def validate_files(files: DataFrame, quarantine: str) -> DataFrame:
     classified = materialize(
         classify_files(files).withColumn("content", F.when(unloadable, F.col("content")))
     )
-    write_table(classified.where(unloadable).drop("records"), quarantine, "overwrite")
+    set_aside = classified.where(unloadable).drop("records").hint("rebalance")
+    write_table(set_aside, quarantine, "overwrite")
     newest = classified.where("verdict = 'ok'").groupBy("path").agg(F.max("file_id").alias("newest"))
     return lookup(classified, newest, ["path"]).selectExpr(
         "file_id", "path", "verdict", "records", "coalesce(newest > file_id, false) AS superseded"
@@ -52,7 +55,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     located = files.withColumn("folder", subfolder_of()).where("folder IS NOT NULL")
     members = F.posexplode_outer(F.col("document").cast("map<string, variant>"))
     per_key = (
-        with_json(located, "content", "root")
+        with_json(located, "content", root="$")
         .select("folder", "batch_date", F.explode(records("root")).alias("document"))
         .where(is_object("document"))
         .select("folder", "batch_date", members.alias("index", "field", "value"))

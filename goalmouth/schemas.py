@@ -77,6 +77,8 @@ PLAYER_DOCUMENT = _struct(
     last_match_timestamp=LONG,
 )
 
+ANY_DOCUMENT = _struct(id=LONG)
+
 ROSTER_ENTRY = _struct(id=LONG, known_as=TEXT, position=TEXT, club_team_id=LONG)
 
 # The kind of document that each subfolder of a landing folder holds.

@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalmouth.functions.json_values import quote_number, records, typed_records, with_json
+from goalmouth.functions.json_records import explode_records, quote_number, with_records
 from goalmouth.functions.kickoff import kickoff_date
 from goalmouth.schemas import DOCUMENTS, FEED_TABLES
 from goalmouth.sources.filesystem import Folder
@@ -64,9 +64,11 @@ def parse_files(files: DataFrame, subfolder: str) -> DataFrame:
     A record is an object with an integer id, at the root of a file or in a root array. A file that
     is not valid JSON has none, and keys that are not declared are ignored.
     """
-    text = quote_number("content", "founded") if subfolder == "teams" else "content"
-    parsed = with_json(files.where(subfolder_of() == subfolder), text, "root")
-    return typed_records(parsed, records("root"), DOCUMENTS[subfolder], "file_id", "batch_date")
+    files = files.where(subfolder_of() == subfolder)
+    if subfolder == "teams":
+        files = files.withColumn("content", quote_number("content", "founded"))
+    parsed = with_records(files, "content", DOCUMENTS[subfolder])
+    return explode_records(parsed, "file_id", "batch_date")
 
 
 def scan_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,19 +4,13 @@ Calls fail now and then, so a body may be missing, cut off or an error page. Suc
 payload and raises no error.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from goalmouth.functions.json_values import (
-    elements,
-    integer,
-    member,
-    record_key,
-    records,
-    typed_records,
-    with_json,
-)
+from goalmouth.functions.json_records import explode_records, with_records
+from goalmouth.functions.json_values import integer, member, records, with_json
+from goalmouth.schemas import ANY_DOCUMENT
 
 # Endpoints whose payloads are known.
 DAY_LISTING = "todays-matches"
@@ -38,13 +32,21 @@ def open_envelopes(responses: DataFrame, *endpoints: str) -> DataFrame:
     """
     if endpoints:
         responses = responses.where(F.col("endpoint").isin(*endpoints))
-    fields = {
-        "data": member("envelope", "data"),
-        "current_page": integer(member("envelope", "pager.current_page"), "int"),
-        "max_page": integer(member("envelope", "pager.max_page"), "int"),
-        "succeeded": F.to_json(member("envelope", "success")).eqNullSafe("true"),
-    }
-    return with_json(responses, "body", "envelope").withColumns(fields).drop("body", "envelope")
+    opened = with_json(
+        responses,
+        "body",
+        data="$.data",
+        current_page="$.pager.current_page",
+        max_page="$.pager.max_page",
+        succeeded="$.success",
+    )
+    return opened.withColumns(
+        {
+            "current_page": integer("current_page", "int"),
+            "max_page": integer("max_page", "int"),
+            "succeeded": F.expr("to_json(succeeded) <=> 'true'"),
+        }
+    )
 
 
 def unwrap(responses: DataFrame) -> DataFrame:
@@ -58,33 +60,30 @@ def unwrap(responses: DataFrame) -> DataFrame:
             "endpoint",
             "current_page",
             "max_page",
-            record_key("record").alias("id"),
+            integer(member("record", "id")).alias("id"),
             "record",
         )
     )
 
 
-def documents(responses: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
-    """The typed records that one endpoint returned; the response's id is their ``record_id``."""
-    opened = open_envelopes(responses, endpoint).withColumnRenamed("response_id", "record_id")
-    return typed_records(opened, records("data"), schema, "record_id", "batch_date")
+def payload_records(responses: DataFrame, schema: StructType, *endpoints: str) -> DataFrame:
+    """Responses of the given endpoints, with their payloads as typed ``records``."""
+    chosen = responses.where(F.col("endpoint").isin(*endpoints))
+    return with_records(chosen, "body", schema, under="data")
 
 
-def match_ids() -> Column:
-    """The ids in an opened response: all that a day's listing names, or a document's own."""
-    listed = F.transform(elements("data"), record_key)
-    return F.array_compact(
-        F.when(F.col("endpoint") == DAY_LISTING, listed).when(
-            F.col("endpoint") == MATCH, F.array(record_key("data"))
-        )
-    )
+def documents(responses: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
+    """The typed records that one endpoint returned; the response's id is their ``record_id``."""
+    found = explode_records(payload_records(responses, schema, endpoint), "response_id", "batch_date")
+    return found.withColumnRenamed("response_id", "record_id")
 
 
-def match_sightings(responses: DataFrame) -> DataFrame:
-    """One row each time a match is ``listed`` for a day, or else arrives as a document."""
-    return open_envelopes(responses, DAY_LISTING, MATCH).select(
-        "batch_date",
-        "fetched_at",
-        (F.col("endpoint") == DAY_LISTING).alias("listed"),
-        F.explode(match_ids()).alias("match_id"),
+def match_sightings(responses: DataFrame, *kept: str) -> DataFrame:
+    """One row each time a ``match_id`` is ``listed`` for a day, or else arrives as a document."""
+    expected_shapes = (
+        payload_records(responses, ANY_DOCUMENT, DAY_LISTING, MATCH)
+        .withColumn("listed", F.col("endpoint") == DAY_LISTING)
+        .where("listed = in_array")
     )
+    sightings = explode_records(expected_shapes, "batch_date", "listed", *kept)
+    return sightings.selectExpr("batch_date", "id AS match_id", "listed", *kept)

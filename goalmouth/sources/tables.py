@@ -47,15 +47,16 @@ def write_table(
     file_format: str = "parquet",
     order: Sequence[str] = (),
 ) -> None:
-    """Write rows in files of an even size, each sorted by ``order``.
+    """Write rows, with a folder per value of ``partition`` and each file sorted by ``order``.
 
     ``overwrite`` replaces the whole table. ``replace_partitions`` replaces only the partitions that
     occur in ``rows`` and leaves the files of all others alone.
     """
     spark = rows.sparkSession
     folders = [partition] if partition else []
-    # Rebalancing gathers each small partition in one file and splits large ones over many tasks.
-    rows = rows.hint("rebalance", *folders)
+    if partition:
+        # This gathers each small partition in one file, and splits large ones over many tasks.
+        rows = rows.hint("rebalance", partition)
     if order:
         rows = rows.sortWithinPartitions(*folders, *order)
     writer = rows.write.format(file_format).partitionBy(folders)

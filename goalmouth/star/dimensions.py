@@ -45,7 +45,7 @@ def dim_teams(team_docs: DataFrame) -> DataFrame:
 
 def latest_seasons(player_seasons: DataFrame) -> DataFrame:
     """For each player, the season with the latest match: it has their present club and age."""
-    order = [F.desc("last_match_timestamp"), F.desc("competition_id")]
+    order = ["last_match_timestamp DESC", "competition_id DESC"]
     known = player_seasons.where("id IS NOT NULL")
     return first_per_key(known, ["id"], [*order, *newest_first(player_seasons)])
 

@@ -8,9 +8,13 @@ from pyspark.sql.types import StructType
 
 from goalmouth.operators.joins import rows_for_keys
 from goalmouth.operators.versions import first_per_key
+from goalmouth.sources.filesystem import Folder
 from goalmouth.sources.tables import read_table, write_table
 
 BATCH = "micro_batch"
+BATCHES_PER_GENERATION = 100
+
+_READY = "_ready"
 
 
 class BatchTable:
@@ -18,6 +22,9 @@ class BatchTable:
 
     A micro-batch writes only the rows that it changes. If it is run again it reads only what came
     before it and overwrites its own folder, so nothing is counted twice.
+
+    So that a read never has to open more than a hundred folders, they are grouped in numbered
+    generations. Each begins with the current rows of the one before, which is then no longer read.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]) -> None:
@@ -29,18 +36,34 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one micro-batch and return them as stored."""
-        folder = f"{self.path}/{BATCH}={batch_id}"
+        generation = self._generation_of(batch_id)
+        if batch_id % BATCHES_PER_GENERATION == 0 and not generation.has(_READY):
+            if batch_id > 0:
+                carried = self.current(before=batch_id)
+                write_table(carried, f"{generation.path}/{BATCH}={batch_id - 1}", "overwrite")
+            generation.write_note(_READY)
+        folder = f"{generation.path}/{BATCH}={batch_id}"
         write_table(rows.select(*self.columns), folder, "overwrite")
         return self.spark.read.schema(self.schema[:-1]).parquet(folder)
 
     def history(self, before: int | None = None) -> DataFrame:
-        """Every row ever written, or those written before a micro-batch."""
-        rows = read_table(self.spark, self.path, self.schema)
-        return rows if before is None else rows.where(F.col(BATCH) < before)
+        """The stored rows, or those from before a micro-batch. Replaced rows may be among them."""
+        if before is None:
+            return read_table(self.spark, self._latest_generation().path, self.schema)
+        rows = read_table(self.spark, self._generation_of(before - 1).path, self.schema)
+        return rows.where(F.col(BATCH) < before)
 
     def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The latest row of each key, or of the keys that occur in ``among``."""
         rows = self.history(before)
         if among is not None:
             rows = rows_for_keys(rows, among, self.keys)
-        return first_per_key(rows, self.keys, [F.desc(BATCH)]).select(*self.columns)
+        return first_per_key(rows, self.keys, [f"{BATCH} DESC"]).drop(BATCH)
+
+    def _generation_of(self, batch_id: int) -> Folder:
+        return Folder(self.spark, f"{self.path}/{batch_id // BATCHES_PER_GENERATION:08d}")
+
+    def _latest_generation(self) -> Folder:
+        names = reversed(Folder(self.spark, self.path).names())
+        folders = (Folder(self.spark, f"{self.path}/{name}") for name in names)
+        return next((folder for folder in folders if folder.has(_READY)), self._generation_of(0))

@@ -101,11 +101,13 @@ def start_listing_pairs(
     """
     spark = responses.sparkSession
     columns = "batch_date date, fetched_at timestamp, listed boolean, match_id long"
-    sightings = BatchTable(spark, f"{folder}/sightings", columns, [])
+    keys = ["batch_date", "fetched_at", "listed", "match_id"]
+    sightings = BatchTable(spark, f"{folder}/sightings", columns, keys)
     pairs = _pairs(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        mentioned = sightings.write(batch_id, match_sightings(batch)).select("match_id").distinct()
+        arrived = sightings.write(batch_id, match_sightings(batch, "fetched_at"))
+        mentioned = arrived.select("match_id").distinct()
         known = sightings.history(before=batch_id + 1)
         pairs.write(batch_id, pair_listings(rows_for_keys(known, mentioned, ["match_id"])))
 

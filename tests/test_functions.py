@@ -6,8 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import Column
 
-from goalmouth.functions import goals, kickoff, text
-from goalmouth.functions.poisson import with_outcome_chances
+from goalmouth.functions import goals, kickoff, poisson, text
 from tests.compare import frame, rows_of
 from tests.feeds import epoch
 
@@ -93,17 +92,13 @@ def test_labels_are_null_when_a_part_is_missing(spark):
     ]
 
 
-def test_outcome_chances_equal_the_sum_over_all_scores(spark):
+def test_poisson_chances_hold_for_every_count_and_extreme_means(spark):
     def chance(mean: float, n: int) -> float:
-        return math.exp(-mean) * mean**n / math.factorial(n)
-
-    means = frame(spark, "a double, b double", [(0.01, 2.5), (1.3, 1.3), (18.0, 0.4), (1e9, 1.0)])
-    for a, b, *found in rows_of(with_outcome_chances(means, "a", "b")):
-        scores = [(i - j, chance(a, i) * chance(b, j)) for i in range(21) for j in range(21)]
-        assert found == pytest.approx(
-            [
-                sum(p for margin, p in scores if margin > 0),
-                sum(p for margin, p in scores if margin == 0),
-                sum(p for margin, p in scores if margin < 0),
-            ]
-        )
+        return math.exp(n * math.log(mean) - mean - math.lgamma(n + 1))
+
+    cases = [(mean, n) for mean in (0.01, 1.3, 18.0, 1e9, 1e300) for n in range(21)]
+    chances = poisson.chance_of_exactly("n", "mean"), poisson.chance_of_fewer("n", "mean")
+    assert evaluate(spark, "mean double, n int", cases, *chances) == [
+        pytest.approx((chance(mean, n), sum(chance(mean, fewer) for fewer in range(n))))
+        for mean, n in cases
+    ]

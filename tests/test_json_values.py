@@ -1,11 +1,15 @@
 """JSON reading, against Python's own parser. The damaged texts are made up for the tests."""
 
 import json
+from contextlib import suppress
 
+import pytest
 from pyspark.sql import functions as F
 
+from goalmouth.functions.json_records import explode_records, with_records
 from goalmouth.functions.json_values import json_type, with_json
 from goalmouth.quality.files import schema_drift
+from goalmouth.schemas import ANY_DOCUMENT
 from goalmouth.sources.landing import parse_files
 from tests.compare import frame, rows_of
 from tests.feeds import day, landed
@@ -22,11 +26,16 @@ JSON_TYPES = {
 }
 
 
+def damaged(valid: str) -> set[str]:
+    """Every part of a text, and the text with a stray character at every position."""
+    cuts = range(len(valid) + 1)
+    parts = {valid[start:end] for start in cuts for end in cuts}
+    return parts | {valid[:at] + stray + valid[at:] for at in cuts for stray in "]}[{,\"'\\ x\n"}
+
+
 def test_a_text_is_accepted_exactly_when_it_is_one_json_value(spark):
-    cuts = range(len(VALID) + 1)
-    texts = {VALID[start:end] for start in cuts for end in cuts}
-    texts |= {VALID[:at] + stray + VALID[at:] for at in cuts for stray in "]}[{,\"'\\ x\n"}
-    parsed = with_json(frame(spark, "text string", [(text,) for text in texts]), "text", "value")
+    texts = damaged(VALID)
+    parsed = with_json(frame(spark, "text string", [(text,) for text in texts]), "text", value="$")
     found = rows_of(parsed.select("text", F.to_json("value"), json_type("value")))
 
     assert len(found) == len(texts)
@@ -39,6 +48,28 @@ def test_a_text_is_accepted_exactly_when_it_is_one_json_value(spark):
             assert (json.loads(value), kind) == (expected, JSON_TYPES[type(expected)]), text
 
 
+@pytest.mark.parametrize("under", [None, "data"])
+def test_records_are_taken_only_from_valid_texts(spark, under):
+    texts = damaged('{"x": {"data": {"id": 4}}, "data": [{"id": 1, "y": [[2]]}, {"id": 3}], "id": 5}')
+    texts |= damaged('{"data": [{"id": "1"}, 2, null, {"id": 3}]}')
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    parsed = with_records(rows, "text", ANY_DOCUMENT, under)
+
+    valid, expected = set(), []
+    for text in texts:
+        with suppress(ValueError, TypeError, KeyError):
+            value = json.loads(text)
+            valid.add((text,))
+            value = value[under] if under else value
+            expected += [
+                (text, isinstance(value, list), number, record["id"])
+                for number, record in enumerate(value if isinstance(value, list) else [value], 1)
+                if isinstance(record, dict) and isinstance(record.get("id"), int)
+            ]
+    assert set(rows_of(parsed.where("valid_json").select("text"))) == valid
+    assert rows_of(explode_records(parsed, "text", "in_array")) == sorted(expected)
+
+
 def test_a_field_of_the_wrong_type_is_null_and_spares_the_others(make_feed):
     content = """{"homeID": "5", "awayID": {"id": 6}, "attendance": true, "id": 1,
         "team_a_xg": 2, "team_b_xg": "1.5", "home_name": "\\u017dAK", "team_b_goal_details": 0,

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from goalmouth.operators.graphs import connected_components, page_rank
+from goalmouth.operators.graphs import connected_components, joining_to_edges, page_rank
 from goalmouth.operators.joins import rows_for_keys
 from goalmouth.operators.neighbours import nearest_neighbours
 from goalmouth.operators.ranking import with_shared_rank
@@ -100,7 +100,18 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     )
 
 
-@pytest.mark.parametrize("iterations", [0, 7])
+def test_the_edges_of_a_hub_are_joined_in_several_tasks(spark):
+    links = [*((0, leaf) for leaf in range(1, 601)), (1, 0), (2, 1)]
+    values = frame(spark, "source long, value string", [(0, "hub"), (1, "a"), (2, "b")])
+    edges = frame(spark, "source long, target long", links)
+    with joining_to_edges(edges, edges_per_lane=10) as along_edges:
+        joined = along_edges(values).withColumn("task", F.spark_partition_id())
+        found = rows_of(joined, "source", "target", "value", "task")
+    assert [row[:3] for row in found] == [(s, t, ("hub", "a", "b")[s]) for s, t in links]
+    assert max(Counter(row[3] for row in found).values()) < 200
+
+
+@pytest.mark.parametrize("iterations", [0, 1, 12])
 def test_page_rank_equals_direct_iteration(spark, iterations):
     dice = Random(5)
     links = [(dice.choice([0, dice.randrange(20)]), dice.randrange(5, 30)) for _ in range(120)]

@@ -1,5 +1,6 @@
 """Streaming jobs stay current across stops, late corrections and replayed micro-batches."""
 
+import shutil
 from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
@@ -7,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from goalmouth.streaming import alerts, feed_monitor
+from goalmouth.streaming import alerts, batch_table, feed_monitor
 from goalmouth.streaming.incremental_load import start_incremental_load, stream_match_files
 from goalmouth.streaming.runner import stream_feed_table
 from goalmouth.streaming.totals import GOAL_INVOLVEMENT, WEEKLY_GOALS
@@ -51,6 +52,16 @@ class Job:
         return sum(progress.numInputRows for progress in query.recentProgress)
 
 
+def test_a_new_generation_carries_the_current_rows_and_frees_the_old(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "BATCHES_PER_GENERATION", 2)
+    table = batch_table.BatchTable(spark, str(tmp_path), "key int, value int", ["key"])
+    for batch_id, key in [(0, 1), (1, 2), (2, 2), (2, 2), (3, 3), (4, 3), (4, 3)]:
+        table.write(batch_id, frame(spark, "key int, value int", [(key, batch_id)]))
+    shutil.rmtree(tmp_path / "00000000")
+    assert rows_of(table.current(before=4)) == [(1, 0), (2, 2), (3, 3)]
+    assert rows_of(table.current()) == [(1, 0), (2, 2), (3, 4)]
+
+
 def test_landed_files_are_loaded_as_they_arrive(spark, store, tmp_path):
     def land(files: dict) -> None:
         folder = write_files(tmp_path / "landing", files)
