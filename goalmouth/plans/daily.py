@@ -9,6 +9,7 @@ listing or the document of a listed match, with the payload as the feed sent it:
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from goalmouth.star.store import StarStore
 logger = logging.getLogger(__name__)
 
 _LINE = '{"endpoint": "%s", "response_id": %d, "data": %s}'
+_LINE_START = r'\A\{"endpoint": "([^"]*)", "response_id": ([^,]*),'
 _STAGED = StructType().add("body", StringType()).add("batch_date", DateType())
 
 
@@ -80,26 +82,27 @@ def stage_days(responses: DataFrame, staging: str) -> None:
 
 def read_staged_responses(spark: SparkSession, staging: str) -> DataFrame:
     """The staged lines of all days. Each is read as the ``body`` of the response it came from."""
-    return read_table(spark, staging, _STAGED, "text").selectExpr(
-        "*", "inline(array(from_json(body, 'endpoint string, response_id long')))"
+    lines = read_table(spark, staging, _STAGED, "text")
+    return lines.withColumns(
+        {
+            "endpoint": F.regexp_extract("body", _LINE_START, 1),
+            "response_id": F.regexp_extract("body", _LINE_START, 2).try_cast("long"),
+        }
     )
 
 
 def _additions(store: StarStore) -> DataFrame:
-    """What each batch date has added to the stored tables, read off the lineage of the matches."""
-    goals = store.read("goals").groupBy("match_id").agg(F.count("*").alias("goals"))
-    per_kickoff = (
-        store.read_stored("matches")
-        .join(goals, "match_id", "left")
-        .groupBy("batch_date", "date_unix")
-        .agg(F.count("*").alias("matches"), F.sum("goals").alias("goals"))
-        .withColumn("first_day", F.expr("min(batch_date) OVER (PARTITION BY date_unix)"))
-    )
-    return per_kickoff.groupBy("batch_date").agg(
-        F.sum("matches").alias("matches_added"),
-        F.sum("goals").alias("goals_added"),
-        F.expr("count_if(date_unix IS NOT NULL AND batch_date = first_day) AS kickoffs_added"),
+    """What each batch date has added to the stored tables, read off their lineage."""
+    matches, goals = store.read_stored("matches"), store.read_stored("goals")
+    kickoffs = (
+        matches.where("date_unix IS NOT NULL")
+        .groupBy("date_unix")
+        .agg(F.min("batch_date").alias("batch_date"))
     )
+    tables = {"matches_added": matches, "goals_added": goals, "kickoffs_added": kickoffs}
+    rows = [rows.select("batch_date", F.lit(name).alias("count")) for name, rows in tables.items()]
+    counts = [F.count_if(F.col("count") == name).alias(name) for name in tables]
+    return reduce(DataFrame.unionByName, rows).groupBy("batch_date").agg(*counts)
 
 
 def _report(staged: DataFrame, store: StarStore) -> DataFrame:

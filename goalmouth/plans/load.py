@@ -6,6 +6,7 @@ the one before left open. Like the daily job, they assume a single writer.
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from goalmouth.feed import Feed
 from goalmouth.schemas import STAR_TABLES
 from goalmouth.session import run_concurrently, settings
 from goalmouth.sources.landing import scan_matches, scan_players, scan_teams
-from goalmouth.sources.scratch import materialize_and_measure
+from goalmouth.sources.scratch import temporary_table
 from goalmouth.star.dimensions import dim_matches, dim_players, dim_teams, dim_time
 from goalmouth.star.goals import fact_goals
 from goalmouth.star.journal import Entry
@@ -48,9 +49,9 @@ def rebuild(store: StarStore, feed: Feed, tables: Sequence[str] = tuple(STAR_TAB
 def load_folder(store: StarStore, landing_folder: str) -> None:
     """Load a folder of JSON files: append its new matches, and replace teams and players."""
     spark = store.spark
+    scans = [partial(s, spark, landing_folder) for s in (scan_matches, scan_teams, scan_players)]
     matches, teams, players = (
-        scan(spark, landing_folder).withColumnRenamed("file_id", "record_id")
-        for scan in (scan_matches, scan_teams, scan_players)
+        found.withColumnRenamed("file_id", "record_id") for found in run_concurrently(spark, scans)
     )
     with settings(spark, _MANY_SMALL_FILES):
         load_documents(store, current_matches(matches), teams, players)
@@ -76,13 +77,10 @@ def append_batches(store: StarStore, match_docs: DataFrame) -> None:
 
 
 def append_matches(store: StarStore, matches: DataFrame) -> None:
-    """Add the match records that aren't stored yet to ``matches``, ``goals`` and ``time``.
-
-    Ids are compared with the whole history, as a match that was moved comes back in another month.
-    """
+    """Add the match records that aren't stored yet to ``matches``, ``goals`` and ``time``."""
     finish_open_changes(store)
-    stored = store.read("matches").select("match_id")
-    _append_unseen(store, matches.join(stored, "match_id", "left_anti"))
+    with store.journal.record(APPEND, {"records": matches}) as entry:
+        _apply_append(store, entry, resuming=False)
 
 
 def merge_matches(store: StarStore, match_docs: DataFrame) -> None:
@@ -91,23 +89,25 @@ def merge_matches(store: StarStore, match_docs: DataFrame) -> None:
     Only the months that gain or lose a match are rewritten; without corrections, none is.
     """
     finish_open_changes(store)
-    stored = store.read_stored("matches").select(
-        "match_id", F.col("record_id").alias("stored_record"), F.col(MONTH).alias("stored_month")
-    )
-    changes, touched = materialize_and_measure(
-        current_matches(match_docs)
-        .join(stored, "match_id", "left")
-        .where("stored_month IS NULL OR record_id > stored_record"),
-        F.collect_set("stored_month").alias("losing"),
-        F.collect_set(month_partition()).alias("gaining"),
-    )
-    if not touched["losing"]:
-        if touched["gaining"]:
-            _append_unseen(store, changes)
+    if not store.exists("matches"):
+        append_matches(store, current_matches(match_docs))
         return
 
-    months = sorted({*touched["losing"], *touched["gaining"]})
-
+    with (
+        temporary_table(current_matches(match_docs)) as records,
+        _already_stored(store, records) as stored,
+    ):
+        newer = "stored_month IS NULL OR record_id > stored_record"
+        changes = records.join(stored, "match_id", "left").where(newer)
+        touched = changes.agg(F.collect_set("stored_month"), F.collect_set(month_partition()))
+        losing, gaining = touched.first()
+        if losing:
+            _replace_matches(store, changes, sorted({*losing, *gaining}))
+        elif gaining:
+            append_matches(store, records)
+
+
+def _replace_matches(store: StarStore, changes: DataFrame, months: Sequence[str]) -> None:
     def unchanged(table: str) -> DataFrame:
         return store.read_months(table, months).join(changes, "match_id", "left_anti")
 
@@ -140,26 +140,38 @@ def finish_open_changes(store: StarStore) -> None:
             _apply_rewrite(store, entry)
 
 
-def _append_unseen(store: StarStore, matches: DataFrame) -> None:
-    with store.journal.record(APPEND, {"records": matches}) as entry:
-        _apply_append(store, entry, resuming=False)
+def _already_stored(store: StarStore, records: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The ``stored_record`` and ``stored_month`` of those of a batch's matches that have one.
+
+    All months are searched, because a match that was moved comes back in another. That reads two
+    columns of the history, and shuffles them only if the batch's ids are too many to broadcast.
+    """
+    stored = store.read_stored("matches").selectExpr(
+        "match_id", "record_id AS stored_record", f"{MONTH} AS stored_month"
+    )
+    if not store.exists("matches"):
+        return nullcontext(stored)
+    return temporary_table(stored.join(records, "match_id", "left_semi").hint("rebalance"))
 
 
 def _apply_append(store: StarStore, entry: Entry, resuming: bool) -> None:
-    records = entry.tables["records"]
-    if records.isEmpty():
-        return
-    goals, matches = fact_goals(records), dim_matches(records)
+    batch = entry.tables["records"]
+    with _already_stored(store, batch) as stored:
+        unseen = batch.join(stored, "match_id", "left_anti")
+        if not unseen.isEmpty():
+            _write_unseen(store, unseen, resuming)
+
+
+def _write_unseen(store: StarStore, records: DataFrame, resuming: bool) -> None:
+    goals = fact_goals(records)
     kickoffs = dim_time(records).join(store.read("time"), "date_unix", "left_anti")
     if resuming:
-        months = months_of(records)
-        goals = goals.join(store.read_months("goals", months), "goal_id", "left_anti")
-        matches = matches.join(store.read_months("matches", months), "match_id", "left_anti")
+        goals = goals.join(store.read_months("goals", months_of(records)), "goal_id", "left_anti")
     run_concurrently(
         store.spark, [partial(store.append, "goals", goals), partial(store.append, "time", kickoffs)]
     )
-    # Last, so that a reader who finds a match also finds its goals and its kickoff.
-    store.append("matches", matches)
+    # Last, so that whoever finds a match, reader or resumed load, also finds its goals and kickoff.
+    store.append("matches", dim_matches(records))
 
 
 def _apply_rewrite(store: StarStore, entry: Entry) -> None:

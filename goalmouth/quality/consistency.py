@@ -13,8 +13,8 @@ from goalmouth.operators.versions import first_per_key
 from goalmouth.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from goalmouth.star.matches import GOAL_ARRAYS, match_versions
 
-# Versions of one match are compared in blocks of 2 ** 14 consecutive record ids.
-_RECORD_BLOCK_BITS = 14
+# Versions of one match are compared in blocks of 2 ** 12 consecutive record ids.
+_RECORD_BLOCK_BITS = 12
 
 # The columns of a match record that each kind of revision is about.
 _REVISIONS = {

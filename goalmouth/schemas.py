@@ -205,8 +205,11 @@ FOREIGN_KEYS = {
     "players": {"club_team_id": "teams"},
 }
 
-# The files also say where a row came from: a match's download, and a goal's place in its list.
-_LINEAGE = {"matches": _struct(record_id=LONG, batch_date=DATE), "goals": _struct(side_no=INT)}
+# The files also say where a row came from: its batch, its download or its place in a goal list.
+_LINEAGE = {
+    "matches": _struct(batch_date=DATE, record_id=LONG),
+    "goals": _struct(batch_date=DATE, side_no=INT),
+}
 
 STORED_TABLES = {
     table: StructType([*documented, *_LINEAGE.get(table, [])])

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where losing an executor cannot harm them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,13 +37,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table tells the planner its true size. The size estimates of a checkpoint multiply
     from one iteration to the next instead.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
 
 
 def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and also return named aggregates over them."""
     table = materialize(rows)
     return table, table.agg(*measures).first().asDict()
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for one block only, so a job that runs for months piles nothing up."""
+    folder = OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), "table")
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -1,5 +1,6 @@
 """Parquet and JSON Lines tables: reading with a declared schema, and writing by partition."""
 
+import secrets
 from collections.abc import Sequence
 from typing import Literal
 
@@ -14,6 +15,10 @@ from goalmouth.sources.filesystem import Folder
 # Creating a file takes time however little it holds, so small partitions are spread over all cores.
 _MANY_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Hadoop commits every finished task that it finds under a job's attempt number, which is always 0.
+# An append with a number of its own cannot publish what a killed one left behind.
+_JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 def read_feed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the feed's tables, stored as the file or folder ``<data_dir>/<name>.parquet``."""
@@ -60,6 +65,8 @@ def write_table(
     if order:
         rows = rows.sortWithinPartitions(*folders, *order)
     writer = rows.write.format(file_format).partitionBy(folders)
+    if mode == "append":
+        writer = writer.option(_JOB_ATTEMPT, secrets.randbits(31))
     if mode != "replace_partitions":
         writer = writer.mode(mode).option("partitionOverwriteMode", "static")
     elif Folder(spark, path).exists():

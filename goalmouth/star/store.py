@@ -45,6 +45,10 @@ class StarStore:
         """The folder of a table."""
         return f"{self.root}/{table}"
 
+    def exists(self, table: str) -> bool:
+        """Whether a table has ever been written."""
+        return Folder(self.spark, self.path(table)).exists()
+
     def read(self, table: str) -> DataFrame:
         """A table with its documented columns; empty if it was never written."""
         return self.read_stored(table).select(*STAR_TABLES[table].names)
@@ -63,7 +67,7 @@ class StarStore:
     def read_files(self, table: str) -> DataFrame:
         """The month, ``file_path`` and ``file_size`` of each file that holds rows of a table."""
         rows = self.read_stored(table)
-        if not Folder(self.spark, self.path(table)).exists():
+        if not self.exists(table):
             return rows.selectExpr(MONTH, "'' AS file_path", "0L AS file_size")
         return rows.select(MONTH, "_metadata.file_path", "_metadata.file_size").distinct()
 

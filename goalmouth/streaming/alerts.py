@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from goalmouth.operators.joins import lookup
+from goalmouth.sources.scratch import temporary_table
 from goalmouth.star.goals import explode_goals, goal_credits
 from goalmouth.star.lookups import player_names
 from goalmouth.star.matches import match_versions
@@ -29,17 +30,20 @@ def start_alerts(
     """Append an alert the first time any version of a match credits a watched player in a role."""
     alerts = _alerts(match_docs.sparkSession, folder)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        credited = goal_credits(explode_goals(match_versions(batch)))
-        shown = (
+    def handle(credited: DataFrame, batch_id: int) -> None:
+        sighted = (
             lookup(credited, watched, ["player_id"], "inner")
-            .withColumn("role", F.expr("if(scored, 'goal', 'assist')"))
             .groupBy(*alerts.keys, "name")
             .agg(F.min("landed_at").alias("first_seen"))
         )
-        alerts.write(batch_id, shown.join(alerts.history(before=batch_id), alerts.keys, "left_anti"))
-
-    return start(match_docs, handle, folder, every)
+        with temporary_table(sighted) as shown:
+            raised = alerts.history(batch_id, among=shown)
+            alerts.write(batch_id, shown.join(raised, alerts.keys, "left_anti"))
+
+    roles = goal_credits(explode_goals(match_versions(match_docs))).selectExpr(
+        "match_id", "player_id", "if(scored, 'goal', 'assist') AS role", "landed_at"
+    )
+    return start(roles, handle, folder, every)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:

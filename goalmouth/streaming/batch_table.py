@@ -46,19 +46,22 @@ class BatchTable:
         write_table(rows.select(*self.columns), folder, "overwrite")
         return self.spark.read.schema(self.schema[:-1]).parquet(folder)
 
-    def history(self, before: int | None = None) -> DataFrame:
-        """The stored rows, or those from before a micro-batch. Replaced rows may be among them."""
+    def history(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The stored rows, replaced ones perhaps included.
+
+        ``before`` leaves out a micro-batch and all later ones. ``among`` keeps only the keys that
+        occur in it; if it is small enough to broadcast, the rest of the table is never shuffled.
+        """
         if before is None:
-            return read_table(self.spark, self._latest_generation().path, self.schema)
-        rows = read_table(self.spark, self._generation_of(before - 1).path, self.schema)
-        return rows.where(F.col(BATCH) < before)
+            rows = read_table(self.spark, self._latest_generation().path, self.schema)
+        else:
+            rows = read_table(self.spark, self._generation_of(before - 1).path, self.schema)
+            rows = rows.where(F.col(BATCH) < before)
+        return rows if among is None else rows_for_keys(rows, among, self.keys)
 
     def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The latest row of each key, or of the keys that occur in ``among``."""
-        rows = self.history(before)
-        if among is not None:
-            rows = rows_for_keys(rows, among, self.keys)
-        return first_per_key(rows, self.keys, [f"{BATCH} DESC"]).drop(BATCH)
+        """The latest row of each key in the same ``history``."""
+        return first_per_key(self.history(before, among), self.keys, [f"{BATCH} DESC"]).drop(BATCH)
 
     def _generation_of(self, batch_id: int) -> Folder:
         return Folder(self.spark, f"{self.path}/{batch_id // BATCHES_PER_GENERATION:08d}")

@@ -106,12 +106,11 @@ def start_listing_pairs(
     pairs = _pairs(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = sightings.write(batch_id, match_sightings(batch, "fetched_at"))
-        mentioned = arrived.select("match_id").distinct()
+        mentioned = sightings.write(batch_id, batch).select("match_id").distinct()
         known = sightings.history(before=batch_id + 1)
         pairs.write(batch_id, pair_listings(rows_for_keys(known, mentioned, ["match_id"])))
 
-    return start(responses, handle, folder, every)
+    return start(match_sightings(responses, "fetched_at"), handle, folder, every)
 
 
 def read_listing_pairs(spark: SparkSession, folder: str) -> DataFrame:

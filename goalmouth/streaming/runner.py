@@ -27,7 +27,8 @@ def start(
 
     The job looks for input at intervals of ``every``, such as ``"5 minutes"``. Without one it takes
     what has arrived since its last run and then stops. After a failure the last micro-batch is
-    passed again with the same number, so ``handle`` must be safe to repeat.
+    passed again with the same number, so ``handle`` must be safe to repeat. Spark does not prune
+    columns that ``handle`` leaves unused, so ``stream`` should have none.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from goalmouth.functions.goals import is_somebody
 from goalmouth.functions.kickoff import MICROS_PER_SECOND, WEEK, week_start
 from goalmouth.operators.versions import first_per_key
+from goalmouth.sources.scratch import temporary_table
 from goalmouth.star.matches import completed, match_versions
-from goalmouth.streaming.batch_table import BATCH, BatchTable
+from goalmouth.streaming.batch_table import BatchTable
 from goalmouth.streaming.runner import start
 
 LATE_AFTER_SECONDS = WEEK
@@ -44,22 +45,23 @@ class RunningTotals:
         totals = self._totals(spark, folder)
         measures = [name for name in totals.columns if name not in self.keys]
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            offered = first_per_key(self.versions(batch), ["match_id"], ["precedence DESC"])
-            counted = ledger.history(before=batch_id).selectExpr("match_id id", "precedence held")
-            outranked = F.expr("match_id = id AND precedence <= held")
+        def added_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in measures])
+
+        def handle(versions: DataFrame, batch_id: int) -> None:
+            offered = first_per_key(versions, ["match_id"], ["precedence DESC"])
+            counted = ledger.history(batch_id, among=versions.select("match_id").distinct())
+            counted = counted.selectExpr("match_id AS counted_id", "precedence AS counted")
+            outranked = F.expr("match_id = counted_id AND precedence <= counted")
             accepted = ledger.write(batch_id, offered.join(counted, outranked, "left_anti"))
 
-            withdrawn = self.shares(ledger.current(before=batch_id, among=accepted))
-            changes = (
-                withdrawn.withColumns({name: -F.col(name) for name in measures})
-                .unionByName(self.shares(accepted))
-                .groupBy(*self.keys)
-                .agg(*[F.sum(name).alias(name) for name in measures])
-            )
-            totals.write(batch_id, self._added_to(totals.history(before=batch_id), changes))
+            withdrawn = self.shares(ledger.current(batch_id, among=accepted))
+            withdrawn = withdrawn.withColumns({name: -F.col(name) for name in measures})
+            with temporary_table(added_up(self.shares(accepted).unionByName(withdrawn))) as changes:
+                earlier = totals.current(batch_id, among=changes)
+                totals.write(batch_id, added_up(changes.unionByName(earlier)))
 
-        return start(match_docs, handle, folder, every)
+        return start(self.versions(match_docs).select(*ledger.columns), handle, folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The current totals, without the keys whose contributions were all taken back."""
@@ -67,16 +69,6 @@ class RunningTotals:
         measures = [name for name in totals.columns if name not in self.keys]
         return totals.current().where(" OR ".join(f"{name} <> 0" for name in measures))
 
-    def _added_to(self, history: DataFrame, changes: DataFrame) -> DataFrame:
-        """The new totals of the changed keys: each change plus the key's latest stored total."""
-        same_key = F.expr(" AND ".join(f"change.{key} <=> stored.{key}" for key in self.keys))
-        sums = [
-            F.expr(f"max(change.{name}) + coalesce(max_by(stored.{name}, {BATCH}), 0) AS {name}")
-            for name in changes.columns[len(self.keys) :]
-        ]
-        joined = changes.alias("change").join(history.alias("stored"), same_key, "left")
-        return joined.groupBy(*[f"change.{key}" for key in self.keys]).agg(*sums)
-
     def _totals(self, spark: SparkSession, folder: str) -> BatchTable:
         return BatchTable(spark, f"{folder}/totals", self.total_columns, self.keys)
 

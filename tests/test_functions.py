@@ -13,9 +13,9 @@ from tests.feeds import epoch
 
 def evaluate(spark, columns: str, inputs: list[tuple], *expressions: Column) -> list[tuple]:
     """The expressions' values for each input row, in the order given."""
-    numbered = frame(spark, f"n int, {columns}", [(n, *row) for n, row in enumerate(inputs)])
+    numbered = frame(spark, f"row_no int, {columns}", [(n, *row) for n, row in enumerate(inputs)])
     named = [expression.alias(f"result_{i}") for i, expression in enumerate(expressions)]
-    return [row[1:] for row in rows_of(numbered.select("n", *named))]
+    return [row[1:] for row in rows_of(numbered.select("row_no", *named))]
 
 
 def test_calendar_values_are_in_utc(spark):

@@ -130,6 +130,18 @@ def test_a_half_written_table_is_finished_even_by_a_load_of_other_input(store, d
     assert contents(store) == after_appending
 
 
+def test_files_of_a_killed_write_are_not_committed_by_the_next(store, docs, after_appending):
+    with pytest.raises(Stopped):
+        load.append_batches(StopsAt(store, "matches"), docs(*FIRST_DAY))
+    # As if the tasks had finished, but the application had been killed before the job's commit.
+    finished_task = Path(store.path("goals"), "_temporary", "0", "task_20220206_0001_m_000000")
+    finished_task.mkdir(parents=True)
+    for month in Path(store.path("goals")).glob("kickoff_month=*"):
+        month.rename(finished_task / month.name)
+    load.append_batches(store, docs(*SECOND_DAY))
+    assert contents(store) == after_appending
+
+
 def test_a_merge_leaves_nothing_of_a_moved_and_annulled_match(store, docs, after_merging):
     load.merge_matches(store, docs(*FIRST_DAY))
     january = {path for path in data_files(store.root) if "2022-01" in path.parent.name}
