@@ -58,7 +58,7 @@ def running_score(goals: DataFrame) -> DataFrame:
 
 
 def comeback_record(matches: DataFrame) -> DataFrame:
-    """How often each team came from behind or gave away a lead, in matches with all goals listed."""
+    """How often each team came from behind or gave away a lead, where all goals are listed."""
     leads = (
         replay(explode_goals(_fully_listed(matches), keep_goalless=True))
         .groupBy("match_id", "homeid", "awayid", "homegoalcount", "awaygoalcount")

@@ -44,7 +44,7 @@ def top_scorers(goals: DataFrame, players: DataFrame, k: int = 5) -> DataFrame:
 
 
 def goal_involvement(goals: DataFrame, players: DataFrame) -> DataFrame:
-    """All players ranked by goals plus assists. Namesakes stay apart and unknown players stay in."""
+    """All players ranked by goals plus assists. Namesakes stay apart; unknown players stay in."""
     totals = tally_credits(goal_credits(goals, own_goals=True), "player_id")
     ranked = with_shared_rank(totals, [], ["involvements"], "rank")
     return ranked.join(player_names(players), "player_id", "left").select(

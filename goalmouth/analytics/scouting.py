@@ -69,7 +69,8 @@ def scouting_shortlist(
 def player_club_spells(player_seasons: DataFrame) -> DataFrame:
     """Each player's successive clubs. Coming back to a club starts a new spell."""
     seen = "last_match_timestamp"
-    dated = player_seasons.where(f"id IS NOT NULL AND {seen} > 0").where(is_somebody("club_team_id"))
+    signed = player_seasons.where(is_somebody("club_team_id"))
+    dated = signed.where(f"id IS NOT NULL AND {seen} > 0")
     sightings = first_per_key(dated, ["id", seen], ["competition_id DESC", *newest_first(dated)])
     return runs_of_equal_values(sightings, "id", seen, day_number(seen), "club_team_id").selectExpr(
         "id AS player_id",
@@ -98,13 +99,11 @@ def transfer_flows(spells: DataFrame) -> DataFrame:
 def squad_profile(players: DataFrame, teams: DataFrame) -> DataFrame:
     """Each club's present squad: its size, mean age and build, and its foreign players."""
     signed = players.where(is_somebody("club_team_id")).withColumnRenamed("club_team_id", "team_id")
+    means = [f"avg(if({m} > 0, {m}, NULL)) AS mean_{m}" for m in ("age", "height", "weight")]
+    foreign = "if(country IS NULL, NULL, count_if(nationality <> country)) AS foreign_players"
     return (
         lookup(signed, teams, ["team_id"])
         .groupBy("team_id", "name", "country")
-        .agg(
-            F.expr("count(*) AS players"),
-            *[F.expr(f"avg(if({m} > 0, {m}, NULL)) AS mean_{m}") for m in ("age", "height", "weight")],
-            F.expr("if(country IS NULL, NULL, count_if(nationality <> country)) AS foreign_players"),
-        )
+        .agg(F.expr("count(*) AS players"), *map(F.expr, means), F.expr(foreign))
         .drop("country")
     )

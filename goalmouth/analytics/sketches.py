@@ -1,4 +1,4 @@
-"""Estimates from summaries of a fixed size, for questions whose exact answer needs a big shuffle."""
+"""Estimates from summaries of a fixed size, where the exact answer would need a big shuffle."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from goalmouth import catalog
 from goalmouth.feed import Feed
-from goalmouth.plans import adhoc_sql, compaction, daily, load, staging
+from goalmouth.plans import adhoc_sql, compaction, daily, load, receipts, staging
 from goalmouth.quality import gate
 from goalmouth.session import build_session
 from goalmouth.sources.key_lists import listed_keys
@@ -25,6 +25,26 @@ from goalmouth.star.store import MONTHLY_TABLES, StarStore
 from goalmouth.streaming import alerts, feed_monitor, incremental_load, totals
 from goalmouth.streaming.runner import stream_feed_table
 
+# For each monitor: the feed table that it follows, how it starts, and how its results are read.
+_MONITORS = {
+    "involvement": ("match_docs", totals.GOAL_INVOLVEMENT.start, totals.GOAL_INVOLVEMENT.read),
+    "weekly-goals": ("match_docs", totals.WEEKLY_GOALS.start, totals.WEEKLY_GOALS.read),
+    "listings": (
+        "api_responses",
+        feed_monitor.start_listing_pairs,
+        feed_monitor.read_listing_pairs,
+    ),
+    "quota": ("api_responses", feed_monitor.start_request_counts, feed_monitor.read_request_counts),
+}
+
+_RECEIPTS = {
+    "months": receipts.rows_per_month,
+    "batches": receipts.appended_matches,
+    "versions": receipts.merged_matches,
+    "coverage": receipts.dimension_coverage,
+    "goals": receipts.stored_goals,
+}
+
 _ARGUMENTS = {
     "feed": {"help": "folder of the feed's Parquet tables"},
     "landing": {"help": "folder of JSON files in matches/, teams/ and players/"},
@@ -34,7 +54,9 @@ _ARGUMENTS = {
     "output": {"help": "folder for the job's tables and checkpoint"},
     "text": {"help": "a SQL query"},
     "name": {"help": "a job or report; see the command 'list'"},
-    "monitor": {"choices": ("involvement", "weekly-goals", "listings", "quota")},
+    "monitor": {"choices": _MONITORS},
+    "receipt": {"choices": _RECEIPTS},
+    "--database": {"default": adhoc_sql.DATABASE, "help": "the name that may qualify the tables"},
     "--date": {
         "type": date.fromisoformat,
         "action": "append",
@@ -54,14 +76,6 @@ _ARGUMENTS = {
     },
 }
 
-# For each monitor: the feed table that it follows, how it starts, and how its results are read.
-_MONITORS = {
-    "involvement": ("match_docs", totals.GOAL_INVOLVEMENT.start, totals.GOAL_INVOLVEMENT.read),
-    "weekly-goals": ("match_docs", totals.WEEKLY_GOALS.start, totals.WEEKLY_GOALS.read),
-    "listings": ("api_responses", feed_monitor.start_listing_pairs, feed_monitor.read_listing_pairs),
-    "quota": ("api_responses", feed_monitor.start_request_counts, feed_monitor.read_request_counts),
-}
-
 _CONVERTERS = {int: int, date: date.fromisoformat, bool: {"true": True, "false": False}.__getitem__}
 
 
@@ -130,7 +144,12 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a query over matches, time, goals, teams and players."""
-    _emit(adhoc_sql.run_sql(StarStore(spark, args.store), args.text), args)
+    _emit(adhoc_sql.run_sql(StarStore(spark, args.store), args.text, args.database), args)
+
+
+def _inspect(spark: SparkSession, args: Namespace) -> None:
+    """Show what the tables hold, per month or per match, and whether they agree."""
+    _emit(_RECEIPTS[args.receipt](StarStore(spark, args.store)), args)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -176,7 +195,8 @@ _COMMANDS = {
     "stage": (_stage, "feed", "staging", "--date"),
     "compact": (_compact, "store"),
     "check": (_check, "store", "--checks"),
-    "sql": (_sql, "store", "text", *_RESULT),
+    "sql": (_sql, "store", "text", "--database", *_RESULT),
+    "inspect": (_inspect, "store", "receipt", *_RESULT),
     "run": (_run, "name", "feed", "--set", *_RESULT),
     "follow": (_follow, "landing", "store", "--every", "--checks"),
     "monitor": (_monitor, "monitor", "inbox", "output", "--every", *_RESULT),

@@ -1,7 +1,9 @@
 """A second, independent statement of each exact result, as DuckDB SQL over the feed's tables.
 
 Each statement lies in the ``sql`` folder beside the code of its query and has the query's name. The
-tests compare the two. All statements may use the common tables of ``star/sql/common_tables.sql``.
+tests compare the two. Estimates and models have no single right result; for them, ``sql/exact``
+states the true values that they are measured against. All statements may use the common tables of
+``star/sql/common_tables.sql``.
 """
 
 from pathlib import Path
@@ -23,10 +25,10 @@ def statements_in(folder: Path) -> dict[str, str]:
     return {path.stem: with_common_tables(path.read_text(encoding="utf-8")) for path in paths}
 
 
-def crosscheck_statements() -> dict[str, str]:
-    """The statements of the whole library, by query name."""
+def crosscheck_statements(folder: str = "sql") -> dict[str, str]:
+    """The statements in this folder of every package, by name."""
     return {
         name: statement
         for package in PACKAGES
-        for name, statement in statements_in(_LIBRARY / package / "sql").items()
+        for name, statement in statements_in(_LIBRARY / package / folder).items()
     }

@@ -13,7 +13,7 @@ from goalmouth.star.matches import current_matches
 
 @dataclass(frozen=True)
 class Feed:
-    """Lazy views of the tables in ``data_dir``. A report reads only the columns it goes on to use."""
+    """Lazy views of the tables in ``data_dir``. A report reads only the columns that it uses."""
 
     spark: SparkSession
     data_dir: str

@@ -1,7 +1,7 @@
 """Typed records out of JSON text that holds one object or an array of objects.
 
-A text that isn't valid JSON yields nothing, not even the part before a cut. In a valid text, a value
-of the wrong type becomes null and leaves its neighbours alone.
+A text that isn't valid JSON yields nothing, not even the part before a cut. In a valid text, a
+value of the wrong type becomes null and leaves its neighbours alone.
 
 ``from_json`` skips undeclared keys and is several times faster than building a variant, but it
 cannot tell those two kinds of fault apart. So it reads every text first, and only the few that it
@@ -99,10 +99,11 @@ def _converted(variant: str, declared: DataType) -> str:
         element = _converted("item", declared.elementType)
         return f"transform(try_cast({variant} AS array<variant>), item -> {element})"
     cast = f"try_cast({variant} AS {declared.simpleString()})"
+    found = f"schema_of_variant({variant})"
     if isinstance(declared, IntegralType):
-        return f"CASE WHEN schema_of_variant({variant}) = 'BIGINT' THEN {cast} END"
+        return f"CASE WHEN {found} = 'BIGINT' THEN {cast} END"
     if isinstance(declared, DoubleType):
-        return f"CASE WHEN schema_of_variant({variant}) NOT IN ('STRING', 'BOOLEAN') THEN {cast} END"
+        return f"CASE WHEN {found} NOT IN ('STRING', 'BOOLEAN') THEN {cast} END"
     return cast
 
 

@@ -17,8 +17,9 @@ PLAYER_TYPES = 6
 # k-means can settle in a poor local optimum, so the best of several starts is kept.
 KMEANS_STARTS = 4
 
-# Profiles whose rates differ by less than about this fraction are fitted as one weighted point, so
-# the many passes of k-means don't grow with the number of players.
+# Unless there are few, profiles whose rates differ by less than about 3% are fitted as one weighted
+# point, so the many passes of k-means don't grow with the number of players.
+_FEW_PLAYERS = 2_000
 _CELL_WIDTH = 0.03
 
 _RATES = ("goals_per_90", "assists_per_90")
@@ -31,11 +32,12 @@ def similar_players(regulars: DataFrame, k: int = SIMILAR_PLAYERS) -> DataFrame:
 
 
 def player_types(regulars: DataFrame, types: int = PLAYER_TYPES) -> DataFrame:
-    """Group the profiles by k-means. ``cluster`` counts from 0, the type least involved in goals."""
+    """Group the profiles by k-means. ``cluster`` 0 is the type least involved in goals."""
     profiles = materialize(regulars.select("player_id", *_RATES))
-    if profiles.isEmpty():
+    players = profiles.count()
+    if players == 0:
         return profiles.withColumn("cluster", F.lit(0))
-    cells = [F.round(F.ln(rate) / _CELL_WIDTH) for rate in _RATES]
+    cells = _RATES if players <= _FEW_PLAYERS else [F.floor(F.ln(r) / _CELL_WIDTH) for r in _RATES]
     features = materialize(
         profiles.groupBy(*cells)
         .agg(F.array(*map(F.avg, _RATES)).alias("mean"), F.count("*").alias("players"))

@@ -80,6 +80,7 @@ def involvement_forecast(
     season: str = forecast.FORECAST_SEASON,
 ) -> DataFrame:
     """Each player's expected goals plus assists in a season; reports the squared error."""
-    predictions = materialize(forecast.forecast_involvements(_season_totals(spark, data_dir), season))
+    seasons = _season_totals(spark, data_dir)
+    predictions = materialize(forecast.forecast_involvements(seasons, season))
     _report_accuracy(forecast.squared_errors(predictions), "forecast_accuracy", output_dir)
     return predictions.drop("baseline")

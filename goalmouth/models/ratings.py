@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from goalmouth.functions.kickoff import month_label
 from goalmouth.operators.graphs import JOINS_PER_JOB, joining_to_edges
-from goalmouth.operators.joins import lookup
 from goalmouth.sources.scratch import materialize, materialize_and_measure, scratch_folder
 from goalmouth.sources.tables import no_rows, read_table, write_table
 from goalmouth.star.matches import played, team_results

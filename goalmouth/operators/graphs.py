@@ -115,6 +115,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float, spare_id: int =
         F.expr("count_if(outgoing = 0) AS dead_ends"),
     )
     n, pool = found["n"], F.lit(spare_id).cast("long")
+    one_row = links.sparkSession.range(1, numPartitions=1)
 
     senders = vertices.selectExpr("vertex AS source", "outgoing")
     dead_ends = vertices.where("outgoing = 0").selectExpr("vertex AS target")
@@ -125,15 +126,16 @@ def page_rank(links: DataFrame, iterations: int, damping: float, spare_id: int =
     )
     twins = (
         lookup(direct, dead_ends, ["target"], "left_semi")
+        # Without dead ends there are no twins, and only this empty loop keeps the pool alive.
+        .unionByName(one_row.select(pool, pool, F.lit(0.0)).toDF(*direct.columns))
         .groupBy("source")
         .agg(pool.alias("target"), (F.sum("share") * damping / n).alias("share"))
     )
 
     teleport = (1 - damping) / n
     first_pool = F.lit(teleport + damping * found["dead_ends"] / n / n)
-    scores = vertices.select(F.col("vertex").alias("source"), F.lit(1 / n).alias("score")).union(
-        links.sparkSession.range(1, numPartitions=1).select(pool, first_pool)
-    )
+    scores = vertices.select("vertex", F.lit(1 / n)).union(one_row.select(pool, first_pool))
+    scores = scores.toDF("source", "score")
     top_up = F.when(F.col("target") == pool, teleport).otherwise(0.0)
     received = (F.expr("sum(share * score)") + top_up).alias("score")
     with joining_to_edges(materialize(direct.unionByName(twins))) as along_edges:

@@ -22,10 +22,13 @@ def lookup(
 
     Facts with a null key match nothing, so they are scattered by the column ``spread_nulls_by``.
     """
-    route = fact_route = f"hash({', '.join(keys)})"
+    fact_route = f"hash({', '.join(keys)})"
+    # Equal numbers hash alike only if they have the same type.
+    types = dict(facts.dtypes)
+    route = f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
     if spread_nulls_by is not None:
         keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-        fact_route = f"if({keyless}, hash({spread_nulls_by}), {route})"
+        fact_route = f"if({keyless}, hash({spread_nulls_by}), {fact_route})"
     return (
         facts.selectExpr("*", f"{fact_route} AS _route")
         .join(dimension.selectExpr("*", f"{route} AS _route"), [*keys, "_route"], how)

@@ -32,13 +32,6 @@ _STANDARD_QUOTING = {
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }
 
-# Matches a string literal, to be kept, or else the database's name in front of one of its tables.
-_LITERAL_OR_QUALIFIER = re.compile(
-    rf"""('(?:\\.|[^'\\])*')|(?<![\w.])(["`]?){DATABASE}\2\."""
-    rf"""(?=["`]?(?:{"|".join(STAR_TABLES)})\b)""",
-    re.IGNORECASE,
-)
-
 
 class NotAQuery(ValueError):
     """The SQL text is something other than a single query."""
@@ -53,12 +46,9 @@ def star_views(store: StarStore) -> Iterator[None]:
         yield
 
 
-def read_only_query(spark: SparkSession, text: str) -> DataFrame:
-    """The result of a query, within ``star_views``. Any other statement is refused unexecuted.
-
-    The views belong to the session and not to a catalog, so ``star.goals`` is read as ``goals``.
-    """
-    text = _LITERAL_OR_QUALIFIER.sub(lambda found: found.group(1) or "", text).strip("; \t\r\n")
+def read_only_query(spark: SparkSession, text: str, database: str = DATABASE) -> DataFrame:
+    """The result of a query, within ``star_views``. Any other statement is refused unexecuted."""
+    text = _unqualified(text, database).strip("; \t\r\n")
     try:
         spark.sql(f"DESCRIBE QUERY ({text}\n)")
     except ParseException as error:
@@ -66,7 +56,15 @@ def read_only_query(spark: SparkSession, text: str) -> DataFrame:
     return spark.sql(text)
 
 
-def run_sql(store: StarStore, text: str) -> DataFrame:
-    """Run a query over ``matches``, ``time``, ``goals``, ``teams`` and ``players``."""
+def run_sql(store: StarStore, text: str, database: str = DATABASE) -> DataFrame:
+    """Run a query over the five tables, which it may name with or without ``database``."""
     with star_views(store):
-        return read_only_query(store.spark, text)
+        return read_only_query(store.spark, text, database)
+
+
+def _unqualified(text: str, database: str) -> str:
+    """``star.goals`` as ``goals``: the views belong to the session, and no catalog is touched."""
+    literal = r"'(?:\\.|[^'\\])*'"
+    table = rf"""["`]?(?:{"|".join(STAR_TABLES)})\b"""
+    qualifier = rf"""(?<![\w.])(["`]?){re.escape(database)}\2\.(?={table})"""
+    return re.sub(f"({literal})|{qualifier}", lambda found: found[1] or "", text, flags=re.I)

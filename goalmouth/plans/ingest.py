@@ -51,7 +51,9 @@ def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
     """The stored records, each as JSON text."""
     # Read as text, any other value keeps its JSON form, but a string loses its quotes.
     record = """CASE json_type
-        WHEN 'string' THEN to_json(CAST(record AS variant)) WHEN 'null' THEN 'null' ELSE record END"""
+        WHEN 'string' THEN to_json(CAST(record AS variant))
+        WHEN 'null' THEN 'null'
+        ELSE record END"""
     stored = read_table(spark, path, RAW_RECORD, "json")
     return stored.withColumn("record", F.expr(record)).drop("json_type", "source")
 

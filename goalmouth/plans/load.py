@@ -167,9 +167,8 @@ def _write_unseen(store: StarStore, records: DataFrame, resuming: bool) -> None:
     kickoffs = dim_time(records).join(store.read("time"), "date_unix", "left_anti")
     if resuming:
         goals = goals.join(store.read_months("goals", months_of(records)), "goal_id", "left_anti")
-    run_concurrently(
-        store.spark, [partial(store.append, "goals", goals), partial(store.append, "time", kickoffs)]
-    )
+    appends = [partial(store.append, "goals", goals), partial(store.append, "time", kickoffs)]
+    run_concurrently(store.spark, appends)
     # Last, so that whoever finds a match, reader or resumed load, also finds its goals and kickoff.
     store.append("matches", dim_matches(records))
 

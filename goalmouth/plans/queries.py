@@ -139,7 +139,7 @@ def unwrap_responses(
 def fetch_listed_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lists_dir: str | None = None
 ) -> DataFrame:
-    """Land the documents of the teams and players on the CSV lists, by default the archived ones."""
+    """Land the documents of the teams and players on CSV lists, by default the archived ones."""
     feed = Feed(spark, data_dir)
     if lists_dir is None:
         lists_dir = scratch_folder(spark, "lists")

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from goalmouth.functions.goals import is_somebody
 from goalmouth.functions.kickoff import DAY, HOUR, MICROS_PER_SECOND, day_number, kickoff_date
 from goalmouth.functions.text import fixture_label, plain_decimal
+from goalmouth.operators.versions import first_per_key
 from goalmouth.schemas import MATCH_DOCUMENT
 from goalmouth.sources.responses import (
     LEAGUE_MATCHES,
     MATCH,
     PAGED_ENDPOINTS,
     documents,
+    listed_leagues,
     match_sightings,
     open_envelopes,
 )
+from goalmouth.star.dimensions import explode_seasons
 from goalmouth.star.matches import COMPLETE, current_matches
 
 DEADLINE_HOUR = 7
@@ -119,6 +122,21 @@ def league_listing_gaps(responses: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def league_list_coverage(responses: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each season that the feed offers, by its latest listing, and how many matches are held."""
+    seasons = explode_seasons(listed_leagues(responses)).where("id IS NOT NULL")
+    order = ["response_id DESC", "league_no DESC", "record_no DESC"]
+    held = matches.groupBy("competition_id").agg(
+        F.count("*").alias("matches"), F.max("date_unix").alias("last_kickoff")
+    )
+    return (
+        first_per_key(seasons, ["id"], order)
+        .selectExpr("id AS competition_id", "league_name", "country", "year")
+        .join(held, "competition_id", "left")
+        .fillna({"matches": 0})
+    )
+
+
 def placeholder_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per analytic column of the given tables: its nulls, placeholders and distinct real values."""
     return reduce(DataFrame.unionByName, [_profile(name, rows) for name, rows in tables.items()])

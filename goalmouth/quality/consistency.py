@@ -98,7 +98,8 @@ def star_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     def keys(table: str) -> DataFrame:
-        return tables[table].selectExpr(f"'{table}' target", f"{PRIMARY_KEYS[table]} key", "1 found")
+        key = PRIMARY_KEYS[table]
+        return tables[table].selectExpr(f"'{table}' AS target", f"{key} AS key", "true AS found")
 
     link = ["table_name", "column_name", "target"]
     targets = sorted({target for links in FOREIGN_KEYS.values() for target in links.values()})

@@ -44,7 +44,8 @@ def validate_files(files: DataFrame, quarantine: str) -> DataFrame:
     )
     set_aside = classified.where(unloadable).drop("records").hint("rebalance")
     write_table(set_aside, quarantine, "overwrite")
-    newest = classified.where("verdict = 'ok'").groupBy("path").agg(F.max("file_id").alias("newest"))
+    loadable = classified.where("verdict = 'ok'")
+    newest = loadable.groupBy("path").agg(F.max("file_id").alias("newest"))
     return lookup(classified, newest, ["path"]).selectExpr(
         "file_id", "path", "verdict", "records", "coalesce(newest > file_id, false) AS superseded"
     )

@@ -76,6 +76,12 @@ def league_listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.league_listing_gaps(feed.table("api_responses"), feed.matches)
 
 
+def league_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league seasons that the feed offers, and how many matches of each are held."""
+    feed = Feed(spark, data_dir)
+    return completeness.league_list_coverage(feed.table("api_responses"), feed.matches)
+
+
 def placeholder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each analytic column is null or a placeholder for unknown."""
     feed = Feed(spark, data_dir)

@@ -77,6 +77,13 @@ PLAYER_DOCUMENT = _struct(
     last_match_timestamp=LONG,
 )
 
+LEAGUE_DOCUMENT = _struct(
+    name=TEXT,
+    country=TEXT,
+    league_name=TEXT,
+    season=ArrayType(_struct(id=LONG, year=LONG, country=TEXT)),
+)
+
 ANY_DOCUMENT = _struct(id=LONG)
 
 ROSTER_ENTRY = _struct(id=LONG, known_as=TEXT, position=TEXT, club_team_id=LONG)
@@ -103,13 +110,7 @@ FEED_TABLES = {
         minutes_played_overall=LONG,
         appearances_overall=LONG,
     ),
-    "league_docs": _struct(
-        record_id=LONG,
-        name=TEXT,
-        country=TEXT,
-        league_name=TEXT,
-        season=ArrayType(_struct(id=LONG, year=LONG, country=TEXT)),
-    ),
+    "league_docs": _struct(record_id=LONG, **_columns_of(LEAGUE_DOCUMENT)),
     "landed_files": _struct(file_id=LONG, batch_date=DATE, path=TEXT, content=TEXT),
     "api_responses": _struct(
         response_id=LONG,

@@ -26,6 +26,16 @@ class Folder:
         """Whether the folder is there."""
         return self._fs.exists(self._location)
 
+    def has_data(self) -> bool:
+        """Whether it holds anything but the hidden entries that Spark skips."""
+        if not self.exists():
+            return False
+        entries = self._fs.listStatusIterator(self._location)
+        while entries.hasNext():
+            if not entries.next().getPath().getName().startswith(("_", ".")):
+                return True
+        return False
+
     def names(self) -> list[str]:
         """The sorted names of its entries. Meant for folders of bookkeeping, not of data files."""
         if not self.exists():

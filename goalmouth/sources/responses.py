@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from goalmouth.functions.json_records import explode_records, with_records
 from goalmouth.functions.json_values import integer, member, records, with_json
-from goalmouth.schemas import ANY_DOCUMENT
+from goalmouth.schemas import ANY_DOCUMENT, LEAGUE_DOCUMENT
 
 # Endpoints whose payloads are known.
 DAY_LISTING = "todays-matches"
@@ -74,10 +74,20 @@ def payload_records(responses: DataFrame, schema: StructType, *endpoints: str) -
 
 def documents(responses: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
     """The typed records that one endpoint returned; the response's id is their ``record_id``."""
-    found = explode_records(payload_records(responses, schema, endpoint), "response_id", "batch_date")
+    payloads = payload_records(responses, schema, endpoint)
+    found = explode_records(payloads, "response_id", "batch_date")
     return found.withColumnRenamed("response_id", "record_id")
 
 
+def listed_leagues(responses: DataFrame) -> DataFrame:
+    """The leagues on every page of every league list, with ``response_id`` and ``league_no``."""
+    return (
+        payload_records(responses, LEAGUE_DOCUMENT, LEAGUE_LIST)
+        .selectExpr("response_id", "posexplode(records) AS (index, league)")
+        .selectExpr("response_id", "index + 1 AS league_no", "league.*")
+    )
+
+
 def match_sightings(responses: DataFrame, *kept: str) -> DataFrame:
     """One row each time a ``match_id`` is ``listed`` for a day, or else arrives as a document."""
     expected_shapes = (

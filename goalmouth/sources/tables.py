@@ -35,7 +35,7 @@ def read_table(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """A stored table, which is empty if nothing has been written to it yet."""
-    if not Folder(spark, path).exists():
+    if not Folder(spark, path).has_data():
         return no_rows(spark, schema)
     # Spark would otherwise start one task per partition folder just to list it.
     listing_tasks = str(spark.sparkContext.defaultParallelism)

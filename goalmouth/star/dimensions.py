@@ -12,8 +12,6 @@ from goalmouth.functions.text import spelled_int
 from goalmouth.operators.versions import first_per_key, newest_first
 from goalmouth.schemas import STORED_TABLES
 
-_LEAGUE_FIELDS = ("name", "country", "league_name")
-
 
 def dim_matches(matches: DataFrame) -> DataFrame:
     """The rows of the ``matches`` table for the given match records, with their lineage."""
@@ -61,20 +59,20 @@ def dim_players(player_seasons: DataFrame) -> DataFrame:
     return players.select(*STORED_TABLES["players"].names)
 
 
-def league_seasons(league_docs: DataFrame) -> DataFrame:
-    """One row per season of each league download, whatever fields a season has.
+def explode_seasons(leagues: DataFrame) -> DataFrame:
+    """One row per season of each league, whatever fields a season has, numbered in ``record_no``.
 
-    The league's name and country replace season fields of the same name. ``record_id`` and
-    ``record_no`` say where the season was listed.
+    The league's columns, such as its country, replace season fields of the same name.
     """
-    leagues = first_per_key(league_docs, ["record_id"], ["record_id"])
-    seasons = leagues.select(
-        "record_id", *_LEAGUE_FIELDS, F.posexplode("season").alias("index", "season")
-    )
-    own_fields = [f for f in seasons.schema["season"].dataType.names if f not in _LEAGUE_FIELDS]
-    return seasons.select(
-        *[F.col("season")[field].alias(field) for field in own_fields],
-        *_LEAGUE_FIELDS,
-        "record_id",
+    inherited = [name for name in leagues.columns if name != "season"]
+    own = [f for f in leagues.schema["season"].dataType.elementType.names if f not in inherited]
+    return leagues.select(*inherited, F.posexplode("season").alias("index", "season")).select(
+        *[F.col("season")[field].alias(field) for field in own],
+        *inherited,
         (F.col("index") + 1).alias("record_no"),
     )
+
+
+def league_seasons(league_docs: DataFrame) -> DataFrame:
+    """The seasons of every league download. A download that was uploaded twice counts once."""
+    return explode_seasons(first_per_key(league_docs, ["record_id"], ["record_id"]))

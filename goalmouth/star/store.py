@@ -46,8 +46,8 @@ class StarStore:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        """Whether a table has ever been written."""
-        return Folder(self.spark, self.path(table)).exists()
+        """Whether anything has been written to a table."""
+        return Folder(self.spark, self.path(table)).has_data()
 
     def read(self, table: str) -> DataFrame:
         """A table with its documented columns; empty if it was never written."""

@@ -100,7 +100,8 @@ GOAL_INVOLVEMENT = RunningTotals(
     ledger_columns="""match_id long, precedence long, competition_id long,
         goal_scorers array<long>, goal_assisters array<long>""",
     versions=_newest_download,
-    total_columns="competition_id long, player_id long, goals long, assists long, involvements long",
+    total_columns="""competition_id long, player_id long,
+        goals long, assists long, involvements long""",
     keys=("competition_id", "player_id"),
     shares=_player_credits,
 )
@@ -135,7 +136,8 @@ WEEKLY_GOALS = RunningTotals(
     ledger_columns="""match_id long, precedence array<long>, competition_id long,
         week_start date, goals long, late boolean""",
     versions=_first_result,
-    total_columns="competition_id long, week_start date, matches long, goals long, late_matches long",
+    total_columns="""competition_id long, week_start date,
+        matches long, goals long, late_matches long""",
     keys=("competition_id", "week_start"),
     shares=_weekly_counts,
 )

@@ -5,6 +5,7 @@ All content, the deliberately broken JSON included, is made up for the tests.
 
 import json
 from datetime import timedelta
+from itertools import batched
 from random import Random
 
 from tests import feeds
@@ -18,7 +19,7 @@ CLOCKS = ["0", "7", "007", "15", "16", "45", "45+3", "45+0", "46", "90", "90+12"
 BAD_CLOCKS = [None, "", "HT", "72'", " 46", "46\n", "1234", "45+", "+3", "٤٥"]
 MEASURES = [None, "", "0", "178", " 80 ", "-1", "1.81", "n/a", "1234567890", "75\n", "\t75"]
 KICKOFF_DAYS = ["2021-11-30", "2021-12-30", "2021-12-31", "2022-01-01", "2022-01-30", "2022-02-06"]
-BROKEN = [None, "", " \n", "<html>Bad gateway</html>", '{"data": [{"id": 1}, {"i', "null", "[]", "7"]
+BROKEN = [None, "", " \n", "<html>Error</html>", '{"data": [{"id": 1}, {"i', "null", "[]", "7"]
 
 
 class _Dice(Random):
@@ -49,6 +50,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables = {name: rows + dice.choices(rows, k=len(rows) // 10) for name, rows in parsed.items()}
     tables["landed_files"] = [_file(dice) for _ in range(200)]
     tables["api_responses"] = [_response(dice) for _ in range(300)]
+    tables["api_responses"] += [
+        feeds.response("league-list", [*map(feeds.document, page)], page=number, max_page=4)
+        for number, page in enumerate(batched(tables["league_docs"], 5), start=1)
+    ]
     tables["key_lines"] = [_key_line(dice, k, n) for k in ("team", "player") for n in range(1, 30)]
     for rows in tables.values():
         dice.shuffle(rows)
@@ -124,9 +129,9 @@ def _team(dice: _Dice) -> dict:
 
 
 def _league(dice: _Dice, record_id: int) -> dict:
+    years = dice.sample(range(2018, 2022), dice.randrange(4))
     seasons = [
-        dice.or_null({"id": dice.hot(COMPETITIONS), "year": dice.randrange(2018, 2022), "country": "x"})
-        for _ in range(dice.randrange(4))
+        dice.or_null({"id": dice.hot(COMPETITIONS), "year": year, "country": "x"}) for year in years
     ]
     names = {field: dice.hot(NAMES) for field in ("name", "country", "league_name")}
     return {"record_id": record_id, "season": dice.or_null(seasons), **names}

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from goalmouth.crosscheck import crosscheck_statements
 from goalmouth.schemas import FEED_TABLES
 
 
@@ -27,6 +28,11 @@ def run_in_duckdb(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def exact(name: str, data_dir: str) -> list[tuple]:
+    """The true values that an estimate or a model is measured against."""
+    return rows_of(run_in_duckdb(crosscheck_statements("sql/exact")[name], data_dir))
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows of a result, sorted with nulls first, and with timestamps as naive UTC.
 
@@ -44,8 +50,8 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=key)
 
 
-def assert_same_result(result: DataFrame, expected: pa.Table) -> None:
-    actual = result.toArrow()
+def assert_same_result(result: DataFrame | pa.Table, expected: pa.Table) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.schema.names == expected.schema.names
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for found, wanted in zip(actual_rows, expected_rows, strict=False):

@@ -23,6 +23,7 @@ def test_tables_can_be_quoted_and_qualified(loaded):
     text = """select match_id, t.year from "star"."matches" m, "time" t
               where m.date_unix = t.date_unix and stadium_name = 'star.goals';"""
     assert rows_of(run_sql(loaded, text)) == [(2, 2022)]
+    assert rows_of(run_sql(loaded, "SELECT count(*) FROM scouting.goals", "scouting")) == [(3,)]
     assert loaded.spark.sql('SELECT "text again"').first()[0] == "text again"
 
 
@@ -31,7 +32,7 @@ def test_tables_can_be_quoted_and_qualified(loaded):
     [
         "DROP VIEW goals",
         "INSERT OVERWRITE DIRECTORY '{goals}' USING parquet SELECT 1",
-        "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{goals}' USING parquet SELECT * FROM one",
+        "WITH t AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{goals}' USING parquet SELECT * FROM t",
         "SET spark.sql.shuffle.partitions = 1",
         "SELECT 1; DROP VIEW goals",
         "",
@@ -85,12 +86,13 @@ def test_the_gate_needs_matches_and_goals_but_not_teams(loaded, store):
 
 def test_configured_checks_observe_what_duckdb_does(spark, sample_dir):
     calendar = "WITH time AS (SELECT dayofweek(ko_ts) + 1 AS weekday FROM matches) "
-    configured = rows_of(run_in_duckdb("SELECT check_no, check_sql FROM quality_checks", sample_dir))
+    configured = run_in_duckdb("SELECT check_no, check_sql FROM quality_checks", sample_dir)
     observed = dict(rows_of(run_sql_checks(spark, sample_dir), "check_no", "observed"))
     assert len(observed) == len(configured)
-    for number, statement in configured:
+    for number, statement in rows_of(configured):
         try:
-            expected = rows_of(run_in_duckdb(with_common_tables(calendar + statement), sample_dir))[0][0]
+            answer = run_in_duckdb(with_common_tables(calendar + statement), sample_dir)
         except duckdb.CatalogException:
-            expected = None
-        assert observed[number] == expected, statement
+            assert observed[number] is None, statement
+        else:
+            assert observed[number] == rows_of(answer)[0][0], statement

@@ -1,9 +1,12 @@
 """The command line: what it stores, what it prints and how it ends."""
 
+from dataclasses import asdict
+
 import pytest
 
 from goalmouth.catalog import all_queries
 from goalmouth.cli import main
+from goalmouth.quality.gate import SqlCheck
 from tests.compare import rows_of
 from tests.feeds import day, detail, document, goal, listing, match, write_files, write_rows
 
@@ -23,10 +26,12 @@ def test_a_load_completes_before_the_gate_fails_it(run, store, tmp_path, capsys)
     assert run("load", landing, store.root) == 0
     assert run("sql", store.root, "SELECT goal_id FROM goals") == 0
     assert "1001" in capsys.readouterr().out
+    assert run("inspect", store.root, "months") == 0
+    assert "2022-02" in capsys.readouterr().out
 
 
 def test_a_configured_check_can_fail_a_merge(run, make_feed, store, capsys):
-    check = {"check_no": 4, "check_sql": "SELECT count(*) FROM goals", "db": "star", "expected_result": 2}
+    check = asdict(SqlCheck(4, "SELECT count(*) FROM goals", expected_result=2))
     matches = [match(1, [goal(10)]), match(2, [goal(10)], batch_date=day(1))]
     feed = make_feed(match_docs=matches, quality_checks=[check]).data_dir
     assert run("merge", feed, store.root, "--date", day(0), "--checks", feed) == 1
@@ -36,17 +41,19 @@ def test_a_configured_check_can_fail_a_merge(run, make_feed, store, capsys):
     assert "goals: 2 files before, 1 after" in capsys.readouterr().out
 
 
-def test_a_failed_day_fails_the_daily_job_but_later_days_are_loaded(run, make_feed, store, tmp_path):
+def test_a_failed_day_fails_the_daily_job_but_later_days_load(run, make_feed, store, tmp_path):
     later = [listing(1, batch_date=day(1)), detail(match(1, [goal(10)]), batch_date=day(1))]
     feed = make_feed(api_responses=[listing(), *later]).data_dir
-    assert run("daily", feed, tmp_path / "staging", store.root, "--date", day(0), "--date", day(1)) == 1
+    days = ["--date", day(0), "--date", day(1)]
+    assert run("daily", feed, tmp_path / "staging", store.root, *days) == 1
     assert run("check", store.root) == 0
 
 
 def test_a_report_takes_parameters_and_can_be_saved(run, spark, make_feed, tmp_path):
     feed = make_feed(match_docs=[match(1), match(2, kickoff="2022-02-06 15:00")]).data_dir
-    assert run("run", "matches_on_day", feed, "--set", "day=2022-02-05", "--save", tmp_path / "out") == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "match_id") == [(1,)]
+    saved = str(tmp_path / "saved")
+    assert run("run", "matches_on_day", feed, "--set", "day=2022-02-05", "--save", saved) == 0
+    assert rows_of(spark.read.parquet(saved), "match_id") == [(1,)]
 
 
 def test_a_monitor_catches_up_and_prints_its_totals(run, tmp_path, capsys):

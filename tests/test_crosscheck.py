@@ -1,5 +1,7 @@
 """Every query with an exact result agrees with its independent statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from goalmouth.catalog import all_queries
@@ -10,13 +12,30 @@ QUERIES = all_queries()
 STATEMENTS = crosscheck_statements()
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Starts the selected cases ahead of their tests, since small jobs leave most cores idle."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (c["name"], c["feed"]): pool.submit(run, c["name"], request.getfixturevalue(c["feed"]))
+        for c in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("feed", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_sql(spark, request, name, feed):
-    data_dir = request.getfixturevalue(feed)
-    assert_same_result(QUERIES[name](spark, data_dir), run_in_duckdb(STATEMENTS[name], data_dir))
+def test_query_agrees_with_sql(results, request, name, feed):
+    expected = run_in_duckdb(STATEMENTS[name], request.getfixturevalue(feed))
+    assert_same_result(results[name, feed].result(), expected)
 
 
+@pytest.mark.parametrize("feed", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATEMENTS)))
-def test_query_without_sql_gives_no_rows_for_an_empty_feed(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_query_without_sql_gives_no_rows_for_no_input(results, name, feed):
+    assert results[name, feed].result().num_rows == 0

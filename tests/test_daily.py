@@ -44,10 +44,11 @@ def test_days_run_singly_and_again_together_give_one_report(responses, store, tm
 
     assert rows_of(run_days(responses, staging, store)) == REPORT
     assert rows_of(store.read("matches"), "match_id") == [(1,), (2,), (3,)]
-    assert [store.read(table).count() for table in ("goals", "time", "teams", "players")] == [2, 2, 1, 1]
+    for table, rows in {"goals": 2, "time": 2, "teams": 1, "players": 1}.items():
+        assert store.read(table).count() == rows
 
 
-def test_staging_keeps_documents_whole_and_is_replaced_by_a_rerun(responses, make_feed, store, tmp_path):
+def test_staged_documents_are_whole_until_a_rerun(responses, make_feed, store, tmp_path):
     staging = tmp_path / "staging"
 
     def staged() -> dict:

@@ -50,7 +50,7 @@ def test_a_text_is_accepted_exactly_when_it_is_one_json_value(spark):
 
 @pytest.mark.parametrize("under", [None, "data"])
 def test_records_are_taken_only_from_valid_texts(spark, under):
-    texts = damaged('{"x": {"data": {"id": 4}}, "data": [{"id": 1, "y": [[2]]}, {"id": 3}], "id": 5}')
+    texts = damaged('{"x":{"data":{"id":4}}, "data": [{"id": 1, "y": [[2]]}, {"id": 3}], "id": 5}')
     texts |= damaged('{"data": [{"id": "1"}, 2, null, {"id": 3}]}')
     rows = frame(spark, "text string", [(text,) for text in texts])
     parsed = with_records(rows, "text", ANY_DOCUMENT, under)

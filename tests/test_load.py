@@ -108,7 +108,8 @@ def test_appends_add_only_new_matches_and_touch_no_stored_file(store, docs, afte
 def test_a_kickoff_shared_by_two_batches_is_stored_once(store, docs):
     load.append_batches(store, docs(match(1, [goal(10)])))
     load.append_batches(store, docs(match(2, batch_date=day(1)), match(3, kickoff=None)))
-    found = rows_of(receipts.appended_matches(store), "match_id", "batch_date", "goal_rows", "time_rows")
+    columns = ("match_id", "batch_date", "goal_rows", "time_rows")
+    found = rows_of(receipts.appended_matches(store), *columns)
     assert found == [(1, day(0), 1, 1), (2, day(1), 0, 1), (3, day(0), 0, 0)]
 
 
@@ -122,7 +123,7 @@ def test_an_interrupted_append_is_finished_by_its_repetition(store, docs, after_
     assert contents(store) == after_appending
 
 
-def test_a_half_written_table_is_finished_even_by_a_load_of_other_input(store, docs, after_appending):
+def test_a_half_written_table_is_finished_by_a_load_of_other_input(store, docs, after_appending):
     with pytest.raises(Stopped):
         load.append_batches(StopsAt(store, "matches"), docs(*FIRST_DAY))
     shutil.rmtree(f"{store.path('goals')}/kickoff_month=2022-01")
@@ -202,7 +203,8 @@ def test_an_empty_store_has_nothing_to_compact(store):
 
 
 def test_a_rebuild_leaves_no_earlier_row(store, make_feed):
-    load.rebuild(store, make_feed(match_docs=FIRST_DAY, team_docs=[team(1)], player_seasons=[season(1)]))
+    earlier = make_feed(match_docs=FIRST_DAY, team_docs=[team(1)], player_seasons=[season(1)])
+    load.rebuild(store, earlier)
     load.rebuild(store, make_feed(match_docs=[match(8)], team_docs=[team(2)]))
     counts = {table: store.read(table).count() for table in STAR_TABLES}
     assert counts == {"matches": 1, "time": 1, "goals": 0, "teams": 1, "players": 0}

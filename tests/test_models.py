@@ -1,38 +1,19 @@
 """Models without one right answer: accuracy on held-out data, and brute force."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from goalmouth.analytics.scouting import season_totals
-from goalmouth.crosscheck import with_common_tables
 from goalmouth.feed import Feed
 from goalmouth.models import queries as models
 from goalmouth.models.forecast import forecast_involvements
-from tests.compare import rows_of, run_in_duckdb
+from tests.compare import exact, rows_of
 from tests.feeds import data_files, goal, match, season
 
-PROFILES = """
-SELECT player_id, 90 * sum(goals) / sum(minutes) AS x, 90 * sum(assists) / sum(minutes) AS y
-FROM seasons GROUP BY player_id HAVING sum(minutes) >= 900
-"""
-OUTCOMES = """
-SELECT match_id, ['away', 'draw', 'home'][sign(homegoalcount - awaygoalcount) + 2] AS actual,
-       ko_ts >= TIMESTAMP '2022-01-01' AS held_out
-FROM played WHERE date_unix IS NOT NULL
-"""
-SEASONS = """
-SELECT player_id, competition_id, minutes, goals + assists AS actual, season = '2021/2022' AS held_out
-FROM seasons WHERE season <= '2021/2022'
-"""
-
-
-def exact(statement: str, data_dir: str) -> list[tuple]:
-    return rows_of(run_in_duckdb(with_common_tables(statement), data_dir))
-
 
 def reported(folder) -> dict:
     return json.loads("".join(path.read_text() for path in data_files(folder)))
@@ -75,7 +56,7 @@ def test_without_goals_all_teams_are_average(spark, make_feed):
 @pytest.mark.parametrize("feed", ["sample_dir", "awkward_dir"])
 def test_similar_players_are_the_truly_closest(spark, request, feed):
     data_dir = request.getfixturevalue(feed)
-    profiles = {player: np.array(rates) for player, *rates in exact(PROFILES, data_dir)}
+    profiles = {player: np.array(rates) for player, *rates in exact("player_profiles", data_dir)}
     points = np.array(list(profiles.values()))
     closest = np.sort(np.linalg.norm(points[:, None] - points, axis=2), axis=1)[:, 1:6].ravel()
 
@@ -91,7 +72,7 @@ def test_similar_players_are_the_truly_closest(spark, request, feed):
 def test_player_types_are_nearly_as_tight_as_the_best_of_ten_kmeans_runs(spark, request, feed):
     data_dir = request.getfixturevalue(feed)
     found = models.player_profile_clusters(spark, data_dir).toArrow().sort_by("player_id")
-    profiles = exact(PROFILES, data_dir)
+    profiles = exact("player_profiles", data_dir)
     assert rows_of(found.drop_columns("cluster")) == profiles
 
     points, labels = np.array([rates for _, *rates in profiles]), found["cluster"].to_numpy()
@@ -101,13 +82,14 @@ def test_player_types_are_nearly_as_tight_as_the_best_of_ten_kmeans_runs(spark,
 
 
 def test_players_with_equal_profiles_are_of_one_type(spark, make_feed):
-    feed = make_feed(match_docs=[match(1, [goal(3)])], player_seasons=[season(n) for n in (1, 2, 3)])
+    seasons = [season(player) for player in (1, 2, 3)]
+    feed = make_feed(match_docs=[match(1, [goal(3)])], player_seasons=seasons)
     found = models.player_profile_clusters(spark, feed.data_dir)
     assert rows_of(found, "player_id", "cluster") == [(1, 0), (2, 0), (3, 1)]
 
 
 def test_outcome_model_beats_the_outcome_shares_on_later_matches(spark, sample_dir, tmp_path):
-    outcomes = exact(OUTCOMES, sample_dir)
+    outcomes = exact("match_outcomes", sample_dir)
     found = rows_of(models.match_outcome_model(spark, sample_dir, str(tmp_path)))
     assert [row[:2] for row in found] == [row[:2] for row in outcomes if row[2]]
 
@@ -123,6 +105,25 @@ def test_outcome_model_beats_the_outcome_shares_on_later_matches(spark, sample_d
     )
 
 
+def test_the_outcome_model_learns_who_is_stronger_despite_odd_rows(spark, make_feed):
+    dice, matches = np.random.default_rng(1), []
+    for n in range(600):
+        home, away = (int(team) for team in dice.choice(6, size=2, replace=False))
+        scored = [[goal(10)] * dice.poisson(0.5 + team / 2) for team in (home, away)]
+        kickoff = str(date(2021, 1, 1) + timedelta(days=n))
+        matches.append(match(n, *scored, kickoff, homeid=home, awayid=away))
+    odd = [
+        match(700, homeid=99, awayid=98, team_a_xg=1e300, team_b_xg=0.1),
+        match(701, kickoff="2021-06-01", homegoalcount=10**9),
+        match(702, kickoff=None),
+        match(703, homeid=None),
+    ]
+    found = rows_of(models.match_outcome_model(spark, make_feed(match_docs=matches + odd).data_dir))
+    assert [row[0] for row in found] == [*range(365, 600), 700]
+    given = [row[2 + ("home", "draw", "away").index(row[1])] for row in found]
+    assert -np.mean(np.log(given)) < 0.9 * np.log(3)
+
+
 def test_a_prediction_knows_nothing_of_its_own_match(spark, make_feed):
     history = [match(n, [goal(10)] * (n % 3), kickoff=f"2021-12-{n} 15:00") for n in range(10, 20)]
     simultaneous = [
@@ -141,7 +142,7 @@ def test_without_training_matches_all_outcomes_are_equally_likely(spark, awkward
 
 
 def test_forecast_beats_the_overall_rate_on_the_later_season(spark, sample_dir, tmp_path):
-    seasons = exact(SEASONS, sample_dir)
+    seasons = exact("season_involvements", sample_dir)
     found = rows_of(models.involvement_forecast(spark, sample_dir, str(tmp_path)))
     assert [row[:4] for row in found] == [row[:4] for row in seasons if row[4]]
 
@@ -150,17 +151,40 @@ def test_forecast_beats_the_overall_rate_on_the_later_season(spark, sample_dir,
     model = np.mean((predicted - actual) ** 2)
     baseline = np.mean((minutes * training_credits / training_minutes - actual) ** 2)
     assert predicted.min() >= 0 and model < 0.55 * baseline
-    assert reported(tmp_path) == pytest.approx(
-        {"predictions": len(found), "model_squared_error": model, "baseline_squared_error": baseline}
-    )
+    errors = {"model_squared_error": model, "baseline_squared_error": baseline}
+    assert reported(tmp_path) == pytest.approx({"predictions": len(found), **errors})
 
 
 def test_a_forecast_knows_nothing_of_its_own_season(spark, awkward_dir):
     feed = Feed(spark, awkward_dir)
     seasons = season_totals(feed.goals, feed.table("player_seasons"))
-    altered = seasons.withColumn("involvements", F.expr("if(season = '2021/2022', 99, involvements)"))
-    honest, tempted = (
-        [row[2] for row in rows_of(forecast_involvements(s), "player_id", "competition_id", "predicted")]
-        for s in (seasons, altered)
+    altered = F.expr("if(season = '2021/2022', 99, involvements)")
+
+    def predictions(seasons) -> list[float]:
+        return [row[4] for row in rows_of(forecast_involvements(seasons))]
+
+    honest = predictions(seasons)
+    assert honest and np.isfinite(honest).all()
+    assert predictions(seasons.withColumn("involvements", altered)) == pytest.approx(honest)
+
+
+def test_a_forecast_learns_from_position_and_player_and_copes_with_gaps(spark, make_feed):
+    earlier = {1: ("Forward", 30), 2: ("Forward", 10), 3: ("Defender", 1), 4: (None, 0)}
+    later = {1: "Forward", 2: "Forward", 5: "Forward", 3: "Defender", 6: None}
+    feed = make_feed(
+        match_docs=[match(p, [goal(p)] * n, competition_id=7) for p, (_, n) in earlier.items()],
+        player_seasons=[
+            *[
+                season(player, position=position, season="2020/2021", competition_id=7)
+                for player, (position, _) in earlier.items()
+            ],
+            *[season(player, position=position) for player, position in later.items()],
+            season(7, season=None),
+            season(8, minutes_played_overall=0),
+        ],
     )
-    assert honest and np.isfinite(honest).all() and tempted == pytest.approx(honest)
+    found = models.involvement_forecast(spark, feed.data_dir)
+    predicted = dict(rows_of(found, "player_id", "predicted"))
+    assert set(predicted) == set(later)
+    assert 30 > predicted[1] > predicted[5] > predicted[2] > 10 > predicted[3] > 0
+    assert predicted[6] == pytest.approx(41 / 4)

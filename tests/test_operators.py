@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goalmouth.operators.graphs import connected_components, joining_to_edges, page_rank
-from goalmouth.operators.joins import rows_for_keys
+from goalmouth.operators.joins import lookup, rows_for_keys
 from goalmouth.operators.neighbours import nearest_neighbours
 from goalmouth.operators.ranking import with_shared_rank
 from goalmouth.operators.sequences import look_back, runs_of_equal_values, streaks
@@ -85,6 +85,13 @@ def test_ties_share_a_rank(events, sequences):
     ]
 
 
+def test_a_lookup_matches_keys_of_different_widths_and_keeps_the_rest(spark):
+    facts = frame(spark, "key int, n int", [(1, 10), (2, 20), (None, 30)])
+    dimension = frame(spark, "key long, name string", [(1, "one"), (2**40, "huge"), (None, "none")])
+    found = lookup(facts, dimension, ["key"], spread_nulls_by="n")
+    assert rows_of(found) == [(None, 30, None), (1, 10, "one"), (2, 20, None)]
+
+
 def test_rows_for_keys_matches_null_and_ignores_repeats(spark):
     rows = frame(spark, "key int, value int", [(1, 10), (1, 11), (2, 20), (None, 30)])
     wanted = frame(spark, "key int", [(1,), (1,), (None,), (9,)])
@@ -111,10 +118,12 @@ def test_the_edges_of_a_hub_are_joined_in_several_tasks(spark):
     assert max(Counter(row[3] for row in found).values()) < 200
 
 
-@pytest.mark.parametrize("iterations", [0, 1, 12])
-def test_page_rank_equals_direct_iteration(spark, iterations):
+@pytest.mark.parametrize(("iterations", "dead_ends"), [(0, True), (12, True), (3, False)])
+def test_page_rank_equals_direct_iteration(spark, iterations, dead_ends):
     dice = Random(5)
     links = [(dice.choice([0, dice.randrange(20)]), dice.randrange(5, 30)) for _ in range(120)]
+    if not dead_ends:
+        links += [(target, source) for source, target in links]
     vertices = sorted({vertex for link in links for vertex in link})
     outgoing, incoming = Counter(s for s, _ in links), Counter(t for _, t in links)
     scores = dict.fromkeys(vertices, 1 / len(vertices))
@@ -142,7 +151,9 @@ def uneven_points() -> list[tuple[float, float]]:
     ]
 
 
-@pytest.mark.parametrize("points", [uneven_points(), [(0.0, 0.0), (2.0, 1.0), (2.0, 1.0)], [(1.0, 1.0)]])
+@pytest.mark.parametrize(
+    "points", [uneven_points(), [(0.0, 0.0), (2.0, 1.0), (2.0, 1.0)], [(1.0, 1.0)]]
+)
 def test_nearest_neighbours_are_exact(spark, points):
     expected = []
     for me, (x, y) in enumerate(points):

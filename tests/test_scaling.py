@@ -67,7 +67,8 @@ def test_selecting_a_day_reaches_the_scan(spark, awkward_dir):
 
 def test_reading_a_month_skips_the_files_of_other_months(store, make_feed):
     rebuild(store, make_feed(match_docs=[match(1, [goal(10)])]), ["goals"])
-    assert re.search(r"PartitionFilters: \[[^]]*2022-02", plan_of(store.read_months("goals", ["2022-02"])))
+    plan = plan_of(store.read_months("goals", ["2022-02"]))
+    assert re.search(r"PartitionFilters: \[[^]]*2022-02", plan)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])

@@ -6,53 +6,34 @@ import pytest
 
 from goalmouth.analytics import queries as reports
 from goalmouth.analytics.sketches import distinct_scorers, store_monthly_scorers
-from goalmouth.crosscheck import with_common_tables
-from tests.compare import rows_of, run_in_duckdb
-
-EXACT_SCORERS = """
-SELECT period, count(*), count(DISTINCT player_id)
-FROM (
-    SELECT player_id, unnest([strftime(ko_ts, '%Y-%m'), strftime(ko_ts, '%Y'), 'all']) AS period
-    FROM goals WHERE player_id <> -1 AND date_unix IS NOT NULL
-)
-GROUP BY period
-"""
-
-SORTED_MEASURES = """
-SELECT competition_id, measure, list(value ORDER BY value)
-FROM (
-    SELECT competition_id, unnest(['attendance', 'xg', 'xg']) AS measure,
-           unnest([attendance, team_a_xg, team_b_xg]) AS value
-    FROM matches WHERE status = 'complete' AND competition_id IS NOT NULL
-)
-WHERE value > 0 OR (value = 0 AND measure = 'attendance')
-GROUP BY GROUPING SETS ((competition_id, measure), (measure))
-"""
+from tests.compare import exact, rows_of
 
 
 @pytest.mark.parametrize("feed", ["sample_dir", "awkward_dir"])
 def test_scorers_are_estimated_within_five_percent(spark, request, feed):
     data_dir = request.getfixturevalue(feed)
-    exact = rows_of(run_in_duckdb(with_common_tables(EXACT_SCORERS), data_dir))
     assert rows_of(reports.approx_distinct_scorers(spark, data_dir)) == [
-        (period, goals, pytest.approx(scorers, rel=0.05)) for period, goals, scorers in exact
+        (period, goals, pytest.approx(scorers, rel=0.05))
+        for period, goals, scorers in exact("scorers_per_period", data_dir)
     ]
 
 
 def test_a_months_summary_stays_small_however_many_players_score(spark, tmp_path):
     goals = spark.range(500_000).selectExpr("id AS player_id", "0L AS date_unix")
-    store_monthly_scorers(goals, str(tmp_path))
-    assert len(spark.read.parquet(str(tmp_path)).first().sketch) < 17_000
-    assert distinct_scorers(spark, str(tmp_path)).first().scorers == pytest.approx(500_000, rel=0.05)
+    path = str(tmp_path)
+    store_monthly_scorers(goals, path)
+    assert len(spark.read.parquet(path).first().sketch) < 17_000
+    assert distinct_scorers(spark, path).first().scorers == pytest.approx(500_000, rel=0.05)
 
 
 @pytest.mark.parametrize("feed", ["sample_dir", "awkward_dir"])
 def test_quantiles_are_values_at_nearly_the_right_rank(spark, request, feed):
     data_dir = request.getfixturevalue(feed)
-    exact = rows_of(run_in_duckdb(with_common_tables(SORTED_MEASURES), data_dir))
+    truth = exact("sorted_match_measures", data_dir)
     found = rows_of(reports.approx_match_quantiles(spark, data_dir))
-    for (*group, values), (*found_group, n, p10, p50, p90) in zip(exact, found, strict=True):
+    for (*group, values), (*found_group, n, p10, p50, p90) in zip(truth, found, strict=True):
         assert (found_group, n) == (group, len(values))
+        slack = n / 100 + 1
         for quantile, value in ((0.1, p10), (0.5, p50), (0.9, p90)):
-            first, last, slack = bisect_left(values, value) + 1, bisect_right(values, value), n / 100 + 1
+            first, last = bisect_left(values, value) + 1, bisect_right(values, value)
             assert first <= last and first - slack <= quantile * n <= last + slack

@@ -40,7 +40,8 @@ def test_missing_and_empty_folders_have_no_documents(spark, tmp_path):
 def test_files_are_ordered_by_version_or_else_by_modification_time(spark, tmp_path):
     write_files(tmp_path, {"teams/team_1.v31.json": {"id": 1}, "teams/team_2.json": {"id": 2}})
     os.utime(tmp_path / "teams/team_2.json", (1_000, 1_000))
-    assert rows_of(landing.scan_teams(spark, str(tmp_path)), "id", "file_id") == [(1, 31), (2, 10**9)]
+    teams = landing.scan_teams(spark, str(tmp_path))
+    assert rows_of(teams, "id", "file_id") == [(1, 31), (2, 10**9)]
 
 
 def test_restored_files_keep_their_bytes_and_stay_inside_the_folder(make_feed, tmp_path):
@@ -51,7 +52,8 @@ def test_restored_files_keep_their_bytes_and_stay_inside_the_folder(make_feed, t
         landed("teams/../../escape.json", "[]", file_id=4),
     ]
     folder = tmp_path / "a b" / "landé"
-    landing.restore_files(make_feed(landed_files=archive).table("landed_files"), str(folder), ["teams"])
+    files = make_feed(landed_files=archive).table("landed_files")
+    landing.restore_files(files, str(folder), ["teams"])
     written = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
     assert written == {
         folder / "teams/team_1.v1.json": '{"name": "Ж"}\r\n'.encode(),
@@ -61,8 +63,9 @@ def test_restored_files_keep_their_bytes_and_stay_inside_the_folder(make_feed, t
 
 
 def test_hand_kept_lists_lose_their_mistakes_and_repeats(spark, tmp_path):
-    files = {"teams/a.csv": "teamID\r\n7\r\n 8 \r\n\r\n-1\r\n", "teams/b.csv": "teamID\n7\nn/a\n9?\n"}
-    assert rows_of(read_key_lists(spark, write_files(tmp_path, files))) == [("team", 7), ("team", 8)]
+    write_files(tmp_path, {"teams/a.csv": "teamID\r\n7\r\n 8 \r\n\r\n-1\r\n"})
+    write_files(tmp_path, {"teams/b.csv": "teamID\n7\nn/a\n9?\n"})
+    assert rows_of(read_key_lists(spark, str(tmp_path))) == [("team", 7), ("team", 8)]
 
 
 def test_missing_keys_can_be_fetched_and_landed_again(spark, make_feed, tmp_path):
@@ -97,13 +100,15 @@ def test_missing_keys_can_be_fetched_and_landed_again(spark, make_feed, tmp_path
 
 
 def test_any_text_survives_the_league_export(spark, make_feed, tmp_path):
-    names = ['a,"b"', '"', '""', " a ", " ", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#x", "Ж😀", "\t", "a\0b"]
+    names = ['a,"b"', '"', '""', " a ", " ", "\\", '\\"', "#x", "Ж😀"]
+    names += ["a\nb", "a\r\nb", "\r", "\t", "a\0b"]
     leagues = [
         {"record_id": n, "name": name, "league_name": name, "country": "", "season": [{"id": n}]}
         for n, name in enumerate(names)
     ]
     for export in (leagues[:2], [*leagues, {"record_id": -1, "season": [None]}]):
-        found = plans.export_league_seasons(spark, make_feed(league_docs=export).data_dir, str(tmp_path))
+        feed = make_feed(league_docs=export)
+        found = plans.export_league_seasons(spark, feed.data_dir, str(tmp_path))
     assert rows_of(found) == [(None,) * 5, *[(n, None, s, None, s) for n, s in enumerate(names)]]
 
 
@@ -145,8 +150,9 @@ def test_unwrapped_records_equal_the_payloads(spark, request, tmp_path, feed):
 
 
 def test_unloadable_files_are_quarantined_with_their_content(spark, make_feed, tmp_path):
-    contents = {"a.json": '{"id": 1}', "b.json": " \n", "c.json": "<html>", "d.json": "[]", "e.tmp": "{"}
-    feed = make_feed(landed_files=[landed(f"teams/{name}", text) for name, text in contents.items()])
+    contents = {"a": '{"id": 1}', "b": " \n", "c": "<html>", "d": "[]"}
+    files = [landed(f"teams/{name}.json", text) for name, text in contents.items()]
+    feed = make_feed(landed_files=[*files, landed("teams/e.json.tmp", "{")])
     quality.validate_landed_files(spark, feed.data_dir, str(tmp_path))
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "path", "content", "verdict") == [
         ("teams/b.json", " \n", "empty"),

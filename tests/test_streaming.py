@@ -5,6 +5,7 @@ from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -34,7 +35,7 @@ class Job:
         self.inbox, self.folder = root / "inbox", str(root / "job")
 
     def deliver(self, *rows: dict) -> None:
-        write_rows(self.inbox / f"{len(list(self.inbox.glob('*')))}.parquet", self.table, list(rows))
+        write_rows(self.inbox / f"{uuid4()}.parquet", self.table, list(rows))
         self._catch_up()
 
     def repeat_last_micro_batch(self) -> None:
@@ -75,7 +76,7 @@ def test_landed_files_are_loaded_as_they_arrive(spark, store, tmp_path):
 
 
 def test_a_replayed_load_adds_no_row_twice(spark, store, tmp_path):
-    job = Job(spark, tmp_path, "match_docs", lambda docs, folder: start_incremental_load(docs, store))
+    job = Job(spark, tmp_path, "match_docs", lambda s, folder: start_incremental_load(s, store))
     job.folder = store.root
     job.deliver(match(1, [goal(10)]))
     job.repeat_last_micro_batch()
@@ -86,12 +87,15 @@ def test_a_correction_takes_back_the_credits_of_the_version_it_replaces(spark, t
     job = Job(spark, tmp_path, "match_docs", GOAL_INVOLVEMENT.start)
     original = match(1, [goal(10, assist=11)], record_id=5)
     job.deliver(original, match(2, [goal(10)]))
-    assert rows_of(GOAL_INVOLVEMENT.read(spark, job.folder)) == [(1625, 10, 2, 0, 2), (1625, 11, 0, 1, 1)]
+    totals = GOAL_INVOLVEMENT.read(spark, job.folder)
+    assert rows_of(totals) == [(1625, 10, 2, 0, 2), (1625, 11, 0, 1, 1)]
 
     job.deliver(match(1, [goal(12)], record_id=9, competition_id=None))
     job.repeat_last_micro_batch()
-    job.deliver(original, match(1, [goal(13)], record_id=7), match(3, [goal(12)], competition_id=None))
-    assert rows_of(GOAL_INVOLVEMENT.read(spark, job.folder)) == [(None, 12, 2, 0, 2), (1625, 10, 1, 0, 1)]
+    outdated = match(1, [goal(13)], record_id=7)
+    job.deliver(original, outdated, match(3, [goal(12)], competition_id=None))
+    totals = GOAL_INVOLVEMENT.read(spark, job.folder)
+    assert rows_of(totals) == [(None, 12, 2, 0, 2), (1625, 10, 1, 0, 1)]
 
 
 def test_the_first_result_counts_even_if_a_tie_is_cut_in_two(spark, tmp_path):
