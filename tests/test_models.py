@@ -168,6 +168,16 @@ def test_a_forecast_knows_nothing_of_its_own_season(spark, awkward_dir):
     assert predictions(seasons.withColumn("involvements", altered)) == pytest.approx(honest)
 
 
+def test_one_impossible_season_does_not_inflate_the_forecast_of_others(spark, make_feed):
+    credits = {1: 3_000, **dict.fromkeys(range(2, 50), 4)}
+    earlier = [season(player, season="2020/2021", competition_id=7) for player in credits]
+    feed = make_feed(
+        match_docs=[match(p, [goal(p)] * n, competition_id=7) for p, n in credits.items()],
+        player_seasons=[*earlier, season(99)],
+    )
+    assert models.involvement_forecast(spark, feed.data_dir).first().predicted < 6
+
+
 def test_a_forecast_learns_from_position_and_player_and_copes_with_gaps(spark, make_feed):
     earlier = {1: ("Forward", 30), 2: ("Forward", 10), 3: ("Defender", 1), 4: (None, 0)}
     later = {1: "Forward", 2: "Forward", 5: "Forward", 3: "Defender", 6: None}
