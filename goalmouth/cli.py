@@ -19,6 +19,7 @@ from goalmouth.feed import Feed
 from goalmouth.plans import adhoc_sql, compaction, daily, load, receipts, staging
 from goalmouth.quality import gate
 from goalmouth.session import build_session
+from goalmouth.sources.filesystem import Folder
 from goalmouth.sources.key_lists import listed_keys
 from goalmouth.sources.scratch import materialize
 from goalmouth.star.store import MONTHLY_TABLES, StarStore
@@ -124,7 +125,7 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of the matches and goals tables."""
     for table in MONTHLY_TABLES:
-        months = compaction.compact(StarStore(spark, args.store), table)
+        months = compaction.compact(_existing_store(spark, args), table)
         before, after = months.agg(F.sum("files_before"), F.sum("files_after")).first()
         print(f"{table}: {before or 0} files before, {after or 0} after")
 
@@ -144,12 +145,12 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a query over matches, time, goals, teams and players."""
-    _emit(adhoc_sql.run_sql(StarStore(spark, args.store), args.text, args.database), args)
+    _emit(adhoc_sql.run_sql(_existing_store(spark, args), args.text, args.database), args)
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Show what the tables hold, per month or per match, and whether they agree."""
-    _emit(_RECEIPTS[args.receipt](StarStore(spark, args.store)), args)
+    _emit(_RECEIPTS[args.receipt](_existing_store(spark, args)), args)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -204,6 +205,12 @@ _COMMANDS = {
 }
 
 
+def _existing_store(spark: SparkSession, args: Namespace) -> StarStore:
+    if not Folder(spark, args.store).exists():
+        raise FileNotFoundError(f"no store at {args.store}")
+    return StarStore(spark, args.store)
+
+
 def _batches(spark: SparkSession, args: Namespace) -> DataFrame:
     match_docs = Feed(spark, args.feed).table("match_docs")
     return match_docs.where(F.col("batch_date").isin(args.days)) if args.days else match_docs
@@ -267,7 +274,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except gate.QualityError as error:
         print(error, file=sys.stderr)
         return 1
-    except (UsageError, adhoc_sql.NotAQuery) as error:
+    except (UsageError, FileNotFoundError, adhoc_sql.NotAQuery) as error:
         print(error, file=sys.stderr)
         return 2
     return 0

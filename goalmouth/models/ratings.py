@@ -3,14 +3,14 @@
 Matches are first summed per pair of teams, so the iterations never read them again.
 """
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from goalmouth.functions.kickoff import month_label
-from goalmouth.operators.graphs import JOINS_PER_JOB, joining_to_edges
-from goalmouth.sources.scratch import materialize, materialize_and_measure, scratch_folder
-from goalmouth.sources.tables import no_rows, read_table, write_table
+from goalmouth.operators.graphs import EDGES_PER_LANE, JOINS_PER_JOB, joining_to_edges
+from goalmouth.sources.scratch import materialize, materialize_and_measure
 from goalmouth.star.matches import played, team_results
 
 ELO_START = 1500
@@ -19,57 +19,43 @@ ELO_SCALE = 400
 
 STRENGTH_ITERATIONS = 10
 
-_RATING = "team_id long, matches long, rating double, peak double"
-
-_ELO_MONTH = f"""
-WITH gaps AS (
-    SELECT p.*, coalesce(o.rating, {ELO_START}) - coalesce(t.rating, {ELO_START}) AS gap
-    FROM {{pairings}} p
-    LEFT JOIN {{ratings}} t ON t.team_id = p.team_id
-    LEFT JOIN {{ratings}} o ON o.team_id = p.opponent_id
-    WHERE p.month = :month
-),
-gains AS (
-    SELECT *, {ELO_STEP} * (score - meetings / (1 + pow(10, gap / {ELO_SCALE}))) AS gain FROM gaps
-),
-ledger AS (
-    SELECT team_id, matches, rating, peak, 0D AS gain FROM {{ratings}}
-    UNION ALL
-    SELECT stack(2, team_id, meetings, NULL, NULL, gain, opponent_id, meetings, NULL, NULL, -gain)
-    FROM gains
-)
-SELECT team_id, matches, rating, greatest(peak, rating, {ELO_START}) AS peak
-FROM (
-    SELECT team_id, sum(matches) AS matches, max(peak) AS peak,
-           coalesce(max(rating), {ELO_START}) + sum(gain) AS rating
-    FROM ledger
-    GROUP BY team_id
-)
-"""
-
 
 def elo_ratings(matches: DataFrame) -> DataFrame:
     """Each team's final and peak Elo rating, updated at the end of every UTC calendar month.
 
     All matches of a month are rated at once, against the ratings at its start.
     """
-    spark = matches.sparkSession
-    monthly = (
+    pairings, calendar = materialize_and_measure(
         team_results(played(matches).where("date_unix IS NOT NULL"))
-        .where("team_id < opponent_id")
-        .groupBy("team_id", "opponent_id", month_label().alias("month"))
-        .agg(F.expr("count(*) AS meetings"), F.expr("count_if(won) + count_if(drawn) / 2 AS score"))
+        .groupBy("team_id", "opponent_id", month_label())
+        .agg(F.count("*"), F.expr("count_if(won) + count_if(drawn) / 2"))
+        .toDF("source", "target", "month", "meetings", "score"),
+        F.collect_set("month").alias("months"),
     )
-    path = f"{scratch_folder(spark, 'elo')}/pairings"
-    write_table(monthly, path, "append", "month")
-    pairings = read_table(spark, path, monthly.schema)
-    months = sorted(pairings.agg(F.collect_set("month")).first()[0])
-
-    ratings = no_rows(spark, StructType.fromDDL(_RATING))
-    for month in months:
-        update = spark.sql(_ELO_MONTH, {"month": month}, pairings=pairings, ratings=ratings)
-        ratings = materialize(update)
-    return ratings
+    teams = materialize(pairings.groupBy("source").agg(F.sum("meetings").alias("matches")))
+    # Every month also pairs each team with itself, without meetings, to carry idle teams along.
+    resting = teams.selectExpr("source", "source", "NULL", "0", "0")
+
+    # A pairing has two rows, one with the rating of either team.
+    both = "sum(rating) OVER (PARTITION BY least(source, target), greatest(source, target))"
+    expected = f"meetings / (1 + pow(10, (opponent - rating) / {ELO_SCALE}))"
+    rating = f"max(rating) + {ELO_STEP} * sum(score - {expected})"
+    month_end = [F.expr(f"{rating} AS rating"), F.expr(f"greatest(max(peak), {rating}) AS peak")]
+
+    ratings = teams.selectExpr("source", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak")
+    # An iteration uses only one month's edges, so a lane can hold a year's worth.
+    with joining_to_edges(pairings.union(resting), 12 * EDGES_PER_LANE) as paired:
+        for months in batched(sorted(calendar["months"]), JOINS_PER_JOB):
+            for month in months:
+                ratings = (
+                    paired(ratings)
+                    .where(f"month = '{month}' OR month IS NULL")
+                    .selectExpr("*", f"{both} - rating AS opponent")
+                    .groupBy("source")
+                    .agg(*month_end)
+                )
+            ratings = materialize(ratings)
+    return teams.join(ratings, "source").withColumnRenamed("source", "team_id")
 
 
 def attack_and_defence(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS) -> DataFrame:

@@ -7,7 +7,7 @@ of the graph is no bottleneck. Lineage is cut by writing to the shared scratch f
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.operators.joins import lookup
@@ -19,8 +19,13 @@ JOINS_PER_JOB = 10
 
 EDGES_PER_LANE = 50_000
 
-# Every iteration generates the same code. With equal class names it is compiled only once.
-_SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+_ITERATING = {
+    # Partitions are sized and hubs split beforehand, so replanning after each stage gains nothing.
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Every iteration generates the same code. With equal class names it is compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 @contextmanager
@@ -34,12 +39,15 @@ def joining_to_edges(
     executor is lost, its part of the cache is rebuilt from the table.
     """
     spark = edges.sparkSession
-    degrees = edges.groupBy("source").agg(F.ceil(F.count("*") / edges_per_lane).alias("lanes"))
-    hubs = materialize(degrees.where("lanes > 1"))
-    keys = ["source"] if hubs.isEmpty() else ["source", "lane"]
+    degrees = edges.groupBy("source").count()
+    total, greatest = (n or 0 for n in degrees.agg(F.sum("count"), F.max("count")).first())
+    keys, hubs = ["source"], None
+    if greatest > edges_per_lane:
+        lanes = degrees.select("source", F.ceil(F.col("count") / edges_per_lane).alias("lanes"))
+        keys, hubs = ["source", "lane"], materialize(lanes.where("lanes > 1"))
 
     def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
-        if "lane" not in keys:
+        if hubs is None:
             return rows
         rows = lookup(rows, hubs, ["source"]).fillna({"lanes": 1})
         return rows.selectExpr("* EXCEPT (lanes)", f"{lane} AS lane")
@@ -47,13 +55,14 @@ def joining_to_edges(
     def join(rows: DataFrame) -> DataFrame:
         return cached.hint("merge").join(in_lanes(rows, "explode(sequence(0, lanes - 1))"), keys)
 
-    # Cached partitions are never coalesced, so a small graph must not start with many.
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(configured, edges.count() // edges_per_lane + 1)
+    partitions = min(configured, total // edges_per_lane + 2)
     dealt = in_lanes(edges, "pmod(hash(target), lanes)")
     cached = dealt.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
-        with settings(spark, {**_SHARED_CODE, "spark.sql.shuffle.partitions": str(partitions)}):
+        # The planner relies on the layout of a cache only once it has been filled.
+        cached.count()
+        with settings(spark, {**_ITERATING, "spark.sql.shuffle.partitions": str(partitions)}):
             yield join
     finally:
         cached.unpersist()
@@ -115,8 +124,26 @@ def page_rank(links: DataFrame, iterations: int, damping: float, spare_id: int =
         F.expr("count_if(outgoing = 0) AS dead_ends"),
     )
     n, pool = found["n"], F.lit(spare_id).cast("long")
-    one_row = links.sparkSession.range(1, numPartitions=1)
+    edges = materialize(_edges_with_pool(counted, vertices, pool, damping, n))
 
+    teleport = (1 - damping) / n
+    first_pool = F.lit(teleport + damping * found["dead_ends"] / n / n)
+    scores = vertices.select("vertex", F.lit(1 / n)).union(_one_row(links, pool, first_pool))
+    scores = scores.toDF("source", "score")
+    top_up = F.when(F.col("target") == pool, teleport).otherwise(0.0)
+    received = F.expr("sum(share * score)") + top_up
+    with joining_to_edges(edges) as along_edges:
+        for remaining in reversed(range(iterations)):
+            scores = along_edges(scores).groupBy("target").agg(received).toDF("source", "score")
+            if remaining % JOINS_PER_JOB == 0:
+                scores = materialize(scores)
+    return vertices.drop("outgoing").join(scores.toDF("vertex", "score"), "vertex")
+
+
+def _edges_with_pool(
+    counted: DataFrame, vertices: DataFrame, pool: Column, damping: float, n: int
+) -> DataFrame:
+    """The ``share`` of its source's score that each edge carries, the pool's edges included."""
     senders = vertices.selectExpr("vertex AS source", "outgoing")
     dead_ends = vertices.where("outgoing = 0").selectExpr("vertex AS target")
     direct = (
@@ -126,21 +153,14 @@ def page_rank(links: DataFrame, iterations: int, damping: float, spare_id: int =
     )
     twins = (
         lookup(direct, dead_ends, ["target"], "left_semi")
+        .select("source", "share")
         # Without dead ends there are no twins, and only this empty loop keeps the pool alive.
-        .unionByName(one_row.select(pool, pool, F.lit(0.0)).toDF(*direct.columns))
+        .union(_one_row(direct, pool, F.lit(0.0)))
         .groupBy("source")
         .agg(pool.alias("target"), (F.sum("share") * damping / n).alias("share"))
     )
+    return direct.unionByName(twins)
 
-    teleport = (1 - damping) / n
-    first_pool = F.lit(teleport + damping * found["dead_ends"] / n / n)
-    scores = vertices.select("vertex", F.lit(1 / n)).union(one_row.select(pool, first_pool))
-    scores = scores.toDF("source", "score")
-    top_up = F.when(F.col("target") == pool, teleport).otherwise(0.0)
-    received = (F.expr("sum(share * score)") + top_up).alias("score")
-    with joining_to_edges(materialize(direct.unionByName(twins))) as along_edges:
-        for remaining in reversed(range(iterations)):
-            scores = along_edges(scores).groupBy("target").agg(received).toDF("source", "score")
-            if remaining % JOINS_PER_JOB == 0:
-                scores = materialize(scores)
-    return vertices.drop("outgoing").join(scores.toDF("vertex", "score"), "vertex")
+
+def _one_row(beside: DataFrame, *values: Column) -> DataFrame:
+    return beside.sparkSession.range(1, numPartitions=1).select(*values)

@@ -17,8 +17,9 @@ from pyspark.sql.types import DateType, StringType, StructType
 
 from goalmouth.functions.json_records import explode_records
 from goalmouth.operators.versions import first_per_key
-from goalmouth.plans.load import load_documents
+from goalmouth.plans.load import append_batches, replace_dimension
 from goalmouth.schemas import ANY_DOCUMENT, MATCH_DOCUMENT, PLAYER_DOCUMENT, TEAM_DOCUMENT
+from goalmouth.session import run_concurrently
 from goalmouth.sources.responses import (
     DAY_LISTING,
     MATCH,
@@ -30,7 +31,6 @@ from goalmouth.sources.responses import (
 )
 from goalmouth.sources.scratch import materialize_and_measure
 from goalmouth.sources.tables import read_table, write_table
-from goalmouth.star.matches import first_delivered_matches
 from goalmouth.star.store import StarStore
 
 logger = logging.getLogger(__name__)
@@ -49,15 +49,21 @@ def run_days(
     a repeated run stores nothing twice. Teams and players are rebuilt from all responses at hand.
     """
     on_these_days = F.lit(True) if days is None else F.col("batch_date").isin(*days)
-    stage_days(responses.where(on_these_days), staging)
-    staged = read_staged_responses(store.spark, staging).where(on_these_days)
-    load_documents(
-        store,
-        first_delivered_matches(documents(staged, MATCH, MATCH_DOCUMENT)),
-        documents(responses, TEAM, TEAM_DOCUMENT),
-        documents(responses, PLAYER, PLAYER_DOCUMENT),
-    )
-    return _report(staged, store)
+
+    def load_matches() -> DataFrame:
+        stage_days(responses.where(on_these_days), staging)
+        staged = read_staged_responses(store.spark, staging).where(on_these_days)
+        append_batches(store, documents(staged, MATCH, MATCH_DOCUMENT))
+        return _report(staged, store)
+
+    def load_teams() -> None:
+        replace_dimension(store, "teams", documents(responses, TEAM, TEAM_DOCUMENT))
+
+    def load_players() -> None:
+        replace_dimension(store, "players", documents(responses, PLAYER, PLAYER_DOCUMENT))
+
+    report, *_ = run_concurrently(store.spark, [load_matches, load_teams, load_players])
+    return report
 
 
 def stage_days(responses: DataFrame, staging: str) -> None:
@@ -108,6 +114,7 @@ def _additions(store: StarStore) -> DataFrame:
 def _report(staged: DataFrame, store: StarStore) -> DataFrame:
     downloads = (
         match_sightings(staged)
+        # A day on which nothing was listed is reported too.
         .unionByName(staged.select("batch_date"), allowMissingColumns=True)
         .distinct()
         .groupBy("batch_date")

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.feed import Feed
-from goalmouth.schemas import STAR_TABLES
+from goalmouth.schemas import DOCUMENTS, STAR_TABLES
 from goalmouth.session import run_concurrently, settings
-from goalmouth.sources.landing import scan_matches, scan_players, scan_teams
+from goalmouth.sources.filesystem import Folder
+from goalmouth.sources.landing import parse_files, read_files
 from goalmouth.sources.scratch import temporary_table
 from goalmouth.star.dimensions import dim_matches, dim_players, dim_teams, dim_time
 from goalmouth.star.goals import fact_goals
@@ -47,28 +48,31 @@ def rebuild(store: StarStore, feed: Feed, tables: Sequence[str] = tuple(STAR_TAB
 
 
 def load_folder(store: StarStore, landing_folder: str) -> None:
-    """Load a folder of JSON files: append its new matches, and replace teams and players."""
+    """Load a folder of JSON files: append its new matches, and replace teams and players.
+
+    A dimension whose subfolder is missing is left as it is, rather than emptied.
+    """
     spark = store.spark
-    scans = [partial(s, spark, landing_folder) for s in (scan_matches, scan_teams, scan_players)]
-    matches, teams, players = (
-        found.withColumnRenamed("file_id", "record_id") for found in run_concurrently(spark, scans)
-    )
+    landing = Folder(spark, landing_folder)
+    if not landing.exists():
+        raise FileNotFoundError(f"no landing folder at {landing_folder}")
+
+    def load(subfolder: str) -> None:
+        files = read_files(spark, landing_folder, subfolder)
+        documents = parse_files(files, subfolder).withColumnRenamed("file_id", "record_id")
+        if subfolder == "matches":
+            append_matches(store, current_matches(documents))
+        elif landing.has(subfolder):
+            replace_dimension(store, subfolder, documents)
+
     with settings(spark, _MANY_SMALL_FILES):
-        load_documents(store, current_matches(matches), teams, players)
-
-
-def load_documents(
-    store: StarStore, matches: DataFrame, team_docs: DataFrame, player_seasons: DataFrame
-) -> None:
-    """Append the new ones among some match records, and replace teams and players."""
-    run_concurrently(
-        store.spark,
-        [
-            partial(append_matches, store, matches),
-            partial(store.overwrite, "teams", dim_teams(team_docs)),
-            partial(store.overwrite, "players", dim_players(player_seasons)),
-        ],
-    )
+        run_concurrently(spark, [partial(load, subfolder) for subfolder in DOCUMENTS])
+
+
+def replace_dimension(store: StarStore, table: str, documents: DataFrame) -> None:
+    """Replace ``teams`` or ``players`` with one row per id in the given documents."""
+    derive = {"teams": dim_teams, "players": dim_players}[table]
+    store.overwrite(table, derive(documents))
 
 
 def append_batches(store: StarStore, match_docs: DataFrame) -> None:

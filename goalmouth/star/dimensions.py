@@ -15,7 +15,7 @@ from goalmouth.schemas import STORED_TABLES
 
 def dim_matches(matches: DataFrame) -> DataFrame:
     """The rows of the ``matches`` table for the given match records, with their lineage."""
-    return matches.select(*STORED_TABLES["matches"].names)
+    return matches.selectExpr(*STORED_TABLES["matches"].names)
 
 
 def dim_time(matches: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def dim_teams(team_docs: DataFrame) -> DataFrame:
     """One row per team, from its newest download."""
     newest = first_per_key(team_docs.where("id IS NOT NULL"), ["id"], newest_first(team_docs))
     converted = {"team_id": F.col("id"), "founded": spelled_int("founded")}
-    return newest.withColumns(converted).select(*STORED_TABLES["teams"].names)
+    return newest.withColumns(converted).selectExpr(*STORED_TABLES["teams"].names)
 
 
 def latest_seasons(player_seasons: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def dim_players(player_seasons: DataFrame) -> DataFrame:
         "weight": spelled_int("weight"),
     }
     players = latest_seasons(player_seasons).withColumns(converted)
-    return players.select(*STORED_TABLES["players"].names)
+    return players.selectExpr(*STORED_TABLES["players"].names)
 
 
 def explode_seasons(leagues: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def number_goals(goals: DataFrame) -> DataFrame:
 def fact_goals(matches: DataFrame) -> DataFrame:
     """The rows of the ``goals`` table for the given match records."""
     goals = number_goals(explode_goals(matches)).withColumn("goal_id", goal_id())
-    return goals.select(*STORED_TABLES["goals"].names)
+    return goals.selectExpr(*STORED_TABLES["goals"].names)
 
 
 def goal_credits(goals: DataFrame, own_goals: bool = False) -> DataFrame:

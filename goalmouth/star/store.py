@@ -51,7 +51,7 @@ class StarStore:
 
     def read(self, table: str) -> DataFrame:
         """A table with its documented columns; empty if it was never written."""
-        return self.read_stored(table).select(*STAR_TABLES[table].names)
+        return self.read_stored(table).selectExpr(*STAR_TABLES[table].names)
 
     def read_stored(self, table: str) -> DataFrame:
         """A table with its lineage and partition columns too, where it has them."""
@@ -87,7 +87,7 @@ class StarStore:
             write_table(nothing, f"{self.path(table)}/{MONTH}={month}", "overwrite")
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows, partition = rows.select(*STORED_TABLES[table].names), None
+        rows, partition = rows.selectExpr(*STORED_TABLES[table].names), None
         if table in MONTHLY_TABLES:
             rows, partition = rows.withColumn(MONTH, month_partition()), MONTH
         write_table(rows, self.path(table), mode, partition, order=[PRIMARY_KEYS[table]])

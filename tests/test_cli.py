@@ -66,7 +66,9 @@ def test_mistakes_end_with_status_two(run, empty_dir, store):
     assert run("run", "no_such_report", empty_dir) == 2
     assert run("run", "top_scorers", empty_dir, "--set", "k=many") == 2
     assert run("run", "top_scorers", empty_dir, "--set", "colour=red") == 2
-    assert run("sql", store.root, "DROP VIEW goals") == 2
+    assert run("sql", empty_dir, "DROP VIEW goals") == 2
+    assert run("sql", store.root, "SELECT count(*) FROM goals") == 2
+    assert run("load", f"{empty_dir}/misspelt", store.root) == 2
 
 
 def test_every_query_is_listed(run, capsys):

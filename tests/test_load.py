@@ -227,6 +227,14 @@ def test_a_folder_without_away_goals_loads_once_despite_a_broken_file(store, tmp
         assert rows_of(found) == [(1, "New name", None, 2, 1, 1)]
 
 
+def test_a_folder_replaces_only_the_dimensions_that_it_has(store, tmp_path):
+    both = {"teams/team_1.json": {"id": 1}, "players/player_10.json": {"id": 10}}
+    load.load_folder(store, write_files(tmp_path / "first", both))
+    load.load_folder(store, write_files(tmp_path / "second", {"teams/team_2.json": {"id": 2}}))
+    assert rows_of(store.read("teams"), "team_id") == [(2,)]
+    assert rows_of(store.read("players"), "player_id") == [(10,)]
+
+
 def test_a_run_replaces_its_own_day_even_with_nothing(spark, docs, tmp_path):
     path = str(tmp_path / "staged")
     staging.stage_runs(docs(*[match(n, batch_date=day(n % 3)) for n in range(6)]), path)
