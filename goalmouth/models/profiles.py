@@ -43,7 +43,9 @@ def player_types(regulars: DataFrame, types: int = PLAYER_TYPES) -> DataFrame:
         .agg(F.array(*map(F.avg, _RATES)).alias("mean"), F.count("*").alias("players"))
         .select("mean", "players")
     ).withColumn("features", array_to_vector(F.col("mean")))
-    starts = [KMeans(k=types, seed=seed, weightCol="players") for seed in range(KMEANS_STARTS)]
+    # The default solver fails if there are fewer different profiles than types.
+    kmeans = partial(KMeans, k=types, weightCol="players", solver="row")
+    starts = [kmeans(seed=seed) for seed in range(KMEANS_STARTS)]
     fits = run_concurrently(profiles.sparkSession, [partial(s.fit, features) for s in starts])
     best = min(fits, key=lambda model: model.summary.trainingCost)
 

@@ -81,11 +81,12 @@ def test_player_types_are_nearly_as_tight_as_the_best_of_ten_kmeans_runs(spark,
     assert spread(points, labels) <= 1.1 * best
 
 
-def test_players_with_equal_profiles_are_of_one_type(spark, make_feed):
+@pytest.mark.parametrize("goals_of_third", [0, 1])
+def test_players_with_equal_profiles_are_of_one_type(spark, make_feed, goals_of_third):
     seasons = [season(player) for player in (1, 2, 3)]
-    feed = make_feed(match_docs=[match(1, [goal(3)])], player_seasons=seasons)
+    feed = make_feed(match_docs=[match(1, [goal(3)] * goals_of_third)], player_seasons=seasons)
     found = models.player_profile_clusters(spark, feed.data_dir)
-    assert rows_of(found, "player_id", "cluster") == [(1, 0), (2, 0), (3, 1)]
+    assert rows_of(found, "player_id", "cluster") == [(1, 0), (2, 0), (3, goals_of_third)]
 
 
 def test_outcome_model_beats_the_outcome_shares_on_later_matches(spark, sample_dir, tmp_path):
