@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalmouth.functions.goals import goal_clock, is_own_goal, is_somebody, points_for
-from goalmouth.star.goals import explode_goals, number_goals, order_of_play
+from goalmouth.star.goals import explode_goals, number_goals
 from goalmouth.star.matches import by_side, completed, played, team_results
 
 FULL_TIME = 90
@@ -23,25 +23,20 @@ def _fully_listed(matches: DataFrame) -> DataFrame:
 
 
 def replay(goals: DataFrame) -> DataFrame:
-    """Number the goals and add the score after each. A match with an unreadable clock drops out."""
-    so_far = order_of_play().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = order_of_play().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        number_goals(goals)
-        .withColumns(
-            {
-                "home_score": F.count_if(F.col("side") == "home").over(so_far).cast("int"),
-                "away_score": F.count_if(F.col("side") == "away").over(so_far).cast("int"),
-                "_readable": F.count("minute").over(whole) == F.count("side").over(whole),
-            }
-        )
-        .where("_readable")
-        .drop("_readable")
-    )
+    """Add the score after each numbered goal. A match with an unreadable clock drops out."""
+    order_of_play = Window.partitionBy("match_id").orderBy("goal_no")
+    so_far = order_of_play.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = order_of_play.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {
+        "home_score": F.count_if(F.col("side") == "home").over(so_far).cast("int"),
+        "away_score": F.count_if(F.col("side") == "away").over(so_far).cast("int"),
+        "_readable": F.count("minute").over(whole) == F.count("side").over(whole),
+    }
+    return goals.withColumns(columns).where("_readable").drop("_readable")
 
 
 def running_score(goals: DataFrame) -> DataFrame:
-    """The score after every goal, and what the goal did to the lead."""
+    """The score after every numbered goal, and what the goal did to the lead."""
     lead = F.expr("if(side = 'home', home_score - away_score, away_score - home_score)")
     effect = (
         F.when(F.col("goal_no") == 1, "opener")
@@ -60,7 +55,7 @@ def running_score(goals: DataFrame) -> DataFrame:
 def comeback_record(matches: DataFrame) -> DataFrame:
     """How often each team came from behind or gave away a lead, where all goals are listed."""
     leads = (
-        replay(explode_goals(_fully_listed(matches), keep_goalless=True))
+        replay(number_goals(_fully_listed(matches), keep_goalless=True))
         .groupBy("match_id", "homeid", "awayid", "homegoalcount", "awaygoalcount")
         .agg(
             F.expr("bool_or(home_score > away_score) AS home_led"),
@@ -90,10 +85,10 @@ def match_winning_scorers(matches: DataFrame) -> DataFrame:
             homegoalcount > awaygoalcount AND home_listed = homegoalcount
             OR awaygoalcount > homegoalcount AND away_listed = awaygoalcount)"""
     )
-    of_winner = explode_goals(decided).where("(side = 'home') = (homegoalcount > awaygoalcount)")
+    of_winner = number_goals(decided).where("(side = 'home') = (homegoalcount > awaygoalcount)")
     return (
         replay(of_winner)
-        .where("goal_no = least(homegoalcount, awaygoalcount) + 1")
+        .where("home_score + away_score = least(homegoalcount, awaygoalcount) + 1")
         .where(is_somebody("player_id") & ~is_own_goal())
         .groupBy("player_id")
         .agg(
@@ -127,7 +122,7 @@ def points_won_by_scorers(matches: DataFrame) -> DataFrame:
 def first_goal_impact(matches: DataFrame) -> DataFrame:
     """Per competition and side, how matches ended for the team that scored first."""
     return (
-        replay(explode_goals(_fully_listed(matches).where("competition_id IS NOT NULL")))
+        replay(number_goals(_fully_listed(matches).where("competition_id IS NOT NULL")))
         .where("goal_no = 1")
         .withColumn("margin", F.expr(_FINAL_MARGIN))
         .groupBy("competition_id", "side")

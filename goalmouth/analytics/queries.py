@@ -9,6 +9,7 @@ from goalmouth.feed import Feed
 from goalmouth.functions.goals import OWN_GOAL
 from goalmouth.sources.scratch import scratch_folder
 from goalmouth.star.dimensions import dim_time
+from goalmouth.star.goals import number_goals
 
 DEFAULT_COMPETITION = 1625
 DEFAULT_DAY = date(2022, 2, 6)
@@ -159,7 +160,7 @@ def xg_expected_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score after every goal, and whether it opened, equalised or took the lead."""
-    return match_flow.running_score(Feed(spark, data_dir).goals)
+    return match_flow.running_score(number_goals(Feed(spark, data_dir).matches))
 
 
 def comeback_record(spark: SparkSession, data_dir: str) -> DataFrame:

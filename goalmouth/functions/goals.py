@@ -10,19 +10,28 @@ NOBODY = -1
 
 # A readable match clock: ``38`` or ``90+3``.
 CLOCK_PATTERN = r"\A[0-9]{1,3}(\+[0-9]{1,3})?\z"
+_READINGS_PER_MINUTE = 1_000
 
 GOAL_IDS_PER_MATCH = 1_000
 _LARGEST_PACKED_MATCH_ID = 2**63 // GOAL_IDS_PER_MATCH - 1
 
 
+def clock_reading(clock: Column) -> Column:
+    """A match clock as one number that sorts by time: 90003 for ``90+3``; null if unreadable."""
+    minute = F.substring_index(clock, "+", 1).cast("int")
+    added = F.when(clock.contains("+"), F.substring_index(clock, "+", -1).cast("int")).otherwise(0)
+    return F.when(clock.rlike(CLOCK_PATTERN), minute * _READINGS_PER_MINUTE + added)
+
+
+def split_reading(reading: Column) -> dict[str, Column]:
+    """The ``minute`` and ``added`` time in a clock reading."""
+    minute = (reading / _READINGS_PER_MINUTE).cast("int")
+    return {"minute": minute, "added": reading % _READINGS_PER_MINUTE}
+
+
 def goal_clock(clock: str = "time") -> dict[str, Column]:
     """The ``minute`` and ``added`` time of a match clock, both null if it is unreadable."""
-    readable = F.when(F.col(clock).rlike(CLOCK_PATTERN), F.col(clock))
-    added = F.when(F.col(clock).contains("+"), F.substring_index(clock, "+", -1)).otherwise("0")
-    return {
-        "minute": F.substring_index(readable, "+", 1).cast("int"),
-        "added": F.when(readable.isNotNull(), added).cast("int"),
-    }
+    return split_reading(clock_reading(F.col(clock)))
 
 
 def goal_kind(marker: str = "extra", own_goal_marker: str = OWN_GOAL) -> Column:

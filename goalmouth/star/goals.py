@@ -1,55 +1,73 @@
 """The goals fact table."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalmouth.functions.goals import goal_clock, goal_id, is_own_goal, is_somebody
+from goalmouth.functions.goals import (
+    clock_reading,
+    goal_id,
+    is_own_goal,
+    is_somebody,
+    split_reading,
+)
 from goalmouth.schemas import STORED_TABLES
 from goalmouth.star.matches import GOAL_ARRAYS
 
+_UNREADABLE = 2**31 - 1
 
-def explode_goals(matches: DataFrame, keep_goalless: bool = False) -> DataFrame:
+
+def explode_goals(matches: DataFrame) -> DataFrame:
     """One row per listed goal of the given match records, home and away in a single pass.
 
     Beside the goal's fields and the match's columns, each row has the ``side`` and ``team_id`` that
     the goal counts for and its position ``side_no`` in that side's list. Identical goals all stay.
-    With ``keep_goalless``, a match without goals gives one row in which all of these are null.
     """
-    generator = "posexplode_outer" if keep_goalless else "posexplode"
-    fields = [f"{array}[_index] AS {field}" for field, array in GOAL_ARRAYS.items()]
-
-    def for_side(home: str, away: str) -> str:
-        return f"CASE _index < home_listed WHEN true THEN {home} WHEN false THEN {away} END"
-
-    return matches.selectExpr("*", f"{generator}(goal_scorers) AS (_index, _scorer)").selectExpr(
-        f"* EXCEPT (_index, _scorer, {', '.join(GOAL_ARRAYS.values())})",
-        *fields,
-        for_side("'home'", "'away'") + " AS side",
-        for_side("homeid", "awayid") + " AS team_id",
-        for_side("_index + 1", "_index + 1 - home_listed") + " AS side_no",
-    )
+    indexed = matches.selectExpr("*", "posexplode(goal_scorers) AS (_index, _scorer)")
+    return _goal_at_index(indexed, "_scorer")
 
 
-def order_of_play() -> WindowSpec:
-    """The goals of a match in the order they fell.
+def number_goals(matches: DataFrame, keep_goalless: bool = False) -> DataFrame:
+    """Like ``explode_goals``, with ``minute``, ``added`` and ``goal_no`` in the order of play.
 
     Clocks sort as numbers (7, 45, 45+3, 46, 100) and unreadable ones last. Ties go to the home side
-    and then to list position, so the order is the same on every load.
+    and then to list position, so every load numbers alike. The goals are sorted while they are
+    still in their match's row, which takes no shuffle.
+
+    With ``keep_goalless``, a match without goals gives one row whose goal columns are null.
     """
-    return Window.partitionBy("match_id").orderBy(
-        F.asc_nulls_last("minute"), "added", F.desc("side"), "side_no"
+
+    def place(clock: Column, index: Column) -> Column:
+        reading = F.coalesce(clock_reading(clock), F.lit(_UNREADABLE))
+        return F.struct(reading.alias("reading"), index.alias("index"))
+
+    generator = F.posexplode_outer if keep_goalless else F.posexplode
+    in_order = generator(F.sort_array(F.transform("goal_clocks", place)))
+    indexed = matches.select("*", in_order.alias("_rank", "_place")).withColumns(
+        {
+            "_index": F.col("_place.index"),
+            "goal_no": F.expr("_rank + 1"),
+            **split_reading(F.expr(f"nullif(_place.reading, {_UNREADABLE})")),
+        }
     )
+    return _goal_at_index(indexed, "_rank", "_place")
+
 
+def _goal_at_index(matches: DataFrame, *spent: str) -> DataFrame:
+    def for_side(home: str, away: str) -> str:
+        return f"CASE _index < home_listed WHEN true THEN {home} WHEN false THEN {away} END"
 
-def number_goals(goals: DataFrame) -> DataFrame:
-    """Add ``minute``, ``added`` and ``goal_no``, which counts from 1 in the order of play."""
-    goal_no = F.row_number().over(order_of_play())
-    return goals.withColumns(goal_clock()).withColumn("goal_no", goal_no)
+    return matches.selectExpr(
+        f"* EXCEPT ({', '.join(['_index', *spent, *GOAL_ARRAYS.values()])})",
+        *[f"{array}[_index] AS {field}" for field, array in GOAL_ARRAYS.items()],
+        for_side("'home'", "'away'") + " AS side",
+        for_side("homeid", "awayid") + " AS team_id",
+        for_side("_index + 1", "_index + 1 - home_listed") + " AS side_no",
+    )
 
 
 def fact_goals(matches: DataFrame) -> DataFrame:
     """The rows of the ``goals`` table for the given match records."""
-    goals = number_goals(explode_goals(matches)).withColumn("goal_id", goal_id())
+    goals = number_goals(matches).withColumn("goal_id", goal_id())
     return goals.selectExpr(*STORED_TABLES["goals"].names)
 
 

@@ -13,6 +13,7 @@ from goalmouth.operators.joins import lookup
 from goalmouth.operators.versions import first_per_key
 from goalmouth.plans.load import rebuild
 from goalmouth.session import settings
+from goalmouth.sources.scratch import materialize
 from goalmouth.sources.tables import write_table
 from goalmouth.star.goals import fact_goals
 from tests.feeds import data_files, goal, match
@@ -50,6 +51,10 @@ def test_the_fact_table_takes_one_scan_and_one_shuffle(spark, awkward_dir):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_goals_of_stored_match_records_are_numbered_without_a_shuffle(spark, awkward_dir):
+    assert "Exchange" not in plan_of(fact_goals(materialize(Feed(spark, awkward_dir).matches)))
+
+
 def test_versions_of_a_match_are_reduced_before_the_shuffle(spark, awkward_dir):
     below_shuffle = plan_of(Feed(spark, awkward_dir).matches).partition("Exchange")[2]
     assert re.search("WindowGroupLimit .* Partial", below_shuffle)
