@@ -1,6 +1,7 @@
 WITH entries AS (
     SELECT entry.id AS competition_id, league_name, country, entry.year
-    FROM (SELECT *, unnest(season) AS entry, generate_subscripts(season, 1) AS entry_no FROM league_docs)
+    FROM (SELECT *, unnest(season) AS entry, generate_subscripts(season, 1) AS entry_no
+        FROM league_docs)
     QUALIFY row_number() OVER (PARTITION BY entry.id ORDER BY record_id DESC, entry_no DESC) = 1
 )
 SELECT competition_id, league_name, country, year, count(*) AS matches,

@@ -2,7 +2,8 @@ WITH sightings AS (
     SELECT id AS player_id, club_team_id, last_match_timestamp AS seen FROM player_seasons
     WHERE id IS NOT NULL AND club_team_id <> -1 AND last_match_timestamp > 0
     QUALIFY row_number() OVER (
-        PARTITION BY id, last_match_timestamp ORDER BY competition_id DESC NULLS LAST, record_id DESC
+        PARTITION BY id, last_match_timestamp ORDER BY competition_id DESC NULLS LAST,
+        record_id DESC
     ) = 1
 ),
 spells AS (

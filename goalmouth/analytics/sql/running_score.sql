@@ -1,5 +1,6 @@
 SELECT match_id, goal_no, side, player_id, home_score, away_score,
-       CASE WHEN goal_no = 1 THEN 'opener' WHEN margin < 0 THEN 'pulls_back' WHEN margin = 0 THEN 'equaliser'
+       CASE WHEN goal_no = 1 THEN 'opener' WHEN margin < 0 THEN 'pulls_back'
+           WHEN margin = 0 THEN 'equaliser'
             WHEN margin = 1 THEN 'go_ahead' ELSE 'extends' END AS effect
 FROM (
     SELECT *, (count(*) FILTER (side = 'home') OVER w)::INT AS home_score,

@@ -1,4 +1,5 @@
-SELECT position, row_number() OVER (PARTITION BY position ORDER BY per_90 DESC, player_id)::INT AS place,
+SELECT position, row_number() OVER (PARTITION BY position ORDER BY per_90 DESC, player_id)::INT
+    AS place,
        player_id, known_as AS name, age, minutes, involvements, per_90
 FROM (
     SELECT player_id, sum(minutes)::BIGINT AS minutes, sum(goals + assists)::BIGINT AS involvements,

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, count(*) FILTER (NOT holds) OVER (PARTITION BY team_id, kind ORDER BY date_unix, match_id) AS breaks
+    SELECT *, count(*) FILTER (NOT holds)
+        OVER (PARTITION BY team_id, kind ORDER BY date_unix, match_id) AS breaks
     FROM (
         SELECT team_id, date_unix, match_id, unnest(['wins', 'unbeaten', 'scoring']) AS kind,
                unnest([earned = 3, earned > 0, scored > 0]) AS holds

@@ -77,7 +77,12 @@ _ARGUMENTS = {
     },
 }
 
-_CONVERTERS = {int: int, date: date.fromisoformat, bool: {"true": True, "false": False}.__getitem__}
+_CONVERTERS = {
+    int: int,
+    bool: {"true": True, "false": False}.__getitem__,
+    date: date.fromisoformat,
+    Sequence[date] | None: lambda text: [date.fromisoformat(day) for day in text.split(",")],
+}
 
 
 class UsageError(ValueError):

@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS MATERIALIZED (
-    SELECT player_id AS source, assist_player_id AS target, count(*) OVER (PARTITION BY player_id) AS outgoing
+    SELECT player_id AS source, assist_player_id AS target,
+           count(*) OVER (PARTITION BY player_id) AS outgoing
     FROM goals
     WHERE player_id <> assist_player_id AND -1 NOT IN (player_id, assist_player_id)
       AND extra IS DISTINCT FROM '(OG)'
@@ -15,7 +16,8 @@ scores(step, player_id, n, dangling, score) AS (
            0.15 / n + 0.85 * (coalesce(received, 0) + sum(if(dangling, score, 0)) OVER () / n)
     FROM scores
     LEFT JOIN (
-        SELECT target, sum(score / outgoing) AS received FROM links JOIN scores ON player_id = source
+        SELECT target, sum(score / outgoing) AS received FROM links JOIN scores
+            ON player_id = source
         GROUP BY target
     ) ON target = player_id
     WHERE step < 20

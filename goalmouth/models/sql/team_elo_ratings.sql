@@ -7,7 +7,8 @@ ratings(month, team_id, rating) AS (
     SELECT DISTINCT 0, team_id, 1500::DOUBLE FROM dated
     UNION ALL
     SELECT r.month + 1, r.team_id,
-           r.rating + coalesce(sum(20 * (score - 1 / (1 + pow(10, (o.rating - r.rating) / 400)))), 0)
+           r.rating + coalesce(sum(20 * (score - 1 / (1 + pow(10, (o.rating - r.rating) / 400)))),
+               0)
     FROM ratings r
     LEFT JOIN dated d ON d.team_id = r.team_id AND d.month = r.month + 1
     LEFT JOIN ratings o ON o.team_id = d.opponent_id

@@ -27,16 +27,27 @@ def top_k_per_group(
 def with_shared_rank(
     rows: DataFrame, groups: Sequence[str], tallies: Sequence[str], name: str
 ) -> DataFrame:
-    """Add the rank by descending non-null ``tallies`` within ``groups``; ties share a rank.
+    """Add the rank by descending ``tallies`` within ``groups``; ties share a rank.
 
-    Only the distinct tallies are sorted, each with the number of rows that have it. These are few:
-    it takes about d * d / 2 goals for d different goal counts to occur.
+    Tallies are never null, and the first is a count. Only the distinct tallies are sorted, each
+    with the number of rows that have it. They are sorted in bands by powers of two, and every band
+    is told just the sizes of the bands above it.
     """
+    band = F.length(F.bin(tallies[0]))
+    histogram = rows.groupBy(*groups, *tallies).count().withColumn("_band", band)
+    above = (
+        histogram.groupBy(*groups, "_band")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("_band", F.expr("explode(sequence(0, _band - 1))"))
+    )
     ahead = (
-        Window.partitionBy(*groups)
-        .orderBy(*[F.desc(tally) for tally in tallies])
+        Window.partitionBy(*groups, "_band")
+        .orderBy(*[F.desc_nulls_first(tally) for tally in tallies])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    rank = F.coalesce(F.sum("count").over(ahead), F.lit(0)) + 1
-    ranks = rows.groupBy(*groups, *tallies).count().select(*groups, *tallies, rank.alias(name))
+    ranks = (
+        histogram.unionByName(above, allowMissingColumns=True)
+        .select(*groups, *tallies, (F.zeroifnull(F.sum("count").over(ahead)) + 1).alias(name))
+        .where(F.col(tallies[0]).isNotNull())
+    )
     return lookup(rows, ranks, [*groups, *tallies])

@@ -14,7 +14,8 @@ SELECT d.batch_date,
        (SELECT count(*) FROM wanted WHERE batch_date = d.batch_date) AS listed,
        (SELECT count(*) FROM staged WHERE batch_date = d.batch_date) AS fetched,
        (SELECT count(*) FROM kept WHERE batch_date = d.batch_date) AS matches_added,
-       (SELECT coalesce(sum(goals), 0)::BIGINT FROM kept WHERE batch_date = d.batch_date) AS goals_added,
+       (SELECT coalesce(sum(goals), 0)::BIGINT FROM kept WHERE batch_date = d.batch_date)
+           AS goals_added,
        (SELECT count(*) FROM kickoffs WHERE batch_date = d.batch_date) AS kickoffs_added,
        EXISTS (SELECT 1 FROM kept WHERE batch_date <= d.batch_date AND goals > 0) AS passed
 FROM (SELECT DISTINCT batch_date FROM api_responses WHERE endpoint = 'todays-matches') d

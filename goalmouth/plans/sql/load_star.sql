@@ -2,8 +2,10 @@ WITH chosen AS (
     SELECT folder, id, doc FROM file_records
     QUALIFY row_number() OVER (
         PARTITION BY folder, id
-        ORDER BY CASE folder WHEN 'players' THEN (doc->>'last_match_timestamp')::BIGINT END DESC NULLS LAST,
-                 CASE folder WHEN 'players' THEN (doc->>'competition_id')::BIGINT END DESC NULLS LAST,
+        ORDER BY CASE folder WHEN 'players' THEN (doc->>'last_match_timestamp')::BIGINT END
+            DESC NULLS LAST,
+                 CASE folder WHEN 'players' THEN (doc->>'competition_id')::BIGINT END
+                     DESC NULLS LAST,
                  file_id DESC, record_no DESC
     ) = 1
 ),

@@ -14,9 +14,11 @@ SELECT file_id, id,
        (doc->>'attendance')::BIGINT AS attendance,
        (doc->>'team_a_xg')::DOUBLE AS team_a_xg,
        (doc->>'team_b_xg')::DOUBLE AS team_b_xg,
-       from_json(doc->>'team_a_goal_details', '[{"player_id": "BIGINT", "assist_player_id": "BIGINT",
+       from_json(doc->>'team_a_goal_details',
+           '[{"player_id": "BIGINT", "assist_player_id": "BIGINT",
            "time": "VARCHAR", "extra": "VARCHAR", "type": "VARCHAR"}]') AS team_a_goal_details,
-       from_json(doc->>'team_b_goal_details', '[{"player_id": "BIGINT", "assist_player_id": "BIGINT",
+       from_json(doc->>'team_b_goal_details',
+           '[{"player_id": "BIGINT", "assist_player_id": "BIGINT",
            "time": "VARCHAR", "extra": "VARCHAR", "type": "VARCHAR"}]') AS team_b_goal_details
 FROM file_records
 WHERE folder = 'matches'

@@ -7,7 +7,8 @@ SELECT match_id, record_id, lag(record_id) OVER w AS previous_record_id, batch_d
 FROM versions
 LEFT JOIN (
     SELECT record_id,
-           string_agg(json_array(side, player_id, assist_player_id, "time", extra) ORDER BY side, side_no) AS listing
+           string_agg(json_array(side, player_id, assist_player_id, "time", extra) ORDER BY side,
+               side_no) AS listing
     FROM version_goals GROUP BY ALL
 ) USING (record_id)
 WINDOW w AS (PARTITION BY match_id ORDER BY record_id)

@@ -1,12 +1,14 @@
 WITH profiled(table_name, column_name, placeholder) AS (VALUES
-    ('matches', 'attendance', '-1'), ('matches', 'team_a_xg', '0.0'), ('matches', 'team_b_xg', '0.0'),
+    ('matches', 'attendance', '-1'), ('matches', 'team_a_xg', '0.0'),
+    ('matches', 'team_b_xg', '0.0'),
     ('matches', 'stadium_name', ''), ('matches', 'stadium_location', ''),
     ('goals', 'player_id', '-1'), ('goals', 'assist_player_id', '-1'), ('goals', 'time', ''),
     ('players', 'age', '0'), ('players', 'club_team_id', '-1'), ('players', 'height', '0'),
     ('players', 'weight', '0'), ('players', 'position', '')
 ),
 cells AS (
-    SELECT unnest(['attendance', 'team_a_xg', 'team_b_xg', 'stadium_name', 'stadium_location']) AS name,
+    SELECT unnest(['attendance', 'team_a_xg', 'team_b_xg', 'stadium_name', 'stadium_location'])
+        AS name,
            unnest([attendance::VARCHAR, team_a_xg::VARCHAR, team_b_xg::VARCHAR, stadium_name,
                    stadium_location]) AS value
     FROM matches

@@ -1,5 +1,6 @@
 WITH objects AS (
-    SELECT *, count(*) OVER (PARTITION BY folder) AS total FROM file_values WHERE json_type(doc) = 'OBJECT'
+    SELECT *, count(*) OVER (PARTITION BY folder) AS total FROM file_values
+    WHERE json_type(doc) = 'OBJECT'
 )
 SELECT folder, field,
        CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'

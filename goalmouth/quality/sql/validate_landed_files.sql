@@ -1,5 +1,6 @@
 SELECT file_id, path, verdict, coalesce(found, 0)::INT AS records,
-       coalesce(max(file_id) FILTER (verdict = 'ok') OVER (PARTITION BY path) > file_id, false) AS superseded
+       coalesce(max(file_id) FILTER (verdict = 'ok') OVER (PARTITION BY path) > file_id, false)
+           AS superseded
 FROM (
     SELECT *, CASE
         WHEN NOT regexp_full_match(path, '(matches|teams|players)/[^/]*\.json') THEN 'ignored'

@@ -41,10 +41,14 @@ class Journal:
     def record(
         self, action: str, tables: Mapping[str, DataFrame], months: Sequence[str] = ()
     ) -> Iterator[Entry]:
-        """Write an entry for the block to apply. It is removed only if the block succeeds."""
+        """Write an entry for the block to apply. If the block fails, the entry stays open."""
         folder = OwnFolder(self.spark, self.path, action)
         writes = [partial(t.write.parquet, f"{folder.path}/{name}") for name, t in tables.items()]
-        run_concurrently(self.spark, writes)
+        try:
+            run_concurrently(self.spark, writes)
+        except Exception:
+            folder.remove()
+            raise
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         manifest = {"action": action, "schemas": schemas, "months": list(months)}
         folder.write_note(_MANIFEST, json.dumps(manifest))

@@ -11,11 +11,13 @@ versions AS (
 version_goals AS (
     SELECT *,
            CASE WHEN readable THEN split_part("time", '+', 1)::INT END AS minute,
-           CASE WHEN readable THEN coalesce(try_cast(split_part("time", '+', 2) AS INT), 0) END AS added
+           CASE WHEN readable THEN coalesce(try_cast(split_part("time", '+', 2) AS INT), 0) END
+               AS added
     FROM (
         SELECT * EXCLUDE (goal, team_a_goal_details, team_b_goal_details),
                goal.player_id, goal.assist_player_id, goal."time", goal.extra,
-               coalesce(regexp_full_match(goal."time", '[0-9]{1,3}(\+[0-9]{1,3})?'), false) AS readable
+               coalesce(regexp_full_match(goal."time", '[0-9]{1,3}(\+[0-9]{1,3})?'), false)
+                   AS readable
         FROM (
             SELECT *, 'home' AS side, homeid AS team_id, unnest(team_a_goal_details) AS goal,
                    generate_subscripts(team_a_goal_details, 1)::INT AS side_no
@@ -52,7 +54,8 @@ players AS (
     WHERE id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY id
-        ORDER BY last_match_timestamp DESC NULLS LAST, competition_id DESC NULLS LAST, record_id DESC
+        ORDER BY last_match_timestamp DESC NULLS LAST, competition_id DESC NULLS LAST,
+                 record_id DESC
     ) = 1
 ),
 -- Played matches, and the same from the side of either team.
@@ -97,11 +100,13 @@ seasons AS (
 ),
 -- The values at the root of each loadable file or in its root array, and those that have an id.
 file_values AS (
-    SELECT file_id, batch_date, folder, unnest(items) AS doc, generate_subscripts(items, 1) AS record_no
+    SELECT file_id, batch_date, folder, unnest(items) AS doc,
+           generate_subscripts(items, 1) AS record_no
     FROM (
         SELECT file_id, batch_date, split_part(path, '/', 1) AS folder,
                CASE WHEN json_valid(content) THEN content::JSON END AS root,
-               CASE WHEN json_type(root) = 'ARRAY' THEN json_extract(root, '$[*]') ELSE [root] END AS items
+               CASE WHEN json_type(root) = 'ARRAY' THEN json_extract(root, '$[*]') ELSE [root] END
+                   AS items
         FROM landed_files
         WHERE regexp_full_match(path, '(matches|teams|players)/[^/]*\.json')
     )
@@ -114,20 +119,23 @@ file_records AS (
 payloads AS (
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS envelope,
            json_extract(envelope, '$.data') AS data, json_type(envelope, '$.data') AS shape,
-           CASE shape WHEN 'ARRAY' THEN json_extract(data, '$[*]') WHEN 'OBJECT' THEN [data] END AS items
+           CASE shape WHEN 'ARRAY' THEN json_extract(data, '$[*]')
+               WHEN 'OBJECT' THEN [data] END AS items
     FROM api_responses
 ),
 payload_records AS (
     SELECT *, CASE WHEN json_type(doc, '$.id') IN ('BIGINT', 'UBIGINT')
                    THEN try_cast(doc->>'id' AS BIGINT) END AS id
     FROM (
-        SELECT response_id, batch_date, make_timestamp(epoch_us(fetched_at)) AS fetched_at, endpoint,
-               request_key, page, shape, unnest(items) AS doc, generate_subscripts(items, 1) AS record_no
+        SELECT response_id, batch_date, make_timestamp(epoch_us(fetched_at)) AS fetched_at,
+               endpoint, request_key, page, shape, unnest(items) AS doc,
+               generate_subscripts(items, 1) AS record_no
         FROM payloads
     )
 ),
 listed_matches AS (
-    SELECT * FROM payload_records WHERE endpoint = 'todays-matches' AND shape = 'ARRAY' AND id IS NOT NULL
+    SELECT * FROM payload_records
+    WHERE endpoint = 'todays-matches' AND shape = 'ARRAY' AND id IS NOT NULL
 ),
 fetched_matches AS (
     SELECT * FROM payload_records WHERE endpoint = 'match' AND shape = 'OBJECT' AND id IS NOT NULL

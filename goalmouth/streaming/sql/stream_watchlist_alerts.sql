@@ -1,4 +1,5 @@
-SELECT match_id, player_id, role, make_timestamp(epoch_us(min(landed_at))) AS first_seen, known_as AS name
+SELECT match_id, player_id, role, make_timestamp(epoch_us(min(landed_at))) AS first_seen,
+       known_as AS name
 FROM (
     SELECT match_id, landed_at, unnest([player_id, assist_player_id]) AS player_id,
            unnest(['goal', 'assist']) AS role

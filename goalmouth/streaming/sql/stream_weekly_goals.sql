@@ -1,4 +1,5 @@
-SELECT competition_id, date_trunc('week', ko_ts)::DATE AS week_start, count(*) FILTER (NOT late) AS matches,
+SELECT competition_id, date_trunc('week', ko_ts)::DATE AS week_start,
+       count(*) FILTER (NOT late) AS matches,
        coalesce(sum(totalgoalcount) FILTER (NOT late AND totalgoalcount > 0), 0)::BIGINT AS goals,
        count(*) FILTER (late) AS late_matches
 FROM (

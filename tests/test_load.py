@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from goalmouth.plans import compaction, load, receipts, staging
 from goalmouth.schemas import STAR_TABLES
@@ -131,6 +132,14 @@ def test_a_half_written_table_is_finished_by_a_load_of_other_input(store, docs,
     assert contents(store) == after_appending
 
 
+def test_input_that_cannot_be_read_leaves_no_trace(store, docs):
+    unreadable = docs(*FIRST_DAY).where("assert_true(id < 3, 'bad input') IS NULL")
+    with pytest.raises(PySparkException, match="bad input"):
+        load.append_batches(store, unreadable)
+    assert not list(store.journal.unfinished())
+    assert contents(store) == {"matches": [], "goals": [], "time": []}
+
+
 def test_files_of_a_killed_write_are_not_committed_by_the_next(store, docs, after_appending):
     with pytest.raises(Stopped):
         load.append_batches(StopsAt(store, "matches"), docs(*FIRST_DAY))

@@ -85,6 +85,12 @@ def test_ties_share_a_rank(events, sequences):
     ]
 
 
+def test_ranks_run_on_across_bands_of_any_size(spark):
+    tallies = [(0, 0), (0, -3), (1, 5), (3, 0), (3, 0), (4, -1), (4, 2), (1000, 0), (2**62, 0)]
+    ranked = with_shared_rank(frame(spark, "a long, b long", tallies), [], ["a", "b"], "rank")
+    assert rows_of(ranked) == sorted((*t, 1 + sum(o > t for o in tallies)) for t in tallies)
+
+
 def test_a_lookup_matches_keys_of_different_widths_and_keeps_the_rest(spark):
     facts = frame(spark, "key int, n int", [(1, 10), (2, 20), (None, 30)])
     dimension = frame(spark, "key long, name string", [(1, "one"), (2**40, "huge"), (None, "none")])

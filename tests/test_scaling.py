@@ -40,10 +40,10 @@ def lopsided_rows(spark) -> DataFrame:
 
 
 @pytest.mark.parametrize("name", queries_in("analytics"))
-def test_reports_use_no_python_no_cross_join_and_no_forced_broadcast(spark, awkward_dir, name):
+def test_reports_need_no_python_cross_join_broadcast_or_single_task(spark, awkward_dir, name):
     with settings(spark, LARGE_DATA):
         plan = plan_of(queries_in("analytics")[name](spark, awkward_dir))
-    assert not re.search("Python|Cartesian|Broadcast", plan)
+    assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan)
 
 
 def test_the_fact_table_takes_one_scan_and_one_shuffle(spark, awkward_dir):
