@@ -14,14 +14,6 @@ from goalmouth.sources.scratch import materialize_and_measure
 FORECAST_SEASON = "2021/2022"
 FACTORS = ("position", "club_team_id", "player_id")
 
-# More credits than this per 90 minutes point to a fault in the feed, such as an id that stands
-# for many players. The excess is left out of training, where it would distort everyone's factors.
-MOST_CREDITS_PER_MATCH = 5
-
-# Bounds on the estimated variance of a factor, which is unsteady on little or lopsided data.
-LEAST_VARIANCE = 0.001
-GREATEST_VARIANCE = 1.0
-
 
 def forecast_involvements(seasons: DataFrame, season: str = FORECAST_SEASON) -> DataFrame:
     """Learn from the ``season_totals`` of earlier seasons and predict those of one season.
@@ -29,18 +21,14 @@ def forecast_involvements(seasons: DataFrame, season: str = FORECAST_SEASON) ->
     ``baseline`` is what the overall rate alone would predict.
     """
     earlier = F.col("season") < season
-    credible = F.least("involvements", F.ceil(F.col("minutes") / 90) * MOST_CREDITS_PER_MATCH)
     rows, training = materialize_and_measure(
-        seasons.where(F.col("season") <= season)
-        .withColumns({"actual": F.col("involvements"), "credible": credible})
-        .select(*FACTORS, "competition_id", "season", "minutes", "actual", "credible"),
-        F.sum(F.when(earlier, F.col("credible"))).alias("credible"),
-        F.sum(F.when(earlier, F.col("actual"))).alias("actual"),
-        F.greatest(F.sum(F.when(earlier, F.col("minutes"))), F.lit(1)).alias("minutes"),
+        seasons.where(F.col("season") <= season).selectExpr(
+            *FACTORS, "competition_id", "season", "minutes", "involvements AS actual"
+        ),
+        *[F.sum(F.when(earlier, F.col(name))).alias(name) for name in ("actual", "minutes")],
     )
-    for name, total in (("baseline", "actual"), ("predicted", "credible")):
-        rate = (training[total] or 0) / training["minutes"]
-        rows = rows.withColumn(name, F.col("minutes") * rate)
+    rate = training["actual"] / training["minutes"] if training["minutes"] else 0.0
+    rows = rows.withColumns(dict.fromkeys(("baseline", "predicted"), F.col("minutes") * rate))
     for key in FACTORS:
         factors = _fit_factor(rows.where(earlier), key)
         rows = (
@@ -59,11 +47,12 @@ def _fit_factor(training: DataFrame, key: str) -> DataFrame:
     totals, spread = materialize_and_measure(
         training.where(F.col(key).isNotNull() & (F.col("predicted") > 0))
         .groupBy(key)
-        .agg(F.sum("credible").alias("actual"), F.sum("predicted").alias("expected")),
+        .agg(F.sum("actual").alias("actual"), F.sum("predicted").alias("expected")),
         F.expr(f"sum({beyond_chance}) / sum(expected) AS variance"),
     )
-    prior = 1 / min(max(spread["variance"] or 0.0, LEAST_VARIANCE), GREATEST_VARIANCE)
-    factor = (F.col("actual") + prior) / (F.col("expected") + prior)
+    # Keys that differ by no more than chance give an estimate of zero or less, and a factor of 1.
+    variance = max(spread["variance"] or 0.0, 0.0)
+    factor = (F.col("actual") * variance + 1) / (F.col("expected") * variance + 1)
     return totals.select(key, factor.alias("factor"))
 
 

@@ -15,9 +15,6 @@ from goalmouth.star.matches import by_side, played, team_results
 OUTCOMES = ("home", "draw", "away")
 PREDICT_FROM = date(2022, 1, 1)
 
-# One rout says little about a team, so margins count only up to this many goals.
-LARGEST_MARGIN = 4
-
 # Each record starts with this many imaginary level matches. xG is less noisy and needs fewer.
 PRIOR_MATCHES = {"goal_margin": 8, "xg_margin": 3}
 
@@ -27,13 +24,14 @@ REGULARISATION = 1e-3
 def _standing_before_each_day(matches: DataFrame) -> DataFrame:
     """Each team's mean margins over all earlier days. The window sees one row per match day."""
 
-    def capped(margin: Column) -> Column:
-        return F.greatest(F.lit(-LARGEST_MARGIN), F.least(F.lit(LARGEST_MARGIN), margin))
+    def damped(margin: Column) -> Column:
+        """Every further goal counts, but less than the one before: a rout says little."""
+        return F.signum(margin) * F.log1p(F.abs(margin))
 
     xg_margin = by_side("team_a_xg", "team_b_xg") - by_side("team_b_xg", "team_a_xg")
     margins = {
-        "goal_margin": capped(F.expr("goals_for - goals_against")),
-        "xg_margin": F.when(F.expr("team_a_xg > 0 AND team_b_xg > 0"), capped(xg_margin)),
+        "goal_margin": damped(F.expr("goals_for - goals_against")),
+        "xg_margin": F.when(F.expr("team_a_xg > 0 AND team_b_xg > 0"), damped(xg_margin)),
     }
     per_day = (
         team_results(matches)

@@ -17,11 +17,6 @@ PLAYER_TYPES = 6
 # k-means can settle in a poor local optimum, so the best of several starts is kept.
 KMEANS_STARTS = 4
 
-# Unless there are few, profiles whose rates differ by less than about 3% are fitted as one weighted
-# point, so the many passes of k-means don't grow with the number of players.
-_FEW_PLAYERS = 2_000
-_CELL_WIDTH = 0.03
-
 _RATES = ("goals_per_90", "assists_per_90")
 
 
@@ -32,17 +27,15 @@ def similar_players(regulars: DataFrame, k: int = SIMILAR_PLAYERS) -> DataFrame:
 
 
 def player_types(regulars: DataFrame, types: int = PLAYER_TYPES) -> DataFrame:
-    """Group the profiles by k-means. ``cluster`` 0 is the type least involved in goals."""
+    """Group the profiles by k-means. ``cluster`` 0 is the type least involved in goals.
+
+    Each distinct profile is one point, weighted by the number of players who have it.
+    """
     profiles = materialize(regulars.select("player_id", *_RATES))
-    players = profiles.count()
-    if players == 0:
+    if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    cells = _RATES if players <= _FEW_PLAYERS else [F.floor(F.ln(r) / _CELL_WIDTH) for r in _RATES]
-    features = materialize(
-        profiles.groupBy(*cells)
-        .agg(F.array(*map(F.avg, _RATES)).alias("mean"), F.count("*").alias("players"))
-        .select("mean", "players")
-    ).withColumn("features", array_to_vector(F.col("mean")))
+    distinct = materialize(profiles.groupBy(*_RATES).agg(F.count("*").alias("players")))
+    features = distinct.withColumn("features", array_to_vector(F.array(*_RATES)))
     # The default solver fails if there are fewer different profiles than types.
     kmeans = partial(KMeans, k=types, weightCol="players", solver="row")
     starts = [kmeans(seed=seed) for seed in range(KMEANS_STARTS)]

@@ -14,15 +14,8 @@ from goalmouth.streaming.runner import start
 HOURLY_QUOTA = 180
 FETCH_WITHIN_SECONDS = HOUR
 
-# Responses arrive in the order they were fetched. An hour's count is kept open this much longer.
-ALLOWED_DISORDER = "7 days"
-
-_QUOTA_SETTINGS = {
-    # The state is one row per open hour, already summed per task: it needs no more partitions.
-    "spark.sql.shuffle.partitions": "2",
-    # Counts are written as they change, so there is nothing to emit when the watermark moves.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# The state is one row per hour, already summed per task: it needs no more partitions.
+_QUOTA_SETTINGS = {"spark.sql.shuffle.partitions": "2"}
 
 
 def _hours(spark: SparkSession, folder: str) -> BatchTable:
@@ -33,10 +26,10 @@ def _hours(spark: SparkSession, folder: str) -> BatchTable:
 def start_request_counts(
     responses: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Count the requests and failures of each UTC hour, the current one included."""
+    """Count the requests and failures of each UTC hour, however late a response arrives."""
     hours = _hours(responses.sparkSession, folder)
     counts = (
-        open_envelopes(responses.withWatermark("fetched_at", ALLOWED_DISORDER))
+        open_envelopes(responses)
         .groupBy(F.window("fetched_at", "1 hour"))
         .agg(
             F.count("*").alias("requests"),

@@ -169,14 +169,15 @@ def test_a_forecast_knows_nothing_of_its_own_season(spark, awkward_dir):
     assert predictions(seasons.withColumn("involvements", altered)) == pytest.approx(honest)
 
 
-def test_one_impossible_season_does_not_inflate_the_forecast_of_others(spark, make_feed):
+def test_a_forecast_learns_from_all_credits_of_a_prolific_player(spark, make_feed):
     credits = {1: 3_000, **dict.fromkeys(range(2, 50), 4)}
     earlier = [season(player, season="2020/2021", competition_id=7) for player in credits]
     feed = make_feed(
         match_docs=[match(p, [goal(p)] * n, competition_id=7) for p, n in credits.items()],
-        player_seasons=[*earlier, season(99)],
+        player_seasons=[*earlier, season(1), season(2)],
     )
-    assert models.involvement_forecast(spark, feed.data_dir).first().predicted < 6
+    found = rows_of(models.involvement_forecast(spark, feed.data_dir), "player_id", "predicted")
+    assert dict(found) == pytest.approx({1: 3_000, 2: 4}, rel=0.01)
 
 
 def test_a_forecast_learns_from_position_and_player_and_copes_with_gaps(spark, make_feed):

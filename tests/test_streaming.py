@@ -154,3 +154,16 @@ def test_an_hours_requests_add_up_across_a_restart(spark, tmp_path):
         (datetime(2022, 2, 6, 6), 3, 2, 1, True),
         (datetime(2022, 2, 6, 7), 1, 0, 0, False),
     ]
+
+
+def test_a_response_that_arrives_thirty_days_late_is_counted(spark, tmp_path):
+    job = Job(spark, tmp_path, "api_responses", feed_monitor.start_request_counts)
+    later = instant("2022-03-08 06:00")
+    job.deliver(listing(1), listing(2, fetched_at=later))
+    job.deliver(listing(3, fetched_at=later))
+    job.deliver(listing(4))
+    counts = feed_monitor.read_request_counts(spark, job.folder)
+    assert rows_of(counts, "hour_start", "requests") == [
+        (datetime(2022, 2, 6, 6), 2),
+        (datetime(2022, 3, 8, 6), 2),
+    ]
