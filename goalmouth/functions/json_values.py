@@ -1,20 +1,12 @@
 """JSON of any shape, as Spark's ``variant`` type."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark stops reading after the first JSON value. A mark parsed behind the text exposes leftovers.
 END_MARK = "end_of_text_7c1f0b6e"
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated key count, where Spark would reject the whole document.
-
-    Spark consults this setting when a plan runs, so it stays on for the rest of the session.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a generator, since Spark copies a projection into every filter."""
     named = [column.alias(name) for name, column in columns.items()]
@@ -24,9 +16,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def with_json(rows: DataFrame, text: Column | str, **paths: str) -> DataFrame:
     """Parse a text and add the variant at each path, such as ``root="$"`` or ``page="$.a.b"``.
 
-    All are null unless the text is exactly one valid JSON value.
+    All are null unless the text is exactly one valid JSON value. An object may repeat a key only
+    if the session allows that, as those from ``build_session`` do.
     """
-    allow_repeated_keys(rows.sparkSession)
     marked = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
     whole = f"try_variant_get(_parsed, '$[1]', 'string') = '{END_MARK}'"
     values = [

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.operators.joins import lookup
-from goalmouth.session import settings
+from goalmouth.session import in_session, side_session
 from goalmouth.sources.scratch import materialize, materialize_and_measure
 
 # An iteration is materialized after this many joins, before its plan gets slow to optimise.
@@ -57,13 +57,13 @@ def joining_to_edges(
 
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(configured, total // edges_per_lane + 2)
-    dealt = in_lanes(edges, "pmod(hash(target), lanes)")
+    iterating = side_session(spark, {**_ITERATING, "spark.sql.shuffle.partitions": str(partitions)})
+    dealt = in_session(in_lanes(edges, "pmod(hash(target), lanes)"), iterating)
     cached = dealt.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         # The planner relies on the layout of a cache only once it has been filled.
         cached.count()
-        with settings(spark, {**_ITERATING, "spark.sql.shuffle.partitions": str(partitions)}):
-            yield join
+        yield join
     finally:
         cached.unpersist()
 

@@ -3,10 +3,13 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
+from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -18,10 +21,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The last value of a repeated JSON key counts, where Spark would reject the whole document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: its own value, followed by those of the blocks that are open.
+_overrides: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
+_overrides_lock = Lock()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Master, memory and parallelism are left to the deployment."""
@@ -31,19 +40,47 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside the block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    changed = [key for key in values if earlier[key] != values[key]]
-    for key in changed:
-        spark.conf.set(key, values[key])
+    """Apply settings inside the block. The session's own return when the last such block ends.
+
+    Other threads see them meanwhile, so this is only for sizes of tasks and files. Anything that
+    could change the meaning or the plan of another job belongs in a ``side_session``.
+    """
+    with _overrides_lock:
+        stacks = _overrides.setdefault(spark, {})
+        for key, value in values.items():
+            stacks.setdefault(key, [spark.conf.get(key, None)]).append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in changed:
-            if earlier[key] is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, earlier[key])
+        with _overrides_lock:
+            for key, value in values.items():
+                del stacks[key][stacks[key].index(value, 1)]
+                remaining = stacks[key] if len(stacks[key]) > 1 else stacks.pop(key)
+                if remaining[-1] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, remaining[-1])
+
+
+def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A new session of the same application, with the settings of this one and some more."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for key, value in {**spark.conf.getAll, **values}.items():
+        if inherited.get(key) != value:
+            side.conf.set(key, value)
+    return side
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows in another session, whose settings then govern all that is built on them."""
+    name = f"rows_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
