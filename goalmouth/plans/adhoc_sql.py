@@ -1,14 +1,23 @@
-"""Read-only SQL over the stored star schema."""
+"""Read-only SQL over the stored star schema, which is published as a database for the purpose.
+
+Spark resolves all names itself, so a query runs exactly as it was written.
+"""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
+from itertools import product
+from threading import Lock
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.schemas import STAR_TABLES
-from goalmouth.session import settings
+from goalmouth.session import run_concurrently, side_session
+from goalmouth.sources.filesystem import Folder
+from goalmouth.sources.scratch import scratch_folder
+from goalmouth.sources.tables import read_table, write_table
 from goalmouth.star.store import StarStore
 
 DATABASE = "star"
@@ -27,6 +36,24 @@ WHERE m.status = 'complete'
 GROUP BY k.year, t.continent, p.position
 """
 
+SAVED_REPORTS = {
+    "no_late_goal": (
+        "WITH goals AS (SELECT * FROM star.goals WHERE minute > 45) "
+        "SELECT match_id FROM star.goals EXCEPT SELECT match_id FROM goals"
+    ),
+    "both_scored": (
+        "SELECT match_id FROM goals star WHERE EXISTS "
+        "(SELECT 1 FROM goals g WHERE g.match_id = star.match_id AND g.side <> star.side)"
+    ),
+    "sundays": (
+        """/* scout's list */ SELECT match_id FROM star.matches m, "star"."time" t """
+        "WHERE m.date_unix = t.date_unix AND t.weekday = 1 AND m.status = 'complete'; -- all"
+    ),
+}
+
+# All sessions of an application share one catalog, so they take turns to publish a store.
+_catalog_lock = Lock()
+
 _STANDARD_QUOTING = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
@@ -38,33 +65,63 @@ class NotAQuery(ValueError):
 
 
 @contextmanager
-def star_views(store: StarStore) -> Iterator[None]:
-    """Name the five tables as temporary views, and accept double-quoted names in the block."""
-    for table in STAR_TABLES:
-        store.read(table).createOrReplaceTempView(table)
-    with settings(store.spark, _STANDARD_QUOTING):
-        yield
-
-
-def read_only_query(spark: SparkSession, text: str, database: str = DATABASE) -> DataFrame:
-    """The result of a query, within ``star_views``. Any other statement is refused unexecuted."""
-    text = _unqualified(text, database).strip("; \t\r\n")
+def published(store: StarStore, database: str = DATABASE) -> Iterator[SparkSession]:
+    """A session whose current database, for the length of the block, holds the five tables.
+
+    The tables only point to the stored files. A query that was planned in the block can still be
+    run after it. If the catalog already has a database of that name, this raises and leaves it be.
+    """
+    spark = side_session(store.spark, _STANDARD_QUOTING)
+    name, home = "`" + database.replace("`", "``") + "`", scratch_folder(spark, "database")
+    with _catalog_lock:
+        spark.sql(f"CREATE DATABASE {name} LOCATION :home", {"home": Folder(spark, home).location})
+        try:
+            spark.sql(f"USE {name}")
+            for table, schema in STAR_TABLES.items():
+                path = Folder(spark, store.path(table) if store.exists(table) else home).location
+                spark.catalog.createTable(table, path, "parquet", schema, recursiveFileLookup="true")
+            yield spark
+        finally:
+            spark.sql("USE default")
+            spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def read_only_query(spark: SparkSession, text: str) -> DataFrame:
+    """Plan a query. Any other statement is refused unexecuted."""
     try:
-        spark.sql(f"DESCRIBE QUERY ({text}\n)")
-    except ParseException as error:
-        raise NotAQuery(f"not a valid query: {text}") from error
+        spark.sql(f"DESCRIBE QUERY {text}")
+    except AnalysisException as error:
+        # A text of one word or none is taken for a column of a table named QUERY.
+        relation = (error.getMessageParameters() or {}).get("relationName")
+        if isinstance(error, ParseException) or relation == "`QUERY`":
+            raise NotAQuery(f"not a valid query: {text}") from error
+        raise
     return spark.sql(text)
 
 
 def run_sql(store: StarStore, text: str, database: str = DATABASE) -> DataFrame:
     """Run a query over the five tables, which it may name with or without ``database``."""
-    with star_views(store):
-        return read_only_query(store.spark, text, database)
-
-
-def _unqualified(text: str, database: str) -> str:
-    """``star.goals`` as ``goals``: the views belong to the session, and no catalog is touched."""
-    literal = r"'(?:\\.|[^'\\])*'"
-    table = rf"""["`]?(?:{"|".join(STAR_TABLES)})\b"""
-    qualifier = rf"""(?<![\w.])(["`]?){re.escape(database)}\2\.(?={table})"""
-    return re.sub(f"({literal})|{qualifier}", lambda found: found[1] or "", text, flags=re.I)
+    with published(store, database) as spark:
+        return read_only_query(spark, text)
+
+
+def save_reports(
+    store: StarStore, reports: Mapping[str, str], folder: str, database: str = DATABASE
+) -> dict[str, DataFrame]:
+    """Run named queries, replace ``<folder>/<name>`` by each whole result, and read those back.
+
+    Nothing is written unless every query is valid.
+    """
+    if unfit := [name for name in reports if not re.fullmatch(r"[^\W_][\w -]*", name)]:
+        raise ValueError(f"{unfit[0]!r} cannot be the name of a report's folder")
+    paths = {name: Folder(store.spark, f"{folder}/{name}").location for name in reports}
+    tables = [Folder(store.spark, store.path(table)).location for table in STAR_TABLES]
+    for path, table in product(paths.values(), tables):
+        if f"{path}/".startswith(f"{table}/") or table.startswith(f"{path}/"):
+            raise ValueError(f"a report saved at {path} would change the stored tables")
+
+    with published(store, database) as spark:
+        results = {name: read_only_query(spark, text) for name, text in reports.items()}
+    writes = [partial(write_table, results[name], paths[name], "overwrite") for name in reports]
+    run_concurrently(spark, writes)
+    return {name: read_table(store.spark, paths[name], results[name].schema) for name in reports}

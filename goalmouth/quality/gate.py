@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-from goalmouth.plans.adhoc_sql import DATABASE, NotAQuery, read_only_query, star_views
+from goalmouth.plans.adhoc_sql import DATABASE, NotAQuery, published, read_only_query
 from goalmouth.session import run_concurrently
 from goalmouth.star.store import StarStore
 
@@ -66,8 +66,8 @@ def sql_check_report(store: StarStore, checks: list[SqlCheck]) -> DataFrame:
     """Run the checks side by side. One that can't run or yields no integer fails at once."""
     spark = store.spark
     checks = sorted(checks, key=lambda check: check.check_no)
-    with star_views(store):
-        observations = run_concurrently(spark, [partial(_observe, spark, c) for c in checks])
+    with published(store) as session:
+        observations = run_concurrently(session, [partial(_observe, session, c) for c in checks])
     rows, all_passed = [], True
     for check, observed in zip(checks, observations, strict=True):
         minimum = check.expected_result
@@ -87,6 +87,13 @@ def enforce(report: DataFrame) -> None:
         raise QualityError(f"quality check failed: {details}")
 
 
+def enforce_unique_goal_ids(store: StarStore) -> None:
+    """Raise if two goals share a key. Only hashed keys can, so only those are read."""
+    hashed = store.read("goals").where("goal_id < 0")
+    if shared := hashed.groupBy("goal_id").count().where("count > 1").first():
+        raise QualityError(f"{shared['count']} goals share the goal_id {shared.goal_id}")
+
+
 def _observe(spark: SparkSession, check: SqlCheck) -> int | None:
     if check.db != DATABASE or check.check_sql is None:
         return None

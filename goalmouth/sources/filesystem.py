@@ -17,9 +17,14 @@ class Folder:
         self._location = self._new_path(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._fs.makeQualified(self._location).toString()
+
     @property
     def uri(self) -> str:
-        """The absolute location, with its scheme."""
+        """The ``location`` with special characters escaped."""
         return self._fs.makeQualified(self._location).toUri().toASCIIString()
 
     def exists(self) -> bool:

@@ -1,13 +1,16 @@
 """SQL over the stored tables, and the checks built on it."""
 
+from functools import partial
+
 import duckdb
 import pytest
 
 from goalmouth.crosscheck import with_common_tables
-from goalmouth.plans.adhoc_sql import NotAQuery, run_sql
+from goalmouth.plans.adhoc_sql import NotAQuery, run_sql, save_reports
 from goalmouth.plans.load import rebuild
 from goalmouth.quality import gate
 from goalmouth.quality.queries import run_sql_checks
+from goalmouth.session import run_concurrently
 from goalmouth.star.store import StarStore
 from tests.compare import rows_of, run_in_duckdb
 from tests.feeds import data_files, goal, match, season
@@ -27,14 +30,52 @@ def test_tables_can_be_quoted_and_qualified(loaded):
     assert loaded.spark.sql('SELECT "text again"').first()[0] == "text again"
 
 
+def test_queries_and_checks_run_as_written(make_feed, store):
+    rebuild(store, make_feed(match_docs=[match(1, [goal(10, "5"), goal(10, "50")])]))
+    expected = {
+        """WITH goals AS (SELECT * FROM star.goals WHERE minute > 45)
+           SELECT (SELECT count(*) FROM star.goals) - count(*) FROM goals""": 1,
+        """SELECT count(*) FROM goals star WHERE EXISTS
+           (SELECT 1 FROM goals g WHERE g.match_id = star.match_id AND g.time <> star.time)""": 2,
+        "-- the scout's check\nSELECT count(*) FROM star.goals WHERE side = 'home'": 2,
+        "SELECT count(*) FROM goals; -- all": 2,
+    }
+    assert {text: run_sql(store, text).first()[0] for text in expected} == expected
+    report = gate.sql_check_report(store, [gate.SqlCheck(*check) for check in enumerate(expected)])
+    assert rows_of(report, "check_no", "observed") == list(enumerate(expected.values()))
+
+
+def test_two_stores_can_be_queried_at_once_and_leave_no_trace(spark, loaded, store):
+    def goals_in(queried: StarStore) -> int:
+        return run_sql(queried, "SELECT count(*) FROM star.goals").first()[0]
+
+    counts = run_concurrently(spark, [partial(goals_in, each) for each in (loaded, store) * 2])
+    assert counts == [3, 0, 3, 0]
+    assert not spark.catalog.databaseExists("star") and not spark.catalog.tableExists("goals")
+
+
+def test_saved_reports_replace_their_results_and_never_a_stored_table(loaded, tmp_path):
+    for least in (0, 11):
+        text = f'SELECT player_id FROM "scouting".goals WHERE player_id >= {least}'
+        saved = save_reports(loaded, {"scorers": text}, str(tmp_path), "scouting")
+    assert rows_of(saved["scorers"]) == [(11,)]
+    for name, folder in [("goals", loaded.root), ("a", loaded.path("goals")), ("..", tmp_path)]:
+        with pytest.raises(ValueError, match="stored tables|cannot be the name"):
+            save_reports(loaded, {name: "SELECT 1"}, str(folder))
+
+
 @pytest.mark.parametrize(
     "statement",
     [
         "DROP VIEW goals",
+        "INSERT INTO star.goals SELECT * FROM goals",
+        "FROM goals INSERT INTO goals SELECT *",
+        "BEGIN INSERT INTO goals SELECT * FROM goals; END",
         "INSERT OVERWRITE DIRECTORY '{goals}' USING parquet SELECT 1",
         "WITH t AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{goals}' USING parquet SELECT * FROM t",
         "SET spark.sql.shuffle.partitions = 1",
         "SELECT 1; DROP VIEW goals",
+        "RESET",
         "",
     ],
 )
