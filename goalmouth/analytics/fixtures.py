@@ -27,9 +27,13 @@ def kicks_off_on(day: date) -> Column:
     return F.col("date_unix").between(midnight(day), midnight(day) + DAY - 1)
 
 
-def match_details(matches: DataFrame, time: DataFrame) -> DataFrame:
-    """Teams, score, stadium and kickoff of every match that has a kickoff."""
-    return with_kickoff(matches, time, "inner").select(
+def match_details(matches: DataFrame, time: DataFrame | None = None) -> DataFrame:
+    """Teams, score, stadium and kickoff of every match that has one, by a stored calendar if any."""
+    if time is None:
+        dated = matches.where("date_unix IS NOT NULL").withColumn("ko_ts", kickoff_timestamp())
+    else:
+        dated = with_kickoff(matches, time, "inner")
+    return dated.select(
         "match_id",
         "home_name",
         "homegoalcount",

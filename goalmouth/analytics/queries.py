@@ -8,7 +8,6 @@ from goalmouth.analytics import fixtures, match_flow, scorers, scouting, sketche
 from goalmouth.feed import Feed
 from goalmouth.functions.goals import OWN_GOAL
 from goalmouth.sources.scratch import scratch_folder
-from goalmouth.star.dimensions import dim_time
 from goalmouth.star.goals import number_goals
 
 DEFAULT_COMPETITION = 1625
@@ -17,8 +16,7 @@ DEFAULT_DAY = date(2022, 2, 6)
 
 def match_details(spark: SparkSession, data_dir: str, preview: bool = False) -> DataFrame:
     """Teams, score, stadium and kickoff of every match, or of ten as a preview."""
-    matches = Feed(spark, data_dir).matches
-    details = fixtures.match_details(matches, dim_time(matches))
+    details = fixtures.match_details(Feed(spark, data_dir).matches)
     return fixtures.preview(details) if preview else details
 
 

@@ -4,10 +4,11 @@ Goals are counted per player before any name is looked up, so a prolific player
 time of the join.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.functions.goals import (
+    NOBODY,
     OWN_GOAL,
     goal_clock,
     goal_kind,
@@ -18,6 +19,8 @@ from goalmouth.functions.goals import (
 from goalmouth.functions.kickoff import DAY
 from goalmouth.operators.joins import lookup
 from goalmouth.operators.ranking import top_k, top_k_per_group, with_shared_rank
+from goalmouth.operators.sequences import in_blocks, running_aggregates
+from goalmouth.sources.scratch import materialize
 from goalmouth.star.goals import goal_credits, tally_credits
 from goalmouth.star.lookups import player_names
 
@@ -116,10 +119,17 @@ def assist_partnerships(goals: DataFrame) -> DataFrame:
 def team_goal_share(goals: DataFrame) -> DataFrame:
     """The share of a team's goals in a competition that each player scored or assisted."""
     team = ["competition_id", "team_id"]
-    goals = goals.dropna(subset=team)
-    totals = goals.groupBy(*team).agg(F.count("*").alias("team_goals"))
-    once_each = goals.withColumn("assist_player_id", F.nullif("assist_player_id", "player_id"))
-    involved = goal_credits(once_each).groupBy(*team, "player_id").agg(F.expr("count(*) involved"))
+    # Each goal counts once for nobody, which gives the team's total, and once for each player.
+    players = [F.when(~is_own_goal(), F.col(role)) for role in ("player_id", "assist_player_id")]
+    credited = F.array_distinct(F.array(F.lit(NOBODY), *players))
+    counts = materialize(
+        goals.dropna(subset=team)
+        .select(*team, F.explode(credited).alias("player_id"))
+        .groupBy(*team, "player_id")
+        .agg(F.count("*").alias("involved"))
+    )
+    totals = counts.where(~is_somebody("player_id")).selectExpr(*team, "involved AS team_goals")
+    involved = counts.where(is_somebody("player_id"))
     return lookup(involved, totals, team, "inner").withColumn(
         "share", F.expr("involved / team_goals")
     )
@@ -144,22 +154,29 @@ def hat_tricks(goals: DataFrame) -> DataFrame:
 def player_form(goals: DataFrame) -> DataFrame:
     """For each match in which a player had a hand in a goal: their last 30 days, and the wait.
 
-    The windows run over totals per kickoff, so a player has at most as many rows in them as the
-    calendar has kickoffs, however many matches they appear in.
+    A kickoff adds its credits to a running total, and takes them out again 30 days later. That
+    total can be split at any point, which a sliding window cannot.
     """
-    per_match = tally_credits(
-        goal_credits(goals.where("date_unix IS NOT NULL")), "player_id", "match_id", "date_unix"
+    dated = goal_credits(goals.where("date_unix IS NOT NULL"))
+    per_match = materialize(tally_credits(dated, "player_id", "match_id", "date_unix"))
+    both_moments = f"""stack(2,
+        date_unix, involvements, date_unix,
+        date_unix + {FORM_DAYS * DAY}, -involvements, NULL
+    ) AS (date_unix, change, kickoff)"""
+    moments = (
+        per_match.selectExpr("player_id", both_moments)
+        .groupBy("player_id", "date_unix")
+        .agg(F.sum("change").alias("change"), F.max("kickoff").alias("kickoff"))
     )
-    per_kickoff = per_match.groupBy("player_id", "date_unix").agg(F.sum("involvements").alias("n"))
-    career = Window.partitionBy("player_id").orderBy("date_unix")
-    expired = career.rangeBetween(Window.unboundedPreceding, -FORM_DAYS * DAY)
-    form = per_kickoff.select(
+    form = running_aggregates(
+        in_blocks(moments, "player_id", ["date_unix"]),
         "player_id",
-        "date_unix",
-        # Two running totals are linear in the rows; a sliding frame is summed anew for each row.
-        (F.sum("n").over(career) - F.zeroifnull(F.sum("n").over(expired))).alias("last_30_days"),
-        (F.col("date_unix") - F.lag("date_unix").over(career)).alias("gap_seconds"),
+        ["date_unix"],
+        F.col("block"),
+        {"change": F.sum, "kickoff": F.max},
     )
-    return lookup(per_match, form, ["player_id", "date_unix"], "inner").select(
-        "player_id", "match_id", "date_unix", "involvements", "last_30_days", "gap_seconds"
+    return lookup(per_match, form, ["player_id", "date_unix"], "inner").selectExpr(
+        *("player_id", "match_id", "date_unix", "involvements"),
+        "change + zeroifnull(change_before) AS last_30_days",
+        "date_unix - kickoff_before AS gap_seconds",
     )

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.functions.goals import is_somebody, per_90
-from goalmouth.functions.kickoff import day_number
 from goalmouth.operators.joins import lookup
 from goalmouth.operators.ranking import top_k_per_group
-from goalmouth.operators.sequences import runs_of_equal_values
+from goalmouth.operators.sequences import in_blocks, runs_of_equal_values
 from goalmouth.operators.versions import first_per_key, newest_first
 from goalmouth.star.goals import goal_credits, tally_credits
 
@@ -72,7 +71,8 @@ def player_club_spells(player_seasons: DataFrame) -> DataFrame:
     signed = player_seasons.where(is_somebody("club_team_id"))
     dated = signed.where(f"id IS NOT NULL AND {seen} > 0")
     sightings = first_per_key(dated, ["id", seen], ["competition_id DESC", *newest_first(dated)])
-    return runs_of_equal_values(sightings, "id", seen, day_number(seen), "club_team_id").selectExpr(
+    sightings = in_blocks(sightings.select("id", seen, "club_team_id"), "id", [seen])
+    return runs_of_equal_values(sightings, "id", seen, F.col("block"), "club_team_id").selectExpr(
         "id AS player_id",
         "int(run_no) AS spell_no",
         "club_team_id",

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from goalmouth.functions.kickoff import DAY, day_number
+from goalmouth.functions.kickoff import DAY, month_label
 from goalmouth.functions.poisson import MOST_GOALS, chance_of_exactly, chance_of_fewer
+from goalmouth.operators.joins import lookup
 from goalmouth.operators.ranking import with_shared_rank
-from goalmouth.operators.sequences import look_back, streaks
+from goalmouth.operators.sequences import in_blocks, look_back, streaks
+from goalmouth.operators.versions import first_per_key
+from goalmouth.star.goals import goal_credits
 from goalmouth.star.matches import by_side, played, team_results
 
 FORM_MATCHES = 5
@@ -43,6 +46,27 @@ def team_performance(matches: DataFrame, teams: DataFrame) -> DataFrame:
     return totals.join(teams, "team_id", "left").select("team_id", "name", *totals.columns[1:])
 
 
+def team_months(
+    matches: DataFrame, goals: DataFrame, teams: DataFrame, players: DataFrame
+) -> DataFrame:
+    """Each team's record in each month, and the player with a hand in most of its goals."""
+    month, keys = month_label().alias("month"), ["month", "team_id"]
+    sums = [F.sum(name).alias(name) for name in ("goals_for", "goals_against", "points")]
+    totals = _dated_results(matches).groupBy(month, "team_id").agg(F.expr("count(*) played"), *sums)
+    counted = goals.join(played(matches), "match_id", "left_semi")
+    credits = goal_credits(counted, own_goals=True).groupBy(month, "team_id", "player_id").count()
+    leaders = first_per_key(credits, keys, ["count DESC", "player_id"])
+    leaders = lookup(leaders, players.select("player_id", "known_as"), ["player_id"])
+    return lookup(totals.join(leaders, keys, "left"), teams, ["team_id"]).selectExpr(
+        *keys,
+        "name AS team_name",
+        *totals.columns[2:],
+        "player_id AS top_player_id",
+        "known_as AS top_player_name",
+        "zeroifnull(count) AS top_involvements",
+    )
+
+
 def league_table(matches: DataFrame) -> DataFrame:
     """The standings of every competition, by points, goal difference and goals scored."""
     totals = (
@@ -76,8 +100,9 @@ def team_form(matches: DataFrame, length: int = FORM_MATCHES) -> DataFrame:
             "rest_days": F.floor((F.col("date_unix") - F.lag("date_unix").over(window)) / DAY),
         }
 
-    return look_back(results, "team_id", _ORDER_OF_PLAY, day_number(), length, form).drop(
-        "date_unix", "goals_for", "goals_against", "points"
+    results = in_blocks(results, "team_id", _ORDER_OF_PLAY)
+    return look_back(results, "team_id", _ORDER_OF_PLAY, F.col("block"), length, form).drop(
+        "date_unix", "goals_for", "goals_against", "points", "block"
     )
 
 
@@ -88,7 +113,9 @@ def team_streaks(matches: DataFrame) -> DataFrame:
         "unbeaten": ~F.col("lost"),
         "scoring": F.col("goals_for") > 0,
     }
-    runs = streaks(_dated_results(matches), "team_id", _ORDER_OF_PLAY, day_number(), conditions)
+    results = _dated_results(matches).select("team_id", *_ORDER_OF_PLAY, "won", "lost", "goals_for")
+    results = in_blocks(results, "team_id", _ORDER_OF_PLAY)
+    runs = streaks(results, "team_id", _ORDER_OF_PLAY, F.col("block"), conditions)
     return runs.select(
         "team_id", "longest_wins", "longest_unbeaten", "longest_scoring", "current_unbeaten"
     )

@@ -2,8 +2,8 @@
 
 An ordinary window sends all rows of a key to one task. These operators cut each sequence into
 blocks, work inside the blocks in parallel, and bring together only the ends or a summary of each
-block. ``block`` must not decrease along the order; the day of a kickoff is a typical choice. The
-results are exact, whatever the blocks are.
+block. ``block`` must not decrease along the order, and ``in_blocks`` provides one that follows the
+rows. The results are exact, whatever the blocks are.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,6 +11,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from goalmouth.sources.scratch import materialize
+
+
+def in_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Store the rows with a ``block``: a range of the key and the whole order, one task in size.
+
+    The ranges come from a sample, so a key is split exactly where it has too many rows, and most
+    keys lie in a single block. Storing the rows fixes the ranges for all later reads.
+    """
+    ranged = rows.repartitionByRange(key, *order)
+    return materialize(ranged.withColumn("block", F.spark_partition_id()))
+
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -46,6 +58,35 @@ def look_back(
     return interior.unionByName(openings).drop("_block", "_opens", "_closes")
 
 
+def running_aggregates(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    block: Column,
+    aggregates: Mapping[str, Callable[[str], Column]],
+) -> DataFrame:
+    """Add ``<column>_before``, an aggregate of that column over the key's earlier rows, or null.
+
+    Each aggregate must be ``F.sum`` or ``F.max``.
+    """
+    inside = _earlier(Window.partitionBy(key, "_block").orderBy(*order))
+    across = _earlier(Window.partitionBy(key).orderBy("_block"))
+    marked = rows.withColumn("_block", block)
+    blocks = marked.groupBy(key, "_block").agg(*[f(c).alias(c) for c, f in aggregates.items()])
+    carried = {f"{name}_before": f(name).over(across) for name, f in aggregates.items()}
+
+    def continued(name: str) -> Column:
+        earlier, own = F.col(f"{name}_before"), aggregates[name](name).over(inside)
+        both = earlier + own if aggregates[name] is F.sum else F.greatest(earlier, own)
+        return F.coalesce(both, earlier, own)
+
+    return (
+        marked.join(blocks.withColumns(carried).drop(*aggregates), [key, "_block"])
+        .withColumns({f"{name}_before": continued(name) for name in aggregates})
+        .drop("_block")
+    )
+
+
 def streaks(
     rows: DataFrame,
     key: str,

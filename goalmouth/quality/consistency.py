@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 
 from goalmouth.functions.goals import is_somebody
 from goalmouth.operators.joins import lookup
-from goalmouth.operators.sequences import look_back
+from goalmouth.operators.sequences import in_blocks, look_back
 from goalmouth.operators.versions import first_per_key
 from goalmouth.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from goalmouth.star.matches import GOAL_ARRAYS, match_versions
 
-# Versions of one match are compared in blocks of 2 ** 12 consecutive record ids.
-_RECORD_BLOCK_BITS = 12
-
 # The columns of a match record that each kind of revision is about.
 _REVISIONS = {
     "status_changed": ("status",),
@@ -60,9 +57,11 @@ def match_revisions(match_docs: DataFrame) -> DataFrame:
             **{flag: aspect != F.lag(aspect).over(window) for flag, aspect in aspects.items()},
         }
 
-    block = F.shiftright("record_id", _RECORD_BLOCK_BITS)
+    compared = [column for columns in _REVISIONS.values() for column in columns]
+    versions = versions.select("match_id", "record_id", "batch_date", *compared)
+    versions = in_blocks(versions, "match_id", ["record_id"])
     return (
-        look_back(versions, "match_id", ["record_id"], block, 1, comparisons)
+        look_back(versions, "match_id", ["record_id"], F.col("block"), 1, comparisons)
         .where(" OR ".join(_REVISIONS))
         .select("match_id", "record_id", "previous_record_id", "batch_date", *_REVISIONS)
     )

@@ -12,7 +12,12 @@ from goalmouth.operators.graphs import connected_components, joining_to_edges, p
 from goalmouth.operators.joins import lookup, rows_for_keys
 from goalmouth.operators.neighbours import nearest_neighbours
 from goalmouth.operators.ranking import with_shared_rank
-from goalmouth.operators.sequences import look_back, runs_of_equal_values, streaks
+from goalmouth.operators.sequences import (
+    look_back,
+    running_aggregates,
+    runs_of_equal_values,
+    streaks,
+)
 from tests.compare import frame, rows_of
 
 BLOCK_LENGTHS = [1, 25, 10_000]
@@ -51,6 +56,17 @@ def test_look_back_sees_across_blocks(events, sequences, block_length):
     ]
 
 
+@pytest.mark.parametrize("block_length", BLOCK_LENGTHS)
+def test_running_aggregates_carry_across_blocks(events, sequences, block_length):
+    block, aggregates = F.floor(F.col("time") / block_length), {"value": F.sum, "time": F.max}
+    found = running_aggregates(events, "key", ["time"], block, aggregates)
+    assert rows_of(found, "key", "time", "value_before", "time_before") == [
+        (key, time, *((sum(v for _, v in sequence[:n]), sequence[n - 1][0]) if n else (None, None)))
+        for key, sequence in sequences.items()
+        for n, (time, _) in enumerate(sequence)
+    ]
+
+
 @pytest.mark.parametrize("block_length", BLOCK_LENGTHS)
 def test_streaks_run_across_blocks(events, sequences, block_length):
     expected = []
