@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.functions.kickoff import month_label
-from goalmouth.operators.graphs import EDGES_PER_LANE, JOINS_PER_JOB, joining_to_edges
+from goalmouth.operators.graphs import JOINS_PER_JOB, joining_to_edges
+from goalmouth.operators.joins import lookup
 from goalmouth.sources.scratch import materialize, materialize_and_measure
 from goalmouth.star.matches import played, team_results
 
@@ -19,43 +20,48 @@ ELO_SCALE = 400
 
 STRENGTH_ITERATIONS = 10
 
+_MONTHS_PER_JOB = 3
+
 
 def elo_ratings(matches: DataFrame) -> DataFrame:
     """Each team's final and peak Elo rating, updated at the end of every UTC calendar month.
 
-    All matches of a month are rated at once, against the ratings at its start.
+    All matches of a month are rated at once, against the ratings at its start. The pairings are
+    stored by month, so each step reads only its own.
     """
-    pairings, calendar = materialize_and_measure(
+    pairings = materialize(
         team_results(played(matches).where("date_unix IS NOT NULL"))
         .groupBy("team_id", "opponent_id", month_label())
         .agg(F.count("*"), F.expr("count_if(won) + count_if(drawn) / 2"))
         .toDF("source", "target", "month", "meetings", "score"),
-        F.collect_set("month").alias("months"),
+        partition="month",
     )
+    calendar = sorted(row.month for row in pairings.select("month").distinct().collect())
     teams = materialize(pairings.groupBy("source").agg(F.sum("meetings").alias("matches")))
-    # Every month also pairs each team with itself, without meetings, to carry idle teams along.
-    resting = teams.selectExpr("source", "source", "NULL", "0", "0")
+    ratings = teams.selectExpr("source", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak")
+    for months in batched(calendar, _MONTHS_PER_JOB):
+        for month in months:
+            ratings = rate_month(ratings, pairings.where(F.col("month") == month), teams)
+        ratings = materialize(ratings)
+    return teams.join(ratings, "source").withColumnRenamed("source", "team_id")
+
 
+def rate_month(ratings: DataFrame, pairings: DataFrame, teams: DataFrame) -> DataFrame:
+    """The ``rating`` and ``peak`` of all ``teams`` after the pairings of one month."""
+    # Pairing each team with itself, without meetings, carries idle teams along.
+    resting = teams.selectExpr("source", "source", "0L", "0D")
+    pairings = pairings.select("source", "target", "meetings", "score").union(resting)
     # A pairing has two rows, one with the rating of either team.
     both = "sum(rating) OVER (PARTITION BY least(source, target), greatest(source, target))"
     expected = f"meetings / (1 + pow(10, (opponent - rating) / {ELO_SCALE}))"
     rating = f"max(rating) + {ELO_STEP} * sum(score - {expected})"
     month_end = [F.expr(f"{rating} AS rating"), F.expr(f"greatest(max(peak), {rating}) AS peak")]
-
-    ratings = teams.selectExpr("source", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak")
-    # An iteration uses only one month's edges, so a lane can hold a year's worth.
-    with joining_to_edges(pairings.union(resting), 12 * EDGES_PER_LANE) as paired:
-        for months in batched(sorted(calendar["months"]), JOINS_PER_JOB):
-            for month in months:
-                ratings = (
-                    paired(ratings)
-                    .where(f"month = '{month}' OR month IS NULL")
-                    .selectExpr("*", f"{both} - rating AS opponent")
-                    .groupBy("source")
-                    .agg(*month_end)
-                )
-            ratings = materialize(ratings)
-    return teams.join(ratings, "source").withColumnRenamed("source", "team_id")
+    return (
+        lookup(pairings, ratings, ["source"])
+        .selectExpr("*", f"{both} - rating AS opponent")
+        .groupBy("source")
+        .agg(*month_end)
+    )
 
 
 def attack_and_defence(matches: DataFrame, iterations: int = STRENGTH_ITERATIONS) -> DataFrame:

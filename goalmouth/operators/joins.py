@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,14 @@ def rows_for_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
     wanted = wanted.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys])
     same_key = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
     return rows.join(wanted, same_key, "left_semi")
+
+
+def within_range_of(wanted: DataFrame, key: str) -> Column:
+    """A filter that keeps every value of ``key`` in ``wanted``, and that a Parquet scan can apply.
+
+    In a table that is stored sorted by the key, it skips all that lies outside the wanted range.
+    """
+    column = F.col(key)
+    least, greatest, nulls = wanted.agg(F.min(key), F.max(key), F.count_if(column.isNull())).first()
+    inside = column.between(least, greatest)
+    return inside | column.isNull() if nulls else inside

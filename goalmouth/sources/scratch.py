@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from goalmouth.sources.filesystem import OwnFolder
+from goalmouth.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,13 +32,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it, free of lineage.
 
     A written table tells the planner its true size. The size estimates of a checkpoint multiply
-    from one iteration to the next instead.
+    from one iteration to the next instead. A filter on ``partition`` reads only the matching files.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+    return _written(rows, scratch_folder(rows.sparkSession, "table"), partition)
 
 
 def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -56,6 +57,6 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _written(rows: DataFrame, folder: str, partition: str | None = None) -> DataFrame:
+    write_table(rows, f"{folder}/rows", "overwrite", partition)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

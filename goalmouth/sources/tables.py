@@ -12,8 +12,10 @@ from goalmouth.schemas import FEED_TABLES
 from goalmouth.session import settings
 from goalmouth.sources.filesystem import Folder
 
+WriteMode = Literal["append", "overwrite", "replace_partitions"]
+
 # Creating a file takes time however little it holds, so small partitions are spread over all cores.
-_MANY_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+MANY_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 # Hadoop commits every finished task that it finds under a job's attempt number, which is always 0.
 # An append with a number of its own cannot publish what a killed one left behind.
@@ -47,7 +49,7 @@ def read_table(
 def write_table(
     rows: DataFrame,
     path: str,
-    mode: Literal["append", "overwrite", "replace_partitions"],
+    mode: WriteMode,
     partition: str | None = None,
     file_format: str = "parquet",
     order: Sequence[str] = (),
@@ -57,19 +59,30 @@ def write_table(
     ``overwrite`` replaces the whole table. ``replace_partitions`` replaces only the partitions that
     occur in ``rows`` and leaves the files of all others alone.
     """
-    spark = rows.sparkSession
     folders = [partition] if partition else []
     if partition:
         # This gathers each small partition in one file, and splits large ones over many tasks.
         rows = rows.hint("rebalance", partition)
+    with settings(rows.sparkSession, MANY_SMALL_PARTITIONS if partition else {}):
+        write_as_distributed(rows, path, mode, folders, file_format, order)
+
+
+def write_as_distributed(
+    rows: DataFrame,
+    path: str,
+    mode: WriteMode,
+    folders: Sequence[str],
+    file_format: str = "parquet",
+    order: Sequence[str] = (),
+) -> None:
+    """Like ``write_table`` with nested ``folders``, but every task writes the rows that it has."""
     if order:
         rows = rows.sortWithinPartitions(*folders, *order)
-    writer = rows.write.format(file_format).partitionBy(folders)
+    writer = rows.write.format(file_format).partitionBy(*folders)
     if mode == "append":
         writer = writer.option(_JOB_ATTEMPT, secrets.randbits(31))
     if mode != "replace_partitions":
         writer = writer.mode(mode).option("partitionOverwriteMode", "static")
-    elif Folder(spark, path).exists():
+    elif Folder(rows.sparkSession, path).exists():
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    with settings(spark, _MANY_SMALL_PARTITIONS if partition else {}):
-        writer.save(path)
+    writer.save(path)

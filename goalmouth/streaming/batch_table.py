@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from goalmouth.operators.joins import rows_for_keys
+from goalmouth.operators.joins import rows_for_keys, within_range_of
 from goalmouth.operators.versions import first_per_key
 from goalmouth.sources.filesystem import Folder
 from goalmouth.sources.tables import read_table, write_table
@@ -39,25 +39,29 @@ class BatchTable:
         generation = self._generation_of(batch_id)
         if batch_id % BATCHES_PER_GENERATION == 0 and not generation.has(_READY):
             if batch_id > 0:
-                carried = self.current(before=batch_id)
-                write_table(carried, f"{generation.path}/{BATCH}={batch_id - 1}", "overwrite")
+                opening = f"{generation.path}/{BATCH}={batch_id - 1}"
+                carried = self.current(before=batch_id).repartitionByRange(*self.keys)
+                write_table(carried, opening, "overwrite", order=self.keys)
             generation.write_note(_READY)
         folder = f"{generation.path}/{BATCH}={batch_id}"
-        write_table(rows.select(*self.columns), folder, "overwrite")
+        write_table(rows.select(*self.columns), folder, "overwrite", order=self.keys)
         return self.spark.read.schema(self.schema[:-1]).parquet(folder)
 
     def history(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The stored rows, replaced ones perhaps included.
 
         ``before`` leaves out a micro-batch and all later ones. ``among`` keeps only the keys that
-        occur in it; if it is small enough to broadcast, the rest of the table is never shuffled.
+        occur in it. Files are sorted, so only their parts within its range of the first key are read.
         """
         if before is None:
             rows = read_table(self.spark, self._latest_generation().path, self.schema)
         else:
             rows = read_table(self.spark, self._generation_of(before - 1).path, self.schema)
             rows = rows.where(F.col(BATCH) < before)
-        return rows if among is None else rows_for_keys(rows, among, self.keys)
+        if among is None or before == 0:
+            return rows
+        shared = [key for key in self.keys if key in among.columns]
+        return rows_for_keys(rows.where(within_range_of(among, self.keys[0])), among, shared)
 
     def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The latest row of each key in the same ``history``."""

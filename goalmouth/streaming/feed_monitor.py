@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from goalmouth.functions.kickoff import HOUR, MICROS_PER_SECOND
-from goalmouth.operators.joins import rows_for_keys
 from goalmouth.session import settings
 from goalmouth.sources.responses import MATCH, match_sightings, open_envelopes
 from goalmouth.streaming.batch_table import BatchTable
@@ -94,14 +93,13 @@ def start_listing_pairs(
     """
     spark = responses.sparkSession
     columns = "batch_date date, fetched_at timestamp, listed boolean, match_id long"
-    keys = ["batch_date", "fetched_at", "listed", "match_id"]
+    keys = ["match_id", "batch_date", "fetched_at", "listed"]
     sightings = BatchTable(spark, f"{folder}/sightings", columns, keys)
     pairs = _pairs(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         mentioned = sightings.write(batch_id, batch).select("match_id").distinct()
-        known = sightings.history(before=batch_id + 1)
-        pairs.write(batch_id, pair_listings(rows_for_keys(known, mentioned, ["match_id"])))
+        pairs.write(batch_id, pair_listings(sightings.history(batch_id + 1, among=mentioned)))
 
     return start(match_sightings(responses, "fetched_at"), handle, folder, every)
 

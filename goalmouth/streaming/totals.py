@@ -7,6 +7,7 @@ and a micro-batch moves the totals by the difference.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from goalmouth.functions.goals import is_somebody
 from goalmouth.functions.kickoff import MICROS_PER_SECOND, WEEK, week_start
 from goalmouth.operators.versions import first_per_key
+from goalmouth.session import run_concurrently
 from goalmouth.sources.scratch import temporary_table
 from goalmouth.star.matches import completed, match_versions
 from goalmouth.streaming.batch_table import BatchTable
@@ -50,12 +52,15 @@ class RunningTotals:
 
         def handle(versions: DataFrame, batch_id: int) -> None:
             offered = first_per_key(versions, ["match_id"], ["precedence DESC"])
-            counted = ledger.history(batch_id, among=versions.select("match_id").distinct())
-            counted = counted.selectExpr("match_id AS counted_id", "precedence AS counted")
-            outranked = F.expr("match_id = counted_id AND precedence <= counted")
-            accepted = ledger.write(batch_id, offered.join(counted, outranked, "left_anti"))
-
-            withdrawn = self.shares(ledger.current(batch_id, among=accepted))
+            counted = ledger.current(batch_id, among=versions.select("match_id").distinct())
+            counted = counted.select("match_id", F.struct(*ledger.columns).alias("counted"))
+            better = "counted IS NULL OR precedence > counted.precedence"
+            with temporary_table(offered.join(counted, "match_id", "left").where(better)) as accepted:
+                writes = [partial(write, batch_id, accepted) for write in (ledger.write, move_totals)]
+                run_concurrently(spark, writes)
+
+        def move_totals(batch_id: int, accepted: DataFrame) -> None:
+            withdrawn = self.shares(accepted.where("counted IS NOT NULL").select("counted.*"))
             withdrawn = withdrawn.withColumns({name: -F.col(name) for name in measures})
             with temporary_table(added_up(self.shares(accepted).unionByName(withdrawn))) as changes:
                 earlier = totals.current(batch_id, among=changes)
