@@ -10,11 +10,13 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalmouth import catalog
+from goalmouth.analytics import stored
 from goalmouth.feed import Feed
 from goalmouth.plans import adhoc_sql, compaction, daily, load, receipts, staging
 from goalmouth.quality import gate
@@ -43,9 +45,17 @@ _RECEIPTS = {
     "batches": receipts.appended_matches,
     "versions": receipts.merged_matches,
     "coverage": receipts.dimension_coverage,
+    "monthly-coverage": receipts.coverage_per_month,
+    "members": receipts.refreshed_members,
     "goals": receipts.stored_goals,
 }
 
+
+def _month(text: str) -> str:
+    date.fromisoformat(f"{text}-01")
+    return text
+
+
 _ARGUMENTS = {
     "feed": {"help": "folder of the feed's Parquet tables"},
     "landing": {"help": "folder of JSON files in matches/, teams/ and players/"},
@@ -55,6 +65,11 @@ _ARGUMENTS = {
     "output": {"help": "folder for the job's tables and checkpoint"},
     "text": {"help": "a SQL query"},
     "name": {"help": "a job or report; see the command 'list'"},
+    "report": {"choices": stored.REPORTS},
+    "queries": {"nargs": "+", "type": Path, "help": "SQL files; each names its own result"},
+    "results": {"help": "folder for one Parquet table per query"},
+    "--from": {"type": _month, "dest": "first_month", "metavar": "YYYY-MM", "help": "first month"},
+    "--to": {"type": _month, "dest": "last_month", "metavar": "YYYY-MM", "help": "last month"},
     "monitor": {"choices": _MONITORS},
     "receipt": {"choices": _RECEIPTS},
     "--database": {"default": adhoc_sql.DATABASE, "help": "the name that may qualify the tables"},
@@ -146,6 +161,7 @@ def _check(spark: SparkSession, args: Namespace) -> None:
         report.show(report.count())
     for report in reports:
         gate.enforce(report)
+    gate.enforce_unique_goal_ids(store)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -153,6 +169,18 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _emit(adhoc_sql.run_sql(_existing_store(spark, args), args.text, args.database), args)
 
 
+def _save_sql(spark: SparkSession, args: Namespace) -> None:
+    """Run saved queries over the stored tables, and replace each one's earlier result."""
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in args.queries}
+    adhoc_sql.save_reports(_existing_store(spark, args), texts, args.results, args.database)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run a report on the stored tables, for all kickoff months or a range of them."""
+    store = _existing_store(spark, args)
+    _emit(stored.stored_report(store, args.report, args.first_month, args.last_month), args)
+
+
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Show what the tables hold, per month or per match, and whether they agree."""
     _emit(_RECEIPTS[args.receipt](_existing_store(spark, args)), args)
@@ -168,9 +196,8 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Append the match files of a landing folder as they arrive."""
-    documents = incremental_load.stream_match_files(spark, args.landing)
     store = StarStore(spark, args.store)
-    incremental_load.start_incremental_load(documents, store, args.every).awaitTermination()
+    incremental_load.follow_folder(store, args.landing, args.every).awaitTermination()
     _check(spark, args)
 
 
@@ -202,6 +229,8 @@ _COMMANDS = {
     "compact": (_compact, "store"),
     "check": (_check, "store", "--checks"),
     "sql": (_sql, "store", "text", "--database", *_RESULT),
+    "save-sql": (_save_sql, "store", "results", "queries", "--database"),
+    "report": (_report, "report", "store", "--from", "--to", *_RESULT),
     "inspect": (_inspect, "store", "receipt", *_RESULT),
     "run": (_run, "name", "feed", "--set", *_RESULT),
     "follow": (_follow, "landing", "store", "--every", "--checks"),

@@ -1,10 +1,12 @@
 """Merging the small files that daily appends leave behind."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalmouth.plans.load import finish_open_changes, rewrite
-from goalmouth.session import settings
+from goalmouth.plans.load import finish_open_changes, rewrite_month
+from goalmouth.session import run_concurrently, settings
 from goalmouth.sources.scratch import materialize_and_measure
 from goalmouth.star.store import MONTH, UNDATED, StarStore
 
@@ -14,32 +16,32 @@ SMALL_FILE_BYTES = 16 * 2**20
 _TASK_SIZE = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
 
 
-def files_per_month(store: StarStore, table: str) -> DataFrame:
-    """How many ``files`` hold rows of each month, and their ``mean_bytes``."""
-    return (
-        store.read_files(table)
-        .groupBy(MONTH)
-        .agg(F.count("*").alias("files"), F.avg("file_size").alias("mean_bytes"))
-    )
+def files_per_month(store: StarStore, table: str, small_file_bytes: int) -> DataFrame:
+    """How many ``files`` hold rows of each month, and how many of them are ``small``."""
+    small = F.count_if(F.col("file_size") < small_file_bytes).alias("small")
+    return store.read_files(table).groupBy(MONTH).agg(F.count("*").alias("files"), small)
 
 
 def compact(store: StarStore, table: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Rewrite the months of ``goals`` or ``matches`` that lie in several small files.
+    """Rewrite the months of ``goals`` or ``matches`` that have several small files.
 
     The rows are copied to the journal before any file is replaced, so a stop loses nothing. Returns
     each month's ``files_before`` and ``files_after``.
     """
     finish_open_changes(store)
-    fragmented = (F.col("files") > 1) & (F.col("mean_bytes") < small_file_bytes)
     before, found = materialize_and_measure(
-        files_per_month(store, table),
-        F.collect_set(F.when(fragmented, F.col(MONTH))).alias("months"),
+        files_per_month(store, table, small_file_bytes),
+        F.collect_set(F.when(F.col("small") > 1, F.col(MONTH))).alias("months"),
     )
-    if months := sorted(found["months"]):
-        with settings(store.spark, _TASK_SIZE):
-            rewrite(store, {table: store.read_months(table, months)}, months)
-    after = files_per_month(store, table).select(MONTH, F.col("files").alias("files_after"))
-    return before.select(MONTH, F.col("files").alias("files_before")).join(after, MONTH)
+    stored = store.read_stored(table)
+    rewrites = [
+        partial(rewrite_month, store, table, month, stored.where(F.col(MONTH) == month))
+        for month in sorted(found["months"])
+    ]
+    with settings(store.spark, _TASK_SIZE):
+        run_concurrently(store.spark, rewrites)
+    after = files_per_month(store, table, small_file_bytes).selectExpr(MONTH, "files AS files_after")
+    return before.selectExpr(MONTH, "files AS files_before").join(after, MONTH)
 
 
 def compact_goal_history(store: StarStore) -> DataFrame:

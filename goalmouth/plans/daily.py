@@ -9,7 +9,7 @@ listing or the document of a listed match, with the payload as the feed sent it:
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from pyspark.sql.types import DateType, StringType, StructType
 
 from goalmouth.functions.json_records import explode_records
 from goalmouth.operators.versions import first_per_key
-from goalmouth.plans.load import append_batches, replace_dimension
-from goalmouth.schemas import ANY_DOCUMENT, MATCH_DOCUMENT, PLAYER_DOCUMENT, TEAM_DOCUMENT
+from goalmouth.plans.load import append_matches, refresh_dimension
+from goalmouth.schemas import ANY_DOCUMENT, DOCUMENTS, MATCH_DOCUMENT
 from goalmouth.session import run_concurrently
 from goalmouth.sources.responses import (
     DAY_LISTING,
@@ -31,6 +31,7 @@ from goalmouth.sources.responses import (
 )
 from goalmouth.sources.scratch import materialize_and_measure
 from goalmouth.sources.tables import read_table, write_table
+from goalmouth.star.matches import first_delivered_matches, without_lineage
 from goalmouth.star.store import StarStore
 
 logger = logging.getLogger(__name__)
@@ -46,24 +47,32 @@ def run_days(
     """Run the job for some batch dates, or for all, and return one report row per day.
 
     Several days are processed in one pass, with the same result as running them in date order, and
-    a repeated run stores nothing twice. Teams and players are rebuilt from all responses at hand.
+    a repeated run stores nothing twice. Only the responses of these days are read. Their teams and
+    players are inserted or replace the stored ones, and all others stay.
     """
     on_these_days = F.lit(True) if days is None else F.col("batch_date").isin(*days)
+    responses = responses.where(on_these_days)
 
     def load_matches() -> DataFrame:
-        stage_days(responses.where(on_these_days), staging)
+        stage_days(responses, staging)
         staged = read_staged_responses(store.spark, staging).where(on_these_days)
-        append_batches(store, documents(staged, MATCH, MATCH_DOCUMENT))
-        return _report(staged, store)
+        matches = first_delivered_matches(documents(staged, MATCH, MATCH_DOCUMENT))
+        append = partial(append_matches, store, without_lineage(matches, "record_id"))
+        months, counted = run_concurrently(store.spark, [append, partial(_downloads, staged)])
+        return _report(store, months, *counted)
 
-    def load_teams() -> None:
-        replace_dimension(store, "teams", documents(responses, TEAM, TEAM_DOCUMENT))
+    refresh = partial(refresh_dimensions, responses, store)
+    return run_concurrently(store.spark, [load_matches, refresh])[0]
 
-    def load_players() -> None:
-        replace_dimension(store, "players", documents(responses, PLAYER, PLAYER_DOCUMENT))
 
-    report, *_ = run_concurrently(store.spark, [load_matches, load_teams, load_players])
-    return report
+def refresh_dimensions(responses: DataFrame, store: StarStore) -> None:
+    """Apply the team and player documents in some days' responses to the stored tables."""
+
+    def refresh(table: str, endpoint: str) -> None:
+        refresh_dimension(store, table, documents(responses, endpoint, DOCUMENTS[table]))
+
+    tables = {"teams": TEAM, "players": PLAYER}
+    run_concurrently(store.spark, [partial(refresh, *table) for table in tables.items()])
 
 
 def stage_days(responses: DataFrame, staging: str) -> None:
@@ -97,36 +106,46 @@ def read_staged_responses(spark: SparkSession, staging: str) -> DataFrame:
     )
 
 
-def _additions(store: StarStore) -> DataFrame:
-    """What each batch date has added to the stored tables, read off their lineage."""
-    matches, goals = store.read_stored("matches"), store.read_stored("goals")
-    kickoffs = (
-        matches.where("date_unix IS NOT NULL")
-        .groupBy("date_unix")
-        .agg(F.min("batch_date").alias("batch_date"))
-    )
-    tables = {"matches_added": matches, "goals_added": goals, "kickoffs_added": kickoffs}
+def additions(store: StarStore, days: Sequence[date], months: Sequence[str]) -> DataFrame:
+    """What each of some batch dates has added to the given kickoff months, by the rows' lineage."""
+    tables = {
+        "matches_added": store.read_months("matches", months),
+        "goals_added": store.read_months("goals", months),
+        "kickoffs_added": store.read_stored("time"),
+    }
     rows = [rows.select("batch_date", F.lit(name).alias("count")) for name, rows in tables.items()]
     counts = [F.count_if(F.col("count") == name).alias(name) for name in tables]
-    return reduce(DataFrame.unionByName, rows).groupBy("batch_date").agg(*counts)
+    added = reduce(DataFrame.unionByName, rows).where(F.col("batch_date").isin(*days))
+    return added.groupBy("batch_date").agg(*counts)
 
 
-def _report(staged: DataFrame, store: StarStore) -> DataFrame:
-    downloads = (
+def _downloads(staged: DataFrame) -> tuple[DataFrame, list[date]]:
+    """How many matches each run ``listed`` and ``fetched``, and the days of those runs."""
+    downloads, found = materialize_and_measure(
         match_sightings(staged)
         # A day on which nothing was listed is reported too.
         .unionByName(staged.select("batch_date"), allowMissingColumns=True)
         .distinct()
         .groupBy("batch_date")
-        .agg(F.expr("count_if(listed) AS listed"), F.expr("count_if(NOT listed) AS fetched"))
+        .agg(F.expr("count_if(listed) AS listed"), F.expr("count_if(NOT listed) AS fetched")),
+        F.collect_set("batch_date").alias("days"),
     )
-    days, first = materialize_and_measure(
-        downloads.join(_additions(store), "batch_date", "full"),
-        F.expr("min(batch_date) FILTER (WHERE listed IS NOT NULL) AS run"),
-        F.expr("min(batch_date) FILTER (WHERE goals_added > 0) AS goal"),
+    return downloads, found["days"]
+
+
+def _report(
+    store: StarStore, months: Sequence[str], downloads: DataFrame, days: Sequence[date]
+) -> DataFrame:
+    report, found = materialize_and_measure(
+        downloads.join(additions(store, days, months), "batch_date", "left").fillna(0),
+        F.expr("min(batch_date) FILTER (WHERE goals_added > 0) AS first_goal"),
     )
-    # A stored goal implies a stored match, so the check holds from the day of the first goal.
-    passed = F.coalesce(F.col("batch_date") >= F.lit(first["goal"]), F.lit(False))
-    if first["run"] and (first["goal"] is None or first["run"] < first["goal"]):
-        logger.error("matches or goals is still empty after the run of %s", first["run"])
-    return days.where("listed IS NOT NULL").fillna(0).withColumn("passed", passed)
+    # A stored goal implies a stored match, so the check holds from the first goal on, or throughout
+    # if any other load has stored one.
+    failed = [day for day in days if day < (found["first_goal"] or date.max)]
+    from_elsewhere = ~F.col("batch_date").isin(*days).eqNullSafe(True)
+    if failed and not store.read_stored("goals").where(from_elsewhere).isEmpty():
+        failed = []
+    if failed:
+        logger.error("matches or goals is still empty after the run of %s", max(failed))
+    return report.withColumn("passed", ~F.col("batch_date").isin(failed))

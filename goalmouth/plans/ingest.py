@@ -11,7 +11,7 @@ from goalmouth.operators.joins import lookup
 from goalmouth.operators.versions import first_per_key
 from goalmouth.schemas import ROSTER_ENTRY
 from goalmouth.sources.csv_files import export_csv, read_csv
-from goalmouth.sources.landing import land_files
+from goalmouth.sources.landing import land_files, pack_files
 from goalmouth.sources.responses import (
     LEAGUE_PLAYERS,
     PLAYER,
@@ -73,6 +73,7 @@ def newest_answers(responses: DataFrame) -> DataFrame:
         F.col("endpoint").alias("kind"),
         "id",
         "response_id",
+        "batch_date",
         F.size("items").alias("records"),
         name.cast("string").alias("name"),
         F.to_json("data").alias("content"),
@@ -80,15 +81,23 @@ def newest_answers(responses: DataFrame) -> DataFrame:
     return first_per_key(answers, ["kind", "id"], ["response_id DESC"])
 
 
-def land_listed_documents(keys: DataFrame, responses: DataFrame, landing_folder: str) -> DataFrame:
+def land_listed_documents(
+    keys: DataFrame, responses: DataFrame, landing_folder: str, packed: bool = True
+) -> DataFrame:
     """Land the document of each wanted ``kind`` and ``id``, and report which were answered.
 
-    A file is named after its key, so landing it again replaces it.
+    A document's path is made from its key, so landing it again replaces it, whether it is ``packed``
+    or a file of its own.
     """
     found = materialize(keys.join(newest_answers(responses), ["kind", "id"], "left"))
     path = F.format_string("%ss/%s_%d.json", "kind", "kind", "id")
-    land_files(found.where("content IS NOT NULL").withColumn("path", path), landing_folder)
-    return found.drop("content").fillna({"records": 0})
+    files = found.where("content IS NOT NULL").withColumn("path", path)
+    if packed:
+        versioned = files.withColumnRenamed("response_id", "file_id")
+        pack_files(versioned, landing_folder, ["teams", "players"])
+    else:
+        land_files(files, landing_folder)
+    return found.drop("content", "batch_date").fillna({"records": 0})
 
 
 def competition_rosters(responses: DataFrame, player_seasons: DataFrame) -> DataFrame:

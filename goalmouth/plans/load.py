@@ -5,45 +5,71 @@ the one before left open. Like the daily job, they assume a single writer.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections import ChainMap
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, nullcontext
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.feed import Feed
-from goalmouth.schemas import DOCUMENTS, STAR_TABLES
+from goalmouth.operators.joins import lookup, within_range_of
+from goalmouth.operators.versions import first_per_key
+from goalmouth.schemas import DOCUMENTS, PRIMARY_KEYS, STAR_TABLES, STORED_TABLES
 from goalmouth.session import run_concurrently, settings
 from goalmouth.sources.filesystem import Folder
 from goalmouth.sources.landing import parse_files, read_files
 from goalmouth.sources.scratch import temporary_table
+from goalmouth.star import dimensions
 from goalmouth.star.dimensions import dim_matches, dim_players, dim_teams, dim_time
 from goalmouth.star.goals import fact_goals
 from goalmouth.star.journal import Entry
-from goalmouth.star.matches import current_matches, first_delivered_matches
-from goalmouth.star.store import MONTH, MONTHLY_TABLES, StarStore, month_partition, months_of
+from goalmouth.star.matches import current_matches, first_delivered_matches, without_lineage
+from goalmouth.star.store import (
+    MONTH,
+    SEGMENT,
+    StarStore,
+    in_new_segments,
+    months_of,
+    partition_columns,
+)
 
 logger = logging.getLogger(__name__)
 
 APPEND = "append"
-REWRITE = "rewrite"
+REPLACE = "replace"
+REWRITE_MONTH = "rewrite-month"
+
+_FROM_MATCHES = {"matches": dim_matches, "time": dim_time, "goals": fact_goals}
 
 # Gives each task some 500 documents of a landing folder, where the default would give it 32.
 _MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
 
 
+@dataclass(frozen=True)
+class _Replacement:
+    """In one table, ``incoming`` rows take the place of the stored rows that are ``outgoing``."""
+
+    key: str
+    outgoing: DataFrame
+    incoming: DataFrame
+
+
 def rebuild(store: StarStore, feed: Feed, tables: Sequence[str] = tuple(STAR_TABLES)) -> StarStore:
     """Replace the given tables, or all five, with the current state of the feed."""
-    derive = {
-        "matches": lambda: dim_matches(feed.matches),
-        "time": lambda: dim_time(feed.matches),
-        "goals": lambda: fact_goals(feed.matches),
-        "teams": lambda: feed.teams,
-        "players": lambda: feed.players,
-    }
+    shared = [table for table in tables if table in _FROM_MATCHES]
+
+    def write_from_matches() -> None:
+        computed_once = temporary_table if len(shared) > 1 else nullcontext
+        with computed_once(feed.matches) as matches:
+            writes = [partial(store.overwrite, t, _FROM_MATCHES[t](matches)) for t in shared]
+            run_concurrently(store.spark, writes)
+
     finish_open_changes(store)
-    run_concurrently(store.spark, [partial(store.overwrite, t, derive[t]()) for t in tables])
+    writes = [partial(store.overwrite, t, getattr(feed, t)) for t in tables if t not in shared]
+    run_concurrently(store.spark, [write_from_matches, *writes] if shared else writes)
     return store
 
 
@@ -61,7 +87,8 @@ def load_folder(store: StarStore, landing_folder: str) -> None:
         files = read_files(spark, landing_folder, subfolder)
         documents = parse_files(files, subfolder).withColumnRenamed("file_id", "record_id")
         if subfolder == "matches":
-            append_matches(store, current_matches(documents))
+            matches = without_lineage(current_matches(documents), "record_id", "batch_date")
+            append_matches(store, matches)
         elif landing.has(subfolder):
             replace_dimension(store, subfolder, documents)
 
@@ -75,24 +102,52 @@ def replace_dimension(store: StarStore, table: str, documents: DataFrame) -> Non
     store.overwrite(table, derive(documents))
 
 
+def refresh_dimension(store: StarStore, table: str, documents: DataFrame) -> None:
+    """Insert or replace rows of ``teams`` or ``players`` from daily batches; all others stay.
+
+    A row never gives way to an earlier batch than its own, so batches can be repeated in any order.
+    """
+    convert, seasons = {
+        "teams": (dimensions.as_teams, ()),
+        "players": (dimensions.as_players, dimensions.LATEST_SEASON_FIRST),
+    }[table]
+    order = ["batch_date DESC", "record_id DESC", *seasons, "record_no DESC"]
+    key, columns = PRIMARY_KEYS[table], STORED_TABLES[table].names
+    finish_open_changes(store, [table])
+    with temporary_table(convert(first_per_key(documents, ["id"], order)).select(*columns)) as rows:
+        stored = store.read_stored(table).where(within_range_of(rows, key))
+        held = stored.join(rows, key, "left_semi").select(key, F.struct(*columns).alias("held"))
+        settled = F.expr("held.batch_date > batch_date") | (F.col("held") == F.struct(*columns))
+        news = rows.join(held, key, "left").where(~settled.eqNullSafe(True)).drop("held")
+        with temporary_table(news) if store.exists(table) else nullcontext(rows) as changes:
+            if not changes.isEmpty():
+                outgoing = stored.join(changes, key, "left_semi")
+                _replace(store, {table: _Replacement(key, outgoing, changes)})
+
+
 def append_batches(store: StarStore, match_docs: DataFrame) -> None:
     """Append whole daily batches. A match stays as its first batch delivered it."""
     append_matches(store, first_delivered_matches(match_docs))
 
 
-def append_matches(store: StarStore, matches: DataFrame) -> None:
-    """Add the match records that aren't stored yet to ``matches``, ``goals`` and ``time``."""
-    finish_open_changes(store)
-    with store.journal.record(APPEND, {"records": matches}) as entry:
-        _apply_append(store, entry, resuming=False)
+def append_matches(store: StarStore, matches: DataFrame) -> list[str]:
+    """Add the match records that aren't stored yet to ``matches``, ``goals`` and ``time``.
+
+    Returns the kickoff months of all the records.
+    """
+    finish_open_changes(store, _FROM_MATCHES)
+    with store.journal.record(APPEND, {"matches": matches}) as entry:
+        apply = partial(_apply_append, store, entry, resuming=False)
+        return run_concurrently(store.spark, [partial(months_of, entry.tables["matches"]), apply])[0]
 
 
 def merge_matches(store: StarStore, match_docs: DataFrame) -> None:
     """Insert new matches, and replace stored ones by newer downloads, goals and kickoff included.
 
-    Only the months that gain or lose a match are rewritten; without corrections, none is.
+    A match that came from a file or a response has no version to compare, and always gives way.
+    Only the segments that hold a replaced row are written again; without corrections, none is.
     """
-    finish_open_changes(store)
+    finish_open_changes(store, _FROM_MATCHES)
     if not store.exists("matches"):
         append_matches(store, current_matches(match_docs))
         return
@@ -101,65 +156,107 @@ def merge_matches(store: StarStore, match_docs: DataFrame) -> None:
         temporary_table(current_matches(match_docs)) as records,
         _already_stored(store, records) as stored,
     ):
-        newer = "stored_month IS NULL OR record_id > stored_record"
+        newer = "stored_record IS NULL OR record_id > stored_record"
         changes = records.join(stored, "match_id", "left").where(newer)
-        touched = changes.agg(F.collect_set("stored_month"), F.collect_set(month_partition()))
-        losing, gaining = touched.first()
+        losing, count = changes.agg(F.collect_set(MONTH), F.count("*")).first()
         if losing:
-            _replace_matches(store, changes, sorted({*losing, *gaining}))
-        elif gaining:
+            _replace(store, _corrections(store, changes, losing))
+        elif count:
             append_matches(store, records)
 
 
-def _replace_matches(store: StarStore, changes: DataFrame, months: Sequence[str]) -> None:
-    def unchanged(table: str) -> DataFrame:
-        return store.read_months(table, months).join(changes, "match_id", "left_anti")
-
-    matches = unchanged("matches").unionByName(dim_matches(changes))
-    other_kickoffs = store.read("time").where(~month_partition().isin(*months))
-    contents = {
-        "goals": unchanged("goals").unionByName(fact_goals(changes)),
-        "time": other_kickoffs.unionByName(dim_time(matches)),
-        "matches": matches,
-    }
-    rewrite(store, contents, months)
-
-
-def rewrite(store: StarStore, contents: Mapping[str, DataFrame], months: Sequence[str]) -> None:
-    """Give tables new contents, which may be computed from their old ones.
-
-    Monthly tables change only in the given months; other tables are replaced whole.
-    """
-    with store.journal.record(REWRITE, contents, months) as entry:
+def rewrite_month(store: StarStore, table: str, month: str, rows: DataFrame) -> None:
+    """Give one month of a table new contents, which may be computed from its old ones."""
+    with store.journal.record(REWRITE_MONTH, {table: rows}, [month]) as entry:
         _apply_rewrite(store, entry)
 
 
-def finish_open_changes(store: StarStore) -> None:
-    """Complete whatever an interrupted job had begun to write."""
-    for entry in store.journal.unfinished():
+def finish_open_changes(store: StarStore, tables: Collection[str] = tuple(STAR_TABLES)) -> None:
+    """Complete whatever an interrupted job had begun to write to these tables, or to any."""
+    appliers = {
+        APPEND: partial(_apply_append, resuming=True),
+        REPLACE: _apply_replace,
+        REWRITE_MONTH: _apply_rewrite,
+    }
+    for entry in store.journal.unfinished(tables):
         logger.warning("finishing an interrupted %s in %s", entry.action, store.root)
-        if entry.action == APPEND:
-            _apply_append(store, entry, resuming=True)
-        else:
-            _apply_rewrite(store, entry)
+        appliers[entry.action](store, entry)
 
 
 def _already_stored(store: StarStore, records: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The ``stored_record`` and ``stored_month`` of those of a batch's matches that have one.
+    stored = stored_versions(store, records)
+    if not store.exists("matches"):
+        return nullcontext(stored)
+    return temporary_table(stored.hint("rebalance"))
+
+
+def stored_versions(store: StarStore, records: DataFrame) -> DataFrame:
+    """Where, in which version and with which kickoff the matches of a batch are stored.
 
-    All months are searched, because a match that was moved comes back in another. That reads two
-    columns of the history, and shuffles them only if the batch's ids are too many to broadcast.
+    All months are searched, because a match that was moved comes back in another. Files are sorted
+    by id, so only their parts between the batch's least and greatest id are read.
     """
     stored = store.read_stored("matches").selectExpr(
-        "match_id", "record_id AS stored_record", f"{MONTH} AS stored_month"
+        "match_id", MONTH, SEGMENT, "record_id AS stored_record", "date_unix AS stored_kickoff"
     )
-    if not store.exists("matches"):
-        return nullcontext(stored)
-    return temporary_table(stored.join(records, "match_id", "left_semi").hint("rebalance"))
+    if store.exists("matches"):
+        stored = stored.where(within_range_of(records, "match_id"))
+    return stored.join(records, "match_id", "left_semi")
+
+
+def _corrections(
+    store: StarStore, changes: DataFrame, months: Sequence[str]
+) -> dict[str, _Replacement]:
+    """What changes in each table, given the months that hold the versions to be replaced."""
+    replaced = changes.where(F.col(MONTH).isNotNull())
+    records, in_months = changes.drop(MONTH, SEGMENT), F.col(MONTH).isin(*months)
+    goals = store.read_stored("goals").where(in_months & within_range_of(replaced, "match_id"))
+
+    staying = store.read_months("matches", months).join(replaced, "match_id", "left_anti")
+    in_use = staying.select("date_unix").union(records.select("date_unix")).distinct()
+    vacated = replaced.selectExpr("stored_kickoff AS date_unix").distinct()
+    vacated, time = vacated.join(in_use, "date_unix", "left_anti"), store.read_stored("time")
+    return {
+        "matches": _Replacement("match_id", replaced, dim_matches(records)),
+        "goals": _Replacement(
+            "match_id", goals.join(replaced, "match_id", "left_semi"), fact_goals(records)
+        ),
+        "time": _Replacement(
+            "date_unix",
+            time.join(vacated, "date_unix", "left_semi"),
+            dim_time(records).join(time, "date_unix", "left_anti"),
+        ),
+    }
+
+
+def _replace(store: StarStore, replacements: Mapping[str, _Replacement]) -> None:
+    """Journal the new contents of the segments that lose or gain a row, then put them in place."""
+
+    def contents(table: str, change: _Replacement) -> dict[str, DataFrame]:
+        folders = partition_columns(table)
+        outgoing = change.outgoing.select(change.key, *folders).distinct()
+        outgoing = scratch.enter_context(temporary_table(outgoing))
+        names = outgoing.agg(F.collect_set(F.concat_ws("/", *folders))).first()[0]
+        outdated = store.read_stored(table).where(F.concat_ws("/", *folders).isin(names))
+        # A row takes the place of the one that it replaces, unless it moves to another month.
+        homes = outgoing.withColumnRenamed(SEGMENT, "home")
+        incoming = (
+            in_new_segments(table, change.incoming)
+            .join(homes, [change.key, *folders[:-1]], "left")
+            .withColumn(SEGMENT, F.coalesce("home", SEGMENT))
+            .drop("home")
+        )
+        rows = outdated.join(outgoing, change.key, "left_anti").unionByName(incoming)
+        return {table: rows, f"outdated_{table}": outgoing.select(*folders).distinct()}
+
+    with ExitStack() as scratch:
+        parts = run_concurrently(store.spark, [partial(contents, *r) for r in replacements.items()])
+        with store.journal.record(REPLACE, ChainMap(*parts)) as entry:
+            _apply_replace(store, entry)
 
 
 def _apply_append(store: StarStore, entry: Entry, resuming: bool) -> None:
-    batch = entry.tables["records"]
+    batch = entry.tables["matches"]
     with _already_stored(store, batch) as stored:
         unseen = batch.join(stored, "match_id", "left_anti")
         if not unseen.isEmpty():
@@ -170,18 +267,23 @@ def _write_unseen(store: StarStore, records: DataFrame, resuming: bool) -> None:
     goals = fact_goals(records)
     kickoffs = dim_time(records).join(store.read("time"), "date_unix", "left_anti")
     if resuming:
-        goals = goals.join(store.read_months("goals", months_of(records)), "goal_id", "left_anti")
+        written = store.read_months("goals", months_of(records))
+        goals = goals.join(written, ["match_id", "goal_no"], "left_anti")
     appends = [partial(store.append, "goals", goals), partial(store.append, "time", kickoffs)]
     run_concurrently(store.spark, appends)
     # Last, so that whoever finds a match, reader or resumed load, also finds its goals and kickoff.
     store.append("matches", dim_matches(records))
 
 
-def _apply_rewrite(store: StarStore, entry: Entry) -> None:
-    def apply(table: str) -> None:
-        if table in MONTHLY_TABLES:
-            store.replace_months(table, entry.tables[table], entry.months)
-        else:
-            store.overwrite(table, entry.tables[table])
+def _apply_replace(store: StarStore, entry: Entry) -> None:
+    replacements = [
+        partial(store.replace_segments, table, rows, entry.tables[f"outdated_{table}"])
+        for table, rows in entry.tables.items()
+        if table in STAR_TABLES
+    ]
+    run_concurrently(store.spark, replacements)
 
-    run_concurrently(store.spark, [partial(apply, table) for table in entry.tables])
+
+def _apply_rewrite(store: StarStore, entry: Entry) -> None:
+    for table, rows in entry.tables.items():
+        store.replace_month(table, entry.months[0], rows)

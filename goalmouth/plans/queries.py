@@ -4,17 +4,26 @@ Each job writes under ``output_dir``, or under a scratch folder if none is given
 it stored as read back from there.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goalmouth.analytics.stored import stored_report
 from goalmouth.feed import Feed
 from goalmouth.plans import adhoc_sql, daily, history, ingest, load, receipts, staging
+from goalmouth.quality import gate
+from goalmouth.schemas import DOCUMENTS, LINEUP_DOCUMENT
 from goalmouth.sources import key_lists, landing
-from goalmouth.sources.scratch import scratch_folder
-from goalmouth.star.store import StarStore
+from goalmouth.sources.scratch import materialize, scratch_folder
+from goalmouth.sources.tables import read_table, write_table
+from goalmouth.star import starts
+from goalmouth.star.store import MONTH, StarStore, month_partition
+
+logger = logging.getLogger(__name__)
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> DataFrame:
@@ -23,7 +32,7 @@ def _rebuilt(spark: SparkSession, data_dir: str, output_dir: str | None, table:
 
 def _restored_landing(spark: SparkSession, data_dir: str, *subfolders: str) -> str:
     folder = scratch_folder(spark, "landing")
-    landing.restore_files(Feed(spark, data_dir).table("landed_files"), folder, subfolders)
+    landing.pack_files(Feed(spark, data_dir).table("landed_files"), folder, subfolders)
     return folder
 
 
@@ -63,6 +72,41 @@ def star_sql(
     return adhoc_sql.run_sql(store, sql)
 
 
+def saved_sql_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store all five tables, save the results of three SQL reports, and count them per match."""
+    store = load.rebuild(StarStore(spark, output_dir), Feed(spark, data_dir))
+    saved = adhoc_sql.save_reports(store, adhoc_sql.SAVED_REPORTS, f"{store.root}/reports")
+    rows = [rows.select(F.lit(name).alias("report"), "match_id") for name, rows in saved.items()]
+    by_match = reduce(DataFrame.unionByName, rows).groupBy("report", "match_id")
+    return by_match.agg(F.count("*").alias("result_rows"))
+
+
+def stored_star_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    report: str = "team_months",
+    first_month: str | None = None,
+    last_month: str | None = None,
+) -> DataFrame:
+    """Store all five tables and run a report on them; by default, each team's record by month."""
+    store = load.rebuild(StarStore(spark, output_dir), Feed(spark, data_dir))
+    return stored_report(store, report, first_month, last_month)
+
+
+def fact_starts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the table of who started each match from the line-ups in the archived files."""
+    files = Feed(spark, data_dir).table("landed_files")
+    documents = landing.parse_files(files, "matches", LINEUP_DOCUMENT)
+    rows = starts.fact_starts(documents.withColumnRenamed("file_id", "record_id"))
+    rows = rows.withColumn(MONTH, month_partition())
+    path = StarStore(spark, output_dir).path("starts")
+    write_table(rows, path, "overwrite", MONTH, order=["match_id"])
+    return read_table(spark, path, rows.schema).drop(MONTH)
+
+
 def scan_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived match files and read them as typed rows with nested goals."""
     folder = _restored_landing(spark, data_dir, "matches")
@@ -84,7 +128,7 @@ def scan_player_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived JSON files and load all five tables from them."""
     store = StarStore(spark, output_dir)
-    load.load_folder(store, _restored_landing(spark, data_dir, "matches", "teams", "players"))
+    load.load_folder(store, _restored_landing(spark, data_dir, *DOCUMENTS))
     return receipts.dimension_coverage(store)
 
 
@@ -101,6 +145,39 @@ def daily_run(
     return daily.run_days(responses, staging_dir, StarStore(spark, output_dir), days)
 
 
+def daily_dimension_upkeep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+) -> DataFrame:
+    """Store teams and players, then take in the documents of the daily runs in several loads."""
+    feed = Feed(spark, data_dir)
+    store = load.rebuild(StarStore(spark, output_dir), feed, ["teams", "players"])
+    for responses in history.by_batch_date(feed.table("api_responses"), loads):
+        daily.refresh_dimensions(responses, store)
+    return receipts.refreshed_members(store)
+
+
+def maintain_star(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str | None = None
+) -> DataFrame:
+    """Take a store through the stages load, daily and merge, or one of them, with a check each."""
+    feed, store = Feed(spark, data_dir), StarStore(spark, output_dir)
+    stages = {
+        "load": lambda: load.load_folder(store, _restored_landing(spark, data_dir, *DOCUMENTS)),
+        "daily": lambda: daily_run(spark, data_dir, store.root),
+        "merge": lambda: load.merge_matches(store, feed.table("match_docs")),
+    }
+    held = []
+    for name in [stage] if stage else stages:
+        stages[name]()
+        try:
+            gate.enforce(gate.row_count_report(store))
+        except gate.QualityError as error:
+            logger.error("after the stage %s: %s", name, error)
+        months = receipts.coverage_per_month(store)
+        held.append(materialize(months.select(F.lit(name).alias("stage"), "*")))
+    return reduce(DataFrame.unionByName, held)
+
+
 def replace_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the first run of every day, then replace the days that were run again."""
     match_docs = Feed(spark, data_dir).table("match_docs")
@@ -137,7 +214,11 @@ def unwrap_responses(
 
 
 def fetch_listed_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lists_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lists_dir: str | None = None,
+    packed: bool = True,
 ) -> DataFrame:
     """Land the documents of the teams and players on CSV lists, by default the archived ones."""
     feed = Feed(spark, data_dir)
@@ -148,6 +229,7 @@ def fetch_listed_documents(
         key_lists.read_key_lists(spark, lists_dir),
         feed.table("api_responses"),
         output_dir or scratch_folder(spark, "landing"),
+        packed,
     )
 
 

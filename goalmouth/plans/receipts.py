@@ -1,11 +1,14 @@
 """What a load has stored, read back from the tables: the evidence that they agree."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.functions.kickoff import month_label
 from goalmouth.operators.joins import lookup
 from goalmouth.star.lookups import with_kickoff, with_team_names
+from goalmouth.star.matches import COMPLETE
 from goalmouth.star.store import StarStore
 
 _RESULT = ("status", "date_unix", "homegoalcount", "awaygoalcount")
@@ -83,6 +86,34 @@ def rows_per_month(store: StarStore) -> DataFrame:
     return counts.groupBy("month").agg(*[F.zeroifnull(F.sum(n)).alias(n) for n in names])
 
 
+def coverage_per_month(store: StarStore) -> DataFrame:
+    """Per kickoff month, the stored rows, and how many of them lead to a known host or scorer."""
+    hosts = store.read("teams").selectExpr("team_id AS homeid", "1 AS known_hosts")
+    scorers = store.read("players").selectExpr("player_id", "1 AS known_goals")
+    matches = lookup(store.read("matches"), hosts, ["homeid"], spread_nulls_by="match_id")
+    goals = lookup(store.read("goals"), scorers, ["player_id"], spread_nulls_by="match_id")
+    complete = f"int(status = '{COMPLETE}') AS complete_matches"
+    ones = [
+        matches.selectExpr("date_unix", "1 AS match_rows", complete, "known_hosts"),
+        goals.selectExpr("date_unix", "1 AS goal_rows", "known_goals"),
+        store.read("time").selectExpr("date_unix", "1 AS time_rows"),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ones)
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]]
+    return rows.groupBy(month_label().alias("month")).agg(*totals)
+
+
+def refreshed_members(store: StarStore) -> DataFrame:
+    """Every stored team and player, and the last daily run that brought a document for them."""
+    teams = store.read_stored("teams").selectExpr(
+        "'team'", "team_id", "name", "country", "bigint(NULL)", "batch_date"
+    )
+    players = store.read_stored("players").selectExpr(
+        "'player'", "player_id", "known_as", "nationality", "club_team_id", "batch_date"
+    )
+    return teams.union(players).toDF("kind", "id", "name", "country", "club_team_id", "refreshed_on")
+
+
 def stored_goals(store: StarStore) -> DataFrame:
     """Every stored goal with its match's status and kickoff; a goalless match gives one row."""
     goals = store.read_stored("goals").select("match_id", "side", "side_no", "player_id", "time")

@@ -58,6 +58,19 @@ MATCH_DOCUMENT = _struct(
     team_b_goal_details=ArrayType(GOAL),
 )
 
+_STARTERS = ArrayType(_struct(player_id=LONG, shirt_number=LONG))
+
+LINEUP_DOCUMENT = _struct(
+    id=LONG,
+    competition_id=LONG,
+    date_unix=LONG,
+    homeID=LONG,
+    awayID=LONG,
+    team_a_goal_details=ArrayType(GOAL),
+    team_b_goal_details=ArrayType(GOAL),
+    lineups=_struct(team_a=_STARTERS, team_b=_STARTERS),
+)
+
 TEAM_DOCUMENT = _struct(
     id=LONG, name=TEXT, english_name=TEXT, country=TEXT, continent=TEXT, founded=TEXT
 )
@@ -206,13 +219,17 @@ FOREIGN_KEYS = {
     "players": {"club_team_id": "teams"},
 }
 
-# The files also say where a row came from: its batch, its download or its place in a goal list.
+# The files also say where a row came from: its daily batch, its version among the parsed match
+# documents, or its place in a goal list. Rows that came another way have nulls there.
 _LINEAGE = {
     "matches": _struct(batch_date=DATE, record_id=LONG),
+    "time": _struct(batch_date=DATE),
     "goals": _struct(batch_date=DATE, side_no=INT),
+    "teams": _struct(batch_date=DATE),
+    "players": _struct(batch_date=DATE),
 }
 
 STORED_TABLES = {
-    table: StructType([*documented, *_LINEAGE.get(table, [])])
+    table: StructType([*documented, *_LINEAGE[table]])
     for table, documented in STAR_TABLES.items()
 }

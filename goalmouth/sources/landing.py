@@ -1,31 +1,45 @@
-"""The landing folder: one JSON file per match, team or player.
+"""The landing folder: a JSON document per match, team or player, on its own or packed.
 
-    matches/match_7.json    teams/team_7.json    players/player_7.json
+    matches/match_7.json    teams/team_7.json    players/player_7.json    matches/packed/*.json
 
-Files travel as rows of ``file_id``, ``batch_date``, ``path`` and ``content``, whether they come
-from such a folder or from the table that archives it. ``file_id`` orders the downloads. It is the
-version in a name such as ``match_7.v31.json``, or else the file's modification time.
+A day's downloads arrive as single files. Bulk input is packed into JSON Lines files by Spark's own
+writer, so that neither writing nor listing has to handle a file per document.
+
+Either way, files travel as rows of ``file_id``, ``batch_date``, ``path`` and ``content``, which is
+also what a packed line holds. ``file_id`` orders the downloads. For a single file it is the version
+in a name such as ``match_7.v31.json``, or else the modification time.
 """
 
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from goalmouth.functions.json_records import explode_records, quote_number, with_records
+from goalmouth.functions.json_values import computed_once
 from goalmouth.functions.kickoff import kickoff_date
 from goalmouth.schemas import DOCUMENTS, FEED_TABLES
+from goalmouth.session import run_concurrently
 from goalmouth.sources.filesystem import Folder
-from goalmouth.sources.tables import no_rows
+from goalmouth.sources.scratch import temporary_table
+from goalmouth.sources.tables import no_rows, read_table, write_table
 
 _LOADED_PATH = rf"\A({'|'.join(DOCUMENTS)})/[^/]*\.json\z"
 _VERSION_IN_NAME = r"\.v(-?[0-9]+)\.json\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+# Fields that are text, but that the feed sometimes writes as numbers.
+_QUOTED_NUMBERS = {"teams": "founded", "players": "(?:height|weight)"}
+
+# PyArrow's names of the stores in which a file appears only once it is complete.
+_OBJECT_STORES = ("s3", "gcs")
+
 
 def subfolder_of(path: str = "path") -> Column:
     """``matches``, ``teams`` or ``players``; null for a path that no load reads."""
@@ -33,16 +47,20 @@ def subfolder_of(path: str = "path") -> Column:
 
 
 def read_files(spark: SparkSession, folder: str, subfolder: str) -> DataFrame:
-    """The JSON files of one subfolder. A missing or empty subfolder has none."""
+    """The single and the packed files of one subfolder. A missing or empty subfolder has none."""
     path = f"{folder}/{subfolder}"
     if not Folder(spark, path).exists():
         return no_rows(spark, FEED_TABLES["landed_files"])
     found = spark.read.load(path, "binaryFile", _BINARY_FILE, pathGlobFilter="*.json")
-    return _as_landed_files(found, subfolder)
+    return _as_landed_files(found, subfolder).unionByName(_read_packed(spark, f"{path}/packed"))
+
+
+def _read_packed(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, FEED_TABLES["landed_files"], "json")
 
 
 def stream_files(spark: SparkSession, folder: str, subfolder: str) -> DataFrame:
-    """The JSON files of one subfolder as a stream, each file once."""
+    """The single files of one subfolder as a stream, each file once."""
     path = f"{folder}/{subfolder}"
     found = spark.readStream.load(path, "binaryFile", _BINARY_FILE, pathGlobFilter="*.json")
     return _as_landed_files(found, subfolder)
@@ -58,16 +76,17 @@ def _as_landed_files(found: DataFrame, subfolder: str) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame, subfolder: str) -> DataFrame:
+def parse_files(files: DataFrame, subfolder: str, schema: StructType | None = None) -> DataFrame:
     """The typed records in files of one kind, with ``file_id``, ``batch_date`` and ``record_no``.
 
     A record is an object with an integer id, at the root of a file or in a root array. A file that
-    is not valid JSON has none, and keys that are not declared are ignored.
+    is not valid JSON has none, and keys outside ``schema``, or the kind's own, are ignored.
     """
     files = files.where(subfolder_of() == subfolder)
-    if subfolder == "teams":
-        files = files.withColumn("content", quote_number("content", "founded"))
-    parsed = with_records(files, "content", DOCUMENTS[subfolder])
+    if subfolder in _QUOTED_NUMBERS:
+        quoted = computed_once(files, quoted=quote_number("content", _QUOTED_NUMBERS[subfolder]))
+        files = quoted.withColumn("content", F.col("quoted"))
+    parsed = with_records(files, "content", schema or DOCUMENTS[subfolder])
     return explode_records(parsed, "file_id", "batch_date")
 
 
@@ -86,44 +105,54 @@ def scan_players(spark: SparkSession, folder: str) -> DataFrame:
     return parse_files(read_files(spark, folder, "players"), "players")
 
 
+def pack_files(files: DataFrame, folder: str, subfolders: Sequence[str]) -> None:
+    """Pack the files that belong in these subfolders, in place of any packed under the same path.
+
+    A path may occur several times in ``files``; all those versions are kept.
+    """
+    spark, schema = files.sparkSession, FEED_TABLES["landed_files"]
+
+    def pack(subfolder: str) -> None:
+        path = f"{folder}/{subfolder}/packed"
+        wanted = files.where(subfolder_of() == subfolder).select(*schema.names)
+        if not Folder(spark, path).has_data():
+            write_table(wanted, path, "append", file_format="json")
+            return
+        earlier = _read_packed(spark, path).join(wanted, "path", "left_anti")
+        with temporary_table(earlier.unionByName(wanted).select(*schema.names)) as merged:
+            write_table(merged, path, "overwrite", file_format="json")
+
+    run_concurrently(spark, [partial(pack, subfolder) for subfolder in subfolders])
+
+
 def land_files(files: DataFrame, folder: str) -> None:
-    """Have the executors write each row's ``content`` as UTF-8 to its unique relative ``path``.
+    """Have all cores write each row's ``content`` as UTF-8 to its unique relative ``path``.
 
-    Spark's own writers cannot name their files. Each file is written under a hidden name and then
-    moved into place, so a lost or repeated task never leaves half a document behind.
+    This is for tools that need a file per document, which Spark's own writers cannot name. Where a
+    file is visible while it is written, it gets a hidden name first, so a lost or repeated task
+    never leaves half a document behind.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", Folder(files.sparkSession, folder).uri)
+    spark = files.sparkSession
+    uri = re.sub(r"^s3[an]:", "s3:", Folder(spark, folder).uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
         attempt, known_parents = uuid.uuid4().hex, set()
+        atomic = filesystem.type_name in _OBJECT_STORES
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                parent, _, name = f"{root}/{path}".rpartition("/")
+                target = f"{root}/{path}"
+                parent = target.rpartition("/")[0]
                 if parent not in known_parents:
                     filesystem.create_dir(parent)
                     known_parents.add(parent)
-                draft = f"{parent}/.{attempt}"
+                draft = target if atomic else f"{parent}/.{attempt}"
                 with filesystem.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_py() or b"")
-                filesystem.move(draft, f"{parent}/{name}")
+                if not atomic:
+                    filesystem.move(draft, target)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     encoded = files.select("path", F.col("content").cast("binary").alias("content"))
-    encoded.mapInArrow(write, "files long").write.format("noop").mode("append").save()
-
-
-def restore_files(landed_files: DataFrame, folder: str, subfolders: Sequence[str]) -> None:
-    """Rebuild subfolders of a landing folder from its archive, keeping every version of a path.
-
-    Names come from the data, so they are reduced to characters that cannot leave the folder.
-    """
-    stem = F.regexp_extract("path", r"/([A-Za-z0-9][A-Za-z0-9_-]{0,99})", 1)
-    path = F.format_string(
-        "%s/%s.v%d.json",
-        subfolder_of(),
-        F.coalesce(F.nullif(stem, F.lit("")), F.lit("document")),
-        "file_id",
-    )
-    wanted = landed_files.where(subfolder_of().isin(*subfolders))
-    land_files(wanted.select(path.alias("path"), "content"), folder)
+    spread = encoded.repartition(spark.sparkContext.defaultParallelism, "path")
+    spread.mapInArrow(write, "files long").write.format("noop").mode("append").save()

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from goalmouth.functions import kickoff
 from goalmouth.functions.text import spelled_int
 from goalmouth.operators.versions import first_per_key, newest_first
-from goalmouth.schemas import STORED_TABLES
+from goalmouth.schemas import STAR_TABLES, STORED_TABLES
+
+LATEST_SEASON_FIRST = ("last_match_timestamp DESC", "competition_id DESC")
 
 
 def dim_matches(matches: DataFrame) -> DataFrame:
@@ -19,9 +21,9 @@ def dim_matches(matches: DataFrame) -> DataFrame:
 
 
 def dim_time(matches: DataFrame) -> DataFrame:
-    """One calendar row per distinct kickoff."""
-    kickoffs = matches.select("date_unix").where("date_unix IS NOT NULL").distinct()
-    return kickoffs.withColumns(
+    """One calendar row per distinct kickoff, with the first ``batch_date`` to have it."""
+    kickoffs = matches.where("date_unix IS NOT NULL").groupBy("date_unix")
+    return kickoffs.agg(F.min("batch_date").alias("batch_date")).withColumns(
         {
             "ko_ts": kickoff.kickoff_timestamp(),
             "hour": kickoff.kickoff_hour(),
@@ -37,26 +39,29 @@ def dim_time(matches: DataFrame) -> DataFrame:
 def dim_teams(team_docs: DataFrame) -> DataFrame:
     """One row per team, from its newest download."""
     newest = first_per_key(team_docs.where("id IS NOT NULL"), ["id"], newest_first(team_docs))
-    converted = {"team_id": F.col("id"), "founded": spelled_int("founded")}
-    return newest.withColumns(converted).selectExpr(*STORED_TABLES["teams"].names)
+    return as_teams(newest).select(*STAR_TABLES["teams"].names)
+
+
+def as_teams(team_docs: DataFrame) -> DataFrame:
+    """Team documents with the names and types of the ``teams`` table."""
+    return team_docs.withColumns({"team_id": F.col("id"), "founded": spelled_int("founded")})
 
 
 def latest_seasons(player_seasons: DataFrame) -> DataFrame:
     """For each player, the season with the latest match: it has their present club and age."""
-    order = ["last_match_timestamp DESC", "competition_id DESC"]
     known = player_seasons.where("id IS NOT NULL")
-    return first_per_key(known, ["id"], [*order, *newest_first(player_seasons)])
+    return first_per_key(known, ["id"], [*LATEST_SEASON_FIRST, *newest_first(player_seasons)])
 
 
 def dim_players(player_seasons: DataFrame) -> DataFrame:
     """One row per player, from their latest season."""
-    converted = {
-        "player_id": F.col("id"),
-        "height": spelled_int("height"),
-        "weight": spelled_int("weight"),
-    }
-    players = latest_seasons(player_seasons).withColumns(converted)
-    return players.selectExpr(*STORED_TABLES["players"].names)
+    return as_players(latest_seasons(player_seasons)).select(*STAR_TABLES["players"].names)
+
+
+def as_players(player_seasons: DataFrame) -> DataFrame:
+    """Player seasons with the names and types of the ``players`` table."""
+    measures = {name: spelled_int(name) for name in ("height", "weight")}
+    return player_seasons.withColumns({"player_id": F.col("id"), **measures})
 
 
 def explode_seasons(leagues: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ finishes the work, without needing the original input.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -31,7 +31,7 @@ class Entry:
 
 
 class Journal:
-    """The entries in one folder. There must be only one writer at a time."""
+    """The entries in one folder. A table must have only one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -42,7 +42,7 @@ class Journal:
         self, action: str, tables: Mapping[str, DataFrame], months: Sequence[str] = ()
     ) -> Iterator[Entry]:
         """Write an entry for the block to apply. If the block fails, the entry stays open."""
-        folder = OwnFolder(self.spark, self.path, action)
+        folder = OwnFolder(self.spark, self.path, "-".join([action, *tables]))
         writes = [partial(t.write.parquet, f"{folder.path}/{name}") for name, t in tables.items()]
         try:
             run_concurrently(self.spark, writes)
@@ -56,14 +56,15 @@ class Journal:
         folder.write_note(_FINISHED)
         folder.remove()
 
-    def unfinished(self) -> Iterator[Entry]:
-        """Entries that earlier jobs left open. Each is marked finished when the next is asked for.
+    def unfinished(self, tables: Collection[str]) -> Iterator[Entry]:
+        """Open entries for any of these tables. Each is marked finished when the next is asked for.
 
         An entry without a manifest never touched the tables, and is passed over.
         """
         for name in Folder(self.spark, self.path).names():
             folder = Folder(self.spark, f"{self.path}/{name}")
-            if folder.has(_MANIFEST) and not folder.has(_FINISHED):
+            concerned = any(table in tables for table in name.split("-"))
+            if concerned and folder.has(_MANIFEST) and not folder.has(_FINISHED):
                 yield self._read(folder)
                 folder.write_note(_FINISHED)
 

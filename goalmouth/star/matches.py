@@ -58,6 +58,12 @@ def first_delivered_matches(match_docs: DataFrame) -> DataFrame:
     return first_per_key(match_versions(match_docs), ["match_id"], order)
 
 
+def without_lineage(matches: DataFrame, *columns: str) -> DataFrame:
+    """Blank lineage that only ordered one load, and cannot be compared with that of others."""
+    types = dict(matches.dtypes)
+    return matches.withColumns({name: F.lit(None).cast(types[name]) for name in columns})
+
+
 def current_matches_where(match_docs: DataFrame, condition: Column) -> DataFrame:
     """The current matches that meet a selective condition.
 

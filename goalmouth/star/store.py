@@ -1,23 +1,36 @@
 """The stored star schema: five folders of plain Parquet under one root.
 
-``matches`` and ``goals`` are partitioned by kickoff month, so reading a period or correcting a
-match touches only the months concerned. Every file is sorted by its table's key.
+``matches`` and ``goals`` are partitioned by kickoff month, so reading a period touches only the
+months concerned. Below that, every table is partitioned into *segments*. A segment is what one task
+of one load wrote, so it keeps its size however large a month grows, and a correction replaces only
+the segments that hold the corrected rows. Every file is sorted by its table's key.
 """
 
 from collections.abc import Sequence
+from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from goalmouth.functions.kickoff import month_label
 from goalmouth.schemas import PRIMARY_KEYS, STAR_TABLES, STORED_TABLES
+from goalmouth.session import run_concurrently, settings
 from goalmouth.sources.filesystem import Folder
 from goalmouth.sources.scratch import scratch_folder
-from goalmouth.sources.tables import no_rows, read_table, write_table
+from goalmouth.sources.tables import (
+    MANY_SMALL_PARTITIONS,
+    WriteMode,
+    no_rows,
+    read_table,
+    write_as_distributed,
+    write_table,
+)
 from goalmouth.star.journal import Journal
 
 MONTH = "kickoff_month"
+SEGMENT = "segment"
 UNDATED = "undated"
 MONTHLY_TABLES = ("matches", "goals")
 
@@ -32,6 +45,22 @@ def months_of(rows: DataFrame) -> list[str]:
     return sorted(row[0] for row in rows.select(month_partition()).distinct().collect())
 
 
+def partition_columns(table: str) -> list[str]:
+    """The columns that name a segment of a table."""
+    return [MONTH, SEGMENT] if table in MONTHLY_TABLES else [SEGMENT]
+
+
+def in_new_segments(table: str, rows: DataFrame) -> DataFrame:
+    """Rows with a table's stored columns, dealt into segments that don't exist yet."""
+    if "batch_date" not in rows.columns:
+        rows = rows.withColumn("batch_date", F.lit(None).cast("date"))
+    rows = rows.selectExpr(*STORED_TABLES[table].names)
+    if table in MONTHLY_TABLES:
+        # This gathers each small month in one task, and splits large ones over many.
+        rows = rows.withColumn(MONTH, month_partition()).hint("rebalance", MONTH)
+    return rows.withColumn(SEGMENT, F.format_string(f"{uuid4().hex}-%d", F.spark_partition_id()))
+
+
 class StarStore:
     """Reads and writes single tables. Changes to several tables are made by ``plans.load``."""
 
@@ -55,14 +84,13 @@ class StarStore:
 
     def read_stored(self, table: str) -> DataFrame:
         """A table with its lineage and partition columns too, where it has them."""
-        schema = STORED_TABLES[table]
-        if table in MONTHLY_TABLES:
-            schema = StructType([*schema, StructField(MONTH, StringType())])
+        folders = [StructField(name, StringType()) for name in partition_columns(table)]
+        schema = StructType([*STORED_TABLES[table], *folders])
         return read_table(self.spark, self.path(table), schema)
 
     def read_months(self, table: str, months: Sequence[str]) -> DataFrame:
         """The stored rows of some ``YYYY-MM`` months, without opening the files of others."""
-        return self.read_stored(table).where(F.col(MONTH).isin(*months)).drop(MONTH)
+        return self.read_stored(table).where(F.col(MONTH).isin(*months)).drop(MONTH, SEGMENT)
 
     def read_files(self, table: str) -> DataFrame:
         """The month, ``file_path`` and ``file_size`` of each file that holds rows of a table."""
@@ -73,21 +101,30 @@ class StarStore:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows in new files."""
-        self._write(table, rows, "append")
+        self._write(table, in_new_segments(table, rows), "append")
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
         """Replace all rows. They must not be computed from the table itself."""
-        self._write(table, rows, "overwrite")
-
-    def replace_months(self, table: str, rows: DataFrame, months: Sequence[str]) -> None:
-        """Make ``rows`` the whole content of the given months, even of those they leave empty."""
-        self._write(table, rows, "replace_partitions")
-        for month in sorted(set(months) - set(months_of(rows))):
-            nothing = no_rows(self.spark, STORED_TABLES[table])
-            write_table(nothing, f"{self.path(table)}/{MONTH}={month}", "overwrite")
-
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows, partition = rows.selectExpr(*STORED_TABLES[table].names), None
-        if table in MONTHLY_TABLES:
-            rows, partition = rows.withColumn(MONTH, month_partition()), MONTH
-        write_table(rows, self.path(table), mode, partition, order=[PRIMARY_KEYS[table]])
+        self._write(table, in_new_segments(table, rows), "overwrite")
+
+    def replace_month(self, table: str, month: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of one month, in new segments."""
+        rows, path = in_new_segments(table, rows).drop(MONTH), f"{self.path(table)}/{MONTH}={month}"
+        write_as_distributed(rows, path, "overwrite", [SEGMENT], order=[PRIMARY_KEYS[table]])
+
+    def replace_segments(self, table: str, rows: DataFrame, outdated: DataFrame) -> None:
+        """Make ``rows`` the content of the segments that they name, and empty other ``outdated``."""
+        folders = partition_columns(table)
+        self._write(table, rows.hint("rebalance", *folders), "replace_partitions")
+
+        def empty(segment: Row) -> None:
+            path = "/".join([self.path(table), *(f"{name}={segment[name]}" for name in folders)])
+            write_table(no_rows(self.spark, STORED_TABLES[table]), path, "overwrite")
+
+        emptied = outdated.join(rows.select(*folders).distinct(), folders, "left_anti")
+        run_concurrently(self.spark, [partial(empty, segment) for segment in emptied.collect()])
+
+    def _write(self, table: str, rows: DataFrame, mode: WriteMode) -> None:
+        folders, order = partition_columns(table), [PRIMARY_KEYS[table]]
+        with settings(self.spark, MANY_SMALL_PARTITIONS if table in MONTHLY_TABLES else {}):
+            write_as_distributed(rows, self.path(table), mode, folders, order=order)

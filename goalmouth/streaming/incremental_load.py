@@ -1,20 +1,15 @@
 """Loading matches into the star schema as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from goalmouth.plans.load import append_batches
+from goalmouth.plans.load import append_batches, append_matches
 from goalmouth.sources.landing import parse_files, stream_files
+from goalmouth.star.matches import first_delivered_matches, without_lineage
 from goalmouth.star.store import StarStore
 from goalmouth.streaming.runner import start
 
 
-def stream_match_files(spark: SparkSession, landing_folder: str) -> DataFrame:
-    """The match documents of a landing folder as a stream; a file's day is its batch."""
-    documents = parse_files(stream_files(spark, landing_folder, "matches"), "matches")
-    return documents.withColumnRenamed("file_id", "record_id")
-
-
 def start_incremental_load(
     match_docs: DataFrame, store: StarStore, every: str | None = None
 ) -> StreamingQuery:
@@ -24,3 +19,14 @@ def start_incremental_load(
     after a failure adds nothing.
     """
     return start(match_docs, lambda batch, _: append_batches(store, batch), store.root, every)
+
+
+def follow_folder(store: StarStore, landing_folder: str, every: str | None = None) -> StreamingQuery:
+    """Do the same for the match files that arrive in a landing folder, each day being a batch."""
+
+    def handle(documents: DataFrame, _: int) -> None:
+        matches = first_delivered_matches(documents.withColumnRenamed("file_id", "record_id"))
+        append_matches(store, without_lineage(matches, "record_id", "batch_date"))
+
+    files = stream_files(store.spark, landing_folder, "matches")
+    return start(parse_files(files, "matches"), handle, store.root, every)

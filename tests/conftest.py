@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from goalmouth.feed import Feed
+from goalmouth.plans.load import rebuild
 from goalmouth.session import build_session
 from goalmouth.star.store import StarStore
 from tests.awkward import awkward_tables
@@ -43,6 +44,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_feed(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def awkward_store(spark: SparkSession, awkward_dir: str) -> StarStore:
+    """The five tables of that feed. Tests must not change them."""
+    return rebuild(StarStore(spark), Feed(spark, awkward_dir))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A feed whose tables have no rows."""

@@ -7,7 +7,7 @@ import pytest
 from goalmouth.catalog import all_queries
 from goalmouth.cli import main
 from goalmouth.quality.gate import SqlCheck
-from tests.compare import rows_of
+from tests.compare import assert_same_result, rows_of
 from tests.feeds import day, detail, document, goal, listing, match, write_files, write_rows
 
 
@@ -49,6 +49,38 @@ def test_a_failed_day_fails_the_daily_job_but_later_days_load(run, make_feed, st
     assert run("check", store.root) == 0
 
 
+def test_load_backfill_and_merge_work_on_one_store(run, make_feed, store, tmp_path):
+    files = {
+        "matches/match_1.json": document(match(1, [goal(10)], status="suspended")),
+        "teams/team_1.json": {"id": 1},
+        "players/player_10.json": {"id": 10},
+    }
+    goalless = [listing(2, batch_date=day(-9)), detail(match(2, status=""), batch_date=day(-9))]
+    corrected = [match(1, [goal(10), goal(11)], record_id=1), match(2, record_id=2)]
+    feed = make_feed(api_responses=goalless, match_docs=corrected).data_dir
+
+    assert run("load", write_files(tmp_path / "landing", files), store.root) == 0
+    assert run("daily", feed, tmp_path / "staging", store.root, "--date", day(-9)) == 0
+    assert run("merge", feed, store.root) == 0
+    assert [store.read(table).count() for table in ("teams", "players", "goals")] == [1, 1, 2]
+    assert rows_of(store.read("matches"), "match_id", "status") == [(1, "complete"), (2, "complete")]
+
+
+@pytest.mark.parametrize(
+    "name", ["match_details", "top_scorers", "goal_involvement", "team_performance"]
+)
+def test_store_and_feed_give_one_report(run, awkward_store, awkward_dir, tmp_path, name):
+    spark, saved = awkward_store.spark, str(tmp_path / "saved")
+    assert run("report", name, awkward_store.root, "--save", saved) == 0
+    assert_same_result(spark.read.parquet(saved), all_queries()[name](spark, awkward_dir).toArrow())
+
+
+def test_saved_queries_are_named_after_their_files(run, spark, awkward_store, tmp_path):
+    write_files(tmp_path, {"sides.sql": "SELECT DISTINCT side FROM star.goals;"})
+    assert run("save-sql", awkward_store.root, tmp_path, tmp_path / "sides.sql") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "sides"))) == [("away",), ("home",)]
+
+
 def test_a_report_takes_parameters_and_can_be_saved(run, spark, make_feed, tmp_path):
     feed = make_feed(match_docs=[match(1), match(2, kickoff="2022-02-06 15:00")]).data_dir
     saved = str(tmp_path / "saved")

@@ -5,12 +5,25 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from goalmouth.plans import compaction, load, receipts, staging
+from goalmouth.plans import compaction, daily, history, load, receipts, staging
+from goalmouth.quality import gate
 from goalmouth.schemas import STAR_TABLES
-from goalmouth.star.store import StarStore
+from goalmouth.star.store import SEGMENT, StarStore
 from tests.compare import rows_of
-from tests.feeds import data_files, day, document, epoch, goal, match, season, team, write_files
+from tests.feeds import (
+    data_files,
+    day,
+    document,
+    epoch,
+    goal,
+    match,
+    response,
+    season,
+    team,
+    write_files,
+)
 
 JANUARY, FEBRUARY, MARCH = "2022-01-15 15:00", "2022-02-05 15:00", "2022-03-05 15:00"
 
@@ -42,16 +55,24 @@ class StopsAt(StarStore):
             raise Stopped
         super().append(table, rows)
 
-    def replace_months(self, table, rows, months):
+    def replace_month(self, table, month, rows):
         if table == self.table:
-            for month in months:
-                shutil.rmtree(f"{self.path(table)}/kickoff_month={month}", ignore_errors=True)
+            shutil.rmtree(f"{self.path(table)}/kickoff_month={month}")
             raise Stopped
-        super().replace_months(table, rows, months)
+        super().replace_month(table, month, rows)
+
+    def replace_segments(self, table, rows, outdated):
+        if table == self.table:
+            for *month, segment in outdated.collect():
+                folders = [*(f"kickoff_month={name}" for name in month), f"segment={segment}"]
+                shutil.rmtree(Path(self.path(table), *folders))
+            raise Stopped
+        super().replace_segments(table, rows, outdated)
 
 
 def contents(store: StarStore) -> dict[str, list[tuple]]:
-    return {table: rows_of(store.read_stored(table)) for table in ("matches", "goals", "time")}
+    tables = ("matches", "goals", "time")
+    return {table: rows_of(store.read_stored(table).drop(SEGMENT)) for table in tables}
 
 
 @pytest.fixture(scope="module")
@@ -136,7 +157,7 @@ def test_input_that_cannot_be_read_leaves_no_trace(store, docs):
     unreadable = docs(*FIRST_DAY).where("assert_true(id < 3, 'bad input') IS NULL")
     with pytest.raises(PySparkException, match="bad input"):
         load.append_batches(store, unreadable)
-    assert not list(store.journal.unfinished())
+    assert not list(store.journal.unfinished(STAR_TABLES))
     assert contents(store) == {"matches": [], "goals": [], "time": []}
 
 
@@ -154,7 +175,7 @@ def test_files_of_a_killed_write_are_not_committed_by_the_next(store, docs, afte
 
 def test_a_merge_leaves_nothing_of_a_moved_and_annulled_match(store, docs, after_merging):
     load.merge_matches(store, docs(*FIRST_DAY))
-    january = {path for path in data_files(store.root) if "2022-01" in path.parent.name}
+    january = {path for path in data_files(store.root) if "=2022-01" in str(path)}
     load.merge_matches(store, docs(*SECOND_DAY))
 
     assert contents(store) == after_merging
@@ -180,6 +201,59 @@ def test_an_interrupted_merge_loses_no_bystander(store, docs, rebuilt_from):
     assert contents(store) == rebuilt_from(*FIRST_DAY, *SECOND_DAY, bystander)
 
 
+def test_a_correction_leaves_the_other_files_of_its_month_alone(store, docs, rebuilt_from):
+    bystander = match(1, [goal(10)], kickoff="2022-02-20 12:00")
+    suspended = match(2, [goal(11)], kickoff=FEBRUARY, status="suspended")
+    finished = match(2, [goal(11), goal(12)], kickoff=FEBRUARY)
+    load.merge_matches(store, docs(bystander))
+    untouched = data_files(store.root)
+    load.merge_matches(store, docs(suspended))
+    untouched |= data_files(store.path("time"))
+    load.merge_matches(store, docs(finished))
+
+    assert contents(store) == rebuilt_from(bystander, finished)
+    assert untouched < data_files(store.root) and len(data_files(store.root) - untouched) == 2
+
+
+def test_a_resumed_load_keeps_goals_whose_hashed_keys_collide(store, docs, monkeypatch):
+    monkeypatch.setattr("goalmouth.star.goals.goal_id", lambda: F.lit(-7).cast("long"))
+    load.append_batches(store, docs(match(-1, [goal(10)])))
+    with pytest.raises(Stopped):
+        load.append_batches(StopsAt(store, "goals"), docs(match(-2, [goal(11)])))
+    load.finish_open_changes(store)
+    assert rows_of(store.read("goals"), "match_id") == [(-2,), (-1,)]
+    with pytest.raises(gate.QualityError, match="2 goals share the goal_id -7"):
+        gate.enforce_unique_goal_ids(store)
+
+
+def test_daily_documents_replace_their_rows_in_any_order_and_lose_nobody(store, make_feed):
+    seasons = [{"id": 10, "known_as": name, "last_match_timestamp": n} for n, name in enumerate("AB")]
+    feed = make_feed(
+        team_docs=[team(1, "First", country="Norland"), team(2, "Second")],
+        api_responses=[
+            response("team", {"id": 1, "name": "Later"}, batch_date=day(1)),
+            response("team", [{"id": 1, "name": "Earlier"}, {"id": 3}], batch_date=day(0)),
+            response("player", seasons[::-1], batch_date=day(0)),
+        ],
+    )
+    first, second = history.by_batch_date(feed.table("api_responses"), 2)
+    load.rebuild(store, feed, ["teams", "players"])
+    with pytest.raises(Stopped):
+        daily.refresh_dimensions(first, StopsAt(store, "teams"))
+    daily.refresh_dimensions(second, store)
+    files = data_files(store.root)
+    for repeated in (first, second):
+        daily.refresh_dimensions(repeated, store)
+
+    assert data_files(store.root) == files
+    assert rows_of(receipts.refreshed_members(store)) == [
+        ("player", 10, "B", None, None, day(0)),
+        ("team", 1, "Later", None, None, day(1)),
+        ("team", 2, "Second", None, None, None),
+        ("team", 3, None, None, None, day(0)),
+    ]
+
+
 @pytest.fixture
 def fragmented(store, docs) -> StarStore:
     load.append_batches(store, docs(*FIRST_DAY))
@@ -199,6 +273,12 @@ def test_compaction_merges_files_and_changes_no_row(fragmented):
     assert february <= data_files(fragmented.root)
 
 
+def test_one_large_file_does_not_hide_the_small_ones_of_its_month(fragmented, docs):
+    load.append_batches(fragmented, docs(match(8, [goal(n) for n in range(9_000)], kickoff=JANUARY)))
+    sizes = [path.stat().st_size for path in data_files(fragmented.path("goals"))]
+    assert ("2022-01", 3, 1) in rows_of(compaction.compact(fragmented, "goals", max(sizes) // 4))
+
+
 def test_an_interrupted_compaction_loses_no_row(fragmented):
     before = contents(fragmented)
     with pytest.raises(Stopped):

@@ -6,6 +6,7 @@ import pytest
 
 from goalmouth.analytics import queries as reports
 from goalmouth.analytics import scorers, teams
+from goalmouth.analytics.stored import stored_report
 from goalmouth.plans.load import rebuild
 from tests.compare import rows_of
 from tests.feeds import goal, match, season
@@ -69,6 +70,77 @@ def test_goals_are_worth_the_points_that_would_be_lost_without_them(spark, feed)
     assert rows_of(found, "player_id", "points_won") == [(10, 2), (11, 0), (20, 0), (21, 1)]
 
 
+def test_the_side_that_scored_first_lost_once_and_drew_once(spark, feed):
+    assert rows_of(reports.first_goal_impact(spark, feed.data_dir)) == [
+        (1625, "away", 1, 0, 0, 1, 5.0),
+        (1625, "home", 1, 0, 1, 0, 30.0),
+    ]
+
+
+def test_every_goal_is_named_by_what_it_did_to_the_lead(spark, feed):
+    assert rows_of(reports.running_score(spark, feed.data_dir)) == [
+        (1, 1, "away", 20, 0, 1, "opener"),
+        (1, 2, "home", 10, 1, 1, "equaliser"),
+        (1, 3, "home", 11, 2, 1, "go_ahead"),
+        (1, 4, "home", 10, 3, 1, "extends"),
+        (2, 1, "home", 20, 1, 0, "opener"),
+        (2, 2, "away", 21, 1, 1, "equaliser"),
+    ]
+
+
+def test_an_own_goal_counts_for_the_team_but_in_nobodys_share(spark, feed):
+    assert rows_of(reports.team_goal_share(spark, feed.data_dir)) == [
+        (1625, 1, 10, 3, 4, 0.75),
+        (1625, 1, 11, 2, 4, 0.5),
+        (1625, 2, 20, 1, 2, 0.5),
+        (1625, 2, 21, 1, 2, 0.5),
+    ]
+
+
+def test_two_teams_record_form_and_streaks(spark, feed):
+    assert rows_of(reports.head_to_head(spark, feed.data_dir)) == [(1, 2, 2, 1, 1, 0, 4, 2, 2)]
+    assert rows_of(reports.team_streaks(spark, feed.data_dir)) == [(1, 1, 2, 2, 2), (2, 0, 1, 2, 1)]
+    form = reports.team_form(spark, feed.data_dir).where("match_id = 2")
+    assert rows_of(form, "team_id", "form", "form_points", "rest_days") == [
+        (1, "W", 3, 4),
+        (2, "L", 0, 4),
+    ]
+
+
+def test_a_return_to_a_club_is_a_new_spell_and_another_move(spark, make_feed):
+    careers = {1: [5, 5, 6, -1, 5, 6], 2: [5, 6]}
+    feed = make_feed(
+        player_seasons=[
+            season(player, club_team_id=club, last_match_timestamp=seen)
+            for player, clubs in careers.items()
+            for seen, club in enumerate(clubs, start=1)
+        ]
+    )
+    assert rows_of(reports.player_club_spells(spark, feed.data_dir).where("player_id = 1")) == [
+        (1, 1, 5, 1, 2, 6, 3),
+        (1, 2, 6, 3, 3, 5, 5),
+        (1, 3, 5, 5, 5, 6, 6),
+        (1, 4, 6, 6, 6, None, None),
+    ]
+    found = reports.transfer_flows(spark, feed.data_dir)
+    assert rows_of(found) == [(5, 6, 3, 2, 6), (6, 5, 1, 1, 5)]
+
+
+def test_a_teams_month_names_its_leading_player(feed, store):
+    assert rows_of(stored_report(rebuild(store, feed), "team_months")) == [
+        ("2022-02", 1, None, 2, 4, 2, 4, 10, "Ash", 3),
+        ("2022-02", 2, None, 2, 2, 4, 1, 20, None, 1),
+    ]
+
+
+def test_a_narrower_range_gives_the_same_rows_for_its_months(awkward_store):
+    everything = rows_of(stored_report(awkward_store, "team_months"))
+    month = everything[len(everything) // 2][0]
+    for first, last in [(month, month), (month, None), (None, month)]:
+        expected = [row for row in everything if (first or "0") <= row[0] <= (last or "9")]
+        assert rows_of(stored_report(awkward_store, "team_months", first, last)) == expected
+
+
 def test_form_forgets_a_goal_after_exactly_thirty_days(spark, make_feed):
     kickoffs = ["2022-01-01 12:00:00", "2022-01-31 11:59:59", "2022-01-31 12:00:00"]
     feed = make_feed(match_docs=[match(n, [goal(10)], kickoff=k) for n, k in enumerate(kickoffs)])

@@ -1,22 +1,28 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.analytics import queries as reports
-from goalmouth.catalog import queries_in
+from goalmouth.analytics.stored import REPORTS, stored_report
+from goalmouth.catalog import all_queries, queries_in
 from goalmouth.feed import Feed
 from goalmouth.operators.joins import lookup
+from goalmouth.operators.sequences import in_blocks
 from goalmouth.operators.versions import first_per_key
-from goalmouth.plans.load import rebuild
+from goalmouth.plans.daily import additions
+from goalmouth.plans.load import rebuild, stored_versions
 from goalmouth.session import settings
 from goalmouth.sources.scratch import materialize
 from goalmouth.sources.tables import write_table
 from goalmouth.star.goals import fact_goals
-from tests.feeds import data_files, goal, match
+from goalmouth.streaming.batch_table import BatchTable
+from tests.compare import frame, rows_of
+from tests.feeds import data_files, day, goal, match
 
 # What a cluster does to gigabytes, scaled down to the size of a test.
 LARGE_DATA = {
@@ -26,6 +32,7 @@ LARGE_DATA = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
 }
+SIMPLE_PLANS = {"spark.sql.ui.explainMode": "simple"}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -33,6 +40,21 @@ def plan_of(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_run_by(spark, job: Callable[[], object]) -> list[str]:
+    """The physical plan of every action that a job takes, from Spark's own record of them."""
+
+    def recorded() -> dict[int, str]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        found = (executions.apply(n) for n in range(executions.size()))
+        return {e.executionId(): e.physicalPlanDescription() for e in found}
+
+    earlier = recorded()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000", **SIMPLE_PLANS}):
+        job()
+    return [plan.split("== Initial Plan")[0] for n, plan in recorded().items() if n not in earlier]
+
+
 def lopsided_rows(spark) -> DataFrame:
     """A third of the rows have key 0 and another third have no key."""
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 5000 END AS key"
@@ -76,6 +98,78 @@ def test_reading_a_month_skips_the_files_of_other_months(store, make_feed):
     assert re.search(r"PartitionFilters: \[[^]]*2022-02", plan)
 
 
+def test_match_details_takes_one_scan_and_one_shuffle(spark, awkward_dir):
+    plan = plan_of(reports.match_details(spark, awkward_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("quality_gate", "match_docs"),
+        ("team_goal_share", "match_docs"),
+        ("player_club_spells", "player_seasons"),
+    ],
+)
+def test_a_job_scans_its_table_once(spark, awkward_dir, name, table):
+    plans = plans_run_by(spark, lambda: all_queries()[name](spark, awkward_dir).collect())
+    assert "".join(plans).count(f"/{table}.parquet") == 1
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_stored_report_reads_only_the_months_of_its_range(awkward_store, name):
+    plans = plans_run_by(
+        awkward_store.spark, lambda: stored_report(awkward_store, name, "2022-01", "2022-02").head()
+    )
+    scans = re.findall(r"FileScan .*/(?:goals|matches)\].*", "".join(plans))
+    assert all(re.search(r"PartitionFilters: \[[^]]*2022-01[^]]*2022-02", scan) for scan in scans)
+    assert scans or name == "squad_profile"
+
+
+def test_the_search_for_stored_matches_is_bounded_by_the_batchs_ids(spark, awkward_store):
+    plan = plan_of(stored_versions(awkward_store, frame(spark, "match_id long", [(5,), (9,)])))
+    assert "GreaterThanOrEqual(match_id,5), LessThanOrEqual(match_id,9)" in plan
+
+
+def test_a_days_counts_read_only_that_days_rows_and_months(awkward_store):
+    plan = plan_of(additions(awkward_store, [day(0)], ["2022-02"]))
+    assert plan.count(f"EqualTo(batch_date,{day(0)})") == plan.count("FileScan") == 3
+    assert len(re.findall(r"PartitionFilters: \[[^]]*2022-02", plan)) == 2
+
+
+def test_each_step_of_the_elo_ratings_reads_one_month(spark, make_feed):
+    feed = make_feed(match_docs=[match(n, kickoff=f"2022-0{n}-01 12:00") for n in (1, 2)])
+    plans = plans_run_by(spark, lambda: all_queries()["team_elo_ratings"](spark, feed.data_dir))
+    scans = re.findall(r"FileScan parquet \[[^]]*score.*PartitionFilters: (\[[^]]*)", "".join(plans))
+    assert sorted(re.findall("2022-..", scan) for scan in scans) == [["2022-01"], ["2022-02"]]
+
+
+def test_a_streams_state_is_read_within_the_range_of_the_batchs_keys(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "key long", ["key"])
+    table.write(0, frame(spark, "key long", [(None,), (1,), (5,), (7,), (20,)]))
+    found = table.history(1, among=frame(spark, "key long", [(5,), (9,), (None,)]))
+    assert "GreaterThanOrEqual(key,5),LessThanOrEqual(key,9)" in plan_of(found)
+    assert rows_of(found, "key") == [(None,), (5,)]
+
+
+def test_a_micro_batch_scans_the_ledger_once(spark, awkward_dir):
+    plans = plans_run_by(spark, lambda: all_queries()["stream_weekly_goals"](spark, awkward_dir))
+    assert len(re.findall("FileScan .*/ledger/", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize(
+    "order",
+    [["0 AS date_unix", "id AS match_id"], ["xxhash64(id) AS record_id"]],
+    ids=["hot on one day", "sparse ids"],
+)
+def test_no_block_of_a_sequence_holds_a_whole_hot_key(spark, order):
+    rows = lopsided_rows(spark).where("key IS NOT NULL").selectExpr("key", *order)
+    with settings(spark, LARGE_DATA):
+        blocks = in_blocks(rows, "key", rows.columns[1:]).groupBy("key", "block").count().collect()
+    assert max(size for *_, size in blocks) < 20_000
+    assert len(blocks) < 5_000 + 32
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_no_task_of_a_lookup_gets_a_whole_hot_key(spark, how):
     versions = spark.range(10_000).selectExpr("id % 5000 AS key", "id AS version")

@@ -44,7 +44,7 @@ def test_files_are_ordered_by_version_or_else_by_modification_time(spark, tmp_pa
     assert rows_of(teams, "id", "file_id") == [(1, 31), (2, 10**9)]
 
 
-def test_restored_files_keep_their_bytes_and_stay_inside_the_folder(make_feed, tmp_path):
+def test_packed_files_keep_their_contents_and_stay_inside_the_folder(spark, make_feed, tmp_path):
     archive = [
         landed("teams/team_1.json", '{"name": "Ж"}\r\n', file_id=1),
         landed("teams/team_1.json", None, file_id=2),
@@ -53,13 +53,25 @@ def test_restored_files_keep_their_bytes_and_stay_inside_the_folder(make_feed, t
     ]
     folder = tmp_path / "a b" / "landé"
     files = make_feed(landed_files=archive).table("landed_files")
-    landing.restore_files(files, str(folder), ["teams"])
-    written = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
-    assert written == {
-        folder / "teams/team_1.v1.json": '{"name": "Ж"}\r\n'.encode(),
-        folder / "teams/team_1.v2.json": b"",
-        folder / "teams/document.v3.json": b"[]",
-    }
+    landing.pack_files(files, str(folder), ["teams"])
+    assert {p.parent for p in tmp_path.rglob("*") if p.is_file()} == {folder / "teams/packed"}
+    found = landing.read_files(spark, str(folder), "teams")
+    assert rows_of(found) == rows_of(files.where("file_id < 4"))
+
+
+def test_bulk_input_is_a_file_per_task_and_is_read_beside_single_files(spark, make_feed, tmp_path):
+    archive = [landed(f"teams/team_{n}.json", json.dumps({"id": n})) for n in range(500)]
+    files = make_feed(landed_files=archive).table("landed_files").repartition(4)
+    landing.pack_files(files, write_files(tmp_path, {"teams/new.json": {"id": 500}}), ["teams"])
+    assert len(data_files(tmp_path)) == 4
+    assert rows_of(landing.scan_teams(spark, str(tmp_path)), "id") == [(n,) for n in range(501)]
+
+
+def test_a_measure_written_as_a_number_reads_alike_beside_a_mistyped_field(spark, tmp_path):
+    ages = {"players/clean.json": 20, "players/mistyped.json": "twenty"}
+    files = {name: {"id": 1, "weight": 70.0, "height": 1.8, "age": age} for name, age in ages.items()}
+    found = landing.scan_players(spark, write_files(tmp_path, files))
+    assert rows_of(found, "age", "weight", "height") == [(None, "70.0", "1.8"), (20, "70.0", "1.8")]
 
 
 def test_hand_kept_lists_lose_their_mistakes_and_repeats(spark, tmp_path):
@@ -68,7 +80,8 @@ def test_hand_kept_lists_lose_their_mistakes_and_repeats(spark, tmp_path):
     assert rows_of(read_key_lists(spark, str(tmp_path))) == [("team", 7), ("team", 8)]
 
 
-def test_missing_keys_can_be_fetched_and_landed_again(spark, make_feed, tmp_path):
+@pytest.mark.parametrize("packed", [True, False])
+def test_missing_keys_can_be_fetched_and_landed_again(spark, make_feed, tmp_path, packed):
     profile = [{"id": 11, "known_as": "Zoë", "odds": {"x": [1, None]}}, {"id": 11}]
     feed = make_feed(
         match_docs=[match(1, [goal(10, assist=11), goal(12)])],
@@ -85,7 +98,7 @@ def test_missing_keys_can_be_fetched_and_landed_again(spark, make_feed, tmp_path
     quality.missing_dimension_keys(spark, feed.data_dir, str(tmp_path))
     folder, lists = tmp_path / "landing", tmp_path / "key_lists"
     for _ in range(2):
-        report = plans.fetch_listed_documents(spark, feed.data_dir, str(folder), str(lists))
+        report = plans.fetch_listed_documents(spark, feed.data_dir, str(folder), str(lists), packed)
 
     assert rows_of(report, "kind", "id", "records", "name") == [
         ("player", 11, 2, "Zoë"),
@@ -93,10 +106,12 @@ def test_missing_keys_can_be_fetched_and_landed_again(spark, make_feed, tmp_path
         ("team", 2, 1, "Upland"),
     ]
     assert {path.read_text().split()[0] for path in data_files(lists)} == {"teamID", "player_id"}
-    assert {path: json.loads(path.read_bytes()) for path in folder.glob("*/*")} == {
-        folder / "players/player_11.json": profile,
-        folder / "teams/team_2.json": {"id": 2, "name": "Upland"},
-    }
+    kinds = [landing.read_files(spark, str(folder), kind).collect() for kind in ("players", "teams")]
+    assert [(row.path, json.loads(row.content)) for rows in kinds for row in rows] == [
+        ("players/player_11.json", profile),
+        ("teams/team_2.json", {"id": 2, "name": "Upland"}),
+    ]
+    assert (folder / "teams/team_2.json").exists() != packed
 
 
 def test_any_text_survives_the_league_export(spark, make_feed, tmp_path):

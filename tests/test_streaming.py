@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from goalmouth.streaming import alerts, batch_table, feed_monitor
-from goalmouth.streaming.incremental_load import start_incremental_load, stream_match_files
+from goalmouth.streaming.incremental_load import follow_folder, start_incremental_load
 from goalmouth.streaming.runner import stream_feed_table
 from goalmouth.streaming.totals import GOAL_INVOLVEMENT, WEEKLY_GOALS
 from tests.compare import frame, rows_of
@@ -66,7 +66,7 @@ def test_a_new_generation_carries_the_current_rows_and_frees_the_old(spark, tmp_
 def test_landed_files_are_loaded_as_they_arrive(spark, store, tmp_path):
     def land(files: dict) -> None:
         folder = write_files(tmp_path / "landing", files)
-        start_incremental_load(stream_match_files(spark, folder), store).awaitTermination()
+        follow_folder(store, folder).awaitTermination()
 
     land({"matches/match_1.json": document(match(1, [goal(10)]))})
     assert rows_of(store.read("goals"), "goal_id", "player_id") == [(1001, 10)]
