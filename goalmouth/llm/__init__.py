@@ -4,6 +4,7 @@ Nothing else in the library depends on this package. All its operators share the
 
 - A row without an id is not a document, and is left out.
 - A null text is an empty text, and texts are always processed whole.
+- Deduplication compares bytes. Elsewhere, bytes that aren't valid UTF-8 are read as U+FFFD.
 - Only the documented input columns are read, so other columns may have any name.
 - An empty table gives an empty result with the usual columns.
 - Intermediate tables go to ``spark.checkpoint.dir``, so a lost executor costs only its tasks.

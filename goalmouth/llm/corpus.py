@@ -11,10 +11,16 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def documents(rows: DataFrame, *more: Column | str) -> DataFrame:
+def readable_text(name: str = "text") -> Column:
+    """The whole text for operators that decode it: bytes that aren't UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text(name))
+
+
+def documents(rows: DataFrame, *more: Column | str, readable: bool = False) -> DataFrame:
     """The ``doc_id`` and ``text`` of the rows that have an id, and any ``more`` columns."""
+    text = readable_text() if readable else whole_text()
     rows = rows.where(F.col("doc_id").isNotNull())
-    return rows.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
+    return rows.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
 def is_held_out(folds: int = 3) -> Column:
@@ -23,19 +29,25 @@ def is_held_out(folds: int = 3) -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
-    """The ``size`` rows whose keys draw the lowest hashes, however the rows are partitioned."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
+    """At most ``size`` rows: those whose keys draw the lowest hashes, in any partitioning.
+
+    Only about twice that many draws are low enough to be considered, so the task that picks the
+    sample doesn't get ``size`` rows from every partition.
+    """
+    draw = F.xxhash64(F.lit(seed), key)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, key).limit(size)
 
 
 def take_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, as often as ``wanted`` asks for them.
 
     ``wanted`` has a ``doc_id`` once, with a number of ``copies``. Of several rows of ``docs`` with
-    one id, the least is taken, comparing column by column.
+    one id, one with the least text is taken.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
     chosen = rows.join(wanted.where("copies > 0").select("doc_id", "copies"), "doc_id")
-    chosen = first_per_key(chosen, ["doc_id"], ["document"])
+    chosen = first_per_key(chosen, ["doc_id"], ["document.text"])
     return chosen.selectExpr("inline(array_repeat(document, CAST(copies AS INT)))")
 
 

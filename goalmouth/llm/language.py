@@ -23,7 +23,7 @@ from goalmouth.llm.arrays import (
     raw_bytes,
     slices,
 )
-from goalmouth.llm.corpus import documents, whole_text
+from goalmouth.llm.corpus import documents, readable_text
 from goalmouth.llm.prefix_sums import Batches
 from goalmouth.operators.ranking import top_k_per_group
 
@@ -88,7 +88,7 @@ def fit_language_model(
     length; ties go to the first in byte order. With ``max_languages``, beyond which this raises,
     that bounds the model, which is sent to every task.
     """
-    labelled = documents(docs, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
+    labelled = documents(docs, F.col("lang").cast("string"), readable=True).dropna(subset="lang")
     found = labelled.select("lang").distinct().limit(max_languages + 1).collect()
     if len(found) > max_languages:
         raise ValueError(f"the documents are labelled with more than {max_languages} languages")
@@ -145,7 +145,7 @@ def language_of(model: LanguageModel, text: str = "text") -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.predict(part) for part in slices(texts)])
 
-    return predict(whole_text(text))
+    return predict(readable_text(text))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -161,7 +161,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     if not model.gains:
-        return docs.where(whole_text().rlike(r"\p{L}"))
+        return docs.where(readable_text().rlike(r"\p{L}"))
     return docs.where(language_of(model)["score"] >= min_score)
 
 

@@ -59,7 +59,7 @@ def pack_documents(
         return (_cut_at_windows(batch, sequence_length) for batch in batches)
 
     schema = "doc_id long, ids binary, doc_tokens long"
-    stream = map_with_positions(documents(docs), tokenize, schema, "doc_tokens")
+    stream = map_with_positions(documents(docs, readable=True), tokenize, schema, "doc_tokens")
     return stream.mapInArrow(cut, _PIECES)
 
 
@@ -109,14 +109,9 @@ def assemble_sequences(
 
     boundary = F.struct("offset", "length", "doc_id", "start").alias("boundary")
     in_order = F.array_sort(F.collect_list(F.struct(boundary, "ids")))
+    ids = padded(F.reduce("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            padded(F.reduce("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b))).alias(
-                "input_ids"
-            ),
-            F.col("pieces.boundary").alias("boundaries"),
-        )
+        .select("sequence_id", ids.alias("input_ids"), F.col("pieces.boundary").alias("boundaries"))
     )

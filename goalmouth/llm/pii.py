@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goalmouth.llm.corpus import bounded_sample, documents, whole_text
+from goalmouth.llm.corpus import bounded_sample, documents, readable_text
 from goalmouth.llm.pii_patterns import (
     KINDS,
     Span,
@@ -30,6 +30,7 @@ from goalmouth.llm.pii_patterns import (
     pattern_spans,
 )
 from goalmouth.llm.semi_crf import OUTSIDE, Lattice, SemiCrf
+from goalmouth.sources.scratch import materialize
 
 MOST_TOKENS = 20
 MOST_CHARACTERS = 80
@@ -84,7 +85,7 @@ def fit_tagger(
     Spans have ``kind``, ``start`` and ``end``. A tagger that had no example adds nothing.
     """
     numbers, lattices, labels = {"": _UNKNOWN_FEATURE}, [], []
-    examples = examples.select(whole_text().alias("text"), "spans")
+    examples = materialize(examples.select(readable_text().alias("text"), "spans"))
     for text, spans in bounded_sample(examples, "text", max_examples, seed).collect():
         truth = {(span.start, span.end): KINDS.index(span.kind) + 1 for span in spans or ()}
         for lattice, places in _lattices(text, lambda f: numbers.setdefault(f, len(numbers))):
@@ -104,7 +105,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     def spans_in(texts: pa.Array) -> pa.Array:
         return pa.array(list(_spans_by_text(texts, tagger)), pa.list_(_SPAN))
 
-    return documents(docs).select("doc_id", spans_in("text").alias("spans"))
+    return documents(docs).select("doc_id", spans_in(readable_text()).alias("spans"))
 
 
 def masked(tagger: Tagger, text: str = "text") -> Column:
@@ -122,7 +123,7 @@ def masked(tagger: Tagger, text: str = "text") -> Column:
     def mask_all(texts: pa.Array) -> pa.Array:
         return pa.array(map(mask, texts.to_pylist(), _spans_by_text(texts, tagger)), pa.string())
 
-    return mask_all(whole_text(text))
+    return mask_all(readable_text(text))
 
 
 def _spans_by_text(texts: pa.Array, tagger: Tagger) -> Iterator[list[tuple]]:

@@ -105,7 +105,7 @@ _LAYOUT = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 def planted_examples(docs: DataFrame, count: int = 2_000, seed: int = 0) -> DataFrame:
     """About ``count`` rows of ``text`` and its true ``spans``, from at most as many documents."""
-    docs = documents(docs)
+    docs = documents(docs, readable=True)
     ids = bounded_sample(docs.select("doc_id"), "doc_id", count, seed).distinct()
     each = math.ceil(count / max(ids.count(), 1))
 

@@ -59,7 +59,7 @@ def fit_quality_model(
     ignored, and several labels of one document are averaged. ``metadata`` names further columns of
     ``docs`` to learn from; numbers count by their order of magnitude, and null is a value.
     """
-    docs = documents(docs, _metadata_tokens(docs, metadata))
+    docs = documents(docs, _metadata_tokens(docs, metadata), readable=True)
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.avg("quality").alias("label")).join(docs, "doc_id", "left_semi")
     chosen = docs.join(F.broadcast(bounded_sample(known, "doc_id", max_examples, seed)), "doc_id")
@@ -68,7 +68,7 @@ def fit_quality_model(
         for part in (part for batch in batches for part in slices(batch)):
             rows = describe_documents(part, buckets)
             bounds = offsets_of(rows.counts)
-            lists = [pa.ListArray.from_arrays(bounds, flat) for flat in (rows.features, rows.values)]
+            lists = [pa.ListArray.from_arrays(bounds, x) for x in (rows.features, rows.values)]
             names = ["id", "label", "features", "values"]
             yield pa.record_batch([part["doc_id"], part["label"], *lists], names=names)
 
@@ -89,7 +89,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             scores = model.machine.probabilities(describe_documents(part, model.buckets))
             yield pa.record_batch({"doc_id": part["doc_id"], "score": scores})
 
-    described = documents(docs, _metadata_tokens(docs, model.metadata))
+    described = documents(docs, _metadata_tokens(docs, model.metadata), readable=True)
     return described.mapInArrow(score, "doc_id long, score double")
 
 

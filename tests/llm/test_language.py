@@ -77,8 +77,8 @@ def test_a_model_without_examples_knows_no_language(no_docs, odd_docs):
 
 
 def test_query_is_accurate_without_the_held_out_labels(spark, sample_docs, tmp_path):
-    misleading = sample_docs.withColumn("lang", F.when(is_held_out(), "xx").otherwise(F.col("lang")))
-    misleading.write.parquet(str(tmp_path / "documents.parquet"))
+    misleading = F.when(is_held_out(), "xx").otherwise(F.col("lang"))
+    sample_docs.withColumn("lang", misleading).write.parquet(str(tmp_path / "documents.parquet"))
     found = language_id(spark, str(tmp_path)).where("held_out").join(sample_docs, "doc_id")
     count, accuracy = found.selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
     assert count > 300 and accuracy > 0.98

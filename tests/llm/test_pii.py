@@ -121,7 +121,7 @@ def test_masking_covers_what_the_patterns_miss_and_spares_look_alikes(spark, tag
         "from 2001:db8::8a2e:370 again": "from <ip> again",
         "then +1 (202) 555-0147 192.0.2.144 and": "then <phone> <ip> and",
         "order 1234567812345678 4111111111111111 paid": "order 1234567812345678 <card> paid",
-        "version 3.11.4 of 2021-04-17 cost $1,299.00": "version 3.11.4 of 2021-04-17 cost $1,299.00",
+        "version 3.11.4 of 2021-04-17 is $1,299.00": "version 3.11.4 of 2021-04-17 is $1,299.00",
         None: "",
     }
     found = texts_frame(spark, list(cases)).select("text", masked(tagger))

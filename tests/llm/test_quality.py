@@ -33,7 +33,8 @@ def test_gradient_matches_finite_differences():
     labels = np.array([1.0, 0.0, 0.0])
 
     def loss(parameters: np.ndarray) -> float:
-        return -np.log(abs(1 - labels - FactorisationMachine(parameters).probabilities(ROWS))).mean()
+        probabilities = FactorisationMachine(parameters).probabilities(ROWS)
+        return -np.log(abs(1 - labels - probabilities)).mean()
 
     used, gradient = FactorisationMachine(PARAMETERS).gradient(ROWS, labels)
     for (factor, n), slope in np.ndenumerate(gradient):

@@ -93,4 +93,5 @@ def test_query_agrees_with_sql_on_odd_tables(spark, tmp_path, rows):
 
 def test_query_agrees_with_sql(spark, sample_dir):
     pages = spark.read.parquet(f"{sample_dir}/pages.parquet").toArrow()
-    assert_same_result(archived_pages(spark, sample_dir), stated_in_sql("archived_pages", pages=pages))
+    expected = stated_in_sql("archived_pages", pages=pages)
+    assert_same_result(archived_pages(spark, sample_dir), expected)
