@@ -28,7 +28,7 @@ def kicks_off_on(day: date) -> Column:
 
 
 def match_details(matches: DataFrame, time: DataFrame | None = None) -> DataFrame:
-    """Teams, score, stadium and kickoff of every match that has one, by a stored calendar if any."""
+    """Teams, score, stadium and kickoff of every dated match, by a stored calendar if given."""
     if time is None:
         dated = matches.where("date_unix IS NOT NULL").withColumn("ko_ts", kickoff_timestamp())
     else:

@@ -79,7 +79,9 @@ def published(store: StarStore, database: str = DATABASE) -> Iterator[SparkSessi
             spark.sql(f"USE {name}")
             for table, schema in STAR_TABLES.items():
                 path = Folder(spark, store.path(table) if store.exists(table) else home).location
-                spark.catalog.createTable(table, path, "parquet", schema, recursiveFileLookup="true")
+                spark.catalog.createTable(
+                    table, path, "parquet", schema, recursiveFileLookup="true"
+                )
             yield spark
         finally:
             spark.sql("USE default")

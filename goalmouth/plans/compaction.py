@@ -40,7 +40,7 @@ def compact(store: StarStore, table: str, small_file_bytes: int = SMALL_FILE_BYT
     ]
     with settings(store.spark, _TASK_SIZE):
         run_concurrently(store.spark, rewrites)
-    after = files_per_month(store, table, small_file_bytes).selectExpr(MONTH, "files AS files_after")
+    after = store.read_files(table).groupBy(MONTH).agg(F.count("*").alias("files_after"))
     return before.selectExpr(MONTH, "files AS files_before").join(after, MONTH)
 
 

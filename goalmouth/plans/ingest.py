@@ -86,8 +86,8 @@ def land_listed_documents(
 ) -> DataFrame:
     """Land the document of each wanted ``kind`` and ``id``, and report which were answered.
 
-    A document's path is made from its key, so landing it again replaces it, whether it is ``packed``
-    or a file of its own.
+    A document's path is made from its key, so landing it again replaces it, whether it is
+    ``packed`` or a file of its own.
     """
     found = materialize(keys.join(newest_answers(responses), ["kind", "id"], "left"))
     path = F.format_string("%ss/%s_%d.json", "kind", "kind", "id")

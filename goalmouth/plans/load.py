@@ -138,7 +138,8 @@ def append_matches(store: StarStore, matches: DataFrame) -> list[str]:
     finish_open_changes(store, _FROM_MATCHES)
     with store.journal.record(APPEND, {"matches": matches}) as entry:
         apply = partial(_apply_append, store, entry, resuming=False)
-        return run_concurrently(store.spark, [partial(months_of, entry.tables["matches"]), apply])[0]
+        find_months = partial(months_of, entry.tables["matches"])
+        return run_concurrently(store.spark, [find_months, apply])[0]
 
 
 def merge_matches(store: StarStore, match_docs: DataFrame) -> None:

@@ -111,7 +111,8 @@ def refreshed_members(store: StarStore) -> DataFrame:
     players = store.read_stored("players").selectExpr(
         "'player'", "player_id", "known_as", "nationality", "club_team_id", "batch_date"
     )
-    return teams.union(players).toDF("kind", "id", "name", "country", "club_team_id", "refreshed_on")
+    columns = ("kind", "id", "name", "country", "club_team_id", "refreshed_on")
+    return teams.union(players).toDF(*columns)
 
 
 def stored_goals(store: StarStore) -> DataFrame:

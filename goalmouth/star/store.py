@@ -113,7 +113,7 @@ class StarStore:
         write_as_distributed(rows, path, "overwrite", [SEGMENT], order=[PRIMARY_KEYS[table]])
 
     def replace_segments(self, table: str, rows: DataFrame, outdated: DataFrame) -> None:
-        """Make ``rows`` the content of the segments that they name, and empty other ``outdated``."""
+        """Give the segments that ``rows`` name that content, and empty other ``outdated`` ones."""
         folders = partition_columns(table)
         self._write(table, rows.hint("rebalance", *folders), "replace_partitions")
 

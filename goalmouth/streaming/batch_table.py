@@ -51,7 +51,7 @@ class BatchTable:
         """The stored rows, replaced ones perhaps included.
 
         ``before`` leaves out a micro-batch and all later ones. ``among`` keeps only the keys that
-        occur in it. Files are sorted, so only their parts within its range of the first key are read.
+        occur in it. Files are sorted, so only its range of the first key is read.
         """
         if before is None:
             rows = read_table(self.spark, self._latest_generation().path, self.schema)

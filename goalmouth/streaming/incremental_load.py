@@ -21,12 +21,12 @@ def start_incremental_load(
     return start(match_docs, lambda batch, _: append_batches(store, batch), store.root, every)
 
 
-def follow_folder(store: StarStore, landing_folder: str, every: str | None = None) -> StreamingQuery:
+def follow_folder(store: StarStore, landing: str, every: str | None = None) -> StreamingQuery:
     """Do the same for the match files that arrive in a landing folder, each day being a batch."""
 
     def handle(documents: DataFrame, _: int) -> None:
         matches = first_delivered_matches(documents.withColumnRenamed("file_id", "record_id"))
         append_matches(store, without_lineage(matches, "record_id", "batch_date"))
 
-    files = stream_files(store.spark, landing_folder, "matches")
+    files = stream_files(store.spark, landing, "matches")
     return start(parse_files(files, "matches"), handle, store.root, every)

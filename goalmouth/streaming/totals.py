@@ -55,9 +55,10 @@ class RunningTotals:
             counted = ledger.current(batch_id, among=versions.select("match_id").distinct())
             counted = counted.select("match_id", F.struct(*ledger.columns).alias("counted"))
             better = "counted IS NULL OR precedence > counted.precedence"
-            with temporary_table(offered.join(counted, "match_id", "left").where(better)) as accepted:
-                writes = [partial(write, batch_id, accepted) for write in (ledger.write, move_totals)]
-                run_concurrently(spark, writes)
+            contested = offered.join(counted, "match_id", "left")
+            with temporary_table(contested.where(better)) as accepted:
+                writes = (ledger.write, move_totals)
+                run_concurrently(spark, [partial(write, batch_id, accepted) for write in writes])
 
         def move_totals(batch_id: int, accepted: DataFrame) -> None:
             withdrawn = self.shares(accepted.where("counted IS NOT NULL").select("counted.*"))

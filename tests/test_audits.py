@@ -75,7 +75,8 @@ def test_starters_count_once_with_the_credits_of_their_own_side(spark, make_feed
         content = document(match(match_id, scored, lineups=lineups))
         return landed(f"matches/match_{match_id}.json", json.dumps(content))
 
-    starters = [{"player_id": n, "shirt_number": shirt} for n, shirt in [(10, 9), (11, "4"), (10, 7)]]
+    shirts = [(10, 9), (11, "4"), (10, 7)]
+    starters = [{"player_id": player, "shirt_number": shirt} for player, shirt in shirts]
     files = [
         file(match_id=2, team_a=starters),
         file(match_id=2),

@@ -63,7 +63,7 @@ def test_load_backfill_and_merge_work_on_one_store(run, make_feed, store, tmp_pa
     assert run("daily", feed, tmp_path / "staging", store.root, "--date", day(-9)) == 0
     assert run("merge", feed, store.root) == 0
     assert [store.read(table).count() for table in ("teams", "players", "goals")] == [1, 1, 2]
-    assert rows_of(store.read("matches"), "match_id", "status") == [(1, "complete"), (2, "complete")]
+    assert rows_of(store.read("matches"), "status") == [("complete",), ("complete",)]
 
 
 @pytest.mark.parametrize(

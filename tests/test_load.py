@@ -227,7 +227,7 @@ def test_a_resumed_load_keeps_goals_whose_hashed_keys_collide(store, docs, monke
 
 
 def test_daily_documents_replace_their_rows_in_any_order_and_lose_nobody(store, make_feed):
-    seasons = [{"id": 10, "known_as": name, "last_match_timestamp": n} for n, name in enumerate("AB")]
+    seasons = [{"id": 10, "known_as": "AB"[n], "last_match_timestamp": n} for n in (0, 1)]
     feed = make_feed(
         team_docs=[team(1, "First", country="Norland"), team(2, "Second")],
         api_responses=[
@@ -274,7 +274,7 @@ def test_compaction_merges_files_and_changes_no_row(fragmented):
 
 
 def test_one_large_file_does_not_hide_the_small_ones_of_its_month(fragmented, docs):
-    load.append_batches(fragmented, docs(match(8, [goal(n) for n in range(9_000)], kickoff=JANUARY)))
+    load.append_batches(fragmented, docs(match(8, [*map(goal, range(9_000))], kickoff=JANUARY)))
     sizes = [path.stat().st_size for path in data_files(fragmented.path("goals"))]
     assert ("2022-01", 3, 1) in rows_of(compaction.compact(fragmented, "goals", max(sizes) // 4))
 

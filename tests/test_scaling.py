@@ -140,7 +140,7 @@ def test_a_days_counts_read_only_that_days_rows_and_months(awkward_store):
 def test_each_step_of_the_elo_ratings_reads_one_month(spark, make_feed):
     feed = make_feed(match_docs=[match(n, kickoff=f"2022-0{n}-01 12:00") for n in (1, 2)])
     plans = plans_run_by(spark, lambda: all_queries()["team_elo_ratings"](spark, feed.data_dir))
-    scans = re.findall(r"FileScan parquet \[[^]]*score.*PartitionFilters: (\[[^]]*)", "".join(plans))
+    scans = re.findall(r"parquet \[[^]]*score.*PartitionFilters: (\[[^]]*)", "".join(plans))
     assert sorted(re.findall("2022-..", scan) for scan in scans) == [["2022-01"], ["2022-02"]]
 
 

@@ -69,7 +69,7 @@ def test_bulk_input_is_a_file_per_task_and_is_read_beside_single_files(spark, ma
 
 def test_a_measure_written_as_a_number_reads_alike_beside_a_mistyped_field(spark, tmp_path):
     ages = {"players/clean.json": 20, "players/mistyped.json": "twenty"}
-    files = {name: {"id": 1, "weight": 70.0, "height": 1.8, "age": age} for name, age in ages.items()}
+    files = {name: {"id": 1, "weight": 70.0, "height": 1.8, "age": ages[name]} for name in ages}
     found = landing.scan_players(spark, write_files(tmp_path, files))
     assert rows_of(found, "age", "weight", "height") == [(None, "70.0", "1.8"), (20, "70.0", "1.8")]
 
@@ -106,7 +106,7 @@ def test_missing_keys_can_be_fetched_and_landed_again(spark, make_feed, tmp_path
         ("team", 2, 1, "Upland"),
     ]
     assert {path.read_text().split()[0] for path in data_files(lists)} == {"teamID", "player_id"}
-    kinds = [landing.read_files(spark, str(folder), kind).collect() for kind in ("players", "teams")]
+    kinds = [landing.read_files(spark, str(folder), k).collect() for k in ("players", "teams")]
     assert [(row.path, json.loads(row.content)) for rows in kinds for row in rows] == [
         ("players/player_11.json", profile),
         ("teams/team_2.json", {"id": 2, "name": "Upland"}),
