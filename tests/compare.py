@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from goalmouth.crosscheck import crosscheck_statements
-from goalmouth.schemas import FEED_TABLES
 
 
 def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
@@ -23,8 +22,8 @@ def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
 
 def run_in_duckdb(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in FEED_TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
