@@ -9,7 +9,7 @@ listing or the document of a listed match, with the payload as the feed sent it:
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from goalmouth.sources.responses import (
 from goalmouth.sources.scratch import materialize_and_measure
 from goalmouth.sources.tables import read_table, write_table
 from goalmouth.star.matches import first_delivered_matches, without_lineage
-from goalmouth.star.store import StarStore
+from goalmouth.star.store import MONTHLY_TABLES, StarStore
 
 logger = logging.getLogger(__name__)
 
@@ -107,16 +107,25 @@ def read_staged_responses(spark: SparkSession, staging: str) -> DataFrame:
 
 
 def additions(store: StarStore, days: Sequence[date], months: Sequence[str]) -> DataFrame:
-    """What each of some batch dates has added to the given kickoff months, by the rows' lineage."""
-    tables = {
-        "matches_added": store.read_months("matches", months),
-        "goals_added": store.read_months("goals", months),
-        "kickoffs_added": store.read_stored("time"),
-    }
-    rows = [rows.select("batch_date", F.lit(name).alias("count")) for name, rows in tables.items()]
-    counts = [F.count_if(F.col("count") == name).alias(name) for name in tables]
-    added = reduce(DataFrame.unionByName, rows).where(F.col("batch_date").isin(*days))
-    return added.groupBy("batch_date").agg(*counts)
+    """What the runs of some days have added to the given kickoff months, by the rows' lineage.
+
+    Other loads may have stored matches of the same batch dates, but those have a ``record_id``.
+    """
+    of_these_days = F.col("batch_date").isin(*days)
+    matches, goals = (store.read_months(t, months).where(of_these_days) for t in MONTHLY_TABLES)
+    kickoffs = store.read_stored("time").where(of_these_days)
+    per_kickoff = (
+        matches.where("record_id IS NULL")
+        .join(goals.groupBy("match_id").count(), "match_id", "left")
+        .groupBy("batch_date", "date_unix")
+        .agg(F.count("*").alias("matches"), F.sum("count").alias("goals"))
+        .join(kickoffs, ["batch_date", "date_unix"], "left")
+    )
+    return per_kickoff.groupBy("batch_date").agg(
+        F.sum("matches").alias("matches_added"),
+        F.sum("goals").alias("goals_added"),
+        F.count("ko_ts").alias("kickoffs_added"),
+    )
 
 
 def _downloads(staged: DataFrame) -> tuple[DataFrame, list[date]]:
@@ -139,12 +148,12 @@ def _report(
     report, found = materialize_and_measure(
         downloads.join(additions(store, days, months), "batch_date", "left").fillna(0),
         F.expr("min(batch_date) FILTER (WHERE goals_added > 0) AS first_goal"),
+        F.expr("sum(goals_added) AS goals"),
     )
     # A stored goal implies a stored match, so the check holds from the first goal on, or throughout
     # if any other load has stored one.
     failed = [day for day in days if day < (found["first_goal"] or date.max)]
-    from_elsewhere = ~F.col("batch_date").isin(*days).eqNullSafe(True)
-    if failed and not store.read_stored("goals").where(from_elsewhere).isEmpty():
+    if failed and store.read("goals").count() > found["goals"]:
         failed = []
     if failed:
         logger.error("matches or goals is still empty after the run of %s", max(failed))

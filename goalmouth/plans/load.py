@@ -115,11 +115,16 @@ def refresh_dimension(store: StarStore, table: str, documents: DataFrame) -> Non
     key, columns = PRIMARY_KEYS[table], STORED_TABLES[table].names
     finish_open_changes(store, [table])
     with temporary_table(convert(first_per_key(documents, ["id"], order)).select(*columns)) as rows:
+        if rows.isEmpty():
+            return
+        if not store.exists(table):
+            store.append(table, rows)
+            return
         stored = store.read_stored(table).where(within_range_of(rows, key))
         held = stored.join(rows, key, "left_semi").select(key, F.struct(*columns).alias("held"))
         settled = F.expr("held.batch_date > batch_date") | (F.col("held") == F.struct(*columns))
         news = rows.join(held, key, "left").where(~settled.eqNullSafe(True)).drop("held")
-        with temporary_table(news) if store.exists(table) else nullcontext(rows) as changes:
+        with temporary_table(news) as changes:
             if not changes.isEmpty():
                 outgoing = stored.join(changes, key, "left_semi")
                 _replace(store, {table: _Replacement(key, outgoing, changes)})

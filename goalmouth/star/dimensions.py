@@ -21,9 +21,10 @@ def dim_matches(matches: DataFrame) -> DataFrame:
 
 
 def dim_time(matches: DataFrame) -> DataFrame:
-    """One calendar row per distinct kickoff, with the first ``batch_date`` to have it."""
+    """One calendar row per distinct kickoff, with the first daily run to bring it, if any."""
+    run = F.expr("min(batch_date) FILTER (WHERE record_id IS NULL) AS batch_date")
     kickoffs = matches.where("date_unix IS NOT NULL").groupBy("date_unix")
-    return kickoffs.agg(F.min("batch_date").alias("batch_date")).withColumns(
+    return kickoffs.agg(run).withColumns(
         {
             "ko_ts": kickoff.kickoff_timestamp(),
             "hour": kickoff.kickoff_hour(),

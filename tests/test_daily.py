@@ -6,6 +6,7 @@ import logging
 import pytest
 
 from goalmouth.plans.daily import run_days
+from goalmouth.plans.load import rebuild
 from tests.compare import rows_of
 from tests.feeds import data_files, day, detail, goal, listing, match, response
 
@@ -48,6 +49,12 @@ def test_days_run_singly_and_again_together_give_one_report(responses, store, tm
         assert store.read(table).count() == rows
 
 
+def test_rows_of_another_load_pass_a_day_without_counting_for_it(responses, make_feed, store):
+    rebuild(store, make_feed(match_docs=[match(7, [goal(10)], batch_date=day(0))]))
+    report = run_days(responses, f"{store.root}/staging", store, [day(0)])
+    assert rows_of(report) == [(day(0), 1, 1, 1, 0, 0, True)]
+
+
 def test_staged_documents_are_whole_until_a_rerun(responses, make_feed, store, tmp_path):
     staging = tmp_path / "staging"
 
