@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.analytics.fixtures import HIGH_SCORING_GOALS
 from goalmouth.functions.goals import is_penalty
 from goalmouth.functions.kickoff import kickoff_date, kickoff_hour, kickoff_weekday
+from goalmouth.operators.joins import lookup
+from goalmouth.operators.sequences import in_blocks, running_aggregates
 from goalmouth.operators.versions import first_per_key, newest_first
 from goalmouth.star.dimensions import league_seasons
 from goalmouth.star.matches import completed, played, team_results
@@ -103,27 +105,25 @@ def league_season_summary(matches: DataFrame, league_docs: DataFrame) -> DataFra
 def stadium_attendance(matches: DataFrame) -> DataFrame:
     """The exact median and the record crowd of every stadium.
 
-    The median is read off a histogram of crowd sizes. Its length is limited by what a stadium
-    holds, not by the number of matches played there.
+    The median is read off a histogram of crowd sizes, and a long histogram is split over tasks.
     """
-    stadium = ["stadium_name", "stadium_location"]
     histogram = (
         completed(matches)
         .where("stadium_name <> ''")
+        .withColumn("stadium_location", F.expr("nullif(stadium_location, '')"))
         .groupBy(
-            "stadium_name",
-            F.expr("nullif(stadium_location, '') AS stadium_location"),
+            F.struct("stadium_name", "stadium_location").alias("stadium"),
             F.expr("if(attendance >= 0, attendance, NULL) AS crowd"),
         )
         .agg(F.count("*").alias("matches"), F.min("match_id").alias("first_match"))
         .withColumn("counted", F.expr("if(crowd IS NULL, 0, matches)"))
     )
-    whole = Window.partitionBy(*stadium)
-    placed = histogram.withColumns(
-        {"upto": F.sum("counted").over(whole.orderBy("crowd")), "n": F.sum("counted").over(whole)}
-    )
-    in_the_middle = "2 * (upto - counted) <= n AND n <= 2 * upto"
-    return placed.groupBy(*stadium).agg(
+    histogram = in_blocks(histogram, "stadium", ["crowd"])
+    totals = histogram.groupBy("stadium").agg(F.sum("counted").alias("n"))
+    placed = running_aggregates(histogram, "stadium", ["crowd"], F.col("block"), {"counted": F.sum})
+    placed = lookup(placed.fillna({"counted_before": 0}), totals, ["stadium"])
+    in_the_middle = "n BETWEEN 2 * counted_before AND 2 * (counted_before + counted)"
+    return placed.groupBy("stadium.stadium_name", "stadium.stadium_location").agg(
         F.expr("sum(matches) AS matches"),
         F.expr("sum(counted) AS counted"),
         F.expr(f"avg(if({in_the_middle}, crowd, NULL)) AS median_attendance"),

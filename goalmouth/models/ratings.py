@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.functions.kickoff import month_label
-from goalmouth.operators.graphs import JOINS_PER_JOB, joining_to_edges
+from goalmouth.operators.graphs import ITERATING, JOINS_PER_JOB, joining_to_edges
 from goalmouth.operators.joins import lookup
+from goalmouth.session import in_session, side_session
 from goalmouth.sources.scratch import materialize, materialize_and_measure
 from goalmouth.star.matches import played, team_results
 
@@ -39,14 +40,15 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     calendar = sorted(row.month for row in pairings.select("month").distinct().collect())
     teams = materialize(pairings.groupBy("source").agg(F.sum("meetings").alias("matches")))
     ratings = teams.selectExpr("source", f"{ELO_START}D AS rating", f"{ELO_START}D AS peak")
+    pairings = in_session(pairings, side_session(matches.sparkSession, ITERATING))
     for months in batched(calendar, _MONTHS_PER_JOB):
         for month in months:
-            ratings = rate_month(ratings, pairings.where(F.col("month") == month), teams)
+            ratings = _rate_month(ratings, pairings.where(F.col("month") == month), teams)
         ratings = materialize(ratings)
     return teams.join(ratings, "source").withColumnRenamed("source", "team_id")
 
 
-def rate_month(ratings: DataFrame, pairings: DataFrame, teams: DataFrame) -> DataFrame:
+def _rate_month(ratings: DataFrame, pairings: DataFrame, teams: DataFrame) -> DataFrame:
     """The ``rating`` and ``peak`` of all ``teams`` after the pairings of one month."""
     # Pairing each team with itself, without meetings, carries idle teams along.
     resting = teams.selectExpr("source", "source", "0L", "0D")

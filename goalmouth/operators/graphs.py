@@ -19,9 +19,7 @@ JOINS_PER_JOB = 10
 
 EDGES_PER_LANE = 50_000
 
-_ITERATING = {
-    # Partitions are sized and hubs split beforehand, so replanning after each stage gains nothing.
-    "spark.sql.adaptive.enabled": "false",
+ITERATING = {
     "spark.sql.constraintPropagation.enabled": "false",
     # Every iteration generates the same code. With equal class names it is compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
@@ -57,7 +55,9 @@ def joining_to_edges(
 
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(configured, total // edges_per_lane + 2)
-    iterating = side_session(spark, {**_ITERATING, "spark.sql.shuffle.partitions": str(partitions)})
+    # Partitions are sized and hubs split beforehand, so replanning after each stage gains nothing.
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    iterating = side_session(spark, ITERATING | fixed)
     dealt = in_session(in_lanes(edges, "pmod(hash(target), lanes)"), iterating)
     cached = dealt.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:

@@ -73,15 +73,17 @@ def published(store: StarStore, database: str = DATABASE) -> Iterator[SparkSessi
     """
     spark = side_session(store.spark, _STANDARD_QUOTING)
     name, home = "`" + database.replace("`", "``") + "`", scratch_folder(spark, "database")
+
+    def register(table: str) -> None:
+        path = Folder(spark, store.path(table) if store.exists(table) else home).location
+        schema = STAR_TABLES[table]
+        spark.catalog.createTable(table, path, "parquet", schema, recursiveFileLookup="true")
+
     with _catalog_lock:
         spark.sql(f"CREATE DATABASE {name} LOCATION :home", {"home": Folder(spark, home).location})
         try:
             spark.sql(f"USE {name}")
-            for table, schema in STAR_TABLES.items():
-                path = Folder(spark, store.path(table) if store.exists(table) else home).location
-                spark.catalog.createTable(
-                    table, path, "parquet", schema, recursiveFileLookup="true"
-                )
+            run_concurrently(spark, [partial(register, table) for table in STAR_TABLES])
             yield spark
         finally:
             spark.sql("USE default")

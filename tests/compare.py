@@ -1,4 +1,4 @@
-"""Getting rows into and out of Spark, and comparing them with DuckDB's."""
+"""Getting rows into and out of Spark, comparing them with DuckDB's, and seeing their plans."""
 
 import math
 from datetime import datetime
@@ -58,6 +58,25 @@ def assert_same_result(result: DataFrame | pa.Table, expected: pa.Table) -> None
     assert len(actual_rows) == len(expected_rows)
 
 
+def last_action(spark: SparkSession) -> int:
+    """The number of the application's latest action."""
+    actions = _recorded_actions(spark)
+    return -1 if actions.isEmpty() else actions.last().executionId()
+
+
+def plans_since(spark: SparkSession, action: int) -> list[str]:
+    """The final physical plan of each later action, from Spark's own record of them."""
+    plans, actions = [], _recorded_actions(spark).reverseIterator()
+    while actions.hasNext() and (later := actions.next()).executionId() > action:
+        plans.append(later.physicalPlanDescription().split("== Initial Plan")[0])
+    return plans
+
+
+def _recorded_actions(spark: SparkSession) -> Any:
+    spark._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, datetime) and value.tzinfo:
         return value.replace(tzinfo=None) - value.utcoffset()

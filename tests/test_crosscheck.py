@@ -1,12 +1,13 @@
 """Every query with an exact result agrees with its independent statement in DuckDB SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from goalmouth.catalog import all_queries
 from goalmouth.crosscheck import crosscheck_statements
-from tests.compare import assert_same_result, run_in_duckdb
+from tests.compare import assert_same_result, last_action, plans_since, run_in_duckdb
 
 QUERIES = all_queries()
 STATEMENTS = crosscheck_statements()
@@ -14,18 +15,23 @@ STATEMENTS = crosscheck_statements()
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """Starts the selected cases ahead of their tests, since small jobs leave most cores idle."""
+    """Starts the selected cases ahead of their tests, since small jobs leave most cores idle.
+
+    In the end, none of all their actions may have needed Python or a join of all rows with all.
+    """
 
     def run(name: str, data_dir: str):
         return QUERIES[name](spark.newSession(), data_dir).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(4)
+    pool, mark = ThreadPoolExecutor(4), last_action(spark)
     yield {
         (c["name"], c["feed"]): pool.submit(run, c["name"], request.getfixturevalue(c["feed"]))
         for c in cases
     }
     pool.shutdown(cancel_futures=True)
+    unscalable = re.compile("EvalPython|InArrow|InPandas|Cartesian|NestedLoop")
+    assert not any(map(unscalable.search, plans_since(spark, mark)))
 
 
 @pytest.mark.parametrize("feed", ["sample_dir", "awkward_dir", "empty_dir"])

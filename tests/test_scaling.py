@@ -21,7 +21,7 @@ from goalmouth.sources.scratch import materialize
 from goalmouth.sources.tables import write_table
 from goalmouth.star.goals import fact_goals
 from goalmouth.streaming.batch_table import BatchTable
-from tests.compare import frame, rows_of
+from tests.compare import frame, last_action, plans_since, rows_of
 from tests.feeds import data_files, day, goal, match
 
 # What a cluster does to gigabytes, scaled down to the size of a test.
@@ -32,7 +32,6 @@ LARGE_DATA = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
 }
-SIMPLE_PLANS = {"spark.sql.ui.explainMode": "simple"}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -41,18 +40,11 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def plans_run_by(spark, job: Callable[[], object]) -> list[str]:
-    """The physical plan of every action that a job takes, from Spark's own record of them."""
-
-    def recorded() -> dict[int, str]:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
-        found = (executions.apply(n) for n in range(executions.size()))
-        return {e.executionId(): e.physicalPlanDescription() for e in found}
-
-    earlier = recorded()
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000", **SIMPLE_PLANS}):
+    """The physical plan of every action that a job takes."""
+    mark = last_action(spark)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         job()
-    return [plan.split("== Initial Plan")[0] for n, plan in recorded().items() if n not in earlier]
+    return plans_since(spark, mark)
 
 
 def lopsided_rows(spark) -> DataFrame:
