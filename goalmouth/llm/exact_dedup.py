@@ -46,7 +46,8 @@ def find_exact_copies(
         docs.mapInArrow(_combine_in_batch, "text string, members array<long>")
         .select("*", text_digest, F.array_max("members").alias("local_id"))
         .join(F.broadcast(frequent), "digest", "left")
-        .withColumn("salt", F.when(F.col("count") > 1, F.pmod(F.hash("local_id"), F.lit(salts))))
+        # A repeated task may cut its batches differently, but must send each row the same way.
+        .withColumn("salt", F.when(F.col("count") > 1, F.spark_partition_id() % salts))
     )
     # The last step needs the winner's text only once, and only if other salts may have it too.
     share = Window.partitionBy("digest", "salt", "text").orderBy(F.desc("local_id"))
@@ -55,6 +56,7 @@ def find_exact_copies(
     salted = materialize(
         local.select(
             "digest",
+            "salt",
             "members",
             F.max("local_id").over(whole_share).alias("share_id"),
             F.sum(F.size("members")).over(whole_share).alias("share_size"),
@@ -62,15 +64,15 @@ def find_exact_copies(
         )
     )
 
+    share_key = ["digest", "salt", "share_id"]
     same_text = Window.partitionBy("digest", "winner")
     winners = salted.where(F.col("winner").isNotNull()).select(
-        "digest",
-        "share_id",
+        *share_key,
         F.max("share_id").over(same_text).alias("keep_id"),
         F.sum("share_size").over(same_text).alias("group_size"),
     )
     return (
-        lookup(salted.drop("winner"), winners, ["digest", "share_id"])
+        lookup(salted.drop("winner"), winners, share_key)
         .select(
             F.explode("members").alias("doc_id"),
             F.coalesce("keep_id", "share_id").alias("keep_id"),

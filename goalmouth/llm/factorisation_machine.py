@@ -20,8 +20,8 @@ from goalmouth.llm.arrays import expand, offsets_of, ranges
 from goalmouth.sources.scratch import materialize
 
 _ROWS_PER_SHARD = 2_500
-_ROUNDS = 3
-_STEPS_PER_ROUND = 80
+_PASSES = 3
+_STEPS_PER_PASS = 80
 _ROWS_PER_STEP = 48
 _LEARNING_RATE = 0.1
 # Interactions add up over many pairs, so their vectors move in smaller steps than the weights.
@@ -61,7 +61,7 @@ class FactorisationMachine:
         rates = np.full((len(self.parameters), 1), pace * _FACTOR_RATE)
         rates[0] = pace * _LEARNING_RATE
         squares = np.full_like(self.parameters, 1e-4)
-        for _ in range(_STEPS_PER_ROUND):
+        for _ in range(_STEPS_PER_PASS):
             chosen = random.integers(len(labels), size=_ROWS_PER_STEP)
             used, gradient = model.gradient(rows.take(chosen), labels[chosen])
             gradient += _WEIGHT_DECAY * model.parameters[:, used]
@@ -93,7 +93,7 @@ class FactorisationMachine:
 def fit_machine(examples: DataFrame, width: int, rank: int, seed: int) -> FactorisationMachine:
     """Learn from rows of ``id``, ``label``, ``features`` below ``width``, and their ``values``.
 
-    In each round, every shard of the rows trains its own copy of the model, and the copies are
+    In each pass, every shard of the rows trains its own copy of the model, and the copies are
     averaged. Without any example, the model gives every row a probability of one half.
     """
     examples = materialize(examples)
@@ -102,8 +102,8 @@ def fit_machine(examples: DataFrame, width: int, rank: int, seed: int) -> Factor
     if shards:
         model.parameters[1:] = np.random.default_rng(seed).normal(0, 0.01, (rank, width))
         sharded = examples.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
-        for round_no in range(_ROUNDS):
-            model = _mix_once(model, sharded, 1 / (round_no + 1), [seed, round_no])
+        for pass_no in range(_PASSES):
+            model = _mix_once(model, sharded, 1 / (pass_no + 1), [seed, pass_no])
     return model
 
 

@@ -22,7 +22,7 @@ def map_with_positions(
     Rows count in the order of their partitions, and in their order within those. The first pass
     stores each row with the total before it in its own partition, which also fixes that order for
     good. The second adds the totals of the earlier partitions. Only those totals, one number per
-    partition, reach the driver and are broadcast.
+    partition, are collected and broadcast.
     """
 
     def number(batches: Batches) -> Batches:

@@ -231,7 +231,7 @@ def _candidates(path: str, start: int, size: int) -> pa.RecordBatch:
 def _reachable(candidates: DataFrame, most_splits: int) -> DataFrame:
     """For each split, the ``offset`` at which the true chain enters it, and its ``exit``.
 
-    After ``n`` rounds every hop points 2**n hops ahead, and the first 2**n hops are reached.
+    After ``n`` steps every hop points 2**n hops ahead, and the first 2**n hops are reached.
     """
     keys = ["path", "offset"]
     entries = candidates.selectExpr("path", "explode(array(0L, exit)) AS offset").distinct()
