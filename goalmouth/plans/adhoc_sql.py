@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.schemas import STAR_TABLES
-from goalmouth.session import run_concurrently, side_session
+from goalmouth.session import in_session, run_concurrently, side_session
 from goalmouth.sources.filesystem import Folder
 from goalmouth.sources.scratch import scratch_folder
 from goalmouth.sources.tables import read_table, write_table
@@ -106,7 +106,7 @@ def read_only_query(spark: SparkSession, text: str) -> DataFrame:
 def run_sql(store: StarStore, text: str, database: str = DATABASE) -> DataFrame:
     """Run a query over the five tables, which it may name with or without ``database``."""
     with published(store, database) as spark:
-        return read_only_query(spark, text)
+        return in_session(read_only_query(spark, text), store.spark)
 
 
 def save_reports(

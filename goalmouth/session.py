@@ -76,9 +76,11 @@ def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession
 def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     """The same rows in another session, whose settings then govern all that is built on them."""
     name = f"rows_{uuid4().hex}"
-    rows.createGlobalTempView(name)
+    # A view, unlike a result, cannot have two columns of one name.
+    rows.toDF(*[f"_{n}" for n in range(len(rows.columns))]).createGlobalTempView(name)
     try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+        moved = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+        return moved.toDF(*rows.columns)
     finally:
         spark.catalog.dropGlobalTempView(name)
 
