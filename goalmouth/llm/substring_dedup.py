@@ -7,13 +7,13 @@ as one *segment*. Documents are dealt into shards of a few megabytes, and then:
 
 1. Each shard tells the buckets its anchors, and hears back which occur in several documents. No
    other suffix can match, so most of the text never leaves its shard.
-2. Each shard sends the segments at those anchors, without the copies that it can settle itself.
+2. Each shard sends the segments at those anchors, and each distinct one only once.
 3. Each bucket sorts their suffixes, deep-shallow, and reports those that tie with a suffix of an
    earlier document. Hashes only route; every match is decided on the bytes.
-4. Each shard cuts the reported stretches out of its documents.
+4. Each shard cuts the reported windows out of its documents.
 
-The windows of an anchor that very many documents share are routed one by one, by a hash of all
-their bytes, so that no bucket has to sort them all.
+The windows of a very frequent anchor are routed one by one, by a hash of all their bytes, so that
+no bucket has to sort them all.
 """
 
 from dataclasses import dataclass
@@ -39,15 +39,22 @@ from goalmouth.llm.deep_shallow import sort_strings
 # All that one task has for another is packed into one row, a binary of this type for each field.
 _FIELDS = {
     "tag": np.uint32,
-    "holders": np.uint32,
+    "occurrences": np.uint32,
+    "shared": np.bool_,
     "hot": np.bool_,
     "doc_id": np.int64,
     "start": np.uint32,
     "length": np.uint16,
     "text": np.uint8,
+    # Ranges of positions at which repeated windows start.
     "cut_from": np.uint32,
     "cut_to": np.uint32,
+    # Segments that share the fate of an equal one in the same document.
+    "twin": np.uint32,
+    "twin_of": np.uint32,
+    "twin_windows": np.uint8,
 }
+_TWIN_FIELDS = ("twin", "twin_of", "twin_windows")
 _PARCELS = "receiver long, sender long, " + ", ".join(f"{name} binary" for name in _FIELDS)
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -60,7 +67,7 @@ Key = tuple[pa.Scalar, ...]
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 50, shard_bytes: int = 4 << 20, hot_holders: int = 10_000
+    docs: DataFrame, window: int = 50, shard_bytes: int = 4 << 20, hot_count: int = 10_000
 ) -> DataFrame:
     """Remove each byte covered by ``window`` bytes that a document with a smaller id also has.
 
@@ -71,14 +78,14 @@ def remove_repeats(
     A null or short text loses nothing, nor does a text that only repeats itself. Rows with the same
     id are not earlier than each other, so repeated rows get the same result.
 
-    ``shard_bytes`` is the text that a task holds at once, and an anchor is hot once more than
-    ``hot_holders`` documents have it. Neither affects the result.
+    ``shard_bytes`` is the text that a task holds at once, and an anchor is hot if it occurs more
+    than ``hot_count`` times. Neither affects the result.
     """
     if not 1 <= window <= _LONGEST_WINDOW:
         raise ValueError(f"a window must have 1 to {_LONGEST_WINDOW} bytes")
     docs = documents(docs)
     size = docs.agg(F.sum(F.octet_length("text").cast("long") + window)).first()[0] or 0
-    steps = _Steps(window, size // shard_bytes + 1, hot_holders)
+    steps = _Steps(window, size // shard_bytes + 1, hot_count)
 
     def to_buckets(parcels: DataFrame, step) -> DataFrame:
         return parcels.groupBy("receiver").applyInArrow(lambda k, a: step(k, a), _PARCELS)
@@ -132,49 +139,58 @@ class _Steps:
 
     window: int
     count: int
-    hot_holders: int
+    hot_count: int
 
     def address(self, hashes: np.ndarray) -> np.ndarray:
         """A bucket in the high half of a number, and a tag within that bucket in the low half."""
         return (scramble(hashes) % np.uint64(self.count << 32)).astype(np.int64)
 
     def list_anchors(self, key: Key, docs: pa.Table) -> pa.Table:
-        """In a shard: each anchor with the number of documents that hold it."""
+        """In a shard: each anchor, how often it occurs, and whether in several documents."""
         shard = _Shard(docs)
         anchors, starts, _ = shard.segments(self.window)
         addresses = self.address(anchors)
         order = np.argsort(addresses, kind="stable")
-        held = order[run_heads(addresses[order], shard.row_at(starts)[order])]
-        addresses, holders = np.unique(addresses[held], return_counts=True)
-        return _pack(key, addresses >> 32, tag=addresses, holders=holders)
+        first, counts = runs(run_heads(addresses[order]))
+        rows, addresses = shard.row_at(starts)[order], addresses[order[first]]
+        shared = rows[first] != rows[first + counts - 1]
+        return _pack(key, addresses >> 32, tag=addresses, occurrences=counts, shared=shared)
 
     def find_shared(self, key: Key, parcels: pa.Table) -> pa.Table:
         """In a bucket: for each shard, those of its anchors that several documents hold."""
         tags, shards = _unpack(parcels, "tag"), _senders(parcels, "tag")
-        _, same = np.unique(tags, return_inverse=True)
-        holders = np.bincount(same, _unpack(parcels, "holders"))[same]
-        shared = holders > 1
-        return _pack(key, shards[shared], tag=tags[shared], hot=holders[shared] > self.hot_holders)
+        _, same, holders = np.unique(tags, return_inverse=True, return_counts=True)
+        hot = np.bincount(same, _unpack(parcels, "occurrences"))[same] > self.hot_count
+        shared = _unpack(parcels, "shared") | (holders[same] > 1)
+        return _pack(key, shards[shared], tag=tags[shared], hot=hot[shared])
 
     def send_segments(self, key: Key, docs: pa.Table, parcels: pa.Table) -> pa.Table:
-        """In a shard: the segments at shared anchors, or just a cut if the shard had one before."""
+        """In a shard: the first of all equal segments, for each that lies at a shared anchor.
+
+        The others are repeats, or twins of the first. A note of them returns by way of a bucket.
+        """
         shard = _Shard(docs)
-        addresses, starts, lengths = self._shared_segments(shard, parcels)
-        ids = shard.ids[shard.row_at(starts)]
-        copy = _had_earlier(shard.data, starts, lengths, addresses, ids)[0]
-        cut_from, cut_to = _merge_ranges(starts[copy], (starts + lengths)[copy])
-        any_bucket = np.full(len(cut_from), key[0].as_py())
-        settled = _pack(key, any_bucket, cut_from=cut_from, cut_to=cut_to)
-
-        addresses, ids, starts, lengths = (x[~copy] for x in (addresses, ids, starts, lengths))
+        addresses, starts, counts = self._shared_segments(shard, parcels)
+        ids, lengths = shard.ids[shard.row_at(starts)], counts + self.window - 1
+        first = _earliest_equal(shard.data, starts, lengths, addresses, ids)
+        sent, again = first == np.arange(len(first)), ids > ids[first]
+        twin = ~sent & ~again
+
+        def note(**fields: np.ndarray) -> pa.Table:
+            return _pack(key, np.full(len([*fields.values()][0]), key[0].as_py()), **fields)
+
+        cut_from, cut_to = _merge_ranges(starts[again], (starts + counts)[again])
+        repeats = note(cut_from=cut_from, cut_to=cut_to)
+        twins = note(twin=starts[twin], twin_of=starts[first[twin]], twin_windows=counts[twin])
+        addresses, ids, starts, lengths = (x[sent] for x in (addresses, ids, starts, lengths))
         texts = binaries(shard.data[ranges(starts, lengths)], offsets_of(lengths))
         fields = {"tag": addresses, "doc_id": ids, "start": starts, "length": lengths}
-        return pa.concat_tables([settled, _pack(key, addresses >> 32, texts, **fields)])
+        return pa.concat_tables([repeats, twins, _pack(key, addresses >> 32, texts, **fields)])
 
     def _shared_segments(
         self, shard: _Shard, parcels: pa.Table
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Their addresses, starts and lengths. Each window of a hot anchor is one of its own."""
+        """Their addresses, starts and numbers of windows. At a hot anchor each has just one."""
         shared = _senders(parcels, "tag") << 32 | _unpack(parcels, "tag")
         anchors, starts, counts = shard.segments(self.window)
         addresses = self.address(anchors)
@@ -188,38 +204,45 @@ class _Steps:
         return (
             np.concatenate([addresses[whole], self.address(hashes)]),
             np.concatenate([starts[whole], singles]),
-            np.concatenate([counts[whole], np.ones_like(singles)]) + self.window - 1,
+            np.concatenate([counts[whole], np.ones_like(singles)]),
         )
 
     def find_repeats(self, key: Key, parcels: pa.Table) -> pa.Table:
-        """In a bucket: for each shard, the stretches that an earlier document has."""
+        """In a bucket: for each shard, the windows that an earlier document has."""
         data, tags, ids = (_unpack(parcels, name) for name in ("text", "tag", "doc_id"))
         lengths = _unpack(parcels, "length").astype(np.int64)
         origins = _senders(parcels, "start") << 32 | _unpack(parcels, "start")
-        starts = offsets_of(lengths)[:-1]
-        copy, distinct = _had_earlier(data, starts, lengths, tags, ids)
+        starts, counts = offsets_of(lengths)[:-1], lengths - self.window + 1
+        copy = ids > ids[_earliest_equal(data, starts, lengths, tags, ids)]
 
         # Where all segments of an anchor are alike, their suffixes have nothing more to show.
-        found, variants = np.unique(tags[distinct], return_counts=True)
+        found, variants = np.unique(tags[~copy], return_counts=True)
         mixed = np.flatnonzero(~copy & np.isin(tags, found[variants > 1]))
-        segment, offset = expand(lengths[mixed] - self.window + 1)
+        segment, offset = expand(counts[mixed])
         segment, depth = mixed[segment], np.full(len(offset), self.window)
-        again = _had_earlier(data, starts[segment] + offset, depth, tags[segment], ids[segment])[0]
-        windows = (origins[segment] + offset)[again]
-
-        settled = _senders(parcels, "cut_from") << 32
-        cut_from = [settled | _unpack(parcels, "cut_from"), origins[copy], windows]
-        cut_to = [settled | _unpack(parcels, "cut_to"), (origins + lengths)[copy]]
-        cut_from, cut_to = _merge_ranges(
-            np.concatenate(cut_from), np.concatenate([*cut_to, windows + self.window])
-        )
-        return _pack(key, cut_from >> 32, cut_from=cut_from, cut_to=cut_to)
+        ids = ids[segment]
+        first = _earliest_equal(data, starts[segment] + offset, depth, tags[segment], ids)
+        windows = (origins[segment] + offset)[ids > ids[first]]
+
+        noted = _senders(parcels, "cut_from") << 32
+        cut_from = [noted | _unpack(parcels, "cut_from"), origins[copy], windows]
+        cut_to = [noted | _unpack(parcels, "cut_to"), (origins + counts)[copy], windows + 1]
+        cut_from, cut_to = _merge_ranges(np.concatenate(cut_from), np.concatenate(cut_to))
+        repeats = _pack(key, cut_from >> 32, cut_from=cut_from, cut_to=cut_to)
+        twins = {name: _unpack(parcels, name) for name in _TWIN_FIELDS}
+        return pa.concat_tables([repeats, _pack(key, _senders(parcels, "twin"), **twins)])
 
     def cut_repeats(self, _: Key, docs: pa.Table, parcels: pa.Table) -> pa.Table:
         """In a shard: each document without its repeats."""
         shard = _Shard(docs)
-        begin, end = _merge_ranges(_unpack(parcels, "cut_from"), _unpack(parcels, "cut_to"))
-        removed = np.zeros(len(shard.data) + 1, bool)
+        repeated, removed = np.zeros((2, len(shard.data) + 1), bool)
+        begin, end = _unpack(parcels, "cut_from"), _unpack(parcels, "cut_to")
+        repeated[ranges(begin, end - begin)] = True
+        twin, twin_of, windows = (_unpack(parcels, name) for name in _TWIN_FIELDS)
+        repeated[ranges(twin, windows)] = repeated[ranges(twin_of, windows)]
+
+        begin, end = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+        begin, end = _merge_ranges(begin, end + self.window - 1)
         removed[ranges(begin, end - begin)] = True
         # A stretch may run on from the end of one text into the start of the next.
         heads = run_heads(removed)
@@ -259,15 +282,15 @@ def _anchors(data: np.ndarray, window: int) -> np.ndarray:
     return anchors
 
 
-def _had_earlier(
+def _earliest_equal(
     data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, tags: np.ndarray, ids: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each string equals one with a smaller id, and the index of each distinct string."""
+) -> np.ndarray:
+    """For each string, the index of one with the smallest id among all that are equal to it."""
     order, heads = sort_strings(data, starts, lengths, tags)
-    first, sizes = runs(heads)
-    earlier = np.empty(len(order), bool)
-    earlier[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], first), sizes)
-    return earlier, order[first]
+    order = order[np.lexsort((ids[order], np.cumsum(heads)))]
+    earliest = np.empty_like(order)
+    earliest[order] = np.repeat(order[heads], runs(heads)[1])
+    return earliest
 
 
 def _merge_ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

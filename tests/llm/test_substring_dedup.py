@@ -72,9 +72,9 @@ def test_only_later_documents_lose_a_passage(spark):
 
 
 @pytest.mark.parametrize(
-    ("window", "shard_bytes", "hot_holders"), [(50, 4_000, 1_000), (50, 9_000, 3), (7, 9_000, 20)]
+    ("window", "shard_bytes", "hot_count"), [(50, 4_000, 1_000), (50, 9_000, 3), (7, 9_000, 20)]
 )
-def test_overlapping_passages_match_brute_force(spark, window, shard_bytes, hot_holders):
+def test_overlapping_passages_match_brute_force(spark, window, shard_bytes, hot_count):
     random = Random(window)
     pool = prose(random, 400, "bb")
 
@@ -83,10 +83,19 @@ def test_overlapping_passages_match_brute_force(spark, window, shard_bytes, hot_
         return pool[start : start + random.choice((30, 45, 49, 50, 51, 120))]
 
     texts = ["".join(passage() + prose(random, 2) for _ in range(n % 7)) for n in range(150)]
-    result = remove_repeats(texts_frame(spark, texts), window, shard_bytes, hot_holders)
+    result = remove_repeats(texts_frame(spark, texts), window, shard_bytes, hot_count)
     assert found(result) == brute_force(list(enumerate(texts)), window)
 
 
+@pytest.mark.parametrize("hot_count", [5, 10_000])
+def test_texts_that_repeat_themselves_match_brute_force(spark, hot_count):
+    random = Random(4)
+    lines = [prose(random, words) + "\n" for words in (1, 3, 6, 9, 14)]
+    texts = ["".join(random.choices(lines, k=3)) * random.choice((1, 2, 30)) for _ in range(60)]
+    result = remove_repeats(texts_frame(spark, texts), shard_bytes=3_000, hot_count=hot_count)
+    assert found(result) == brute_force(list(enumerate(texts)))
+
+
 def test_odd_documents_match_brute_force(odd_docs):
     assert found(remove_repeats(odd_docs, shard_bytes=100_000)) == brute_force(named_rows())
 
