@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalmouth.feed import Feed
-from goalmouth.operators.joins import lookup, within_range_of
+from goalmouth.operators.joins import within_range_of
 from goalmouth.operators.versions import first_per_key
 from goalmouth.schemas import DOCUMENTS, PRIMARY_KEYS, STAR_TABLES, STORED_TABLES
 from goalmouth.session import run_concurrently, settings

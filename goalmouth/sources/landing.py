@@ -115,6 +115,9 @@ def pack_files(files: DataFrame, folder: str, subfolders: Sequence[str]) -> None
     def pack(subfolder: str) -> None:
         path = f"{folder}/{subfolder}/packed"
         wanted = files.where(subfolder_of() == subfolder).select(*schema.names)
+        # An empty subfolder would make the next load empty its dimension.
+        if wanted.isEmpty():
+            return
         if not Folder(spark, path).has_data():
             write_table(wanted, path, "append", file_format="json")
             return

@@ -5,7 +5,20 @@ import json
 from goalmouth.plans.queries import fact_starts
 from goalmouth.quality import queries as audits
 from tests.compare import rows_of
-from tests.feeds import day, document, epoch, goal, landed, listing, match, response, season, team
+from tests.feeds import (
+    day,
+    detail,
+    document,
+    epoch,
+    goal,
+    instant,
+    landed,
+    listing,
+    match,
+    response,
+    season,
+    team,
+)
 
 
 def test_keys_that_lead_nowhere_are_counted_per_foreign_key(spark, make_feed):
@@ -70,6 +83,42 @@ def test_each_offered_season_shows_the_matches_held(spark, make_feed):
     ]
 
 
+def test_a_late_correction_shows_as_a_revision_a_delay_and_a_wrong_total(spark, make_feed):
+    late = instant("2022-02-06 07:00:30")
+    feed = make_feed(
+        match_docs=[
+            match(1, [goal(10)], status="suspended", record_id=1),
+            match(1, [goal(10)], status="suspended", record_id=2**40),
+            match(1, [goal(11)], record_id=2**50, landed_at=late, totalgoalcount=3),
+            match(2),
+        ]
+    )
+    found = audits.match_revisions(spark, feed.data_dir)
+    assert rows_of(found) == [(1, 2**50, 2**40, day(0), True, False, False, True)]
+    assert rows_of(audits.batch_freshness(spark, feed.data_dir)) == [(day(0), 2, 1, 1, 30)]
+    assert rows_of(audits.score_reconciliation(spark, feed.data_dir)) == [(1, "total", 1625, 3, 1)]
+
+
+def test_a_listed_match_is_unfetched_until_a_later_run_recovers_it(spark, make_feed):
+    answers = [detail(match(1)), detail(match(2), body=None), detail(match(2), batch_date=day(2))]
+    feed = make_feed(api_responses=[listing(1, 2, 3), *answers])
+    assert rows_of(audits.unfetched_matches(spark, feed.data_dir)) == [
+        (day(0), 2, 1, day(2), False),
+        (day(0), 3, 0, None, True),
+    ]
+
+
+def test_namesakes_and_undocumented_keys(spark, make_feed):
+    feed = make_feed(
+        match_docs=[match(1, [goal(11), goal(11, assist=12), goal(12)], kickoff=None)],
+        player_seasons=[season(10, "Ash"), season(11, "Ash"), season(13, "Birch")],
+        team_docs=[team(1)],
+    )
+    assert rows_of(audits.namesake_players(spark, feed.data_dir)) == [("Ash", 2, 1, 2, 11, 2)]
+    found = audits.missing_dimension_keys(spark, feed.data_dir)
+    assert rows_of(found) == [("player", 12, 2, None), ("team", 2, 1, None)]
+
+
 def test_starters_count_once_with_the_credits_of_their_own_side(spark, make_feed):
     def file(*scored: dict, match_id: int = 1, **lineups) -> dict:
         content = document(match(match_id, scored, lineups=lineups))

@@ -9,7 +9,7 @@ from goalmouth.analytics import scorers, teams
 from goalmouth.analytics.stored import stored_report
 from goalmouth.plans.load import rebuild
 from tests.compare import rows_of
-from tests.feeds import goal, match, season
+from tests.feeds import epoch, goal, match, season, team
 
 
 @pytest.fixture(scope="module")
@@ -141,6 +141,90 @@ def test_a_narrower_range_gives_the_same_rows_for_its_months(awkward_store):
         assert rows_of(stored_report(awkward_store, "team_months", first, last)) == expected
 
 
+@pytest.mark.parametrize(
+    ("report", "expected"),
+    [
+        (reports.high_scoring_matches, [(1, 1625, 4, "Harbour Town 3-1 Upland Rovers")]),
+        (reports.assist_partnerships, [(10, 11, 1, 1, 2, 1, epoch("2022-02-01 15:00"))]),
+        (reports.kickoff_slot_profile, [(1, 0, 1, 1, 2.0, None), (3, 15, 1, 1, 4.0, None)]),
+        (reports.league_season_summary, [(1625, None, None, None, 2, 2, 1, 1, 0, 1, 3.0)]),
+        (
+            reports.player_goal_kinds,
+            [
+                (10, 2, 0, 0, 0, 2, 0, 0.0),
+                (11, 1, 0, 0, 0, 1, 0, 0.0),
+                (20, 1, 0, 1, 0, 0, 1, 0.0),
+                (21, 1, 0, 0, 0, 0, 1, 0.0),
+            ],
+        ),
+        (
+            reports.competition_top_scorers,
+            [
+                (1625, 1, 10, "Ash", 2),
+                (1625, 2, 20, None, 2),
+                (1625, 3, 11, "Ash", 1),
+                (1625, 4, 21, "Birch", 1),
+            ],
+        ),
+        (
+            reports.involvement_per_90,
+            [
+                (10, 1625, None, 900, 2, 1, 0.3),
+                (11, 1625, None, 900, 1, 1, 0.2),
+                (21, 1625, None, 900, 1, 0, 0.1),
+            ],
+        ),
+        (
+            reports.goal_timing_profile,
+            [
+                (1625, "0-15", 1, 0, 1 / 6),
+                (1625, "16-30", 1, 0, 1 / 6),
+                (1625, "46-60", 2, 0, 2 / 6),
+                (1625, "76-90", 2, 1, 2 / 6),
+            ],
+        ),
+        (
+            reports.goals_by_calendar,
+            [
+                ("day", 2022, 2, 1, 1, 4, 3, 4.0),
+                ("day", 2022, 2, 6, 1, 2, 1, 2.0),
+                ("month", 2022, 2, None, 2, 6, 4, 3.0),
+                ("total", None, None, None, 2, 6, 4, 3.0),
+                ("year", 2022, None, None, 2, 6, 4, 3.0),
+            ],
+        ),
+    ],
+)
+def test_report_on_three_matches(spark, feed, report, expected):
+    assert rows_of(report(spark, feed.data_dir)) == expected
+
+
+def test_an_own_goal_does_not_complete_a_hat_trick(spark, make_feed):
+    three = [goal(10, "9"), goal(10, "45+2", extra="(PG)"), goal(10, "HT")]
+    feed = make_feed(match_docs=[match(1, [*three, goal(20, extra="(OG)")], [goal(20)] * 2)])
+    found = reports.hat_tricks(spark, feed.data_dir).drop("date_unix")
+    assert rows_of(found) == [(1, 10, 3, 1, 9, 45)]
+
+
+def test_a_stadiums_median_leaves_out_unknown_crowds(spark, make_feed):
+    crowds = [("Quay", 100), ("Quay", 400), ("Quay", -1), ("Quay", 400), ("Quay", 50), ("Moor", -1)]
+    matches = [match(n, stadium_name=s, attendance=crowd) for n, (s, crowd) in enumerate(crowds)]
+    assert rows_of(reports.stadium_attendance(spark, make_feed(match_docs=matches).data_dir)) == [
+        ("Moor", None, 1, 0, None, None, None),
+        ("Quay", None, 5, 4, 250.0, 400, 1),
+    ]
+
+
+def test_a_squads_means_leave_out_unknown_measures(spark, make_feed):
+    players = [
+        season(1, club_team_id=1, age=20, height="180", weight="0", nationality="Norland"),
+        season(2, club_team_id=1, age=0, height=" 190", weight="n/a", nationality="Sudland"),
+    ]
+    feed = make_feed(player_seasons=players, team_docs=[team(1, country="Norland")])
+    found = reports.squad_profile(spark, feed.data_dir)
+    assert rows_of(found) == [(1, "Harbour Town", 2, 20.0, 185.0, None, 1)]
+
+
 def test_form_forgets_a_goal_after_exactly_thirty_days(spark, make_feed):
     kickoffs = ["2022-01-01 12:00:00", "2022-01-31 11:59:59", "2022-01-31 12:00:00"]
     feed = make_feed(match_docs=[match(n, [goal(10)], kickoff=k) for n, k in enumerate(kickoffs)])

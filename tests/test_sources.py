@@ -53,7 +53,7 @@ def test_packed_files_keep_their_contents_and_stay_inside_the_folder(spark, make
     ]
     folder = tmp_path / "a b" / "landé"
     files = make_feed(landed_files=archive).table("landed_files")
-    landing.pack_files(files, str(folder), ["teams"])
+    landing.pack_files(files, str(folder), ["teams", "players"])
     assert {p.parent for p in tmp_path.rglob("*") if p.is_file()} == {folder / "teams/packed"}
     found = landing.read_files(spark, str(folder), "teams")
     assert rows_of(found) == rows_of(files.where("file_id < 4"))
