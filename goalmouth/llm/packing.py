@@ -22,9 +22,6 @@ _PIECES = (
     "sequence_id long, offset long"
 )
 
-# The more text is encoded at once, the smaller the share of its words that are new.
-_ENCODED_AT_ONCE = 12 << 20
-
 
 def pack_documents(
     docs: DataFrame,
@@ -43,17 +40,14 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("a sequence must hold at least one token")
-    definition = read_tokenizer(tokenizer_path)
+    encoder = Encoder(read_tokenizer(tokenizer_path))
 
     def tokenize(batches: Batches) -> Batches:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(definition)
-            for part in slices(batch, _ENCODED_AT_ONCE):
-                ids, offsets = encoder.encode(part["text"])
-                counts = np.diff(offsets) + 1
-                ids = binaries(np.insert(ids, offsets[1:], separator_id), offsets_of(counts))
-                yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids, "doc_tokens": counts})
+        for part in (part for batch in batches for part in slices(batch)):
+            ids, offsets = encoder.encode(part["text"])
+            counts = np.diff(offsets) + 1
+            ids = binaries(np.insert(ids, offsets[1:], separator_id), offsets_of(counts))
+            yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids, "doc_tokens": counts})
 
     def cut(batches: Batches) -> Batches:
         return (_cut_at_windows(batch, sequence_length) for batch in batches)

@@ -2,10 +2,12 @@
 
 import json
 import os
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -14,6 +16,7 @@ from goalmouth.llm.arrays import binaries, offsets_of, raw_bytes
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _WORDS_PER_CALL = 500
+_REMEMBERED_BYTES = 16 << 20
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -26,17 +29,23 @@ class Encoder:
     """Gives the tokenizer's own ids, without added special tokens, truncation or padding.
 
     A byte-level tokenizer never merges across the end of a word, so for such a tokenizer each
-    distinct word of a batch is encoded only once, which is about four times as fast.
+    distinct word is encoded only once and then remembered, which is several times as fast.
     """
 
     def __init__(self, definition: str) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
         settings = json.loads(definition)
+        self._definition = definition
         self._token_bytes = _token_bytes(settings) if _keeps_words_apart(settings) else None
+        self._words = self._word_ids = pa.array([], pa.binary())
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text's ids."""
@@ -47,9 +56,22 @@ class Encoder:
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         words = binaries(data, cuts).dictionary_encode()
-        ids, offsets = raw_bytes(self._encode_words(words.dictionary).take(words.indices))
+        ids, offsets = raw_bytes(self._recall(words.dictionary).take(words.indices))
         return ids.view("<u4"), offsets[np.searchsorted(cuts, bounds)] // 4
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only those not met before are encoded."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._words = self._word_ids = pa.array([], pa.binary())
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entry = np.full(len(words), -1)
+        entry[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(entry < 0)
+        entry[entry < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
+        return self._word_ids.take(entry)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as a binary. Words are run together wherever that changes nothing."""
         data, bounds = raw_bytes(words)
@@ -68,14 +90,18 @@ class Encoder:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether a space follows there on a character that surely isn't white space.
+    """For each offset, whether a byte-level tokenizer surely starts a new token there.
 
-    Those are the visible ASCII characters, and the two-byte characters from U+00C0 on.
+    It does at a space or line feed after a character that is no white space: visible ASCII, or two
+    bytes from U+00C0 on. It also does at a comma or full stop after a small ASCII letter.
     """
+    before, after = data[:-1], data[1:]
+    visible = (before > 0x20) & (before < 0x7F)
+    visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    small_letter = (before >= ord("a")) & (before <= ord("z"))
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:-1] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    ends[2:-1] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    ends[:-1] &= data == 0x20
+    ends[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
+    ends[1:-1] |= small_letter & ((after == ord(",")) | (after == ord(".")))
     return ends
 
 
@@ -92,7 +118,7 @@ def _keeps_words_apart(settings: dict) -> bool:
         and not any(model.get(name) for name in affixes)
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            set(" \n,.") & set(token["content"]) or token["lstrip"] or token["rstrip"]
             for token in settings["added_tokens"]
         )
     )

@@ -17,7 +17,7 @@ from goalmouth.llm.queries import packed_pieces
 from goalmouth.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpora import named_rows, texts_frame
 
-FRAGMENTS = [*" \n\ta1.'àé \u0085 \x00\x1c中😀", " ", "  ", "'s", "<|endoftext|>", " the"]
+FRAGMENTS = [*" \n\ta1.,'àé \u0085 \x00\x1c中😀", " ", "  ", "'s", "<|endoftext|>", " the"]
 
 
 @pytest.fixture(scope="module")
