@@ -1,5 +1,7 @@
 """Small NumPy and Arrow helpers that let a task work on a batch without a loop over its rows."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from typing import TypeVar
 
@@ -11,6 +13,7 @@ Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 # Working memory is a multiple of the text in hand, so a batch is worked through in slices.
 SLICE_BYTES = 4 << 20
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
 
 
 def slices(rows: Rows, limit: int = SLICE_BYTES) -> Iterator[Rows]:
@@ -18,6 +21,14 @@ def slices(rows: Rows, limit: int = SLICE_BYTES) -> Iterator[Rows]:
     texts = rows["text"] if isinstance(rows, pa.RecordBatch) else rows
     for start, size in zip(*runs(run_heads(raw_bytes(texts)[1][:-1] // limit)), strict=True):
         yield rows.slice(start, size)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Spark keeps idle Python workers, which would each hold their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def raw_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

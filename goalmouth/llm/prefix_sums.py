@@ -8,7 +8,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalmouth.llm.arrays import offsets_of
+from goalmouth.llm.arrays import SMALL_BATCHES, offsets_of
+from goalmouth.session import settings
 from goalmouth.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -33,7 +34,8 @@ def map_with_positions(
             batch = batch.append_column("part", pa.repeat(part, batch.num_rows))
             yield batch.append_column("position", pa.array(offsets[:-1]))
 
-    stored = materialize(rows.mapInArrow(number, f"{schema}, part long, position long"))
+    with settings(rows.sparkSession, SMALL_BATCHES):
+        stored = materialize(rows.mapInArrow(number, f"{schema}, part long, position long"))
     totals = dict(sorted(stored.groupBy("part").sum(weight).collect()))
     bases = list(accumulate(totals.values(), initial=0))[:-1]
     layout = pa.schema({"part": pa.int64(), "base": pa.int64()})
