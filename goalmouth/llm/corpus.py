@@ -39,18 +39,24 @@ def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataF
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, key).limit(size)
 
 
+def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``doc_id`` that occurs in ``kept``.
+
+    Of several rows with one id, one with the least text is taken.
+    """
+    return _one_row_each(docs, kept.select("doc_id"), "left_semi").select("document.*")
+
+
 def take_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, as often as ``wanted`` asks for them.
+    """The same, but each row as often as the ``copies`` that ``wanted`` has for its id.
 
-    ``wanted`` has a ``doc_id`` once, with a number of ``copies``. Of several rows of ``docs`` with
-    one id, one with the least text is taken.
+    The copies are scattered over their partition, so that packing doesn't put them side by side.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
-    chosen = rows.join(wanted.where("copies > 0").select("doc_id", "copies"), "doc_id")
-    chosen = first_per_key(chosen, ["doc_id"], ["document.text"])
-    return chosen.selectExpr("inline(array_repeat(document, CAST(copies AS INT)))")
+    chosen = _one_row_each(docs, wanted.where("copies > 0").select("doc_id", "copies"), "inner")
+    copies = chosen.selectExpr("*", "explode(sequence(1, copies)) AS copy")
+    return copies.sortWithinPartitions(F.xxhash64("doc_id", "copy")).select("document.*")
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` that occurs in ``kept``."""
-    return take_documents(docs, kept.select("doc_id", F.lit(1).alias("copies")).distinct())
+def _one_row_each(docs: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
+    return first_per_key(rows.join(wanted, "doc_id", how), ["doc_id"], ["document.text"])
