@@ -25,14 +25,13 @@ from goalmouth.llm.arrays import (
 )
 from goalmouth.llm.corpus import documents, readable_text
 from goalmouth.llm.prefix_sums import Batches
-from goalmouth.operators.ranking import top_k_per_group
+from goalmouth.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 # A feature's order is the length of an n-gram, or this for a whole word.
 _WORD = 0
 _BETWEEN_WORDS = r"[^\pL\pM]+"
-_RANKING_LANES = 64
 _COUNTED_AT_ONCE = 8 << 20
 
 
@@ -84,9 +83,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the words and n-grams of every document whose ``lang`` is not null.
 
-    Each language keeps its ``max_features`` most frequent words, and as many n-grams of each
-    length; ties go to the first in byte order. With ``max_languages``, beyond which this raises,
-    that bounds the model, which is sent to every task.
+    Each language keeps up to ``max_features`` of its most frequent words, and as many n-grams of
+    each length; equally frequent ones stay or go together. With ``max_languages``, beyond which
+    this raises, that bounds the model, which is sent to every task.
     """
     labelled = documents(docs, F.col("lang").cast("string"), readable=True).dropna(subset="lang")
     found = labelled.select("lang").distinct().limit(max_languages + 1).collect()
@@ -103,14 +102,17 @@ def fit_language_model(
     schema = "lang string, order long, feature string, count long"
     keys, total = ["lang", "order", "feature"], F.sum("count").alias("count")
     words = labelled.mapInArrow(_count_words, schema).groupBy(keys).agg(total)
-    counts = words.mapInArrow(add_ngrams, schema).groupBy(keys).agg(total)
-    kept = counts.withColumn("lane", F.pmod(F.hash("feature"), F.lit(_RANKING_LANES)))
-    kept = kept.withColumn("total", F.expr("sum(count) OVER (PARTITION BY lang, order, lane)"))
-    ranking = ["count DESC", "feature"]
-    kept = top_k_per_group(kept, ["lang", "order", "lane"], ranking, max_features)
-    all_lanes = F.expr("sum(if(place = 1, total, 0)) OVER (PARTITION BY lang, order)")
-    kept = kept.withColumn("total", all_lanes).drop("place")
-    kept = top_k_per_group(kept, ["lang", "order"], ranking, max_features)
+    counts = materialize(words.mapInArrow(add_ngrams, schema).groupBy(keys).agg(total))
+    # A histogram of the counts shows where to cut, so the features themselves are never sorted.
+    so_far = "sum(features) OVER (PARTITION BY lang, order ORDER BY count DESC)"
+    cuts = (
+        counts.groupBy("lang", "order", "count")
+        .agg(F.count("*").alias("features"))
+        .withColumn("fits", F.expr(so_far) <= max_features)
+        .groupBy("lang", "order")
+        .agg(F.expr("min(if(fits, count, NULL)) least"), F.expr("sum(count * features) total"))
+    )
+    kept = counts.join(F.broadcast(cuts), ["lang", "order"]).where("count >= least")
     table = kept.select(*keys, F.expr("ln(count / total) AS log_frequency")).toArrow()
     return _model_from(table, sorted(row.lang for row in found), longest_ngram)
 
