@@ -31,6 +31,8 @@ UNDETERMINED = "und"
 
 # A feature's order is the length of an n-gram, or this for a whole word.
 _WORD = 0
+# Longer words are learned and scored by their n-grams, so that a feature has a bounded size.
+_LONGEST_WORD = 100
 _BETWEEN_WORDS = r"[^\pL\pM]+"
 _COUNTED_AT_ONCE = 8 << 20
 
@@ -102,7 +104,8 @@ def fit_language_model(
     schema = "lang string, order long, feature string, count long"
     keys, total = ["lang", "order", "feature"], F.sum("count").alias("count")
     words = labelled.mapInArrow(_count_words, schema).groupBy(keys).agg(total)
-    counts = materialize(words.mapInArrow(add_ngrams, schema).groupBy(keys).agg(total))
+    features = words.mapInArrow(add_ngrams, schema).where(F.length("feature") <= _LONGEST_WORD)
+    counts = materialize(features.groupBy(keys).agg(total))
     # A histogram of the counts shows where to cut, so the features themselves are never sorted.
     so_far = "sum(features) OVER (PARTITION BY lang, order ORDER BY count DESC)"
     cuts = (
