@@ -62,7 +62,7 @@ class FactorisationMachine:
         rates[0] = pace * _LEARNING_RATE
         squares = np.full_like(self.parameters, 1e-4)
         for _ in range(_STEPS_PER_PASS):
-            chosen = random.integers(len(labels), size=_ROWS_PER_STEP)
+            chosen = random.permutation(len(labels))[:_ROWS_PER_STEP]
             used, gradient = model.gradient(rows.take(chosen), labels[chosen])
             gradient += _WEIGHT_DECAY * model.parameters[:, used]
             squares[:, used] += gradient**2

@@ -98,10 +98,13 @@ def describe_documents(docs: pa.RecordBatch, buckets: int) -> SparseRows:
     size = docs.num_rows
     counts, word, words = encode_lists(pc.ascii_split_whitespace(docs["text"]))
     word_row, word, repeats = _tally(counts, word, words)
+    statistics = _structure(docs["text"], word_row, repeats)
+    # Words that share a bucket are one feature, which bounds the features of a long text.
+    hashed = word_row << 32 | _hash(pc.utf8_lower(words), buckets)[word]
+    hashed, repeats = np.unique(np.repeat(hashed, repeats), return_counts=True)
+    word_row, hashed_words = hashed >> 32, hashed & 0xFFFFFFFF
     totals = np.bincount(word_row, repeats, size)
-    hashed_words = _hash(pc.utf8_lower(words), buckets)[word]
 
-    statistics = _structure(docs["text"], word_row, repeats)
     slots = 1 + np.arange(_STATISTICS) * (1 + _LEVELS)
     levels = 1 + np.minimum((statistics * _LEVELS).astype(np.int64), _LEVELS - 1)
     every_row = np.repeat(np.arange(size), _STATISTICS)

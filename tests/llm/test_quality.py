@@ -3,12 +3,13 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from goalmouth.llm.corpus import is_held_out
 from goalmouth.llm.factorisation_machine import FactorisationMachine, SparseRows
-from goalmouth.llm.quality import fit_quality_model, score_quality
+from goalmouth.llm.quality import describe_documents, fit_quality_model, score_quality
 from goalmouth.llm.queries import quality_scores
 from tests.compare import frame, rows_of
 from tests.llm.corpora import named_rows
@@ -43,6 +44,12 @@ def test_gradient_matches_finite_differences():
         assert (loss(moved) - loss(PARAMETERS)) / 1e-6 == pytest.approx(slope, abs=1e-5)
 
 
+def test_a_text_with_a_huge_vocabulary_has_each_feature_once():
+    text = " ".join(f"w{n}" for n in range(50_000))
+    rows = describe_documents(pa.record_batch({"text": [text], "metadata": [["a b"]]}), buckets=256)
+    assert len(rows.features) - 1 == len(set(rows.features)) < 300
+
+
 def test_an_interaction_of_word_and_metadata_is_learned(spark):
     # No sum of single weights can fit these labels.
     rows = [(n, ("red", "tan")[n % 2], ("p", "q")[n // 2 % 2]) for n in range(200)]
