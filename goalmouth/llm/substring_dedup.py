@@ -16,11 +16,12 @@ The windows of a very frequent anchor are routed one by one, by a hash of all th
 no bucket has to sort them all.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from goalmouth.llm.arrays import (
@@ -55,7 +56,7 @@ _FIELDS = {
     "twin_windows": np.uint8,
 }
 _TWIN_FIELDS = ("twin", "twin_of", "twin_windows")
-_PARCELS = "receiver long, sender long, " + ", ".join(f"{name} binary" for name in _FIELDS)
+_PARCELS = "receiver int, sender long, " + ", ".join(f"{name} binary" for name in _FIELDS)
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 _WINDOWS_PER_SEGMENT = 64
@@ -86,22 +87,24 @@ def remove_repeats(
     docs = documents(docs)
     size = docs.agg(F.sum(F.octet_length("text").cast("long") + window)).first()[0] or 0
     steps = _Steps(window, size // shard_bytes + 1, hot_count)
+    tasks = min(steps.count, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def to_buckets(parcels: DataFrame, step) -> DataFrame:
-        return parcels.groupBy("receiver").applyInArrow(lambda k, a: step(k, a), _PARCELS)
+    def delivered(rows: DataFrame) -> GroupedData:
+        # Dealing the receivers out in turn gives every task as many, which hashing would not.
+        return rows.repartitionById(tasks, "receiver").groupBy("receiver")
 
-    def to_shards(parcels: DataFrame, step, schema: str) -> DataFrame:
-        both = shards.cogroup(parcels.groupBy("receiver"))
-        return both.applyInArrow(lambda k, a, b: step(k, a, b), schema)
+    def alone(step: Callable, groups: GroupedData) -> GroupedData:
+        return delivered(groups.applyInArrow(lambda key, rows: step(key, rows), _PARCELS))
+
+    def in_shards(step: Callable, parcels: GroupedData, schema: str) -> DataFrame:
+        return shards.cogroup(parcels).applyInArrow(lambda key, a, b: step(key, a, b), schema)
 
     # The three passes over the shards read the output of one and the same shuffle.
-    shards = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(steps.count)))
-    shards = shards.groupBy("shard")
-    anchors = shards.applyInArrow(lambda k, a: steps.list_anchors(k, a), _PARCELS)
-    shared = to_buckets(anchors, steps.find_shared)
-    segments = to_shards(shared, steps.send_segments, _PARCELS)
-    repeats = to_buckets(segments, steps.find_repeats)
-    return to_shards(repeats, steps.cut_repeats, _RESULT)
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(steps.count)).cast("int")
+    shards = delivered(docs.withColumn("receiver", shard))
+    shared = alone(steps.find_shared, alone(steps.list_anchors, shards))
+    segments = delivered(in_shards(steps.send_segments, shared, _PARCELS))
+    return in_shards(steps.cut_repeats, alone(steps.find_repeats, segments), _RESULT)
 
 
 class _Shard:
@@ -314,8 +317,9 @@ def _pack(
     if text is not None:
         data, offsets = raw_bytes(text.take(order))
         packed["text"] = binaries(data, offsets[bounds])
+    receivers = receivers[order[first]].astype(np.int32)
     senders = np.full(len(first), sender[0].as_py())
-    return pa.table({"receiver": receivers[order[first]], "sender": senders, **packed})
+    return pa.table({"receiver": receivers, "sender": senders, **packed})
 
 
 def _unpack(parcels: pa.Table, name: str) -> np.ndarray:

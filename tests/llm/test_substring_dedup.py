@@ -105,10 +105,10 @@ def test_no_documents_give_no_rows(no_docs):
 
 
 def test_texts_are_shuffled_only_once(sample_docs):
-    result = remove_repeats(sample_docs)
+    result = remove_repeats(sample_docs, shard_bytes=100_000)
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert plan.count("FileScan") == 1
+    assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan
 
 
 def test_query_matches_brute_force(spark, sample_dir, sample_docs):
