@@ -3,8 +3,8 @@
 Patterns find the standard notations. A semi-Markov CRF adds what they miss: disguised addresses,
 national phone formats, IPv6, and values that a greedy pattern runs together with the next number.
 
-An entity has a bounded length, holds digits or an at sign, and crosses neither a line break nor a
-gap between two plain words. Everything else is therefore outside any entity, and the tagger decodes
+An entity has a bounded length, is a number or holds an at sign, and crosses neither a line break
+nor a gap between words. Everything else is therefore outside any entity, and the tagger decodes
 each remaining stretch of a text on its own.
 """
 
@@ -12,7 +12,7 @@ import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,6 @@ MOST_TOKENS = 20
 MOST_CHARACTERS = 80
 
 _FEWEST_CHARACTERS = 6
-_FEWEST_DIGITS = 3
 _UNKNOWN_FEATURE = 0
 
 _AT = r"@|[\[({][aA][tT][\])}]"
@@ -44,6 +43,8 @@ _AT_SIGN = re.compile(rf" ?(?:{_AT}) ?")
 _DOT = re.compile(r" ?[\[({](?:dot|\.)[\])}] ?| dot ", re.IGNORECASE)
 _CLUE = re.compile(rf"[0-9]+|{_AT}")
 _TOKEN = re.compile(r"[^\W_]+|\S")
+# 4 to 19 digits among punctuation, or hexadecimal groups between colons.
+_NUMBER = re.compile(r"(?:\W*[0-9]){4,19}|[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{0,4}){2,7}")
 _ADDRESS = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _ALPHANUMERIC = re.compile(r"[^\W_]+")
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -152,29 +153,29 @@ def _stretches(text: str) -> Iterator[list[re.Match]]:
         windows.append((start, end))
     for window in windows:
         tokens = list(_TOKEN.finditer(text, *window))
-        plain = [token[0].isalpha() and token[0].lower() != "dot" for token in tokens]
-        breaks = [
-            n
-            for n, (before, after) in enumerate(pairwise(tokens), 1)
-            if (plain[n - 1] and plain[n]) or "\n" in text[before.end() : after.start()]
-        ]
+        breaks = [n for n, pair in enumerate(pairwise(tokens), 1) if _breaks(text, *pair)]
         yield from (tokens[start:end] for start, end in pairwise([0, *breaks, len(tokens)]))
 
 
+def _breaks(text: str, before: re.Match, after: re.Match) -> bool:
+    """Whether no entity can hold both of two neighbouring tokens."""
+    both = before[0] + after[0]
+    words = both.isalnum() and not both.isdigit() and "dot" not in (before[0], after[0])
+    return words or "\n" in text[before.end() : after.start()]
+
+
 def _candidates(text: str, tokens: list[re.Match]) -> Iterator[tuple[int, int, int, int]]:
     """The bounds, in tokens and in characters, of each span that could be an entity."""
     if not _CLUE.search(text, tokens[0].start(), tokens[-1].end()):
         return
-    digits = list(accumulate((len(digits_of(token[0])) for token in tokens), initial=0))
     for stop, last in enumerate(tokens, 1):
         for begin in range(max(stop - MOST_TOKENS, 0), stop if last[0].isalnum() else 0):
             first = tokens[begin]
             start, end = first.start(), last.end()
-            enough_digits = digits[stop] - digits[begin] >= _FEWEST_DIGITS
             if (
                 (first[0].isalnum() or first[0] in "+(")
                 and _FEWEST_CHARACTERS <= end - start <= MOST_CHARACTERS
-                and (enough_digits or _AT_SIGN.search(text, start, end))
+                and (_NUMBER.fullmatch(text, start, end) or _AT_SIGN.search(text, start, end))
             ):
                 yield begin, stop, start, end
 

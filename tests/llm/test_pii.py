@@ -128,6 +128,11 @@ def test_masking_covers_what_the_patterns_miss_and_spares_look_alikes(spark, tag
     assert dict(found.collect()) == cases
 
 
+def test_a_value_is_found_at_the_end_of_a_long_text_full_of_numbers(tagger):
+    text = " ".join(f"w{n} {n % 97}" for n in range(50_000)) + " call (202) 555-0147"
+    assert tagger.spans(text) == [("phone", len(text) - 14, len(text), False)]
+
+
 def test_offsets_count_code_points(spark, tagger):
     found = find_personal_data(texts_frame(spark, ["😀é 192.0.2.1 and a@b.co"]), tagger).first()
     assert [*map(tuple, found.spans)] == [("email", 17, 23, True), ("ip", 3, 12, True)]
