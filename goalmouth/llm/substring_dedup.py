@@ -87,7 +87,7 @@ def remove_repeats(
     docs = documents(docs)
     size = docs.agg(F.sum(F.octet_length("text").cast("long") + window)).first()[0] or 0
     steps = _Steps(window, size // shard_bytes + 1, hot_count)
-    tasks = min(steps.count, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def delivered(rows: DataFrame) -> GroupedData:
         # Dealing the receivers out in turn gives every task as many, which hashing would not.
