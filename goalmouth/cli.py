@@ -308,7 +308,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except gate.QualityError as error:
         print(error, file=sys.stderr)
         return 1
-    except (UsageError, FileNotFoundError, adhoc_sql.NotAQuery) as error:
+    except (UsageError, FileNotFoundError, adhoc_sql.NotAQuery, adhoc_sql.UnfitReport) as error:
         print(error, file=sys.stderr)
         return 2
     return 0

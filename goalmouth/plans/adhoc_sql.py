@@ -64,6 +64,10 @@ class NotAQuery(ValueError):
     """The SQL text is something other than a single query."""
 
 
+class UnfitReport(ValueError):
+    """A report cannot be saved under its name, or in the given folder."""
+
+
 @contextmanager
 def published(store: StarStore, database: str = DATABASE) -> Iterator[SparkSession]:
     """A session whose current database, for the length of the block, holds the five tables.
@@ -117,12 +121,12 @@ def save_reports(
     Nothing is written unless every query is valid.
     """
     if unfit := [name for name in reports if not re.fullmatch(r"[^\W_][\w -]*", name)]:
-        raise ValueError(f"{unfit[0]!r} cannot be the name of a report's folder")
+        raise UnfitReport(f"{unfit[0]!r} cannot be the name of a report's folder")
     paths = {name: Folder(store.spark, f"{folder}/{name}").location for name in reports}
     tables = [Folder(store.spark, store.path(table)).location for table in STAR_TABLES]
     for path, table in product(paths.values(), tables):
         if f"{path}/".startswith(f"{table}/") or table.startswith(f"{path}/"):
-            raise ValueError(f"a report saved at {path} would change the stored tables")
+            raise UnfitReport(f"a report saved at {path} would change the stored tables")
 
     with published(store, database) as spark:
         results = {name: read_only_query(spark, text) for name, text in reports.items()}
