@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from goalmouth.operators.joins import rows_for_keys, within_range_of
 from goalmouth.operators.versions import first_per_key
 from goalmouth.sources.filesystem import Folder
-from goalmouth.sources.tables import read_table, write_table
+from goalmouth.sources.tables import no_rows, read_table, write_table
 
 BATCH = "micro_batch"
 BATCHES_PER_GENERATION = 100
@@ -23,8 +23,9 @@ class BatchTable:
     A micro-batch writes only the rows that it changes. If it is run again it reads only what came
     before it and overwrites its own folder, so nothing is counted twice.
 
-    So that a read never has to open more than a hundred folders, they are grouped in numbered
-    generations. Each begins with the current rows of the one before, which is then no longer read.
+    So that a read opens few folders, they are grouped in numbered generations of a hundred. A full
+    generation is merged into one folder of the tier above, and is then no longer read. A row is
+    copied once per tier, so three times in a million micro-batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]) -> None:
@@ -36,12 +37,9 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one micro-batch and return them as stored."""
-        generation = self._generation_of(batch_id)
+        generation = self._generation(0, batch_id)
         if batch_id % BATCHES_PER_GENERATION == 0 and not generation.has(_READY):
-            if batch_id > 0:
-                opening = f"{generation.path}/{BATCH}={batch_id - 1}"
-                carried = self.current(before=batch_id).repartitionByRange(*self.keys)
-                write_table(carried, opening, "overwrite", order=self.keys)
+            self._merge_full_generations(batch_id)
             generation.write_note(_READY)
         folder = f"{generation.path}/{BATCH}={batch_id}"
         write_table(rows.select(*self.columns), folder, "overwrite", order=self.keys)
@@ -53,11 +51,7 @@ class BatchTable:
         ``before`` leaves out a micro-batch and all later ones. ``among`` keeps only the keys that
         occur in it. Files are sorted, so only its range of the first key is read.
         """
-        if before is None:
-            rows = read_table(self.spark, self._latest_generation().path, self.schema)
-        else:
-            rows = read_table(self.spark, self._generation_of(before - 1).path, self.schema)
-            rows = rows.where(F.col(BATCH) < before)
+        rows = self._rows_before(self._end_of_latest_generation() if before is None else before)
         if among is None or before == 0:
             return rows
         shared = [key for key in self.keys if key in among.columns]
@@ -65,12 +59,42 @@ class BatchTable:
 
     def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The latest row of each key in the same ``history``."""
-        return first_per_key(self.history(before, among), self.keys, [f"{BATCH} DESC"]).drop(BATCH)
+        return self._latest(self.history(before, among))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [f"{BATCH} DESC"]).drop(BATCH)
+
+    def _merge_full_generations(self, batch_id: int) -> None:
+        tier, last = 0, batch_id - 1
+        while batch_id > 0 and batch_id % _batches_in(tier) == 0:
+            merged = self._latest(self._read(tier, last)).repartitionByRange(*self.keys)
+            tier += 1
+            folder = f"{self._generation(tier, last).path}/{BATCH}={last}"
+            write_table(merged, folder, "overwrite", order=self.keys)
+
+    def _rows_before(self, end: int) -> DataFrame:
+        """Each tier gives the micro-batches that came before those of the tier below."""
+        rows, tier, last = no_rows(self.spark, self.schema), 0, end - 1
+        while end > 0:
+            first = last - last % _batches_in(tier)
+            if first < end:
+                rows = rows.unionByName(self._read(tier, last).where(F.col(BATCH) < end))
+            tier, end = tier + 1, first
+        return rows
+
+    def _read(self, tier: int, batch_id: int) -> DataFrame:
+        return read_table(self.spark, self._generation(tier, batch_id).path, self.schema)
+
+    def _generation(self, tier: int, batch_id: int) -> Folder:
+        parent = f"{self.path}/tier-{tier}" if tier else self.path
+        return Folder(self.spark, f"{parent}/{batch_id // _batches_in(tier):08d}")
+
+    def _end_of_latest_generation(self) -> int:
+        names = reversed(Folder(self.spark, self.path).names())
+        ready = (name for name in names if Folder(self.spark, f"{self.path}/{name}").has(_READY))
+        return (int(next(ready, 0)) + 1) * BATCHES_PER_GENERATION
 
-    def _generation_of(self, batch_id: int) -> Folder:
-        return Folder(self.spark, f"{self.path}/{batch_id // BATCHES_PER_GENERATION:08d}")
 
-    def _latest_generation(self) -> Folder:
-        names = reversed(Folder(self.spark, self.path).names())
-        folders = (Folder(self.spark, f"{self.path}/{name}") for name in names)
-        return next((folder for folder in folders if folder.has(_READY)), self._generation_of(0))
+def _batches_in(tier: int) -> int:
+    """How many micro-batches one generation of a tier covers."""
+    return BATCHES_PER_GENERATION ** (tier + 1)

@@ -63,6 +63,18 @@ def test_a_new_generation_carries_the_current_rows_and_frees_the_old(spark, tmp_
     assert rows_of(table.current()) == [(1, 0), (2, 2), (3, 4)]
 
 
+def test_merging_a_generation_leaves_older_rows_where_they_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "BATCHES_PER_GENERATION", 2)
+    table = batch_table.BatchTable(spark, str(tmp_path), "key int, value int", ["key"])
+    written = [(key, batch_id) for batch_id, key in enumerate([1, 2, 3, 2, 4, 3, 5])]
+    for row in written:
+        table.write(row[1], frame(spark, "key int, value int", [row]))
+    for before in (0, 3, 5, 7, None):
+        assert rows_of(table.current(before)) == sorted(dict(written[:before]).items())
+    latest_merge = spark.read.parquet(str(tmp_path / "tier-1" / "00000001"))
+    assert rows_of(latest_merge, "key", "value") == [(3, 5), (4, 4)]
+
+
 def test_landed_files_are_loaded_as_they_arrive(spark, store, tmp_path):
     def land(files: dict) -> None:
         folder = write_files(tmp_path / "landing", files)
