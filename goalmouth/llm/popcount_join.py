@@ -8,9 +8,13 @@ The range join has two levels. Near points differ on at most ``radius`` axes, so
 same cell of at least one of several coarse grids, each of which ignores some axes. Spark shuffles
 by those cells. A task then refines its cells axis by axis, following only the pairs of finer cells
 that are still within the radius.
+
+A large group of near copies crowds a few cells. Spark splits those further, and a task skips the
+cells that it has already connected, so the work does not grow with the square of the group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -24,6 +28,7 @@ from goalmouth.operators.joins import lookup
 from goalmouth.sources.scratch import materialize
 
 AXES = 32
+LARGEST_CELL = 4096
 
 _LOW_BITS = 0x5555555555555555
 # The chance that two random fingerprints have the same count in a segment.
@@ -33,13 +38,12 @@ _AXES_PER_STEP = 2
 _PAIRS_AT_ONCE = 1 << 14
 
 
-def link_fingerprints(points: DataFrame, radius: int, tile_points: int = 1024) -> DataFrame:
+def link_fingerprints(points: DataFrame, radius: int, cell_points: int = LARGEST_CELL) -> DataFrame:
     """Edges of ``source`` and ``target`` ids that connect just what links within ``radius`` do.
 
     ``points`` is a stored table of distinct ``fingerprint`` values, each with an ``id``. A task
     reduces the links that it finds to one edge per point, so a dense cluster never yields all its
-    pairs. A cell with more than ``tile_points`` points is cut into tiles, and each pair of tiles
-    goes to a task of its own.
+    pairs. Cells with more than ``cell_points`` points are split, which loses no link.
     """
     if not 0 <= radius <= AXES - 2:
         raise ValueError(f"the distance must be between 0 and {AXES - 2}")
@@ -53,25 +57,40 @@ def link_fingerprints(points: DataFrame, radius: int, tile_points: int = 1024) -
         "id", "fingerprint", counts.alias("counts"), F.explode(F.lit(masks)).alias("mask")
     ).selectExpr("id", "fingerprint", "xxhash64(mask, counts & mask) AS cell")
 
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias("tiles"))
-    tiled = (
-        lookup(placed, materialize(sizes.where("tiles > 1")), ["cell"])
-        .fillna({"tiles": 1})
-        .selectExpr("*", "pmod(xxhash64(fingerprint), tiles) AS tile")
-        .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr(
-            "id", "fingerprint", "xxhash64(cell, least(tile, other), greatest(tile, other)) AS cell"
-        )
-    )
-
     def link(batches: Batches) -> Batches:
-        for cells in _whole_cells(batches):
-            ids, cell = cells["id"].to_numpy(), cells["cell"].to_numpy()
-            fingerprints = cells["fingerprint"].to_numpy().view(np.uint64)
-            yield _spanning_edges(ids, near_pairs(cell, fingerprints, radius))
+        return (_spanning_edges(cells, radius) for cells in _whole_cells(batches))
+
+    by_cell = split_crowded_cells(placed, radius, cell_points).repartition("cell")
+    return by_cell.sortWithinPartitions("cell").mapInArrow(link, "source long, target long")
+
+
+def split_crowded_cells(placed: DataFrame, radius: int, cell_points: int) -> DataFrame:
+    """Rows of ``id``, ``fingerprint`` and ``cell`` in smaller cells, which near points still share.
 
-    by_cell = tiled.repartition("cell").sortWithinPartitions("cell")
-    return by_cell.mapInArrow(link, "source long, target long")
+    The bits that vary within a crowded cell are dealt into ``radius + 1`` bands. Two near points
+    agree on at least one of them, so each value of each band becomes a cell. That is repeated until
+    no cell has more than ``cell_points`` points, or ``2 ** radius`` if that is more.
+    """
+    bits = "filter(sequence(0, 63), bit -> bit_get(varying, bit) = 1)"
+    dealt = f"filter({bits}, (bit, nth) -> nth % {radius + 1:d} = band)"
+    mask = f"aggregate({dealt}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
+    finished = []
+    while True:
+        crowded = materialize(
+            placed.groupBy("cell")
+            .agg(F.expr("count(*) n"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) varying"))
+            .where((F.col("n") > cell_points) & (F.bit_count("varying") > radius))
+            .selectExpr("cell", f"transform(sequence(0, {radius:d}), band -> {mask}) AS bands")
+        )
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, finished, placed)
+        judged = lookup(placed, crowded, ["cell"])
+        finished.append(judged.where("bands IS NULL").drop("bands"))
+        placed = (
+            materialize(judged.where("bands IS NOT NULL"))
+            .withColumn("band", F.explode("bands"))
+            .selectExpr("id", "fingerprint", "xxhash64(cell, band, fingerprint & band) AS cell")
+        )
 
 
 def coarse_grids(points: int, radius: int) -> list[int]:
@@ -88,9 +107,16 @@ def coarse_grids(points: int, radius: int) -> list[int]:
 
 
 def near_pairs(
-    cell: np.ndarray, fingerprints: np.ndarray, radius: int
+    cell: np.ndarray,
+    fingerprints: np.ndarray,
+    radius: int,
+    components: Callable[[], np.ndarray] | None = None,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of points of one coarse cell that are within the radius, a few at a time."""
+    """The pairs of points of one coarse cell that are within the radius, a few at a time.
+
+    ``components`` numbers each point by what it is connected to so far, from 0. If it is given,
+    two cells that lie wholly in one component are not searched.
+    """
     counts = fingerprints - ((fingerprints >> 1) & np.uint64(_LOW_BITS))
     order = np.lexsort((counts, cell))
     cell, counts = cell[order], counts[order]
@@ -114,7 +140,11 @@ def near_pairs(
         if len(left) > _PAIRS_AT_ONCE:
             pending.append((level, left[_PAIRS_AT_ONCE:], right[_PAIRS_AT_ONCE:]))
             left, right = left[:_PAIRS_AT_ONCE], right[:_PAIRS_AT_ONCE]
-        left, right = _child_pairs(children[level], left, right)
+        sole = _sole_component(components()[order] if components else order, firsts[level])
+        apart = (sole[left] != sole[right]) | (sole[left] < 0)
+        if not apart.any():
+            continue
+        left, right = _child_pairs(children[level], left[apart], right[apart])
         first, mask = firsts[level + 1], masks[level + 1]
         near = np.bitwise_count((unary[first[left]] ^ unary[first[right]]) & mask) <= radius
         left, right = left[near], right[near]
@@ -127,6 +157,12 @@ def near_pairs(
             yield left[verified], right[verified]
 
 
+def _sole_component(components: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each run of points, the component that holds them all, or else -1."""
+    least = np.minimum.reduceat(components, firsts)
+    return np.where(least == np.maximum.reduceat(components, firsts), least, -1)
+
+
 def _child_pairs(
     children: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -138,13 +174,12 @@ def _child_pairs(
     return left[left <= right], right[left <= right]
 
 
-def _spanning_edges(
-    ids: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]]
-) -> pa.RecordBatch:
-    """An edge from each linked id to the least id that these pairs connect it to."""
-    ids, vertex = np.unique(ids, return_inverse=True)
+def _spanning_edges(cells: pa.RecordBatch, radius: int) -> pa.RecordBatch:
+    """An edge from each linked id to the least id that the links in these cells connect it to."""
+    cell, fingerprints = cells["cell"].to_numpy(), cells["fingerprint"].to_numpy().view(np.uint64)
+    ids, vertex = np.unique(cells["id"].to_numpy(), return_inverse=True)
     root = np.arange(len(ids))
-    for left, right in pairs:
+    for left, right in near_pairs(cell, fingerprints, radius, lambda: root[vertex]):
         left, right = vertex[left], vertex[right]
         while (apart := root[left] != root[right]).any():
             left, right = root[left[apart]], root[right[apart]]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from goalmouth.llm.corpus import documents, keep_documents, whole_text
-from goalmouth.llm.popcount_join import link_fingerprints
+from goalmouth.llm.popcount_join import LARGEST_CELL, link_fingerprints
 from goalmouth.operators.graphs import connected_components
 from goalmouth.operators.joins import lookup
 from goalmouth.sources.scratch import materialize
@@ -60,13 +60,15 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     return group_fingerprints(fingerprints, max_distance)
 
 
-def group_fingerprints(rows: DataFrame, max_distance: int, tile_points: int = 1024) -> DataFrame:
+def group_fingerprints(
+    rows: DataFrame, max_distance: int, cell_points: int = LARGEST_CELL
+) -> DataFrame:
     """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``.
 
     Equal fingerprints are merged before the search, so it sees a group of copies as one point.
     """
     points = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    edges = link_fingerprints(points, max_distance, tile_points)
+    edges = link_fingerprints(points, max_distance, cell_points)
     both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     components = connected_components(materialize(both_ways.distinct()))
     named = points.join(components, F.col("id") == F.col("vertex"), "left").select(

@@ -1,13 +1,21 @@
 """SimHash fingerprints and their range join, against brute force."""
 
 import re
+from collections import Counter, defaultdict
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from goalmouth.llm.popcount_join import AXES, coarse_grids, link_fingerprints, near_pairs
+from goalmouth.llm.popcount_join import (
+    AXES,
+    coarse_grids,
+    link_fingerprints,
+    near_pairs,
+    split_crowded_cells,
+)
 from goalmouth.llm.queries import near_copies
 from goalmouth.llm.simhash import drop_near_copies, find_near_copies, group_fingerprints
 from tests.compare import frame, rows_of
@@ -67,11 +75,11 @@ def test_some_coarse_grid_ignores_any_four_axes(points):
         assert any(mask & changed == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("tile_points", [16, 1024])
-def test_components_match_brute_force_with_and_without_tiles(spark, tile_points):
+@pytest.mark.parametrize("cell_points", [16, 1024])
+def test_components_match_brute_force_with_and_without_splitting(spark, cell_points):
     fingerprints = dict(enumerate(clustered_fingerprints(600)))
     rows = [(doc_id, signed(bits)) for doc_id, bits in fingerprints.items()]
-    result = group_fingerprints(frame(spark, "doc_id long, fingerprint long", rows), 4, tile_points)
+    result = group_fingerprints(frame(spark, "doc_id long, fingerprint long", rows), 4, cell_points)
     assert dict(rows_of(result, "doc_id", "component_id")) == plain_components(fingerprints)
 
 
@@ -81,6 +89,29 @@ def test_a_dense_cluster_does_not_yield_all_its_pairs(spark):
     assert len(cluster) - 1 <= edges.count() <= len(cluster) * len(coarse_grids(len(cluster), 4))
 
 
+def test_split_cells_are_small_and_near_points_still_share_one(spark):
+    random = Random(3)
+    centre = random.getrandbits(64)
+    cluster = {centre ^ sum(1 << n for n in random.sample(range(44, 64), 4)) for _ in range(500)}
+    rows = [(n, signed(bits), 0) for n, bits in enumerate(cluster)]
+    split = split_crowded_cells(frame(spark, "id long, fingerprint long, cell long", rows), 4, 100)
+    cells, sizes = defaultdict(set), Counter()
+    for fingerprint, cell in rows_of(split, "fingerprint", "cell"):
+        cells[fingerprint % 2**64].add(cell)
+        sizes[cell] += 1
+    assert max(sizes.values()) <= 100
+    near = [(a, b) for a, b in combinations(cluster, 2) if (a ^ b).bit_count() <= 4]
+    assert near and all(cells[a] & cells[b] for a, b in near)
+
+
+def test_only_pairs_between_components_are_looked_for():
+    cube = np.arange(1 << 12, dtype=np.uint64)
+    components = (cube == 0).astype(np.int64)
+    pairs = near_pairs(np.zeros(len(cube), np.int64), cube, 4, lambda: components)
+    found = sorted(sorted(pair) for left, right in pairs for pair in zip(left, right, strict=True))
+    assert found == [[0, n] for n in range(1, len(cube)) if n.bit_count() <= 4]
+
+
 def test_odd_documents_match_brute_force(odd_docs):
     fingerprints = {doc_id: plain_fingerprint(text) for doc_id, text, *_ in named_rows()}
     components = plain_components(fingerprints)
