@@ -11,11 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalmouth.llm.arrays import slices
-from goalmouth.llm.corpus import documents, keep_documents
+from goalmouth.llm.corpus import documents
 from goalmouth.llm.prefix_sums import Batches
 from goalmouth.operators.joins import lookup
+from goalmouth.operators.versions import first_per_key
 from goalmouth.sources.scratch import materialize
 
+SALTS = 256
+SALTED_DIGESTS = 10_000
+
+Digest = Callable[[Column], Column]
+
 
 def sha256(text: Column) -> Column:
     """The SHA-256 of a text's UTF-8, in lower-case hex."""
@@ -24,9 +30,9 @@ def sha256(text: Column) -> Column:
 
 def find_exact_copies(
     docs: DataFrame,
-    digest: Callable[[Column], Column] = sha256,
-    salts: int = 256,
-    salted_digests: int = 10_000,
+    digest: Digest = sha256,
+    salts: int = SALTS,
+    salted_digests: int = SALTED_DIGESTS,
 ) -> DataFrame:
     """Each row's ``doc_id`` with the ``keep_id``, ``group_size`` and ``digest`` of its text.
 
@@ -38,17 +44,9 @@ def find_exact_copies(
     salt. Its winner has no rival, so nearly all text crosses the network only once.
     """
     docs = documents(docs)
-    text_digest = digest(F.col("text")).alias("digest")
-    repeated = docs.groupBy(text_digest).count().where("count > 1")
-    frequent = materialize(repeated.orderBy(F.desc("count"), "digest").limit(salted_digests))
-
-    local = (
-        docs.mapInArrow(_combine_in_batch, "text string, members array<long>")
-        .select("*", text_digest, F.array_max("members").alias("local_id"))
-        .join(F.broadcast(frequent), "digest", "left")
-        # A repeated task may cut its batches differently, but must send each row the same way.
-        .withColumn("salt", F.when(F.col("count") > 1, F.spark_partition_id() % salts))
-    )
+    frequent = _frequent_digests(docs, digest, salted_digests)
+    local = docs.mapInArrow(_combine_in_batch, "text string, members array<long>")
+    local = _routed(local, digest, frequent, salts).withColumn("local_id", F.array_max("members"))
     # The last step needs the winner's text only once, and only if other salts may have it too.
     share = Window.partitionBy("digest", "salt", "text").orderBy(F.desc("local_id"))
     whole_share = share.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -83,9 +81,45 @@ def find_exact_copies(
     )
 
 
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each distinct text, that with the largest id, with all columns."""
-    return keep_documents(docs, find_exact_copies(docs).where("kept"))
+def drop_exact_copies(
+    docs: DataFrame,
+    digest: Digest = F.xxhash64,
+    salts: int = SALTS,
+    salted_digests: int = SALTED_DIGESTS,
+) -> DataFrame:
+    """One row of ``docs`` for each distinct text, that with the largest id, with all columns.
+
+    Null and empty texts are identical, and the one that stays is returned as it was. Different
+    texts with one id all stay. Among rows with the same id and text, a hash of the rest decides.
+
+    Whole rows take the three steps of :func:`find_exact_copies`, the first within each partition.
+    The winners therefore need no join back to ``docs``, which would shuffle every text again.
+    """
+    # The text travels beside the rest of its row, where only a flag stands for it.
+    rest = F.struct("*").withField("text", F.col("text").isNotNull()).alias("rest")
+    rows = documents(docs, rest)
+    rows = _routed(rows, digest, _frequent_digests(rows, digest, salted_digests), salts)
+    order = ["doc_id DESC", "xxhash64(CAST(rest AS STRING))"]
+    shares = first_per_key(rows.where("salt IS NOT NULL"), ["digest", "salt", "text"], order)
+    kept = first_per_key(rows.where("salt IS NULL").unionByName(shares), ["digest", "text"], order)
+    whole = F.col("rest").withField("text", F.when(F.col("rest.text"), F.col("text")))
+    return kept.select(whole.alias("document")).select("document.*")
+
+
+def _frequent_digests(docs: DataFrame, digest: Digest, most: int) -> DataFrame:
+    repeated = docs.groupBy(digest(F.col("text")).alias("digest")).count().where("count > 1")
+    return materialize(repeated.orderBy(F.desc("count"), "digest").limit(most))
+
+
+def _routed(rows: DataFrame, digest: Digest, frequent: DataFrame, salts: int) -> DataFrame:
+    """Add each text's ``digest``, and a ``salt`` that is null unless the digest is frequent."""
+    return (
+        rows.withColumn("digest", digest(F.col("text")))
+        .join(F.broadcast(frequent), "digest", "left")
+        # A repeated task may cut its batches differently, but must send each row the same way.
+        .withColumn("salt", F.when(F.col("count") > 1, F.spark_partition_id() % salts))
+        .drop("count")
+    )
 
 
 def _combine_in_batch(batches: Batches) -> Batches:

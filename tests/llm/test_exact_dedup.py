@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from goalmouth.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from goalmouth.llm.queries import exact_copies
-from tests.compare import assert_same_result, rows_of
+from tests.compare import assert_same_result, frame, rows_of
 from tests.llm.corpora import named_rows, stated_in_sql, texts_frame
 
 
@@ -28,6 +28,8 @@ def test_colliding_digests_never_merge_different_texts(spark, salted_digests):
     result = find_exact_copies(docs, F.length, salts=4, salted_digests=salted_digests)
     expected = stated_in_sql("exact_copies", documents=docs.toArrow())
     assert rows_of(result.drop("digest")) == rows_of(expected.drop_columns("text_sha256"))
+    kept = drop_exact_copies(docs, F.length, salts=4, salted_digests=salted_digests)
+    assert rows_of(kept, "text", "doc_id") == sorted({t: n for n, t in enumerate(texts)}.items())
 
 
 @pytest.mark.parametrize("corpus", ["odd_docs", "no_docs"])
@@ -44,6 +46,27 @@ def test_dropping_leaves_each_text_once_with_all_columns(odd_docs):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(last.values())
 
 
+def test_dropping_tells_texts_apart_that_share_an_id(spark):
+    rows = [(1, "a", "x"), (1, "b", "x"), (1, "c", "x"), (2, "a", "y"), (3, "", "x"), (4, None, "")]
+    docs = frame(spark, "doc_id int, text string, rest string", rows)
+    kept = drop_exact_copies(docs.withColumn("a.b", F.create_map(F.lit("k"), "doc_id")))
+    assert kept.orderBy("doc_id", "text").collect() == [
+        (1, "b", "x", {"k": 1}),
+        (1, "c", "x", {"k": 1}),
+        (2, "a", "y", {"k": 2}),
+        (4, None, "", {"k": 4}),
+    ]
+
+
+def test_a_tie_is_decided_alike_in_any_order(spark):
+    rows = [(1, "a", source) for source in "pqrs"]
+    first, second = (
+        rows_of(drop_exact_copies(frame(spark, "doc_id long, text string, source string", given)))
+        for given in (rows, rows[::-1])
+    )
+    assert first == second and len(first) == 1
+
+
 def test_query_agrees_with_sql(spark, sample_dir, sample_docs):
     expected = stated_in_sql("exact_copies", documents=sample_docs.toArrow())
     assert_same_result(exact_copies(spark, sample_dir), expected)
