@@ -30,7 +30,9 @@ _PAIRS = "query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
 _QUERIES_PER_TASK = 4096
-_QUERIES_AT_ONCE = 128
+_DISTANCES_AT_ONCE = 1 << 18
+_NARROWEST_BLOCK = 1024
+_NUMBERS_PER_BLOCK = 1 << 21
 
 
 def nearest_neighbours(
@@ -42,7 +44,7 @@ def nearest_neighbours(
     window: int | None = None,
     recall: float = 0.95,
     sample_size: int = 256,
-    block_size: int = 1024,
+    block_size: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """For each ``query_id``, the ``k`` nearest ``vec_id`` found, by ``rank`` and with ``score``.
@@ -54,7 +56,8 @@ def nearest_neighbours(
 
     Every vector is indexed. A sample of ``sample_size`` vectors scales the grids. Unless ``window``
     is given, as many queries are answered by brute force, only to find the narrowest window that
-    reaches the share ``recall`` of their true neighbours.
+    reaches the share ``recall`` of their true neighbours. A task holds ``block_size`` consecutive
+    vectors of a curve, by default :func:`block_size_for`; that does not affect the result.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
@@ -69,6 +72,7 @@ def nearest_neighbours(
     if window is None:
         truth = exact_neighbours(vectors, bounded_sample(queries, "vec_id", sample_size, seed), k)
         window = _window_for(recall, truth, entries, probes)
+    block_size = block_size or block_size_for(window, common["length"])
     entries, probes = _meet_in_blocks(entries, probes, max(window, k + 1), block_size)
 
     def rerank(block: pa.Table, asking: pa.Table) -> pa.Table:
@@ -82,6 +86,15 @@ def nearest_neighbours(
     return _ranked(blocks.cogroup(asking).applyInArrow(rerank, _PAIRS), k)
 
 
+def block_size_for(window: int, dimensions: int) -> int:
+    """A quarter of the window, as far as that many vectors fit into a task.
+
+    A query is copied to every block that it overlaps. With blocks of a fixed size, those copies
+    would grow with the number of queries times the size of the table.
+    """
+    return max(min(window // 4, _NUMBERS_PER_BLOCK // dimensions), _NARROWEST_BLOCK)
+
+
 def exact_neighbours(vectors: DataFrame, few_queries: DataFrame, k: int) -> DataFrame:
     """The true ``k`` nearest of a bounded set of queries, which is sent to every task."""
     asking = few_queries.select("vec_id", "embedding").toArrow()
@@ -181,8 +194,9 @@ def _nearest(candidates: pa.Table, asking: pa.Table, k: int) -> pa.RecordBatch:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     points = _matrix(candidates["embedding"])
     norms = (points * points).sum(axis=1)
-    for start in range(0, len(asking) if len(ids) else 0, _QUERIES_AT_ONCE):
-        part = asking.slice(start, _QUERIES_AT_ONCE)
+    at_once = _DISTANCES_AT_ONCE // max(len(ids), 1) + 1
+    for start in range(0, len(asking) if len(ids) else 0, at_once):
+        part = asking.slice(start, at_once)
         origins = _matrix(part["embedding"])
         allowed = ids != part["vec_id"].to_numpy()[:, None]
         if "first" in part.column_names:

@@ -8,7 +8,7 @@ import pytest
 
 from goalmouth.llm.hilbert import hilbert_keys
 from goalmouth.llm.queries import similar_embeddings
-from goalmouth.llm.vector_search import nearest_neighbours
+from goalmouth.llm.vector_search import block_size_for, nearest_neighbours
 from tests.compare import frame, rows_of
 from tests.llm.corpora import with_clashing_columns
 
@@ -43,6 +43,13 @@ def test_narrow_windows_suffice_for_clustered_vectors(spark):
     vectors = frame(spark, VECTORS, list(enumerate(points.tolist())))
     result = nearest_neighbours(vectors, vectors.where("vec_id % 49 = 0"), window=20, block_size=64)
     assert recall_of(result, points, range(0, 3_000, 49)) > 0.97
+    in_wide_blocks = nearest_neighbours(vectors, vectors.where("vec_id % 49 = 0"), window=20)
+    assert rows_of(in_wide_blocks) == rows_of(result)
+
+
+def test_blocks_widen_with_the_window_as_far_as_they_fit_a_task():
+    assert [block_size_for(window, 64) for window in (0, 40_000, 10**9)] == [1024, 10_000, 32_768]
+    assert block_size_for(10**9, 1024) == 2048
 
 
 def test_a_window_measured_on_some_queries_holds_for_all(spark):
