@@ -5,15 +5,22 @@ but the last return rows of those documents with their columns unchanged, whatev
 Rows without an id go at any stage, a null text is empty, and no documents give no rows.
 """
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from goalmouth.llm.corpus import is_held_out
 from goalmouth.llm.exact_dedup import drop_exact_copies
 from goalmouth.llm.language import drop_unidentified, fit_language_model
 from goalmouth.llm.mixing import apply_mix, cyclic_weights, plan_mix
-from goalmouth.llm.packing import pack_documents, with_checksums
+from goalmouth.llm.packing import assemble_sequences, pack_documents, with_checksums
+from goalmouth.llm.resuming import run_resumably
 from goalmouth.llm.simhash import drop_near_copies
-from goalmouth.sources.scratch import materialize
+from goalmouth.session import build_session
+from goalmouth.sources.filesystem import Folder
+from goalmouth.sources.scratch import materialize, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +63,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Filter, deduplicate, mix and pack a corpus, and write its training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("sequences", help="new Parquet folder for the result")
+    parser.add_argument("--work", help="folder that keeps finished stages for the next attempt")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("goalmouth").setLevel(logging.INFO)
+
+    spark = spark or build_session()
+    if not Folder(spark, args.corpus).has("documents.parquet"):
+        parser.error(f"no documents.parquet in {args.corpus}")
+    if Folder(spark, args.sequences).exists():
+        parser.error(f"{args.sequences} exists already")
+    pieces = run_resumably(spark, STAGES, args.corpus, args.work or scratch_folder(spark, "stages"))
+    assemble_sequences(pieces).write.parquet(args.sequences)
+
+
+if __name__ == "__main__":
+    main()

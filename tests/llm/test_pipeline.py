@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from goalmouth.sources.scratch import materialize
 
 
@@ -40,3 +40,21 @@ def test_run_packs_distinct_texts_without_gaps(spark, sample_dir, sample_docs):
     assert last == (tokens - 1) // 1024
     packed = sample_docs.join(pieces, "doc_id", "left_semi")
     assert packed.select("text").distinct().count() == packed.count() > 500
+
+
+def test_the_command_writes_sequences_and_resumes_from_its_work(spark, odd_docs, tmp_path, caplog):
+    def sequences_in(folder: str) -> list:
+        main([str(tmp_path), f"{tmp_path}/{folder}", "--work", f"{tmp_path}/work"], spark)
+        return spark.read.parquet(f"{tmp_path}/{folder}").orderBy("sequence_id").collect()
+
+    with pytest.raises(SystemExit):
+        sequences_in("without_documents")
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    first = sequences_in("first")
+    assert [row.sequence_id for row in first] == list(range(len(first)))
+    assert {len(row.input_ids) for row in first} == {1024}
+
+    assert sequences_in("second") == first
+    assert caplog.text.count("from an earlier run") == len(STAGES)
+    with pytest.raises(SystemExit):
+        sequences_in("first")
