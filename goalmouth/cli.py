@@ -24,7 +24,7 @@ from goalmouth.session import build_session
 from goalmouth.sources.filesystem import Folder
 from goalmouth.sources.key_lists import listed_keys
 from goalmouth.sources.scratch import materialize
-from goalmouth.star.store import MONTHLY_TABLES, StarStore
+from goalmouth.star.store import StarStore
 from goalmouth.streaming import alerts, feed_monitor, incremental_load, totals
 from goalmouth.streaming.runner import stream_feed_table
 
@@ -143,11 +143,9 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of the matches and goals tables."""
-    for table in MONTHLY_TABLES:
-        months = compaction.compact(_existing_store(spark, args), table)
-        before, after = months.agg(F.sum("files_before"), F.sum("files_after")).first()
-        print(f"{table}: {before or 0} files before, {after or 0} after")
+    """Merge the small files that loads have left in the five tables."""
+    for table, (before, after) in compaction.compact_store(_existing_store(spark, args)).items():
+        print(f"{table}: {before} files before, {after} after")
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalmouth.plans.load import finish_open_changes, rewrite_month
+from goalmouth.plans.load import finish_open_changes, rewrite_month, rewrite_table
+from goalmouth.schemas import PRIMARY_KEYS, STAR_TABLES
 from goalmouth.session import run_concurrently, settings
 from goalmouth.sources.scratch import materialize_and_measure
-from goalmouth.star.store import MONTH, UNDATED, StarStore
+from goalmouth.star.store import MONTH, MONTHLY_TABLES, UNDATED, StarStore
 
 SMALL_FILE_BYTES = 16 * 2**20
 
@@ -16,6 +17,39 @@ SMALL_FILE_BYTES = 16 * 2**20
 _TASK_SIZE = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
 
 
+def compact_store(store: StarStore) -> dict[str, tuple[int, int]]:
+    """Compact all five tables, and return how many files each had before and has after."""
+
+    def by_month(table: str) -> tuple[int, int]:
+        totals = compact(store, table).agg(F.sum("files_before"), F.sum("files_after"))
+        return tuple(files or 0 for files in totals.first())
+
+    return {
+        table: by_month(table) if table in MONTHLY_TABLES else compact_dimension(store, table)
+        for table in STAR_TABLES
+    }
+
+
+def compact_dimension(
+    store: StarStore, table: str, small_file_bytes: int = SMALL_FILE_BYTES
+) -> tuple[int, int]:
+    """Rewrite ``time``, ``teams`` or ``players`` once most of its files are small.
+
+    These tables have no months and are rewritten whole, so a large one waits until it has gathered
+    more small files than full ones. The rows are laid out by ranges of the key, which lets a load
+    skip those outside its batch. Returns the number of files before and after.
+    """
+    finish_open_changes(store, [table])
+    is_small = F.col("file_size") < small_file_bytes
+    files, small = store.read_files(table).agg(F.count("*"), F.count_if(is_small)).first()
+    if small <= max(files - small, 1):
+        return files, files
+    with settings(store.spark, _TASK_SIZE):
+        in_ranges = store.read_stored(table).repartitionByRange(PRIMARY_KEYS[table])
+        rewrite_table(store, table, in_ranges)
+    return files, store.read_files(table).count()
+
+
 def files_per_month(store: StarStore, table: str, small_file_bytes: int) -> DataFrame:
     """How many ``files`` hold rows of each month, and how many of them are ``small``."""
     small = F.count_if(F.col("file_size") < small_file_bytes).alias("small")

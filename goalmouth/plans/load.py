@@ -41,6 +41,7 @@ logger = logging.getLogger(__name__)
 APPEND = "append"
 REPLACE = "replace"
 REWRITE_MONTH = "rewrite-month"
+REWRITE_TABLE = "rewrite-table"
 
 _FROM_MATCHES = {"matches": dim_matches, "time": dim_time, "goals": fact_goals}
 
@@ -178,12 +179,19 @@ def rewrite_month(store: StarStore, table: str, month: str, rows: DataFrame) ->
         _apply_rewrite(store, entry)
 
 
+def rewrite_table(store: StarStore, table: str, rows: DataFrame) -> None:
+    """Give a whole table new contents, which may be computed from its old ones."""
+    with store.journal.record(REWRITE_TABLE, {table: rows}) as entry:
+        _apply_overwrite(store, entry)
+
+
 def finish_open_changes(store: StarStore, tables: Collection[str] = tuple(STAR_TABLES)) -> None:
     """Complete whatever an interrupted job had begun to write to these tables, or to any."""
     appliers = {
         APPEND: partial(_apply_append, resuming=True),
         REPLACE: _apply_replace,
         REWRITE_MONTH: _apply_rewrite,
+        REWRITE_TABLE: _apply_overwrite,
     }
     for entry in store.journal.unfinished(tables):
         logger.warning("finishing an interrupted %s in %s", entry.action, store.root)
@@ -294,3 +302,8 @@ def _apply_replace(store: StarStore, entry: Entry) -> None:
 def _apply_rewrite(store: StarStore, entry: Entry) -> None:
     for table, rows in entry.tables.items():
         store.replace_month(table, entry.months[0], rows)
+
+
+def _apply_overwrite(store: StarStore, entry: Entry) -> None:
+    for table, rows in entry.tables.items():
+        store.overwrite(table, rows)

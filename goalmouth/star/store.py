@@ -93,11 +93,11 @@ class StarStore:
         return self.read_stored(table).where(F.col(MONTH).isin(*months)).drop(MONTH, SEGMENT)
 
     def read_files(self, table: str) -> DataFrame:
-        """The month, ``file_path`` and ``file_size`` of each file that holds rows of a table."""
-        rows = self.read_stored(table)
+        """The ``file_path``, ``file_size`` and any month of each file with rows of a table."""
+        rows, month = self.read_stored(table), partition_columns(table)[:-1]
         if not self.exists(table):
-            return rows.selectExpr(MONTH, "'' AS file_path", "0L AS file_size")
-        return rows.select(MONTH, "_metadata.file_path", "_metadata.file_size").distinct()
+            return rows.selectExpr(*month, "'' AS file_path", "0L AS file_size")
+        return rows.select(*month, "_metadata.file_path", "_metadata.file_size").distinct()
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows in new files."""

@@ -55,6 +55,12 @@ class StopsAt(StarStore):
             raise Stopped
         super().append(table, rows)
 
+    def overwrite(self, table, rows):
+        if table == self.table:
+            shutil.rmtree(self.path(table))
+            raise Stopped
+        super().overwrite(table, rows)
+
     def replace_month(self, table, month, rows):
         if table == self.table:
             shutil.rmtree(f"{self.path(table)}/kickoff_month={month}")
@@ -287,8 +293,32 @@ def test_an_interrupted_compaction_loses_no_row(fragmented):
     assert contents(fragmented) == before
 
 
+def test_a_dimension_is_compacted_once_and_keeps_its_lineage(fragmented, docs):
+    load.append_batches(fragmented, docs(*SECOND_DAY))
+    before, files = contents(fragmented), fragmented.read_files("time").count()
+    assert files > 1
+    assert compaction.compact_dimension(fragmented, "time", small_file_bytes=1) == (files, files)
+    assert compaction.compact_dimension(fragmented, "time") == (files, 1)
+    assert contents(fragmented) == before
+
+    merged = data_files(fragmented.path("time"))
+    assert compaction.compact_dimension(fragmented, "time") == (1, 1)
+    assert data_files(fragmented.path("time")) == merged
+
+
+def test_the_next_load_restores_a_dimension_whose_compaction_was_interrupted(fragmented, docs):
+    load.append_batches(fragmented, docs(*SECOND_DAY))
+    before = contents(fragmented)
+    with pytest.raises(Stopped):
+        compaction.compact_dimension(StopsAt(fragmented, "time"), "time")
+    assert not fragmented.exists("time")
+    load.append_batches(fragmented, docs(*SECOND_DAY))
+    assert contents(fragmented) == before
+
+
 def test_an_empty_store_has_nothing_to_compact(store):
     assert compaction.compact_goal_history(store).collect() == []
+    assert compaction.compact_store(store) == dict.fromkeys(STAR_TABLES, (0, 0))
 
 
 def test_a_rebuild_leaves_no_earlier_row(store, make_feed):
