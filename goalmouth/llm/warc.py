@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from goalmouth.llm.corpus import whole_text
 from goalmouth.llm.prefix_sums import Batches
 from goalmouth.llm.warc_format import (
-    GZIP_MAGIC,
-    PLAIN_MAGIC,
     NotARecord,
     encode_record,
     payload_of,
+    possible_starts,
     read_record,
 )
 from goalmouth.operators.joins import lookup
@@ -208,12 +207,11 @@ def _candidates(path: str, start: int, size: int) -> pa.RecordBatch:
     The ``exit`` is the first offset of a chain that is no candidate of this split.
     """
     compressed = path.endswith(".gz")
-    magic = GZIP_MAGIC if compressed else PLAIN_MAGIC
     links = []
     with _opened(path, start, size) as stream:
-        for match in re.finditer(re.escape(magic), stream.read(size + len(magic) - 1)):
+        for offset in possible_starts(stream, size, compressed):
             with suppress(NotARecord):
-                offset = stream.seek(start + match.start())
+                stream.seek(offset)
                 read_record(stream, compressed, keep_block=False)
                 links.append((offset, stream.tell()))
     offsets, successors = np.array(links, np.int64).reshape(-1, 2).T

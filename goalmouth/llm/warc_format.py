@@ -6,9 +6,8 @@ import zlib
 from collections.abc import Mapping
 from typing import BinaryIO
 
-PLAIN_MAGIC = b"WARC/1."
-GZIP_MAGIC = b"\x1f\x8b\x08"
-
+_PLAIN_MAGIC = b"WARC/1."
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n")
@@ -31,6 +30,18 @@ def encode_record(headers: Mapping[str, str], block: bytes, compress: bool) -> b
     return zlib.compress(record, _GZIP_LEVEL, _GZIP) if compress else record
 
 
+def possible_starts(stream: BinaryIO, size: int, compressed: bool) -> list[int]:
+    """The offsets within the next ``size`` bytes at which a record could start.
+
+    A plain record follows a blank line, and its headers end at the next one. Trying all these
+    offsets therefore reads no header line twice, however often a payload quotes the magic.
+    """
+    magic, preceding = (_GZIP_MAGIC, b"") if compressed else (_PLAIN_MAGIC, _BLANK_LINE)
+    start, data = stream.tell(), stream.read(size + len(magic) - 1)
+    found = (match.start() for match in re.finditer(re.escape(magic), data))
+    return [start + n for n in found if preceding.endswith(data[max(n - len(preceding), 0) : n])]
+
+
 def read_record(stream: BinaryIO, compressed: bool, keep_block: bool = True) -> Record:
     """The headers, with lower-case names, and the block of the record at the stream's position.
 

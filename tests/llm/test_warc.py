@@ -4,13 +4,14 @@ The pages, and the damage done to some archives, are made up for the tests.
 """
 
 import gzip
+import io
 from random import Random
 
 import pytest
 
 from goalmouth.llm.queries import archived_pages
 from goalmouth.llm.warc import list_archives, read_archives, resolve_revisits, write_archives
-from goalmouth.llm.warc_format import NotARecord, encode_record
+from goalmouth.llm.warc_format import NotARecord, encode_record, possible_starts
 from tests.compare import assert_same_result, frame
 from tests.llm.corpora import prose, stated_in_sql, with_clashing_columns
 
@@ -57,6 +58,20 @@ def test_an_archive_stored_inside_an_archive_is_only_a_payload(spark, tmp_path):
     assert [(r.offset, r.payload) for r in records] == [(0, blocks[0]), (len(members[0]), b"last")]
 
 
+def test_magic_in_the_middle_of_a_line_starts_no_record():
+    quoting, last = resources([b"format: WARC/1.1\r\n" * 50_000, b"last"])
+    assert possible_starts(io.BytesIO(quoting + last), 10**7, compressed=False) == [0, len(quoting)]
+
+
+def test_a_record_is_offered_once_wherever_the_file_is_split():
+    first, last = resources([b"first", b"last"])
+    for cut in range(len(first + last)):
+        stream = io.BytesIO(first + last)
+        before = possible_starts(stream, cut, compressed=False)
+        stream.seek(cut)
+        assert before + possible_starts(stream, 10**3, compressed=False) == [0, len(first)]
+
+
 def test_written_files_are_ordinary_gzip(spark, tmp_path):
     write_archives(frame(spark, PAGES, [(1, "https://example.org/", "<p>")]), str(tmp_path))
     (archive,) = tmp_path.iterdir()
