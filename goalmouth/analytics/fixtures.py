@@ -78,10 +78,13 @@ def high_scoring_matches(matches: DataFrame, min_goals: int = HIGH_SCORING_GOALS
 def goal_star_view(matches: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
     """Every goal of the given match records with its kickoff, stadium, players and teams.
 
-    Teams are looked up per match, before the goals multiply the rows.
+    There must be one record per match. Names are looked up by ids alone and brought to the match,
+    before the goals multiply the rows, so no goal is ever shuffled.
     """
-    goals = explode_goals(with_team_names(matches, teams))
-    return with_player_names(goals, players).select(
+    scoring = matches.where("size(goal_scorers) > 0")
+    sides = with_team_names(matches.select("match_id", "homeid", "awayid"), teams)
+    named = with_player_names(scoring, players).join(sides.drop("homeid", "awayid"), "match_id")
+    return explode_goals(named).select(
         "match_id",
         "side",
         "side_no",
@@ -89,8 +92,8 @@ def goal_star_view(matches: DataFrame, teams: DataFrame, players: DataFrame) ->
         goal_kind().alias("kind"),
         kickoff_timestamp().alias("ko_ts"),
         "stadium_name",
-        "scorer_name",
-        "assist_name",
+        F.expr("player_names[player_id] AS scorer_name"),
+        F.expr("player_names[assist_player_id] AS assist_name"),
         "home_team",
         "away_team",
     )

@@ -28,7 +28,8 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     """Each team's final and peak Elo rating, updated at the end of every UTC calendar month.
 
     All matches of a month are rated at once, against the ratings at its start. The pairings are
-    stored by month, so each step reads only its own.
+    stored by month, so each step reads only its own. The ratings are joined by merging: a broadcast
+    would gather those of all teams in one process again for every month.
     """
     pairings = materialize(
         team_results(played(matches).where("date_unix IS NOT NULL"))
@@ -45,7 +46,7 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
         for month in months:
             ratings = _rate_month(ratings, pairings.where(F.col("month") == month), teams)
         ratings = materialize(ratings)
-    return teams.join(ratings, "source").withColumnRenamed("source", "team_id")
+    return teams.join(ratings.hint("merge"), "source").withColumnRenamed("source", "team_id")
 
 
 def _rate_month(ratings: DataFrame, pairings: DataFrame, teams: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def _rate_month(ratings: DataFrame, pairings: DataFrame, teams: DataFrame) -> Da
     rating = f"max(rating) + {ELO_STEP} * sum(score - {expected})"
     month_end = [F.expr(f"{rating} AS rating"), F.expr(f"greatest(max(peak), {rating}) AS peak")]
     return (
-        lookup(pairings, ratings, ["source"])
+        lookup(pairings, ratings.hint("merge"), ["source"])
         .selectExpr("*", f"{both} - rating AS opponent")
         .groupBy("source")
         .agg(*month_end)

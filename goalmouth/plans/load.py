@@ -22,17 +22,25 @@ from goalmouth.session import run_concurrently, settings
 from goalmouth.sources.filesystem import Folder
 from goalmouth.sources.landing import parse_files, read_files
 from goalmouth.sources.scratch import temporary_table
+from goalmouth.sources.tables import COMPRESSED_PARQUET, MANY_SMALL_PARTITIONS
 from goalmouth.star import dimensions
 from goalmouth.star.dimensions import dim_matches, dim_players, dim_teams, dim_time
 from goalmouth.star.goals import fact_goals
 from goalmouth.star.journal import Entry
-from goalmouth.star.matches import current_matches, first_delivered_matches, without_lineage
+from goalmouth.star.matches import (
+    current_matches,
+    first_delivered_matches,
+    match_versions,
+    without_lineage,
+)
 from goalmouth.star.store import (
     MONTH,
     SEGMENT,
     StarStore,
-    in_new_segments,
+    as_stored,
+    month_partition,
     months_of,
+    new_segment,
     partition_columns,
 )
 
@@ -45,17 +53,27 @@ REWRITE_TABLE = "rewrite-table"
 
 _FROM_MATCHES = {"matches": dim_matches, "time": dim_time, "goals": fact_goals}
 
+# No table needs these columns of a match record, so a load neither shuffles nor journals them.
+_NEVER_STORED = ("run_no", "landed_at", "record_no", "away_listed")
+
 # Gives each task some 500 documents of a landing folder, where the default would give it 32.
 _MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
 
+# Rows that were gathered before they were written are read back in tasks of about a segment each.
+_SEGMENT_TASKS = MANY_SMALL_PARTITIONS | {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 @dataclass(frozen=True)
 class _Replacement:
-    """In one table, ``incoming`` rows take the place of the stored rows that are ``outgoing``."""
+    """In one table, ``incoming`` rows take the place of the stored rows that are ``outgoing``.
+
+    ``added`` rows replace none. They come gathered by month, and are not shuffled again.
+    """
 
     key: str
     outgoing: DataFrame
     incoming: DataFrame
+    added: DataFrame | None = None
 
 
 def rebuild(store: StarStore, feed: Feed, tables: Sequence[str] = tuple(STAR_TABLES)) -> StarStore:
@@ -143,7 +161,7 @@ def append_matches(store: StarStore, matches: DataFrame) -> list[str]:
     Returns the kickoff months of all the records.
     """
     finish_open_changes(store, _FROM_MATCHES)
-    with store.journal.record(APPEND, {"matches": matches}) as entry:
+    with store.journal.record(APPEND, {"matches": matches.drop(*_NEVER_STORED)}) as entry:
         apply = partial(_apply_append, store, entry, resuming=False)
         find_months = partial(months_of, entry.tables["matches"])
         return run_concurrently(store.spark, [find_months, apply])[0]
@@ -156,21 +174,25 @@ def merge_matches(store: StarStore, match_docs: DataFrame) -> None:
     Only the segments that hold a replaced row are written again; without corrections, none is.
     """
     finish_open_changes(store, _FROM_MATCHES)
+    records = current_matches(match_docs).drop(*_NEVER_STORED)
     if not store.exists("matches"):
-        append_matches(store, current_matches(match_docs))
+        append_matches(store, records)
         return
 
-    with (
-        temporary_table(current_matches(match_docs)) as records,
-        _already_stored(store, records) as stored,
-    ):
+    with _already_stored(store, match_versions(match_docs)) as stored:
+        # Choosing the versions has partitioned the records by id, so this join doesn't move them.
         newer = "stored_record IS NULL OR record_id > stored_record"
         changes = records.join(stored, "match_id", "left").where(newer)
         losing, count = changes.agg(F.collect_set(MONTH), F.count("*")).first()
         if losing:
-            _replace(store, _corrections(store, changes, losing))
+            by_month = changes.withColumn("_month", month_partition()).hint("rebalance", "_month")
+            with (
+                settings(store.spark, _SEGMENT_TASKS),
+                temporary_table(by_month.drop("_month"), COMPRESSED_PARQUET) as gathered,
+            ):
+                _replace(store, _corrections(store, gathered, losing))
         elif count:
-            append_matches(store, records)
+            append_matches(store, changes.select(*records.columns))
 
 
 def rewrite_month(store: StarStore, table: str, month: str, rows: DataFrame) -> None:
@@ -223,7 +245,7 @@ def _corrections(
     store: StarStore, changes: DataFrame, months: Sequence[str]
 ) -> dict[str, _Replacement]:
     """What changes in each table, given the months that hold the versions to be replaced."""
-    replaced = changes.where(F.col(MONTH).isNotNull())
+    replaced, unseen = changes.where(F.col(MONTH).isNotNull()), changes.where(F.col(MONTH).isNull())
     records, in_months = changes.drop(MONTH, SEGMENT), F.col(MONTH).isin(*months)
     goals = store.read_stored("goals").where(in_months & within_range_of(replaced, "match_id"))
 
@@ -232,9 +254,12 @@ def _corrections(
     vacated = replaced.selectExpr("stored_kickoff AS date_unix").distinct()
     vacated, time = vacated.join(in_use, "date_unix", "left_anti"), store.read_stored("time")
     return {
-        "matches": _Replacement("match_id", replaced, dim_matches(records)),
+        "matches": _Replacement("match_id", replaced, dim_matches(replaced), dim_matches(unseen)),
         "goals": _Replacement(
-            "match_id", goals.join(replaced, "match_id", "left_semi"), fact_goals(records)
+            "match_id",
+            goals.join(replaced, "match_id", "left_semi"),
+            fact_goals(replaced),
+            fact_goals(unseen),
         ),
         "time": _Replacement(
             "date_unix",
@@ -254,14 +279,13 @@ def _replace(store: StarStore, replacements: Mapping[str, _Replacement]) -> None
         names = outgoing.agg(F.collect_set(F.concat_ws("/", *folders))).first()[0]
         outdated = store.read_stored(table).where(F.concat_ws("/", *folders).isin(names))
         # A row takes the place of the one that it replaces, unless it moves to another month.
-        homes = outgoing.withColumnRenamed(SEGMENT, "home")
-        incoming = (
-            in_new_segments(table, change.incoming)
-            .join(homes, [change.key, *folders[:-1]], "left")
-            .withColumn(SEGMENT, F.coalesce("home", SEGMENT))
-            .drop("home")
-        )
-        rows = outdated.join(outgoing, change.key, "left_anti").unionByName(incoming)
+        place = [change.key, *folders[:-1]]
+        incoming = as_stored(table, change.incoming).join(outgoing, place, "left")
+        staying = outdated.join(outgoing, change.key, "left_anti")
+        rows = staying.unionByName(incoming).hint("rebalance", *folders)
+        if change.added is not None:
+            rows = rows.unionByName(as_stored(table, change.added), allowMissingColumns=True)
+        rows = rows.withColumn(SEGMENT, F.coalesce(SEGMENT, new_segment()))
         return {table: rows, f"outdated_{table}": outgoing.select(*folders).distinct()}
 
     with ExitStack() as scratch:
@@ -296,7 +320,8 @@ def _apply_replace(store: StarStore, entry: Entry) -> None:
         for table, rows in entry.tables.items()
         if table in STAR_TABLES
     ]
-    run_concurrently(store.spark, replacements)
+    with settings(store.spark, _SEGMENT_TASKS):
+        run_concurrently(store.spark, replacements)
 
 
 def _apply_rewrite(store: StarStore, entry: Entry) -> None:

@@ -31,8 +31,8 @@ def _rebuilt(spark: SparkSession, data_dir: str, output_dir: str | None, table:
 
 
 def _restored_landing(spark: SparkSession, data_dir: str, *subfolders: str) -> str:
-    folder = scratch_folder(spark, "landing")
-    landing.pack_files(Feed(spark, data_dir).table("landed_files"), folder, subfolders)
+    folder, files = scratch_folder(spark, "landing"), Feed(spark, data_dir).table("landed_files")
+    landing.pack_files(files, folder, subfolders, compressed=True)
     return folder
 
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from threading import Lock
 from typing import TypeVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -64,12 +65,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
-    """A new session of the same application, with the settings of this one and some more."""
+    """A new session of the same application, with the settings of this one and some more.
+
+    A setting that Spark fixes when the application starts keeps the value that it had then.
+    """
     side = spark.newSession()
     inherited = side.conf.getAll
-    for key, value in {**spark.conf.getAll, **values}.items():
+    for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value:
-            side.conf.set(key, value)
+            # A later ``getOrCreate`` can leave such a setting in a session; ``set`` refuses it.
+            with suppress(AnalysisException):
+                side.conf.set(key, value)
+    for key, value in values.items():
+        side.conf.set(key, value)
     return side
 
 

@@ -28,7 +28,7 @@ from goalmouth.schemas import DOCUMENTS, FEED_TABLES
 from goalmouth.session import run_concurrently
 from goalmouth.sources.filesystem import Folder
 from goalmouth.sources.scratch import temporary_table
-from goalmouth.sources.tables import no_rows, read_table, write_table
+from goalmouth.sources.tables import COMPRESSED_JSON, no_rows, read_table, write_table
 
 _LOADED_PATH = rf"\A({'|'.join(DOCUMENTS)})/[^/]*\.json\z"
 _VERSION_IN_NAME = r"\.v(-?[0-9]+)\.json\z"
@@ -105,12 +105,16 @@ def scan_players(spark: SparkSession, folder: str) -> DataFrame:
     return parse_files(read_files(spark, folder, "players"), "players")
 
 
-def pack_files(files: DataFrame, folder: str, subfolders: Sequence[str]) -> None:
+def pack_files(
+    files: DataFrame, folder: str, subfolders: Sequence[str], compressed: bool = False
+) -> None:
     """Pack the files that belong in these subfolders, in place of any packed under the same path.
 
-    A path may occur several times in ``files``; all those versions are kept.
+    A path may occur several times in ``files``; all those versions are kept. Packs that are
+    ``compressed`` with gzip are read like any other.
     """
     spark, schema = files.sparkSession, FEED_TABLES["landed_files"]
+    options = COMPRESSED_JSON if compressed else None
 
     def pack(subfolder: str) -> None:
         path = f"{folder}/{subfolder}/packed"
@@ -119,11 +123,11 @@ def pack_files(files: DataFrame, folder: str, subfolders: Sequence[str]) -> None
         if wanted.isEmpty():
             return
         if not Folder(spark, path).has_data():
-            write_table(wanted, path, "append", file_format="json")
+            write_table(wanted, path, "append", file_format="json", options=options)
             return
         earlier = _read_packed(spark, path).join(wanted, "path", "left_anti")
         with temporary_table(earlier.unionByName(wanted).select(*schema.names)) as merged:
-            write_table(merged, path, "overwrite", file_format="json")
+            write_table(merged, path, "overwrite", file_format="json", options=options)
 
     run_concurrently(spark, [partial(pack, subfolder) for subfolder in subfolders])
 

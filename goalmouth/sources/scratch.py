@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where losing an executor cannot harm them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -48,15 +48,22 @@ def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFra
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+def temporary_table(
+    rows: DataFrame, options: Mapping[str, str] | None = None
+) -> Iterator[DataFrame]:
     """Materialize ``rows`` for one block only, so a job that runs for months piles nothing up."""
     folder = OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), "table")
     try:
-        yield _written(rows, folder.path)
+        yield _written(rows, folder.path, options=options)
     finally:
         folder.remove()
 
 
-def _written(rows: DataFrame, folder: str, partition: str | None = None) -> DataFrame:
-    write_table(rows, f"{folder}/rows", "overwrite", partition)
+def _written(
+    rows: DataFrame,
+    folder: str,
+    partition: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    write_table(rows, f"{folder}/rows", "overwrite", partition, options=options)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

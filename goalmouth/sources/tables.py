@@ -1,7 +1,7 @@
 """Parquet and JSON Lines tables: reading with a declared schema, and writing by partition."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,10 @@ WriteMode = Literal["append", "overwrite", "replace_partitions"]
 # Creating a file takes time however little it holds, so small partitions are spread over all cores.
 MANY_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Options for writing bulk data. A gzip file cannot be split between readers, so each is kept small.
+COMPRESSED_JSON = {"compression": "gzip", "maxRecordsPerFile": "20000"}
+COMPRESSED_PARQUET = {"compression": "zstd"}
+
 # Hadoop commits every finished task that it finds under a job's attempt number, which is always 0.
 # An append with a number of its own cannot publish what a killed one left behind.
 _JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
@@ -53,6 +57,7 @@ def write_table(
     partition: str | None = None,
     file_format: str = "parquet",
     order: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Write rows, with a folder per value of ``partition`` and each file sorted by ``order``.
 
@@ -64,7 +69,7 @@ def write_table(
         # This gathers each small partition in one file, and splits large ones over many tasks.
         rows = rows.hint("rebalance", partition)
     with settings(rows.sparkSession, MANY_SMALL_PARTITIONS if partition else {}):
-        write_as_distributed(rows, path, mode, folders, file_format, order)
+        write_as_distributed(rows, path, mode, folders, file_format, order, options)
 
 
 def write_as_distributed(
@@ -74,11 +79,12 @@ def write_as_distributed(
     folders: Sequence[str],
     file_format: str = "parquet",
     order: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Like ``write_table`` with nested ``folders``, but every task writes the rows that it has."""
     if order:
         rows = rows.sortWithinPartitions(*folders, *order)
-    writer = rows.write.format(file_format).partitionBy(*folders)
+    writer = rows.write.format(file_format).options(**(options or {})).partitionBy(*folders)
     if mode == "append":
         writer = writer.option(_JOB_ATTEMPT, secrets.randbits(31))
     if mode != "replace_partitions":

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from goalmouth.session import run_concurrently
 from goalmouth.sources.filesystem import Folder, OwnFolder
+from goalmouth.sources.tables import COMPRESSED_PARQUET
 
 _MANIFEST = "manifest.json"
 _FINISHED = "finished"
@@ -43,7 +44,10 @@ class Journal:
     ) -> Iterator[Entry]:
         """Write an entry for the block to apply. If the block fails, the entry stays open."""
         folder = OwnFolder(self.spark, self.path, "-".join([action, *tables]))
-        writes = [partial(t.write.parquet, f"{folder.path}/{name}") for name, t in tables.items()]
+        writes = [
+            partial(rows.write.options(**COMPRESSED_PARQUET).parquet, f"{folder.path}/{name}")
+            for name, rows in tables.items()
+        ]
         try:
             run_concurrently(self.spark, writes)
         except Exception:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalmouth.functions.goals import NOBODY
+from goalmouth.functions.goals import is_somebody
 from goalmouth.operators.joins import lookup
 
 
@@ -21,16 +21,20 @@ def with_team_names(rows: DataFrame, teams: DataFrame) -> DataFrame:
     return rows
 
 
-def with_player_names(goals: DataFrame, players: DataFrame) -> DataFrame:
-    """Add ``scorer_name`` and ``assist_name``.
+def with_player_names(matches: DataFrame, players: DataFrame) -> DataFrame:
+    """Add ``player_names`` to match records: a map from their scorers' and assisters' ids.
 
-    A third of all goals have no assister. That id becomes null first, so they are scattered.
+    Only pairs of ids travel to the players, once per match and player, while the records stay where
+    they are. A third of all goals have no assister, and ask for none.
     """
-    for key, name in (("player_id", "scorer_name"), ("assist_player_id", "assist_name")):
-        names = players.select(F.col("player_id").alias("_player"), F.col("known_as").alias(name))
-        keyed = goals.withColumn("_player", F.nullif(F.col(key), F.lit(NOBODY)))
-        goals = lookup(keyed, names, ["_player"], spread_nulls_by="match_id").drop("_player")
-    return goals
+    named = F.explode(F.array_union("goal_scorers", "goal_assisters")).alias("player_id")
+    wanted = matches.select("match_id", named).where(is_somebody("player_id"))
+    # The players grow with the matches, so they are never gathered for a broadcast.
+    found = lookup(wanted, player_names(players).hint("merge"), ["player_id"], "inner")
+    names = F.map_from_entries(F.collect_list(F.struct("player_id", "name")))
+    # A task seldom has two names of one match, and plain rows are smaller than lists of one.
+    per_match = found.repartition("match_id").groupBy("match_id").agg(names.alias("player_names"))
+    return matches.join(per_match, "match_id", "left")
 
 
 def player_names(players: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from goalmouth.session import run_concurrently, settings
 from goalmouth.sources.filesystem import Folder
 from goalmouth.sources.scratch import scratch_folder
 from goalmouth.sources.tables import (
+    COMPRESSED_PARQUET,
     MANY_SMALL_PARTITIONS,
     WriteMode,
     no_rows,
@@ -50,15 +51,26 @@ def partition_columns(table: str) -> list[str]:
     return [MONTH, SEGMENT] if table in MONTHLY_TABLES else [SEGMENT]
 
 
-def in_new_segments(table: str, rows: DataFrame) -> DataFrame:
-    """Rows with a table's stored columns, dealt into segments that don't exist yet."""
+def as_stored(table: str, rows: DataFrame) -> DataFrame:
+    """Rows with a table's stored columns and any month, but no segment yet."""
     if "batch_date" not in rows.columns:
         rows = rows.withColumn("batch_date", F.lit(None).cast("date"))
     rows = rows.selectExpr(*STORED_TABLES[table].names)
+    return rows.withColumn(MONTH, month_partition()) if table in MONTHLY_TABLES else rows
+
+
+def new_segment() -> Column:
+    """For each task, the name of a segment that doesn't exist yet."""
+    return F.format_string(f"{uuid4().hex}-%d", F.spark_partition_id())
+
+
+def in_new_segments(table: str, rows: DataFrame) -> DataFrame:
+    """Rows with a table's stored columns, dealt into segments that don't exist yet."""
+    rows = as_stored(table, rows)
     if table in MONTHLY_TABLES:
         # This gathers each small month in one task, and splits large ones over many.
-        rows = rows.withColumn(MONTH, month_partition()).hint("rebalance", MONTH)
-    return rows.withColumn(SEGMENT, F.format_string(f"{uuid4().hex}-%d", F.spark_partition_id()))
+        rows = rows.hint("rebalance", MONTH)
+    return rows.withColumn(SEGMENT, new_segment())
 
 
 class StarStore:
@@ -110,12 +122,18 @@ class StarStore:
     def replace_month(self, table: str, month: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one month, in new segments."""
         rows, path = in_new_segments(table, rows).drop(MONTH), f"{self.path(table)}/{MONTH}={month}"
-        write_as_distributed(rows, path, "overwrite", [SEGMENT], order=[PRIMARY_KEYS[table]])
+        order = [PRIMARY_KEYS[table]]
+        write_as_distributed(
+            rows, path, "overwrite", [SEGMENT], order=order, options=COMPRESSED_PARQUET
+        )
 
     def replace_segments(self, table: str, rows: DataFrame, outdated: DataFrame) -> None:
-        """Give the segments that ``rows`` name that content, and empty other ``outdated`` ones."""
+        """Give the segments that ``rows`` name that content, and empty other ``outdated`` ones.
+
+        Every task writes the rows that it has, so they should come gathered by segment.
+        """
         folders = partition_columns(table)
-        self._write(table, rows.hint("rebalance", *folders), "replace_partitions")
+        self._write(table, rows, "replace_partitions")
 
         def empty(segment: Row) -> None:
             path = "/".join([self.path(table), *(f"{name}={segment[name]}" for name in folders)])
@@ -125,6 +143,6 @@ class StarStore:
         run_concurrently(self.spark, [partial(empty, segment) for segment in emptied.collect()])
 
     def _write(self, table: str, rows: DataFrame, mode: WriteMode) -> None:
-        folders, order = partition_columns(table), [PRIMARY_KEYS[table]]
+        path, folders, order = self.path(table), partition_columns(table), [PRIMARY_KEYS[table]]
         with settings(self.spark, MANY_SMALL_PARTITIONS if table in MONTHLY_TABLES else {}):
-            write_as_distributed(rows, self.path(table), mode, folders, order=order)
+            write_as_distributed(rows, path, mode, folders, order=order, options=COMPRESSED_PARQUET)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from goalmouth.schemas import FEED_TABLES
 from goalmouth.sources.scratch import scratch_folder
+from goalmouth.sources.tables import COMPRESSED_JSON
 
 
 def stream_feed_table(
@@ -47,9 +48,9 @@ def replay(
     file_format: str = "parquet",
 ) -> None:
     """Backfill a job from an archive: land one delivery, let the job catch up and stop, repeat."""
-    inbox = None
+    inbox, options = None, COMPRESSED_JSON if file_format == "json" else {}
     for delivery in deliveries:
         spark = delivery.sparkSession
         inbox = inbox or scratch_folder(spark, "inbox")
-        delivery.write.mode("append").format(file_format).save(inbox)
+        delivery.write.mode("append").format(file_format).options(**options).save(inbox)
         start_job(stream_feed_table(spark, inbox, table, file_format)).awaitTermination()
