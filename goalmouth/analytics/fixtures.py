@@ -10,7 +10,7 @@ from goalmouth.functions.kickoff import DAY, day_label, kickoff_timestamp, midni
 from goalmouth.functions.text import fixture_label, scoreline
 from goalmouth.operators.ranking import top_k
 from goalmouth.star.goals import explode_goals
-from goalmouth.star.lookups import with_kickoff, with_player_names, with_team_names
+from goalmouth.star.lookups import with_kickoff, with_names
 from goalmouth.star.matches import current_matches_where
 
 PREVIEW_ROWS = 10
@@ -82,9 +82,7 @@ def goal_star_view(matches: DataFrame, teams: DataFrame, players: DataFrame) ->
     before the goals multiply the rows, so no goal is ever shuffled.
     """
     scoring = matches.where("size(goal_scorers) > 0")
-    sides = with_team_names(matches.select("match_id", "homeid", "awayid"), teams)
-    named = with_player_names(scoring, players).join(sides.drop("homeid", "awayid"), "match_id")
-    return explode_goals(named).select(
+    return explode_goals(with_names(scoring, teams, players)).select(
         "match_id",
         "side",
         "side_no",
@@ -94,6 +92,6 @@ def goal_star_view(matches: DataFrame, teams: DataFrame, players: DataFrame) ->
         "stadium_name",
         F.expr("player_names[player_id] AS scorer_name"),
         F.expr("player_names[assist_player_id] AS assist_name"),
-        "home_team",
-        "away_team",
+        F.expr("team_names[homeid] AS home_team"),
+        F.expr("team_names[awayid] AS away_team"),
     )

@@ -21,20 +21,28 @@ def with_team_names(rows: DataFrame, teams: DataFrame) -> DataFrame:
     return rows
 
 
-def with_player_names(matches: DataFrame, players: DataFrame) -> DataFrame:
-    """Add ``player_names`` to match records: a map from their scorers' and assisters' ids.
+def with_names(matches: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+    """Add two maps from ids to match records: ``team_names`` and ``player_names``.
 
-    Only pairs of ids travel to the players, once per match and player, while the records stay where
-    they are. A third of all goals have no assister, and ask for none.
+    They hold both teams, and the scorers and assisters. Only ids travel to the names, all in one
+    lookup, while the records stay where they are. A goal without an assister asks for none.
     """
-    named = F.explode(F.array_union("goal_scorers", "goal_assisters")).alias("player_id")
-    wanted = matches.select("match_id", named).where(is_somebody("player_id"))
-    # The players grow with the matches, so they are never gathered for a broadcast.
-    found = lookup(wanted, player_names(players).hint("merge"), ["player_id"], "inner")
-    names = F.map_from_entries(F.collect_list(F.struct("player_id", "name")))
+    ids = "false, array_union(goal_scorers, goal_assisters), true, array(homeid, awayid)"
+    wanted = (
+        matches.selectExpr("match_id", f"stack(2, {ids}) AS (is_team, ids)")
+        .select("match_id", "is_team", F.explode(F.array_distinct("ids")).alias("id"))
+        .where(F.col("is_team") | is_somebody("id"))
+    )
+    names = teams.selectExpr("true AS is_team", "team_id AS id", "name").union(
+        player_names(players).selectExpr("false", "player_id", "name")
+    )
+    # The names grow with the matches, so they are never gathered for a broadcast.
+    found = lookup(wanted, names.hint("merge"), ["id", "is_team"], "inner")
+    by_id = "map_from_entries(collect_list(struct(id, name)) FILTER (WHERE {})) AS {}".format
+    maps = [F.expr(by_id("is_team", "team_names")), F.expr(by_id("NOT is_team", "player_names"))]
     # A task seldom has two names of one match, and plain rows are smaller than lists of one.
-    per_match = found.repartition("match_id").groupBy("match_id").agg(names.alias("player_names"))
-    return matches.join(per_match, "match_id", "left")
+    per_match = found.repartition("match_id").groupBy("match_id").agg(*maps)
+    return matches.join(per_match.hint("merge"), "match_id", "left")
 
 
 def player_names(players: DataFrame) -> DataFrame:

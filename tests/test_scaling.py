@@ -22,7 +22,7 @@ from goalmouth.sources.tables import write_table
 from goalmouth.star.goals import fact_goals
 from goalmouth.streaming.batch_table import BatchTable
 from tests.compare import frame, last_action, plans_since, rows_of
-from tests.feeds import data_files, day, goal, match
+from tests.feeds import data_files, day, goal, match, season, team
 
 # What a cluster does to gigabytes, scaled down to the size of a test.
 LARGE_DATA = {
@@ -179,3 +179,22 @@ def test_a_hot_partition_is_written_by_many_tasks(spark, tmp_path):
     with settings(spark, LARGE_DATA):
         write_table(rows, str(tmp_path), "append", "day")
     assert len(data_files(tmp_path / "day=0")) >= 8
+
+
+def test_the_star_view_looks_up_teams_and_players_together(spark, awkward_dir):
+    with settings(spark, LARGE_DATA):
+        plan = plan_of(reports.goal_star_view(spark, awkward_dir))
+    assert (plan.count("/match_docs.parquet"), plan.count("Join")) == (2, 2)
+
+
+def test_the_star_view_tells_a_team_from_a_player_with_its_id(spark, make_feed):
+    feed = make_feed(
+        match_docs=[match(1, [goal(1, assist=2)]), match(2, [goal(-1)], homeid=-1, awayid=-1)],
+        team_docs=[team(1, "Harbour Town"), team(-1, "Guests")],
+        player_seasons=[season(1, "Ash Vale"), season(2, "Kit Moor"), season(-1, "Nobody")],
+    )
+    view = reports.goal_star_view(spark, feed.data_dir)
+    assert rows_of(view, "match_id", "scorer_name", "assist_name", "home_team", "away_team") == [
+        (1, "Ash Vale", "Kit Moor", "Harbour Town", None),
+        (2, None, None, "Guests", "Guests"),
+    ]
