@@ -198,3 +198,11 @@ def test_the_star_view_tells_a_team_from_a_player_with_its_id(spark, make_feed):
         (1, "Ash Vale", "Kit Moor", "Harbour Town", None),
         (2, None, None, "Guests", "Guests"),
     ]
+
+
+def test_the_elo_ratings_are_never_broadcast(spark, make_feed):
+    feed = make_feed(match_docs=[match(n, kickoff=f"2022-0{n}-01 12:00") for n in (1, 2, 3, 4)])
+    ratings = all_queries()["team_elo_ratings"]
+    plans = "".join(plans_run_by(spark, lambda: ratings(spark, feed.data_dir).collect()))
+    assert "SortMergeJoin" in plans
+    assert "Broadcast" not in plans
