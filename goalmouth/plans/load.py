@@ -25,6 +25,7 @@ from goalmouth.sources.scratch import temporary_table
 from goalmouth.sources.tables import COMPRESSED_PARQUET, MANY_SMALL_PARTITIONS
 from goalmouth.star import dimensions
 from goalmouth.star.dimensions import dim_matches, dim_players, dim_teams, dim_time
+from goalmouth.star.gathering import gather_by_month, version_keys
 from goalmouth.star.goals import fact_goals
 from goalmouth.star.journal import Entry
 from goalmouth.star.matches import (
@@ -152,7 +153,13 @@ def refresh_dimension(store: StarStore, table: str, documents: DataFrame) -> Non
 
 def append_batches(store: StarStore, match_docs: DataFrame) -> None:
     """Append whole daily batches. A match stays as its first batch delivered it."""
-    append_matches(store, first_delivered_matches(match_docs))
+    finish_open_changes(store, _FROM_MATCHES)
+    versions = match_versions(match_docs)
+    firsts = first_delivered_matches(match_docs).select(*version_keys(versions))
+    with temporary_table(firsts, COMPRESSED_PARQUET) as keys, _already_stored(store, keys) as held:
+        unseen = keys.join(held, "match_id", "left_anti")
+        if not unseen.isEmpty():
+            _append_chosen(store, versions, unseen)
 
 
 def append_matches(store: StarStore, matches: DataFrame) -> list[str]:
@@ -294,6 +301,16 @@ def _replace(store: StarStore, replacements: Mapping[str, _Replacement]) -> None
             _apply_replace(store, entry)
 
 
+def _append_chosen(store: StarStore, versions: DataFrame, chosen: DataFrame) -> None:
+    """Append versions of new matches. They are journaled by month, and not shuffled again."""
+    records = gather_by_month(versions, chosen).drop(*_NEVER_STORED)
+    with (
+        settings(store.spark, _SEGMENT_TASKS),
+        store.journal.record(APPEND, {"matches": records}) as entry,
+    ):
+        _write_unseen(store, entry.tables["matches"], resuming=False, gathered=True)
+
+
 def _apply_append(store: StarStore, entry: Entry, resuming: bool) -> None:
     batch = entry.tables["matches"]
     with _already_stored(store, batch) as stored:
@@ -302,16 +319,23 @@ def _apply_append(store: StarStore, entry: Entry, resuming: bool) -> None:
             _write_unseen(store, unseen, resuming)
 
 
-def _write_unseen(store: StarStore, records: DataFrame, resuming: bool) -> None:
+def _write_unseen(
+    store: StarStore, records: DataFrame, resuming: bool, gathered: bool = False
+) -> None:
+    def append(table: str, rows: DataFrame) -> None:
+        if gathered:
+            rows = as_stored(table, rows).withColumn(SEGMENT, new_segment())
+        store.append(table, rows)
+
     goals = fact_goals(records)
     kickoffs = dim_time(records).join(store.read("time"), "date_unix", "left_anti")
     if resuming:
         written = store.read_months("goals", months_of(records))
         goals = goals.join(written, ["match_id", "goal_no"], "left_anti")
-    appends = [partial(store.append, "goals", goals), partial(store.append, "time", kickoffs)]
+    appends = [partial(append, "goals", goals), partial(store.append, "time", kickoffs)]
     run_concurrently(store.spark, appends)
     # Last, so that whoever finds a match, reader or resumed load, also finds its goals and kickoff.
-    store.append("matches", dim_matches(records))
+    append("matches", dim_matches(records))
 
 
 def _apply_replace(store: StarStore, entry: Entry) -> None:

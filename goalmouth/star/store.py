@@ -112,8 +112,9 @@ class StarStore:
         return rows.select(*month, "_metadata.file_path", "_metadata.file_size").distinct()
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows in new files."""
-        self._write(table, in_new_segments(table, rows), "append")
+        """Add rows in new files. Rows that name their segment are written where they are."""
+        placed = rows if SEGMENT in rows.columns else in_new_segments(table, rows)
+        self._write(table, placed, "append")
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
         """Replace all rows. They must not be computed from the table itself."""

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import Counter
 from collections.abc import Callable
 
 import pytest
@@ -15,10 +16,11 @@ from goalmouth.operators.joins import lookup
 from goalmouth.operators.sequences import in_blocks
 from goalmouth.operators.versions import first_per_key
 from goalmouth.plans.daily import additions
-from goalmouth.plans.load import rebuild, stored_versions
+from goalmouth.plans.load import append_batches, rebuild, stored_versions
 from goalmouth.session import settings
 from goalmouth.sources.scratch import materialize
 from goalmouth.sources.tables import write_table
+from goalmouth.star.gathering import gather_by_month
 from goalmouth.star.goals import fact_goals
 from goalmouth.streaming.batch_table import BatchTable
 from tests.compare import frame, last_action, plans_since, rows_of
@@ -206,3 +208,31 @@ def test_the_elo_ratings_are_never_broadcast(spark, make_feed):
     plans = "".join(plans_run_by(spark, lambda: ratings(spark, feed.data_dir).collect()))
     assert "SortMergeJoin" in plans
     assert "Broadcast" not in plans
+
+
+def month_shuffles(plans: list[str]) -> list[str]:
+    """The shuffles that gather all rows of a load by month."""
+    by_month = r"Exchange (?:hashpartitioning\(\w*_month#\d+, \d+\)|.*_task#)"
+    return re.findall(by_month, "".join(plans))
+
+
+def test_an_append_gathers_its_records_once_for_all_tables(spark, store, make_feed):
+    moved = match(1, kickoff="2022-03-05 15:00", batch_date=day(1))
+    feed = make_feed(match_docs=[match(1, [goal(10)]), moved, match(2, [goal(11)])])
+    plans = plans_run_by(spark, lambda: append_batches(store, feed.table("match_docs")))
+    assert len(month_shuffles(plans)) == 1
+    for table in ("matches", "goals"):
+        assert rows_of(store.read_months(table, ["2022-02"]), "match_id") == [(1,), (2,)]
+        assert len(data_files(store.path(table))) == 1
+
+
+def test_a_large_month_is_gathered_in_many_tasks_and_copies_count_once(spark):
+    keys = ["id % 1000 AS match_id", "id % 2000 AS record_id"]
+    versions = spark.range(4000).selectExpr(*keys, "if(id % 1000 < 900, 0L, NULL) AS date_unix")
+    chosen = versions.where("record_id >= 1000").distinct().withColumn("note", -F.col("match_id"))
+    gathered = gather_by_month(versions.withColumn("body", F.col("record_id")), chosen, 400)
+    found = rows_of(gathered.withColumn("task", F.spark_partition_id()))
+    assert [(row[0], *row[3:5]) for row in found] == [(n, n + 1000, -n) for n in range(1000)]
+    tasks = Counter((row[2], row[5]) for row in found)
+    assert len(tasks) == len({task for _, task in tasks}) == 10
+    assert max(tasks.values()) < 150
