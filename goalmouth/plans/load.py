@@ -181,25 +181,23 @@ def merge_matches(store: StarStore, match_docs: DataFrame) -> None:
     Only the segments that hold a replaced row are written again; without corrections, none is.
     """
     finish_open_changes(store, _FROM_MATCHES)
-    records = current_matches(match_docs).drop(*_NEVER_STORED)
-    if not store.exists("matches"):
-        append_matches(store, records)
-        return
-
-    with _already_stored(store, match_versions(match_docs)) as stored:
-        # Choosing the versions has partitioned the records by id, so this join doesn't move them.
-        newer = "stored_record IS NULL OR record_id > stored_record"
-        changes = records.join(stored, "match_id", "left").where(newer)
-        losing, count = changes.agg(F.collect_set(MONTH), F.count("*")).first()
+    versions = match_versions(match_docs)
+    newest = current_matches(match_docs).select(*version_keys(versions))
+    newer = "stored_record IS NULL OR record_id > stored_record"
+    with ExitStack() as scratch:
+        stored = scratch.enter_context(_already_stored(store, versions))
+        chosen = newest.join(stored, "match_id", "left").where(newer)
+        chosen = scratch.enter_context(temporary_table(chosen, COMPRESSED_PARQUET))
+        losing, count = chosen.agg(F.collect_set(MONTH), F.count("*")).first()
         if losing:
-            by_month = changes.withColumn("_month", month_partition()).hint("rebalance", "_month")
+            changes = gather_by_month(versions, chosen).drop(*_NEVER_STORED)
             with (
                 settings(store.spark, _SEGMENT_TASKS),
-                temporary_table(by_month.drop("_month"), COMPRESSED_PARQUET) as gathered,
+                temporary_table(changes, COMPRESSED_PARQUET) as gathered,
             ):
                 _replace(store, _corrections(store, gathered, losing))
         elif count:
-            append_matches(store, changes.select(*records.columns))
+            _append_chosen(store, versions, chosen.select(*newest.columns))
 
 
 def rewrite_month(store: StarStore, table: str, month: str, rows: DataFrame) -> None:

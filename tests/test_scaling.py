@@ -16,7 +16,7 @@ from goalmouth.operators.joins import lookup
 from goalmouth.operators.sequences import in_blocks
 from goalmouth.operators.versions import first_per_key
 from goalmouth.plans.daily import additions
-from goalmouth.plans.load import append_batches, rebuild, stored_versions
+from goalmouth.plans.load import append_batches, merge_matches, rebuild, stored_versions
 from goalmouth.session import settings
 from goalmouth.sources.scratch import materialize
 from goalmouth.sources.tables import write_table
@@ -236,3 +236,16 @@ def test_a_large_month_is_gathered_in_many_tasks_and_copies_count_once(spark):
     tasks = Counter((row[2], row[5]) for row in found)
     assert len(tasks) == len({task for _, task in tasks}) == 10
     assert max(tasks.values()) < 150
+
+
+def test_a_merge_chooses_versions_without_shuffling_their_records(spark, store, make_feed):
+    append_batches(store, make_feed(match_docs=[match(1, [goal(10)])]).table("match_docs"))
+    moved = match(1, [goal(11)], kickoff="2022-03-05 15:00")
+    feed = make_feed(match_docs=[moved, moved, match(2, [goal(12)]), match(2, [goal(13)])])
+    plans = plans_run_by(spark, lambda: merge_matches(store, feed.table("match_docs")))
+    whole = [plan for plan in plans if re.search(r"/match_docs\.parquet.*stadium_name", plan)]
+    assert [plan.count("Exchange") for plan in whole] == [1]
+    assert rows_of(store.read_stored("goals"), "match_id", "player_id", "kickoff_month") == [
+        (1, 11, "2022-03"),
+        (2, 13, "2022-02"),
+    ]
